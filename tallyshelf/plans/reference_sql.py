@@ -1,0 +1,40 @@
+"""The results of the ready-made queries, stated in plain SQL for DuckDB.
+
+The statements in `sql/` are written for clarity, not speed, and for the queries' default dates.
+They expect the input tables as views under their own names. The tests compare each query with its
+statement. A statement may read any view of `sql/shared/`, which is then put in front of it.
+"""
+
+import re
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+_SQL = files(__package__) / "sql"
+
+
+def names() -> list[str]:
+    return sorted(_statements(_SQL))
+
+
+def statement(name: str) -> str:
+    """The query's SQL as one self-contained statement."""
+    shared, needed = _statements(_SQL / "shared"), {}
+
+    def gather(text: str) -> None:
+        for view in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+            if view in shared and view not in needed:
+                gather(shared[view])
+                needed[view] = f"{view} AS (\n{shared[view]})"
+
+    body = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
+    gather(body)
+    views = ",\n".join(needed.values())
+    return f"WITH {views}\nSELECT * FROM (\n{body})" if needed else body
+
+
+def _statements(folder: Traversable) -> dict[str, str]:
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for entry in folder.iterdir()
+        if entry.name.endswith(".sql")
+    }
