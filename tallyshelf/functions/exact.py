@@ -3,12 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Doubles hold every whole number below this.
+LARGEST_EXACT_DOUBLE = 2.0**53
+
 
 def wide(value: Column, scale: int = 0) -> Column:
     """The value with 38 digits, for products that outgrow 64 bits."""
     return value.cast(f"decimal(38,{scale})")
 
 
+def wide_literal(value: int) -> Column:
+    """A whole number of up to 38 digits; null if it has more."""
+    return F.lit(str(value)).try_cast("decimal(38,0)")
+
+
 def quotient(numerator: Column, denominator: Column | int) -> Column:
     """Integer division, cut toward zero."""
     return F.call_function("div", numerator, F.lit(denominator))

@@ -12,11 +12,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_WHITE_SPACE = " \t\r\n"
+
+# Both patterns start with plain text, which the regex engine finds by skipping ahead.
+# "uantity" is how both spellings of the stock key end.
 _QUOTED_ID = r'"id"\s*:\s*"'
-_FRACTIONAL_STOCK = (
-    r'("stock(?:Quantity|_quantity)"\s*:\s*)'
-    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-)
+_FRACTIONAL_STOCK = r'uantity"\s*:\s*(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 
 
 def records(payload: Column) -> Column:
@@ -25,7 +26,8 @@ def records(payload: Column) -> Column:
     Maps rather than structs keep a key that is absent apart from one that is null.
     """
     text = _keep_spelling(payload)
-    found = F.when(payload.rlike(r"\A\s*\["), _parse_whole(text, _RECORDS)).otherwise(
+    is_bare = F.ltrim(payload, F.lit(_WHITE_SPACE)).startswith("[")
+    found = F.when(is_bare, _parse_whole(text, _RECORDS)).otherwise(
         _parse_whole(text, f"struct<data:{_RECORDS}>")["data"]
     )
     return _only_if(found, lambda objects: F.forall(objects, F.isnotnull))
@@ -41,7 +43,7 @@ def number(text: Column) -> Column:
 
     A cast alone would also accept NaN, Infinity, hexadecimal digits and suffixes as in "3d".
     """
-    value = F.when(F.btrim(text, F.lit("0123456789+-.eE \t\r\n")) == "", text.try_cast("double"))
+    value = F.when(F.btrim(text, F.lit(f"0123456789+-.eE{_WHITE_SPACE}")) == "", text.try_cast("double"))
     return F.when(F.abs(value) < float("inf"), value)
 
 
@@ -52,7 +54,7 @@ def _keep_spelling(payload: Column) -> Column:
     as 2.5, so it gets quotes. Neither makes malformed JSON well-formed, or the reverse.
     """
     marked = F.regexp_replace(payload, _QUOTED_ID, "$0#")
-    return F.regexp_replace(marked, _FRACTIONAL_STOCK, '$1"$2"')
+    return F.regexp_replace(marked, _FRACTIONAL_STOCK, 'uantity":"$1"')
 
 
 def _parse_whole(text: Column, schema: str) -> Column:

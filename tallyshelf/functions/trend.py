@@ -5,9 +5,10 @@ on days x = 0..n-1, with tilt = 2·Σxy - (n-1)·Σy, the least-squares line at
 
     (Σy·(n²-1) + 3·tilt·(n-1+2h)) / (n·(n²-1))
 
-Both sides of that fraction are exact, so the rounded forecast is exact too.
+For whole units both sides of that fraction are whole, so the rounded forecast is exact.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from tallyshelf.defaults import AVERAGE_DAYS
 from tallyshelf.functions.exact import divide_half_even, wide
 
-# Fractional units count to this many decimals.
-_SCALE = 4
+
+def check_window(window: int) -> None:
+    if window < 1:
+        raise ValueError(f"the average needs a window of at least 1 day, not {window}")
 
 
 @dataclass(frozen=True)
@@ -29,25 +32,28 @@ class Series:
     name: str = "sums"
 
     def __post_init__(self) -> None:
-        if self.window < 1:
-            raise ValueError(f"the average needs a window of at least 1 day, not {self.window}")
+        check_window(self.window)
 
     def summed(self, day_index: Column, units: Column) -> Column:
         """The aggregate that builds the struct column."""
         recent = F.when(day_index >= self.length - self.window, units).otherwise(0)
         return F.struct(
             F.sum(units).alias("total"),
-            F.sum(day_index.cast("long") * units).alias("weighted"),
+            F.sum((2 * day_index.cast("long") - (self.length - 1)) * units).alias("tilt"),
             F.sum(recent).alias("recent"),
         ).alias(self.name)
 
     @property
     def total(self) -> Column:
-        return F.col(self.name)["total"]
+        return F.col(f"{self.name}.total")
+
+    @property
+    def tilt(self) -> Column:
+        return F.col(f"{self.name}.tilt")
 
     @property
     def recent_total(self) -> Column:
-        return F.col(self.name)["recent"]
+        return F.col(f"{self.name}.recent")
 
     @property
     def recent_days(self) -> Column:
@@ -60,68 +66,47 @@ class Series:
 
     @property
     def rounded_average(self) -> Column:
-        return divide_half_even(100 * wide(self.recent_total, _SCALE), self.recent_days) / 100
+        return F.rint(100 * self.recent_total / self.recent_days).cast("long") / 100
 
     @property
     def slope(self) -> Column:
-        return F.coalesce(_ratio(6 * self._tilt, self._denominator), F.lit(0.0))
+        """Units per day; 0 for a single day."""
+        days = self.length.cast("double")
+        return F.zeroifnull(F.try_divide(6.0 * self.tilt, days * (days * days - 1)))
 
     @property
     def intercept(self) -> Column:
         return self.trend(1 - self.length)
 
+    @property
+    def explained_squares(self) -> Column:
+        """The part of Σ(y - mean)² that the line accounts for."""
+        return self.slope * self.tilt / 2
+
     def trend(self, step: Column) -> Column:
         """The line's value `step` days after the last day; a single day gives a level line."""
-        return F.coalesce(_ratio(self._numerator(step), self._denominator), self.average)
+        fraction = self._fraction(step, lambda term: term.cast("double"))
+        return F.coalesce(F.try_divide(*fraction), self.total)
 
     def trend_hundredths(self, step: Column) -> Column:
-        """The trend in whole hundredths, floored at 0. A single day's units are not floored."""
-        rounded = divide_half_even(100 * self._numerator(step), self._denominator)
-        return F.when(self.length > 1, F.greatest(rounded, F.lit(0))).otherwise(
-            F.bround(100 * self.total).cast("long")
+        """The trend in whole hundredths, floored at 0. A single day's units are not floored.
+
+        Doubles settle the rounding unless the value lies close to a half.
+        """
+        rough = 100 * self.trend(step)
+        numerator, denominator = self._fraction(step, lambda term: wide(term, scale=4))
+        return (
+            F.when(self.length == 1, F.rint(rough).cast("long"))
+            .when(rough < 0, 0)
+            .when(F.abs(rough - F.rint(rough)) < 0.49, F.rint(rough).cast("long"))
+            .otherwise(divide_half_even(100 * numerator, denominator))
         )
 
     def reorder(self, step: Column) -> Column:
         """The cautious advice: the larger of the unrounded average and the rounded trend."""
         return F.greatest(self.average, self.trend_hundredths(step) / 100)
 
-    def explained_share(self, squares: Column) -> Column:
-        """R², given Σy². Null for a series without variation."""
-        return _ratio(3 * self._tilt * self._tilt, self._variation(squares))
-
-    def squared_residuals(self, squares: Column) -> Column:
-        """The sum of squared distances from the line, given Σy²."""
-        return _ratio(self._variation(squares) - 3 * self._tilt * self._tilt, self._denominator)
-
-    @property
-    def _exact_total(self) -> Column:
-        return wide(self.total, _SCALE)
-
-    @property
-    def _tilt(self) -> Column:
-        weighted = wide(F.col(self.name)["weighted"], _SCALE)
-        return 2 * weighted - (self.length - 1) * self._exact_total
-
-    @property
-    def _span(self) -> Column:
-        return self.length.cast("long") * self.length - 1
-
-    @property
-    def _denominator(self) -> Column:
-        return wide(self.length) * self._span
-
-    def _numerator(self, step: Column) -> Column:
-        return self._exact_total * self._span + self._tilt * (3 * (self.length - 1 + 2 * step))
-
-    def _variation(self, squares: Column) -> Column:
-        return (self.length * squares - self._exact_total * self._exact_total) * self._span
-
-
-def summed_squares(units: Column) -> Column:
-    """The aggregate for an exact Σy²."""
-    exact = wide(units, _SCALE)
-    return F.sum(exact * exact)
-
-
-def _ratio(numerator: Column, denominator: Column) -> Column:
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    def _fraction(self, step: Column, as_number: Callable[[Column], Column]) -> tuple[Column, Column]:
+        span = self.length.cast("long") * self.length - 1
+        reach = 3 * (self.length - 1 + 2 * step)
+        return as_number(self.total) * span + as_number(self.tilt) * reach, as_number(self.length) * span

@@ -1,9 +1,13 @@
 """Baselines and z-scores of whole numbers (quantities, or money in ticks).
 
-A baseline is built from three exact sums, its moments: `observations`, `total` and `squares`.
-Moments can be added and subtracted, so they aggregate map-side and roll over time without drift.
-`with_baseline` derives `mean` and `deviation` from them, and the scoring expressions expect all
-five columns in the frame they are used on.
+A baseline is built from exact sums, its moments: the number of `observations`, their `total` and
+the sum of their squares. Moments can be added and subtracted, so they aggregate map-side and roll
+over time without drift. `with_baseline` derives `mean` and `deviation` from them, and the scoring
+expressions expect all of these columns in the frame they are used on.
+
+Squares outgrow 64 bits, and wider decimals are slow. A value is therefore split into a high and a
+low part, and the three products of those are summed apart. Decimals are left to the rare rows that
+doubles cannot decide.
 """
 
 from fractions import Fraction
@@ -12,18 +16,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.exact import wide
+from tallyshelf.functions.exact import LARGEST_EXACT_DOUBLE, quotient, wide, wide_literal
 
-MOMENTS = ("observations", "total", "squares")
+MOMENTS = ("observations", "total", "high_squares", "cross_products", "low_squares")
 
+_SPLIT = 2**25
+
+# A difference of doubles that keeps this share of its terms is good to twelve digits.
+_LITTLE_CANCELLED = 1e-3
 # Doubles decide a comparison unless its sides agree to this share of their size.
-_TOO_CLOSE_FOR_DOUBLES = 1e-12
+_TOO_CLOSE = 1e-10
 
 
 def moment_terms(value: Column, times: Column | int = 1) -> dict[str, Column]:
     """What a row that stands for `times` equal values adds to each moment."""
     times = F.lit(times).cast("long")
-    return dict(zip(MOMENTS, (times, value * times, wide(value) * (value * times))))
+    high, low = quotient(value, _SPLIT), value % _SPLIT
+    terms = (times, times * value, times * high * high, times * high * low, times * low * low)
+    return dict(zip(MOMENTS, terms))
 
 
 def moments(value: Column, times: Column | int = 1) -> list[Column]:
@@ -31,18 +41,22 @@ def moments(value: Column, times: Column | int = 1) -> list[Column]:
     return [F.sum(term).alias(name) for name, term in moment_terms(value, times).items()]
 
 
-def spread() -> Column:
-    """n(n - 1) times the sample variance: a whole number, 0 exactly if all values are equal."""
-    return F.col("observations") * F.col("squares") - wide(F.col("total")) * F.col("total")
+def merged_moments() -> list[Column]:
+    """Aggregates that add up moments."""
+    return [F.sum(name).alias(name) for name in MOMENTS]
 
 
 def with_baseline(frame: DataFrame) -> DataFrame:
-    """Add `mean` and the sample `deviation`, which is null for a single observation."""
-    count = F.col("observations").cast("double")
+    """Add `mean` and the sample `deviation`: null for one observation, 0 if all are equal."""
+    count, total, high, cross, low = (F.col(name).cast("double") for name in MOMENTS)
+    scaled_squares = count * ((high * _SPLIT + 2 * cross) * _SPLIT + low)
+    rough = scaled_squares - total * total
+    reliable = (scaled_squares < LARGEST_EXACT_DOUBLE) | (rough > _LITTLE_CANCELLED * scaled_squares)
+    spread = F.when(reliable, rough).otherwise(_exact_spread().cast("double"))
     return frame.withColumns(
         {
-            "mean": F.try_divide("total", count),
-            "deviation": F.sqrt(F.try_divide(spread().cast("double"), count * (count - 1))),
+            "mean": F.try_divide(total, count),
+            "deviation": F.sqrt(F.try_divide(spread, count * (count - 1))),
         }
     )
 
@@ -52,36 +66,29 @@ def z_score(value: Column) -> Column:
     return F.try_divide(value - F.col("mean"), F.col("deviation"))
 
 
-def z_above(value: Column, threshold: float) -> Column:
-    """Whether the exact z-score is strictly above the threshold."""
-    return _beyond(value, threshold, sign=1)
-
-
-def z_below(value: Column, threshold: float) -> Column:
-    """Whether the exact z-score is strictly below minus the threshold."""
-    return _beyond(value, threshold, sign=-1)
+def z_above(value: Column, threshold: float, two_sided: bool = False) -> Column:
+    """Whether the exact z-score, or its size if `two_sided`, is strictly above the threshold.
 
-
-def _beyond(value: Column, threshold: float, sign: int) -> Column:
-    """Compare in doubles, and in whole numbers where rounding could tip the outcome.
-
-    Small quantities often score exactly 2 or 3, and must not be flagged by a rounding error.
+    Small quantities often score exactly 2 or 3, and must not be flagged by a rounding error. Such
+    close calls are settled in whole numbers, as far as 38 digits reach.
     """
     if threshold < 0:
         raise ValueError(f"the z threshold must not be negative, but is {threshold}")
-    mean, count = F.col("mean"), F.col("observations")
-    excess = sign * (value - mean) - float(threshold) * F.col("deviation")
-    clear = F.abs(excess) > _TOO_CLOSE_FOR_DOUBLES * (F.abs(value - mean) + F.abs(mean))
-
-    ratio = Fraction(str(threshold))
-    top, bottom = F.lit(ratio.numerator), F.lit(ratio.denominator)
-    gap = sign * (wide(value) * count - F.col("total"))
-    score_side = reduce(F.try_multiply, [gap, gap, count - 1, bottom, bottom])
-    threshold_side = reduce(F.try_multiply, [spread(), count, top, top])
-    exactly = (gap > 0) & (score_side > threshold_side)
-
-    return (
-        F.when(F.coalesce("deviation", F.lit(0.0)) == 0, False)
-        .when(clear, excess > 0)
-        .otherwise(F.coalesce(exactly, excess > 0))
-    )
+    mean, deviation, count = F.col("mean"), F.col("deviation"), F.col("observations")
+    distance, gap = value - mean, wide(value) * count - F.col("total")
+    if two_sided:
+        distance, gap = F.abs(distance), F.abs(gap)
+    excess = distance - float(threshold) * deviation
+    clear = F.abs(excess) > _TOO_CLOSE * (F.abs(distance) + F.abs(mean))
+
+    top, bottom = (Fraction(str(threshold)) ** 2).as_integer_ratio()
+    score_side = reduce(F.try_multiply, [gap, F.abs(gap), count - 1, wide_literal(bottom)])
+    threshold_side = reduce(F.try_multiply, [_exact_spread(), count, wide_literal(top)])
+    exactly = F.when(~clear, score_side > threshold_side)
+    return F.when(deviation > 0, F.coalesce(exactly, excess > 0)).otherwise(False)
+
+
+def _exact_spread() -> Column:
+    """n(n - 1) times the sample variance, a whole number."""
+    count, total, high, cross, low = map(F.col, MOMENTS)
+    return ((wide(high) * _SPLIT + cross + cross) * _SPLIT + low) * count - wide(total) * total

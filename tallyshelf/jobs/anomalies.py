@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyshelf.defaults import LOOKBACK_DAYS, Z_THRESHOLD
 from tallyshelf.jobs.output import Output, backfill_in_steps, report
 from tallyshelf.operators import anomalies
-from tallyshelf.operators.replay import NightlyRuns
+from tallyshelf.operators.replay import NightlyRuns, past_scans
 from tallyshelf.periods import Calendar, Period
 from tallyshelf.session import side_by_side
 from tallyshelf.sinks.dated import DatedCsv, DatedTable
@@ -86,7 +86,7 @@ def backfill(
 
     def rebuild(step: Calendar) -> None:
         runs = NightlyRuns(step, RUN_TIME, lookback_days)
-        findings, scanned = anomalies.past_scans(store, runs, z_threshold)
+        findings, scanned = past_scans(store, runs, z_threshold)
 
         def write_and_count(category: str) -> DataFrame:
             written = _table(folder, category).publish(findings[category], step.days)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.defaults import LOOKBACK_DAYS
-from tallyshelf.functions.zscore import MOMENTS, moments, with_baseline
+from tallyshelf.functions.zscore import MOMENTS, merged_moments, moments, with_baseline
 from tallyshelf.jobs.output import Output
 from tallyshelf.periods import DAY, Calendar
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
 from tallyshelf.store import Store
 
-_MOMENTS = "product_id bigint, observations bigint, total bigint, squares decimal(38,0)"
+_MOMENTS = ", ".join(f"{name} bigint" for name in ("product_id", *MOMENTS))
 _BASELINES = f"baseline_date date, {_MOMENTS}, mean double, deviation double"
 _FINISHED = "_FINISHED"
 
@@ -35,7 +35,7 @@ class RollingBaselines:
         if self._is_finished(day):
             return
         parts = self._rolled(store, day) if self._is_finished(day - DAY) else self._fresh(store, day)
-        summed = parts.groupBy("product_id").agg(*(F.sum(name).alias(name) for name in MOMENTS))
+        summed = parts.groupBy("product_id").agg(*merged_moments())
         self._baselines.replace(with_baseline(summed.where(F.col("observations") > 0)), [day])
         self._baselines.partition(day).mark(_FINISHED)
 

@@ -8,7 +8,7 @@ from tallyshelf.defaults import HORIZON_DAYS, LOOKBACK_DAYS
 from tallyshelf.jobs.output import Output, backfill_in_steps, report
 from tallyshelf.operators import forecast
 from tallyshelf.operators.demand import Demand
-from tallyshelf.operators.replay import NightlyRuns
+from tallyshelf.operators.replay import NightlyRuns, past_forecasts
 from tallyshelf.periods import Calendar, Period
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
@@ -61,7 +61,7 @@ def backfill(
 
     def rebuild(step: Calendar) -> None:
         runs = NightlyRuns(step, RUN_TIME, lookback_days)
-        detail.replace(forecast.past_forecasts(store, runs, horizon), step.days)
+        detail.replace(past_forecasts(store, runs, horizon), step.days)
 
     backfill_in_steps(folder, dates, days_per_step, rebuild)
     return Output({"detail": detail.read(_DETAIL, dates.days)})

@@ -7,6 +7,7 @@ in each of them but not in their combination, such as many lines for very little
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import prod
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -50,12 +51,7 @@ class OrderOddnessModel:
             lambda: (self.folder / "hours").write(hour_norms),
         )
         described = stage(self._describe(store))
-        covariances = [F.array([F.covar_pop(row, column) for column in TRAITS]) for row in TRAITS]
-        (self.folder / "traits").write(
-            described.agg(
-                F.array(*map(F.avg, TRAITS)).alias("means"), F.array(covariances).alias("covariances")
-            )
-        )
+        (self.folder / "traits").write(_distribution(described))
         return self._scored(described)
 
     def score(self, store: Store) -> DataFrame:
@@ -117,6 +113,20 @@ class OrderOddnessModel:
         return self.folder.spark.read.parquet((self.folder / part).path)
 
 
+def _distribution(described: DataFrame) -> DataFrame:
+    """One row with the `means` and `covariances` of the traits.
+
+    Traits are logarithms of modest size, so plain sums of products are accurate enough.
+    """
+
+    def mean(*traits: str) -> Column:
+        return F.try_divide(F.sum(prod(map(F.col, sorted(traits)))), F.count("*"))
+
+    means = {trait: mean(trait) for trait in TRAITS}
+    covariances = [F.array([mean(a, b) - means[a] * means[b] for b in TRAITS]) for a in TRAITS]
+    return described.agg(F.array(*means.values()).alias("means"), F.array(covariances).alias("covariances"))
+
+
 def _log_size(column: str) -> Column:
     """A logarithm that also takes zero and negative values."""
     return F.asinh(F.col(column).cast("double"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.defaults import LOOKBACK_DAYS
 from tallyshelf.periods import Period
+from tallyshelf.sinks.staging import stage
 
 WEEK = 7
 TRAINING_WEEKS = 6
@@ -38,7 +39,7 @@ class PooledDemandModel:
     def train(cls, daily: DataFrame, cutoff: date) -> PooledDemandModel:
         """Learn from the weeks that end before the cutoff."""
         origins = [cutoff - timedelta(weeks=weeks) for weeks in range(1, TRAINING_WEEKS + 1)]
-        examples = _examples(daily, origins).select("features", _root(F.col("actual_units")))
+        examples = _by_day(stage(_weeks(daily, origins))).select("features", _root(F.col("actual_units")))
         # Steady demand of one unit predicts itself. That keeps a store without history solvable.
         one = F.lit(1.0)
         prior = daily.sparkSession.range(0, WEEK, 1, 1).select(
@@ -56,7 +57,7 @@ class PooledDemandModel:
 
     def predict(self, daily: DataFrame, origin: date) -> DataFrame:
         """The week from `origin` on, beside the moving average and the actual units, if any."""
-        return self.regression.transform(_examples(daily, [origin])).select(
+        return self.regression.transform(_by_day(_weeks(daily, [origin]))).select(
             "product_id",
             "forecast_date",
             "actual_units",
@@ -65,8 +66,8 @@ class PooledDemandModel:
         )
 
 
-def _examples(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """A row per origin, product sold in the lookback before it, and day of the following week."""
+def _weeks(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """A row per origin and product sold in the lookback before it: its levels, and the week after."""
     offset, units = F.col("offset"), F.col("units_sold")
 
     def total(value: Column, days: Column) -> Column:
@@ -82,8 +83,6 @@ def _examples(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
         same_weekday = last_weeks(PATTERN_WEEKS) & (F.pmod(offset, WEEK) == ahead)
         return total(F.col("root"), same_weekday) / PATTERN_WEEKS
 
-    ahead = F.col("ahead")
-    levels = [F.col("week"), F.col("month"), F.col("quarter"), F.col("weekdays")[ahead]]
     return (
         daily.withColumn("root", _root(units))
         .withColumn("origin", F.explode(F.lit(list(origins))))
@@ -100,7 +99,14 @@ def _examples(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
             (total(units, last_weeks(1)) / WEEK).alias("baseline_units"),
         )
         .where("has_history")
-        .select("*", F.posexplode_outer("actuals").alias("ahead", "actual_units"))
+    )
+
+
+def _by_day(weeks: DataFrame) -> DataFrame:
+    ahead = F.col("ahead")
+    levels = [F.col("week"), F.col("month"), F.col("quarter"), F.col("weekdays")[ahead]]
+    return (
+        weeks.select("*", F.posexplode_outer("actuals").alias("ahead", "actual_units"))
         .withColumn("forecast_date", F.date_add("origin", ahead))
         .withColumn("features", _features(ahead, *levels))
     )

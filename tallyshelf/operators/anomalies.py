@@ -16,7 +16,6 @@ from tallyshelf.functions.dates import moment
 from tallyshelf.functions.money import to_amount
 from tallyshelf.functions.text import fixed
 from tallyshelf.functions.zscore import moments, with_baseline, z_above, z_score
-from tallyshelf.operators.replay import NightlyRuns
 from tallyshelf.operators.sales import revenue_ticks
 from tallyshelf.sinks.staging import stage
 from tallyshelf.store import PRODUCT, Store
@@ -64,22 +63,20 @@ def sales_profile(store: Store, keys: Sequence[Column | str] = ("sale_date",)) -
     return store.per_product([*keys, "quantity"], F.count("*").alias("lines"), revenue_ticks())
 
 
-def profile_revenue(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def profile_revenue(profile: DataFrame) -> DataFrame:
     """Reduce a sales profile to the revenue per product and day."""
-    return profile.groupBy(*by, "product_id", "sale_date").agg(revenue_ticks())
+    return profile.groupBy("product_id", "sale_date").agg(revenue_ticks())
 
 
-def quantity_baselines(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def quantity_baselines(counts: DataFrame) -> DataFrame:
     """Each product's baseline of line quantity, from quantity counts or a sales profile."""
     weighted = moments(F.col("quantity"), times=F.col("lines"))
-    return with_baseline(counts.groupBy(*by, "product_id").agg(*weighted))
+    return with_baseline(counts.groupBy("product_id").agg(*weighted))
 
 
-def revenue_baselines(
-    product_days: DataFrame, by: Sequence[str] = (), *aggregates: Column
-) -> DataFrame:
+def revenue_baselines(product_days: DataFrame, *aggregates: Column) -> DataFrame:
     """Each product's baseline of daily revenue, in ticks."""
-    grouped = product_days.groupBy(*by, "product_id")
+    grouped = product_days.groupBy("product_id")
     return with_baseline(grouped.agg(*moments(F.col("revenue_ticks")), *aggregates))
 
 
@@ -89,14 +86,14 @@ def beside_quantity_baseline(profile: DataFrame) -> DataFrame:
     return counts.join(quantity_baselines(counts), "product_id")
 
 
-def beside_revenue_baseline(product_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def beside_revenue_baseline(product_days: DataFrame) -> DataFrame:
     """Every product-day beside its product's baseline.
 
     The days ride along with the aggregation, at most a calendar's length per product, so the
     baseline is worked out once per product and nothing is joined back.
     """
     days = F.collect_list(F.struct("sale_date", "revenue_ticks")).alias("days")
-    baselines = revenue_baselines(product_days, by, days)
+    baselines = revenue_baselines(product_days, days)
     return baselines.select("*", F.inline_outer("days")).drop("days")
 
 
@@ -132,7 +129,7 @@ def high_quantity_orders(
 ) -> DataFrame:
     """Lines whose quantity is far above what is usual. Pass `counts` if they are already at hand."""
     baselines = stage(quantity_baselines(quantity_counts(store) if counts is None else counts))
-    return outsized_lines(store, baselines, z_threshold).lines().select(_quantity_report())
+    return outsized_lines(store, baselines, z_threshold).lines().select(quantity_report())
 
 
 def sales_spikes(
@@ -141,7 +138,7 @@ def sales_spikes(
     """Days on which a product earned far more than on its other days with sales."""
     days = beside_revenue_baseline(daily_revenue(store) if product_days is None else product_days)
     spikes = days.where(z_above(F.col("revenue_ticks"), z_threshold))
-    return store.named(spikes).select(_spike_report())
+    return store.named(spikes).select(spike_report())
 
 
 def negative_stock(catalog: DataFrame, as_of: datetime) -> DataFrame:
@@ -165,37 +162,6 @@ def scan(store: Store, as_of: datetime, z_threshold: float = Z_THRESHOLD) -> dic
     }
 
 
-def past_scans(
-    store: Store, runs: NightlyRuns, z_threshold: float = Z_THRESHOLD
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The findings of past runs by category, and each run's `lines_scanned`, all by `run_date`.
-
-    Stock has no history, so there is no negative stock among them.
-    """
-    store = store.during(runs.period)
-    profile = runs.seen_by(stage(sales_profile(store, runs.keys())))
-    baselines = stage(quantity_baselines(profile, ["run_date"]))
-
-    # Only items above their product's lowest limit in any run are repeated for every run.
-    limit = F.floor(F.col("mean") + z_threshold * F.col("deviation"))
-    lowest = baselines.where(F.col("deviation") > 0).groupBy("product_id")
-    suspects = store.items.join(stage(lowest.agg(F.min(limit).alias("limit"))), "product_id")
-    suspect_lines = store.with_items(suspects.where(F.col("quantity") >= F.col("limit"))).lines()
-    outsized = (
-        runs.seen_by(suspect_lines.withColumn("after_run", runs.after_run()))
-        .join(baselines, ["run_date", "product_id"])
-        .where(z_above(F.col("quantity"), z_threshold))
-    )
-
-    days = beside_revenue_baseline(profile_revenue(profile, ["run_date"]), ["run_date"])
-    spikes = store.named(days.where(z_above(F.col("revenue_ticks"), z_threshold)))
-    findings = {
-        HIGH_QUANTITY_ORDERS: outsized.select("run_date", *_quantity_report()),
-        SALES_SPIKES: spikes.select("run_date", *_spike_report()),
-    }
-    return findings, baselines.groupBy("run_date").agg(F.sum("observations").alias("lines_scanned"))
-
-
 def combine(findings: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the three categories, with nulls in the columns that a category lacks."""
     labelled = [
@@ -242,7 +208,7 @@ def _mean_amount() -> Column:
     return to_amount("total") / F.col("observations")
 
 
-def _quantity_report() -> list[Column | str]:
+def quantity_report() -> list[Column | str]:
     score = z_score(F.col("quantity"))
     figures = [fixed(F.col("mean"), 1), fixed(F.col("deviation"), 1), fixed(score, 2)]
     return [
@@ -256,7 +222,7 @@ def _quantity_report() -> list[Column | str]:
     ]
 
 
-def _spike_report() -> list[Column | str]:
+def spike_report() -> list[Column | str]:
     revenue, score = to_amount("revenue_ticks"), z_score(F.col("revenue_ticks"))
     figures = [revenue, _mean_amount(), to_amount("deviation"), score]
     return [

@@ -56,10 +56,10 @@ def customer_profile(store: Store, z_threshold: float = Z_THRESHOLD) -> DataFram
             F.count_if(flagged).alias("flagged_lines"),
             F.sum(F.when(flagged, F.col("quantity"))).alias("flagged_units"),
         )
-        .join(store.orders, "order_id")
     )
     return (
-        orders.groupBy(match_key("customer_name").alias("customer_key"))
+        store.with_orders(orders)
+        .groupBy(match_key("customer_name").alias("customer_key"))
         .agg(
             F.sum("line_count").alias("line_count"),
             F.sum("flagged_lines").alias("flagged_lines"),

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.defaults import AVERAGE_DAYS
-from tallyshelf.functions.trend import Series
+from tallyshelf.functions.trend import Series, check_window
+from tallyshelf.functions.zscore import moments, with_baseline
 from tallyshelf.operators.sales import units_sold
 from tallyshelf.periods import Calendar
 from tallyshelf.sinks.staging import stage
@@ -48,6 +49,11 @@ class Demand:
         sums = series.summed(F.col("day_index"), F.col("units_sold"))
         return self.daily.groupBy("product_id").agg(sums, *aggregates)
 
+    def with_levels(self, series: Series) -> DataFrame:
+        """`summed`, with the `mean` and `deviation` of the units over all calendar days."""
+        summed = self.summed(series, *moments(F.col("units_sold")))
+        return with_baseline(summed.withColumn("observations", series.length))
+
     def sale_days(self) -> DataFrame:
         """One row per product with `sales`: its (`day_index`, `units_sold`) in date order."""
         sales = F.sort_array(F.collect_list(F.struct("day_index", "units_sold")))
@@ -109,8 +115,7 @@ def daily_demand(store: Store, demand: Demand) -> DataFrame:
 
 def rolling_average(demand: Demand, window: int = AVERAGE_DAYS) -> DataFrame:
     """Each day's mean over the last `window` days, or over the days so far at the start."""
-    if window < 1:
-        raise ValueError(f"the average needs a window of at least 1 day, not {window}")
+    check_window(window)
     recent = Window.partitionBy("product_id").orderBy("day_index").rowsBetween(1 - window, 0)
     days_used = F.least(F.col("day_index") + 1, F.lit(window))
     return demand.by_day(demand.vectors()).select(

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.defaults import AVERAGE_DAYS, HORIZON_DAYS, Z_THRESHOLD
-from tallyshelf.functions.trend import Series, summed_squares
+from tallyshelf.functions.trend import Series
 from tallyshelf.functions.zscore import z_above
 from tallyshelf.operators.anomalies import quantity_baselines, sales_profile
-from tallyshelf.operators.demand import Demand
-from tallyshelf.operators.replay import NightlyRuns
-from tallyshelf.operators.sales import units_sold
+from tallyshelf.operators.demand import Demand, sales_calendar
 from tallyshelf.periods import DAY, Calendar
 from tallyshelf.sinks.staging import stage
 from tallyshelf.store import PRODUCT, Store
@@ -41,6 +39,13 @@ def with_steps(products: DataFrame, days: Calendar) -> DataFrame:
     )
 
 
+def measures(series: Series) -> list[Column]:
+    """The three forecast measures of rows that have the sums of a series and a `step`."""
+    step = F.col("step")
+    values = (series.rounded_average, series.trend_hundredths(step) / 100, series.reorder(step))
+    return [value.alias(name) for name, value in zip(FORECAST_MEASURES, values)]
+
+
 def moving_average(demand: Demand, window: int = AVERAGE_DAYS) -> DataFrame:
     """Each product's unrounded mean over the last `window` days."""
     series = demand.series(window)
@@ -51,15 +56,16 @@ def reorder_forecast(demand: Demand, run_date: date, horizon: int = HORIZON_DAYS
     """Both forecasts and the reorder advice, per product and forecast date."""
     series = demand.series()
     steps = with_steps(demand.summed(series), forecast_calendar(run_date, horizon))
-    return steps.select("product_id", "forecast_date", *_measures(series))
+    return steps.select("product_id", "forecast_date", *measures(series))
 
 
 def named_forecast(
     store: Store, demand: Demand, run_date: date, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """The reorder forecast with each product's name and sku."""
-    forecast = store.named(reorder_forecast(demand, run_date, horizon))
-    return forecast.select(*PRODUCT, "forecast_date", *FORECAST_MEASURES)
+    series = demand.series()
+    steps = with_steps(store.named(demand.summed(series)), forecast_calendar(run_date, horizon))
+    return steps.select(*PRODUCT, "forecast_date", *measures(series))
 
 
 def pivot(forecast: DataFrame, run_date: date, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -76,24 +82,24 @@ def pivot(forecast: DataFrame, run_date: date, horizon: int = HORIZON_DAYS) -> D
 def trend_fit(demand: Demand) -> DataFrame:
     """Each product's least-squares line and the share of the variance that it explains."""
     series = demand.series()
-    return _summed_with_squares(demand, series).select(
+    return _summed_with_variation(demand, series).select(
         "product_id",
         series.length.alias("day_count"),
         series.total.alias("total_units"),
         F.round(series.slope, 6).alias("slope"),
         F.round(series.intercept, 6).alias("intercept"),
-        F.round(series.explained_share(F.col("squares")), 6).alias("r_squared"),
+        F.round(F.try_divide(series.explained_squares, "variation"), 6).alias("r_squared"),
     )
 
 
 def prediction_intervals(demand: Demand, run_date: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """A 95% range around the trend. It takes three days of history to estimate one."""
     series, step = demand.series(), F.col("step")
-    fits = _summed_with_squares(demand, series).where(series.length >= 3)
+    fits = _summed_with_variation(demand, series).where(series.length >= 3)
     days = float(max(demand.calendar.length, 3))
     from_centre = (days - 1) / 2 + step
     widening = 1 + 1 / days + 12 * from_centre**2 / (days * (days**2 - 1))
-    variance = series.squared_residuals(F.col("squares")) / (days - 2)
+    variance = F.greatest(F.col("variation") - series.explained_squares, F.lit(0.0)) / (days - 2)
     trend, margin = F.col("trend"), NORMAL_95_TWO_SIDED * F.sqrt(F.col("variance") * widening)
     return (
         with_steps(fits.withColumn("variance", variance), forecast_calendar(run_date, horizon))
@@ -141,7 +147,7 @@ def outlier_free_forecast(
     profile = stage(sales_profile(store).drop("revenue_ticks"))
     outsized = z_above(F.col("quantity"), z_threshold)
     units = F.col("quantity") * F.col("lines")
-    calendar = Demand.from_daily_units(profile).calendar
+    calendar = sales_calendar(profile)
     day_index = calendar.index_of(F.col("sale_date"))
     whole = Series(F.lit(calendar.length), name="whole")
     cleaned = Series(F.lit(calendar.length), name="cleaned")
@@ -166,38 +172,7 @@ def outlier_free_forecast(
     )
 
 
-def past_forecasts(store: Store, runs: NightlyRuns, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The named forecast of every past run, each on its own calendar, from one pass over the lines."""
-    steps = forecast_calendar(runs.dates.first, horizon)
-    part_days = stage(store.during(runs.period).per_product(runs.keys(), units_sold()))
-    calendars = (
-        runs.seen_by(part_days.select("sale_date", "after_run").distinct())
-        .groupBy("run_date")
-        .agg(
-            F.min("sale_date").alias("first_day"),
-            (F.datediff(F.max("sale_date"), F.min("sale_date")) + 1).alias("day_count"),
-        )
-    )
-    series = Series(F.col("day_count"))
-    products = (
-        runs.seen_by(part_days)
-        .join(F.broadcast(calendars), "run_date")  # One row per run date.
-        .groupBy("run_date", "product_id", "day_count")
-        .agg(series.summed(F.datediff("sale_date", "first_day"), F.col("units_sold")))
-    )
-    return with_steps(store.named(products), steps).select(
-        "run_date",
-        *PRODUCT,
-        F.date_add("run_date", "step").alias("forecast_date"),
-        *_measures(series),
-    )
-
-
-def _measures(series: Series) -> list[Column]:
-    step = F.col("step")
-    measures = (series.rounded_average, series.trend_hundredths(step) / 100, series.reorder(step))
-    return [measure.alias(name) for name, measure in zip(FORECAST_MEASURES, measures)]
-
-
-def _summed_with_squares(demand: Demand, series: Series) -> DataFrame:
-    return demand.summed(series, summed_squares(F.col("units_sold")).alias("squares"))
+def _summed_with_variation(demand: Demand, series: Series) -> DataFrame:
+    """The sums of each product's series, and its `variation`: Σ(y - mean)²."""
+    variation = F.zeroifnull(F.col("deviation") ** 2) * (series.length - 1)
+    return demand.with_levels(series).withColumn("variation", variation)

@@ -53,9 +53,9 @@ def double_submissions(store: Store, within: timedelta = timedelta(minutes=10))
     alike = Window.partitionBy("slot", "revenue_ticks", "line_count", "fingerprint", "customer")
     in_sequence = alike.orderBy("order_date", "order_id")
     return (
-        store.orders.select("order_id", "order_date", match_key("customer_name").alias("customer"))
+        store.with_orders(_item_totals(store, _fingerprint().alias("fingerprint")))
+        .withColumn("customer", match_key("customer_name"))
         .dropna(subset="customer")
-        .join(_item_totals(store, _fingerprint().alias("fingerprint")), "order_id")
         .withColumn("slot", F.explode(slots))
         .withColumns(
             {

@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.defaults import LOOKBACK_DAYS, Z_THRESHOLD
 from tallyshelf.functions.money import to_amount
-from tallyshelf.functions.zscore import (
-    moment_terms,
-    moments,
-    with_baseline,
-    z_above,
-    z_below,
-    z_score,
-)
+from tallyshelf.functions.zscore import moment_terms, moments, with_baseline, z_above, z_score
 from tallyshelf.operators.anomalies import daily_revenue, quantity_counts
 from tallyshelf.periods import Calendar
 from tallyshelf.sinks.staging import stage
@@ -72,7 +65,7 @@ def two_sided_deviations(
     )
 
     def unusual(value: Column) -> Column:
-        return z_above(value, z_threshold) | z_below(value, z_threshold)
+        return z_above(value, z_threshold, two_sided=True)
 
     judged_days = F.when(unusual(zero), F.concat("days", idle_days)).otherwise(F.col("days"))
     return (

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyshelf.defaults import HORIZON_DAYS, LOOKBACK_DAYS, LOW_STOCK_THRESHOLD
 from tallyshelf.functions.exact import quotient
 from tallyshelf.functions.money import to_amount, to_ticks
-from tallyshelf.functions.zscore import moments, with_baseline
 from tallyshelf.operators.demand import Demand
 from tallyshelf.operators.forecast import forecast_calendar, with_steps
 from tallyshelf.periods import Period
@@ -64,11 +63,7 @@ def reorder_points(
     store: Store, demand: Demand, lead_days: int = 7, flat_threshold: int = LOW_STOCK_THRESHOLD
 ) -> DataFrame:
     """A low-stock threshold per product: demand over the lead time plus a safety stock."""
-    levels = with_baseline(
-        demand.daily.groupBy("product_id")
-        .agg(*moments(F.col("units_sold")))
-        .withColumn("observations", F.lit(demand.calendar.length))
-    )
+    levels = demand.with_levels(demand.series())
     deviation = F.coalesce("deviation", F.lit(0.0))
     safety_stock = SERVICE_FACTOR * deviation * sqrt(lead_days)
     lead_demand = lead_days * F.col("total") / F.col("observations")

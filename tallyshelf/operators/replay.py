@@ -6,8 +6,15 @@ from datetime import datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.defaults import LOOKBACK_DAYS
+from tallyshelf.defaults import HORIZON_DAYS, LOOKBACK_DAYS, Z_THRESHOLD
+from tallyshelf.functions.trend import Series
+from tallyshelf.functions.zscore import merged_moments, moments, with_baseline, z_above
+from tallyshelf.operators import anomalies, forecast
+from tallyshelf.operators.sales import units_sold
 from tallyshelf.periods import Calendar, Period, midnight
+from tallyshelf.session import side_by_side
+from tallyshelf.sinks.staging import stage
+from tallyshelf.store import PRODUCT, Store
 
 
 @dataclass(frozen=True)
@@ -38,15 +45,112 @@ class NightlyRuns:
         """The coarsest grouping of lines from which every run can be computed."""
         return ["sale_date", self.after_run().alias("after_run")]
 
-    def seen_by(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows with `sale_date` and `after_run` for each `run_date` that sees them."""
-        first_seen = F.date_add("sale_date", F.col("after_run").cast("int"))
-        first = F.greatest(self.dates.index_of(first_seen), F.lit(0))
-        last = F.least(
-            self.dates.index_of(first_seen) + self.lookback_days - 1, F.lit(self.dates.length - 1)
+    def with_span(self, rows: DataFrame) -> DataFrame:
+        """Give rows with `sale_date` and `after_run` the numbers of their `first_run` and `last_run`."""
+        delay = F.col("after_run").cast("int")
+        return self._spanning(rows, delay, delay + self.lookback_days - 1)
+
+    def revenue_versions(self, profile: DataFrame) -> DataFrame:
+        """Each product-day's revenue as runs see it, with the span of those runs.
+
+        The day's own run sees the part before `run_time`, the last run to look back on it sees
+        the part after, and those in between see both.
+        """
+        revenue, late, days = F.col("revenue_ticks"), F.col("after_run"), self.lookback_days
+        parts = [(F.when(~late, revenue), 0, 0), (revenue, 1, days - 1), (F.when(late, revenue), days, days)]
+        versions = [
+            F.struct(F.sum(part).alias("revenue_ticks"), F.lit(first).alias("first"), F.lit(last).alias("last"))
+            for part, first, last in parts
+        ]
+        seen = (
+            profile.groupBy("product_id", "sale_date")
+            .agg(F.array(versions).alias("versions"))
+            .select("product_id", "sale_date", F.inline_outer("versions"))
+            .dropna(subset="revenue_ticks")
         )
-        return (
-            rows.withColumn("run_date", F.explode(F.when(first <= last, F.sequence(first, last))))
-            .withColumn("run_date", self.dates.day_at(F.col("run_date")))
-            .drop("after_run")
+        return self._spanning(seen, F.col("first"), F.col("last")).drop("first", "last")
+
+    def for_each_run(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows for every `run_date` of their span."""
+        numbered = rows.withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
+        return numbered.withColumn("run_date", self.dates.day_at(F.col("run_date")))
+
+    def _spanning(self, rows: DataFrame, first_delay: Column, last_delay: Column) -> DataFrame:
+        own_run = self.dates.index_of(F.col("sale_date"))
+        span = {
+            "first_run": F.greatest(own_run + first_delay, F.lit(0)),
+            "last_run": F.least(own_run + last_delay, F.lit(self.dates.length - 1)),
+        }
+        return rows.withColumns(span).where(F.col("first_run") <= F.col("last_run"))
+
+
+def past_forecasts(store: Store, runs: NightlyRuns, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The named forecast of every run, each on its own calendar, from one pass over the lines."""
+    steps = forecast.forecast_calendar(runs.dates.first, horizon)
+    part_days = runs.with_span(stage(store.during(runs.period).per_product(runs.keys(), units_sold())))
+    calendars = (
+        runs.for_each_run(part_days.select("sale_date", "first_run", "last_run").distinct())
+        .groupBy("run_date")
+        .agg(
+            F.min("sale_date").alias("first_day"),
+            (F.datediff(F.max("sale_date"), F.min("sale_date")) + 1).alias("day_count"),
         )
+    )
+    series = Series(F.col("day_count"))
+    products = (
+        runs.for_each_run(part_days)
+        .join(F.broadcast(calendars), "run_date")  # One row per run.
+        .groupBy("run_date", "product_id", "day_count")
+        .agg(series.summed(F.datediff("sale_date", "first_day"), F.col("units_sold")))
+    )
+    return forecast.with_steps(store.named(products), steps).select(
+        "run_date",
+        *PRODUCT,
+        F.date_add("run_date", "step").alias("forecast_date"),
+        *forecast.measures(series),
+    )
+
+
+def past_scans(
+    store: Store, runs: NightlyRuns, z_threshold: float = Z_THRESHOLD
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Every run's findings by category, and its `lines_scanned`, all keyed by `run_date`.
+
+    Stock has no history, so there is no negative stock among them.
+    """
+    store, quantity, revenue = store.during(runs.period), F.col("quantity"), F.col("revenue_ticks")
+    profile = stage(anomalies.sales_profile(store, runs.keys()))
+
+    def baselines(rows: DataFrame, value: Column, times: Column | int = 1) -> DataFrame:
+        """Most rows are seen by all runs, so rows are summed by span before they are repeated."""
+        by_span = rows.groupBy("product_id", "first_run", "last_run").agg(*moments(value, times))
+        by_run = runs.for_each_run(by_span).groupBy("run_date", "product_id").agg(*merged_moments())
+        return stage(with_baseline(by_run))
+
+    def suspects(rows: DataFrame, value: Column, norms: DataFrame) -> DataFrame:
+        """The few rows that reach their product's lowest limit of any run."""
+        limit = F.min(F.floor(F.col("mean") + z_threshold * F.col("deviation"))).alias("limit")
+        limits = stage(norms.where(F.col("deviation") > 0).groupBy("product_id").agg(limit))
+        return rows.join(limits, "product_id").where(value >= F.col("limit"))
+
+    def flagged(rows: DataFrame, value: Column, norms: DataFrame) -> DataFrame:
+        judged = runs.for_each_run(rows).join(norms, ["run_date", "product_id"])
+        return judged.where(z_above(value, z_threshold))
+
+    def outsized_lines() -> tuple[DataFrame, DataFrame]:
+        norms = baselines(runs.with_span(profile), quantity, F.col("lines"))
+        lines = store.with_items(suspects(store.items, quantity, norms)).lines()
+        found = flagged(runs.with_span(lines.withColumn("after_run", runs.after_run())), quantity, norms)
+        return found, norms.groupBy("run_date").agg(F.sum("observations").alias("lines_scanned"))
+
+    def spikes() -> DataFrame:
+        days = stage(runs.revenue_versions(profile))
+        norms = baselines(days, revenue)
+        return store.named(flagged(suspects(days, revenue, norms), revenue, norms))
+
+    (lines, scanned), days = side_by_side(store.spark, outsized_lines, spikes)
+    findings = {
+        anomalies.HIGH_QUANTITY_ORDERS: lines.select("run_date", *anomalies.quantity_report()),
+        anomalies.SALES_SPIKES: days.select("run_date", *anomalies.spike_report()),
+    }
+    return findings, scanned

@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_START_SETTINGS = {
+    "spark.app.name": "tallyshelf",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # These only affect speed. Results are the same in any session and any time zone.
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next aggregation a shuffle.
@@ -24,8 +31,7 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, unless the cluster or caller sets others."""
-    builder = SparkSession.builder.appName("tallyshelf").config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(key):

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyshelf.sinks.files import Folder
@@ -32,8 +33,7 @@ class DatedTable:
     def read(self, schema: StructType | str, days: Sequence[date] | None = None) -> DataFrame:
         """The schema's columns of the whole table, or of some dates without listing the others."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        folders = [self.folder] if days is None else map(self.partition, days)
-        paths = [folder.path for folder in folders if folder.exists()]
+        paths = [folder.path for folder in self._stored(days)]
         reader = self._reader().schema(schema)
         if paths:
             reader = reader.option("basePath", self.folder.path)
@@ -67,11 +67,15 @@ class DatedTable:
         """`publish` for one date. The rows need no date column."""
         return self.publish(rows, [day])
 
+    def _stored(self, days: Sequence[date] | None) -> list[Folder]:
+        folders = [self.folder] if days is None else map(self.partition, days)
+        return [folder for folder in folders if folder.exists()]
+
     def _write_by_date(self, rows: DataFrame, overwrite_mode: str) -> None:
         """Gather each date's rows, so that it gets few files. A rebalance splits large dates."""
         if self.few_rows:
             tasks = self.folder.spark.sparkContext.defaultParallelism
-            gathered = rows.repartition(tasks, self.date_column)
+            gathered = rows.repartitionById(tasks, F.unix_date(self.date_column))
         else:
             gathered = rows.hint("rebalance", self.date_column)
         writer = self._writer(gathered).option("partitionOverwriteMode", overwrite_mode)

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession).write(rows)
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the jobs within a block. Their lineage is kept, to recompute lost parts."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

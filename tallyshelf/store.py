@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.money import to_ticks
+from tallyshelf.joins import lookup_side
 from tallyshelf.periods import Period
 from tallyshelf.sources.tables import PRODUCTS, STORE_TABLES
 
@@ -43,12 +44,13 @@ class Store:
     """Products, orders and order items, with ids named `product_id`, `order_id` and `line_id`.
 
     An order line is an item whose order and product both exist. Every order status counts, and
-    so do repeated lines.
+    so do repeated lines. `order_count` spares a count of the orders where it is already known.
     """
 
     products: DataFrame
     orders: DataFrame
     items: DataFrame
+    order_count: int | None = None
 
     @classmethod
     def of(cls, products: DataFrame, orders: DataFrame, items: DataFrame) -> Store:
@@ -75,9 +77,9 @@ class Store:
         and the scan of the items skips every row group outside it.
         """
         orders = self.orders.where(period.contains(F.col("order_date")))
-        [(first, last)] = orders.agg(F.min("order_id"), F.max("order_id")).collect()
+        [(first, last, count)] = orders.agg(F.min("order_id"), F.max("order_id"), F.count("*")).collect()
         items = self.items.where(F.col("order_id").between(first, last))
-        return replace(self, orders=orders, items=items)
+        return replace(self, orders=orders, items=items, order_count=count)
 
     def with_items(self, items: DataFrame) -> Store:
         """The same store with filtered or enriched items, so that only those reach the joins."""
@@ -85,7 +87,7 @@ class Store:
 
     def dated_items(self) -> DataFrame:
         """Items with their order and measures, whether or not the catalog lists the product."""
-        return with_measures(self.items.join(self.orders, "order_id"))
+        return with_revenue(self.with_orders(self.items))
 
     def lines(self) -> DataFrame:
         """Order lines with their order, product name, sku and measures."""
@@ -102,7 +104,12 @@ class Store:
     def per_order(self, *aggregates: Column) -> DataFrame:
         """Orders that have lines, with aggregates of them. Lines are combined before the join."""
         combined = self.listed(with_revenue(self.items)).groupBy("order_id").agg(*aggregates)
-        return with_sale_date(self.orders).join(combined, "order_id")
+        return self.with_orders(combined)
+
+    def with_orders(self, rows: DataFrame) -> DataFrame:
+        """Add the order's columns and `sale_date`; rows of unknown orders drop out."""
+        count = self.orders.count() if self.order_count is None else self.order_count
+        return rows.join(lookup_side(with_sale_date(self.orders), count), "order_id")
 
     def listed(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose product is in the catalog."""

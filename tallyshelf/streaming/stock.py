@@ -1,7 +1,5 @@
 """Streams over the answers of the stock service."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,6 +14,7 @@ from tallyshelf.session import side_by_side
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.ledger import BATCH, Ledger
 from tallyshelf.sinks.snapshot import SnapshotTable
+from tallyshelf.sinks.staging import persisted
 from tallyshelf.sources.tables import INVENTORY_POLLS, ORDER_FEED
 from tallyshelf.store import with_sale_date
 from tallyshelf.streaming.base import Stream
@@ -89,7 +88,7 @@ class StockTransitions(_PollStream):
         state = SnapshotTable(self.folder / "last_accepted", _READING)
         if state.includes(batch_id):
             return
-        with _persisted(stock.accept_in_order(records, state.read())) as accepted:
+        with persisted(stock.accept_in_order(records, state.read())) as accepted:
             transitions = stock.transitions(accepted, self.threshold)
             (self.folder / "transitions" / f"{BATCH}={batch_id}").write(transitions)
             state.replace(stock.latest_readings(accepted), batch_id)
@@ -121,7 +120,7 @@ class SalesOfLowStock(_PollStream):
         return alerts.unionByName(lines, allowMissingColumns=True).writeStream.foreachBatch(self.apply)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        with _persisted(events):
+        with persisted(events):
             alerts = events.dropna(subset="response_id")
             alerts = alerts.withColumn("poll_date", F.col("polled_at").cast("date"))
             lines = with_sale_date(events.dropna(subset="line_id"))
@@ -160,12 +159,3 @@ class SalesOfLowStock(_PollStream):
     def _lines(self) -> Ledger:
         schema = "line_id bigint, product_id bigint, order_date timestamp_ntz, quantity int, sale_date date"
         return Ledger(DatedTable(self.folder / "lines", "sale_date"), schema)
-
-
-@contextmanager
-def _persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Spare a batch's second write the parsing. Lost blocks are recomputed from the source files."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

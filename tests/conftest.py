@@ -3,6 +3,8 @@ import os
 import pytest
 
 from tallyshelf import build_session
+from tests import odd_store
+from tests.building import write_store
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +13,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # On tiny data the time goes into compiling, not into running what was compiled.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -19,6 +24,8 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
@@ -29,6 +36,30 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_store.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_store(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for one test."""
+    earlier = {}
+
+    def change(values):
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(earlier))
+
+
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
