@@ -10,7 +10,16 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallyshelf.jobs import anomalies, baselines, daily_sales, forecast, load, low_stock, nightly, sales_report
+from tallyshelf.jobs import (
+    anomalies,
+    baselines,
+    daily_sales,
+    forecast,
+    load,
+    low_stock,
+    nightly,
+    sales_report,
+)
 from tallyshelf.jobs.output import Output
 from tallyshelf.session import build_session
 from tallyshelf.sources.database import Database

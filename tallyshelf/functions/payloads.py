@@ -54,7 +54,9 @@ def _keep_spelling(payload: Column) -> Column:
     as 2.5, so it gets quotes. Neither makes malformed JSON well-formed, or the reverse.
     """
     marked = F.regexp_replace(payload, _QUOTED_ID, "$0#")
-    return F.regexp_replace(marked, _FRACTIONAL_STOCK, 'uantity":"$1"')
+    quoted = F.regexp_replace(marked, _FRACTIONAL_STOCK, 'uantity":"$1"')
+    # Few payloads need either, and searching costs far less than rewriting.
+    return F.when(payload.rlike(_QUOTED_ID) | payload.rlike(_FRACTIONAL_STOCK), quoted).otherwise(payload)
 
 
 def _parse_whole(text: Column, schema: str) -> Column:

@@ -95,12 +95,11 @@ class Series:
         """
         rough = 100 * self.trend(step)
         numerator, denominator = self._fraction(step, lambda term: wide(term, scale=4))
-        return (
-            F.when(self.length == 1, F.rint(rough).cast("long"))
-            .when(rough < 0, 0)
-            .when(F.abs(rough - F.rint(rough)) < 0.49, F.rint(rough).cast("long"))
-            .otherwise(divide_half_even(100 * numerator, denominator))
+        close_call = F.abs(rough % 1 - 0.5) < 0.01
+        rounded = F.when(close_call, divide_half_even(100 * numerator, denominator)).otherwise(
+            F.greatest(F.rint(rough).cast("long"), F.lit(0))
         )
+        return F.when(self.length > 1, rounded).otherwise(F.rint(100 * self.total).cast("long"))
 
     def reorder(self, step: Column) -> Column:
         """The cautious advice: the larger of the unrounded average and the rounded trend."""

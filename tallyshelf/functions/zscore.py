@@ -53,12 +53,12 @@ def with_baseline(frame: DataFrame) -> DataFrame:
     rough = scaled_squares - total * total
     reliable = (scaled_squares < LARGEST_EXACT_DOUBLE) | (rough > _LITTLE_CANCELLED * scaled_squares)
     spread = F.when(reliable, rough).otherwise(_exact_spread().cast("double"))
-    return frame.withColumns(
-        {
-            "mean": F.try_divide(total, count),
-            "deviation": F.sqrt(F.try_divide(spread, count * (count - 1))),
-        }
+    baseline = F.struct(
+        F.try_divide(total, count).alias("mean"),
+        F.sqrt(F.try_divide(spread, count * (count - 1))).alias("deviation"),
     )
+    # As plain columns, these formulas would be copied into a later filter once for every use.
+    return frame.select("*", F.inline_outer(F.array(baseline)))
 
 
 def z_score(value: Column) -> Column:

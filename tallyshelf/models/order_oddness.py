@@ -7,7 +7,6 @@ in each of them but not in their combination, such as many lines for very little
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import prod
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ from tallyshelf.operators.sales import revenue_ticks
 from tallyshelf.session import side_by_side
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.staging import stage
-from tallyshelf.store import Store
+from tallyshelf.store import Store, with_revenue
 
 TRAITS = ("size", "value", "quantity", "price", "hour", "product_mix")
 
@@ -64,16 +63,17 @@ class OrderOddnessModel:
         def unusual(column: str, usual: str) -> Column:
             return F.max(F.zeroifnull(F.abs(_log_size(column) - F.col(usual))))
 
-        items = store.items.join(self._stored("products"), "product_id", "left")
+        norms = store.products.select("product_id").join(self._stored("products"), "product_id", "left")
+        by_order = with_revenue(store.items).join(stage(norms), "product_id").groupBy("order_id")
+        line_traits = by_order.agg(
+            F.count("*").alias("line_count"),
+            revenue_ticks(),
+            unusual("quantity", "usual_quantity").alias("quantity"),
+            unusual("unit_price", "usual_price").alias("price"),
+            F.avg(_rarity("product_lines")).alias("product_mix"),
+        )
         return (
-            store.with_items(items)
-            .per_order(
-                F.count("*").alias("line_count"),
-                revenue_ticks(),
-                unusual("quantity", "usual_quantity").alias("quantity"),
-                unusual("unit_price", "usual_price").alias("price"),
-                F.avg(_rarity("product_lines")).alias("product_mix"),
-            )
+            store.with_orders(line_traits)
             .withColumn("order_hour", F.hour("order_date"))
             .join(F.broadcast(self._stored("hours")), "order_hour", "left")  # At most 24 rows.
             .withColumn("order_value", to_amount("revenue_ticks"))
@@ -89,7 +89,11 @@ class OrderOddnessModel:
 
     def _scored(self, described: DataFrame) -> DataFrame:
         [learned] = self._stored("traits").collect()
-        means, covariances = (np.nan_to_num(np.array(part, dtype=float)) for part in learned)
+        means, products = (
+            np.nan_to_num(np.array(sums, dtype=float)) / max(learned.orders, 1)
+            for sums in (learned.sums, learned.product_sums)
+        )
+        covariances = products - np.outer(means, means)
         precision = np.linalg.inv(covariances + _VARIANCE_FLOOR * np.eye(len(TRAITS)))
         offsets = [F.col(trait) - mean for trait, mean in zip(TRAITS, means.tolist())]
         shares = [
@@ -114,17 +118,16 @@ class OrderOddnessModel:
 
 
 def _distribution(described: DataFrame) -> DataFrame:
-    """One row with the `means` and `covariances` of the traits.
+    """One row with the sums that give the traits' means and covariances.
 
     Traits are logarithms of modest size, so plain sums of products are accurate enough.
     """
-
-    def mean(*traits: str) -> Column:
-        return F.try_divide(F.sum(prod(map(F.col, sorted(traits)))), F.count("*"))
-
-    means = {trait: mean(trait) for trait in TRAITS}
-    covariances = [F.array([mean(a, b) - means[a] * means[b] for b in TRAITS]) for a in TRAITS]
-    return described.agg(F.array(*means.values()).alias("means"), F.array(covariances).alias("covariances"))
+    products = [F.array([F.sum(F.col(min(a, b)) * F.col(max(a, b))) for b in TRAITS]) for a in TRAITS]
+    return described.agg(
+        F.count("*").alias("orders"),
+        F.array(*map(F.sum, TRAITS)).alias("sums"),
+        F.array(products).alias("product_sums"),
+    )
 
 
 def _log_size(column: str) -> Column:

@@ -40,11 +40,9 @@ class PooledDemandModel:
         """Learn from the weeks that end before the cutoff."""
         origins = [cutoff - timedelta(weeks=weeks) for weeks in range(1, TRAINING_WEEKS + 1)]
         examples = _by_day(stage(_weeks(daily, origins))).select("features", _root(F.col("actual_units")))
-        # Steady demand of one unit predicts itself. That keeps a store without history solvable.
-        one = F.lit(1.0)
-        prior = daily.sparkSession.range(0, WEEK, 1, 1).select(
-            _features(F.col("id"), one, one, one, one), one
-        )
+        # Two weeks of steady demand that predicts itself keep a store without history solvable.
+        ahead, level = F.col("id") % WEEK, F.floor(F.col("id") / WEEK).cast("double")
+        prior = daily.sparkSession.range(0, 2 * WEEK, 1, 1).select(_features(ahead, *[level] * 4), level)
         regression = LinearRegression(fitIntercept=False, regParam=1e-6, solver="normal")
         return cls(regression.fit(examples.union(prior).toDF("features", "label")))
 

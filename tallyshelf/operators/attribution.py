@@ -20,26 +20,36 @@ SWEEP_THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0, 5.0)
 def spike_attribution(store: Store, z_threshold: float = Z_THRESHOLD) -> DataFrame:
     """For each revenue spike: its number of orders, the largest of them and its outsized lines."""
     profile = stage(anomalies.sales_profile(store))
+    product_day = ["product_id", "sale_date"]
+    outsized = F.when(z_above(F.col("quantity"), z_threshold), F.col("lines")).otherwise(0)
     spikes = stage(
         anomalies.beside_revenue_baseline(anomalies.profile_revenue(profile))
         .where(z_above(F.col("revenue_ticks"), z_threshold))
-        .select("product_id", "sale_date")
+        .select(*product_day)
+    )
+    outsized_lines = (
+        profile.join(spikes, product_day, "left_semi")
         .join(anomalies.quantity_baselines(profile), "product_id")
+        .groupBy(*product_day)
+        .agg(F.sum(outsized).alias("outsized_lines"))
     )
-    outsized = z_above(F.col("quantity"), z_threshold)
-    return (
+    # Grouping by one struct, not by the join keys themselves, leaves Spark free to split hot keys.
+    orders = (
         store.dated_items()
-        .join(spikes, ["product_id", "sale_date"])
-        .groupBy("product_id", "sale_date", "order_id")
-        .agg(revenue_ticks(), F.count_if(outsized).alias("outsized_lines"))
-        .groupBy("product_id", "sale_date")
+        .join(spikes, product_day, "left_semi")
+        .groupBy(F.struct(*product_day, "order_id").alias("key"))
+        .agg(revenue_ticks())
+        .select("key.*", "revenue_ticks")
+    )
+    return (
+        orders.groupBy(*product_day)
         .agg(
             to_amount(F.sum("revenue_ticks")).alias("daily_revenue"),
             F.count("*").alias("order_count"),
             F.min_by("order_id", F.struct(-F.col("revenue_ticks"), "order_id")).alias("top_order_id"),
             to_amount(F.max("revenue_ticks")).alias("top_order_revenue"),
-            F.sum("outsized_lines").alias("outsized_lines"),
         )
+        .join(outsized_lines, product_day)
     )
 
 

@@ -22,8 +22,8 @@ def companions(
     store: Store, count: int = 5, least_shared: int = 2, bulk_size: int = BULK_ORDER_PRODUCTS
 ) -> DataFrame:
     """The top companions with confidence and lift. `bulk_size` affects the speed only."""
-    bought = store.listed(store.dated_items()).where(F.col("quantity") > 0)
-    members = stage(bought.select("order_id", "product_id").distinct())
+    bought = store.with_items(store.listed(store.items).where(F.col("quantity") > 0))
+    members = stage(bought.per_order_and_product(F.count("*")).select("order_id", "product_id"))
     sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
     is_bulk = F.col("size") > bulk_size
     [(all_orders, bulk_count)] = sizes.agg(F.count("*"), F.count_if(is_bulk)).collect()

@@ -38,21 +38,17 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], value: Column
     """Add `rank` over all rows, and the `running_total` and `grand_total` of a whole number."""
     sliced = stage(_sliced(rows, order).withColumn("_value", wide(value)))
     per_slice = sliced.groupBy("_slice").agg(F.count("*"), F.sum("_value")).collect()
-    slices = max((number for number, _, _ in per_slice), default=0) + 1
-    counts, totals = [0] * slices, [Decimal(0)] * slices
-    for number, count, total in per_slice:
-        counts[number], totals[number] = count, total
-
-    def before_slice(amounts: list) -> Column:
-        sums = ",".join(map(str, accumulate(map(int, amounts), initial=0)))
-        return F.split(F.lit(sums), ",").cast("array<decimal(38,0)>")[F.col("_slice")]
+    sizes = {number: (count, total) for number, count, total in per_slice}
+    counts, totals = zip(*(sizes.get(number, (0, 0)) for number in range(max(sizes, default=0) + 1)))
+    rows_before = F.lit(list(accumulate(counts, initial=0))).cast("array<bigint>")
+    total_before = F.lit(list(accumulate(totals, initial=Decimal(0))))
 
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return sliced.select(
         *rows.columns,
-        (before_slice(counts).cast("long") + F.row_number().over(so_far)).alias("rank"),
-        (before_slice(totals) + F.sum("_value").over(so_far)).alias("running_total"),
-        wide(F.lit(sum(totals))).alias("grand_total"),
+        (rows_before[F.col("_slice")] + F.row_number().over(so_far)).alias("rank"),
+        (total_before[F.col("_slice")] + F.sum("_value").over(so_far)).alias("running_total"),
+        wide(F.element_at(total_before, -1)).alias("grand_total"),
     )
 
 

@@ -58,17 +58,14 @@ class NightlyRuns:
         """
         revenue, late, days = F.col("revenue_ticks"), F.col("after_run"), self.lookback_days
         parts = [(F.when(~late, revenue), 0, 0), (revenue, 1, days - 1), (F.when(late, revenue), days, days)]
-        versions = [
-            F.struct(F.sum(part).alias("revenue_ticks"), F.lit(first).alias("first"), F.lit(last).alias("last"))
-            for part, first, last in parts
-        ]
+        versions = [F.struct(F.sum(part), F.lit(first), F.lit(last)) for part, first, last in parts]
         seen = (
             profile.groupBy("product_id", "sale_date")
             .agg(F.array(versions).alias("versions"))
-            .select("product_id", "sale_date", F.inline_outer("versions"))
+            .select("*", F.inline_outer("versions").alias("revenue_ticks", "first", "last"))
             .dropna(subset="revenue_ticks")
         )
-        return self._spanning(seen, F.col("first"), F.col("last")).drop("first", "last")
+        return self._spanning(seen, F.col("first"), F.col("last")).drop("versions", "first", "last")
 
     def for_each_run(self, rows: DataFrame) -> DataFrame:
         """Repeat rows for every `run_date` of their span."""

@@ -21,6 +21,10 @@ GRAINS = ("week", "month", "quarter")
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
+# Wording of the email that goes out with a day's report.
+_EMAIL_SUBJECT = "Daily Sales Report — %s"
+_EMAIL_BODY = "Sales of %s\n\nTotal Revenue: $%s\nTotal Orders: %s\n"
+
 
 def units_sold() -> Column:
     return F.sum("quantity").alias("units_sold")
@@ -90,6 +94,16 @@ def daily_summaries(lines: DataFrame, calendar: Calendar, generated_at: datetime
     )
 
 
+def covering_emails(summaries: DataFrame) -> DataFrame:
+    """The subject and body of the email for each daily summary."""
+    figures = [F.col("report_date").cast("string"), F.format_number("total_revenue", 2), "total_orders"]
+    return summaries.select(
+        "report_date",
+        F.format_string(_EMAIL_SUBJECT, F.date_format("report_date", "MMMM dd, yyyy")).alias("subject"),
+        F.format_string(_EMAIL_BODY, *figures).alias("body"),
+    )
+
+
 def product_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lines, units and revenue per product."""
     return lines.groupBy(*by, "product_id").agg(
@@ -150,8 +164,11 @@ def best_products(store: Store, count: int = TOP_PRODUCTS) -> DataFrame:
 
 def daily_product_sales(store: Store) -> DataFrame:
     """Units, unrounded revenue and distinct orders per product and day with lines."""
-    order_count = F.count_distinct("order_id").alias("order_count")
-    product_days = store.per_product(["sale_date"], units_sold(), revenue_ticks(), order_count)
+    product_days = (
+        store.per_order_and_product(F.sum("quantity").alias("quantity"), revenue_ticks())
+        .groupBy("product_id", "sale_date")
+        .agg(units_sold(), revenue_ticks(), F.count("*").alias("order_count"))
+    )
     return store.named(product_days).select(
         "sale_date",
         *PRODUCT,

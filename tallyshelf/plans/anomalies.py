@@ -31,10 +31,17 @@ def anomaly_sink(
     return anomalies.summarize(anomaly_runs.write_categories(findings, as_of.date(), folder))
 
 
+def anomaly_csv_sink(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Run and write the nightly scan; return its combined CSV as it reads back."""
+    return anomaly_runs.run(spark, data_dir, output_path(spark, output_dir), as_of)["combined_csv"]
+
+
 def anomaly_csv_export(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all findings as one flat CSV; return what reading it back gives."""
+    """Write the findings as one flat CSV only; return what reading it back gives."""
     folder = output_folder(spark, output_dir) / anomaly_runs.FOLDER
     findings = anomalies.scan(recent(spark, data_dir, as_of), as_of)
     return anomaly_runs.write_csv(findings, as_of.date(), folder)

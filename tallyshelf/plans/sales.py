@@ -38,8 +38,14 @@ def sales_report_backfill(
     """Rebuild the reports of a range; return each day's summary and best product."""
     output_dir = output_path(spark, output_dir)
     output = sales_report.backfill(spark, data_dir, output_dir, first_date, last_date, as_of)
-    summaries = output["summary"].select("report_date", "line_count", "total_orders", "total_revenue", "avg_order_value")
-    return sales.with_top_product(summaries, output["top_products"])
+    return sales.with_top_product(output["summary"], output["top_products"]).select(
+        "report_date", "line_count", "total_orders", "total_revenue", "avg_order_value", "top_product_id"
+    )
+
+
+def sales_report_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The covering email of every sale day's report, ready for a mailer to send."""
+    return sales.covering_emails(sales.daily_totals(Store.read(spark, data_dir)))
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ WITH seen AS (
     SELECT product_id, n, sum(x) AS sx, sum(units) AS sy, sum(x * x) AS sxx, sum(x * units) AS sxy,
            coalesce(sum(units) FILTER (x >= n - 7), 0) AS recent, unnest(range(1, 8)) AS h
     FROM (SELECT *, first_day + x::INT AS sale_date FROM days)
-    JOIN (SELECT DISTINCT product_id FROM seen) ON true
+    JOIN (SELECT product_id, unnest(range((SELECT max(n) FROM days))) AS x FROM seen GROUP BY product_id)
+        USING (x)
     LEFT JOIN seen USING (product_id, sale_date)
     GROUP BY product_id, n
 )

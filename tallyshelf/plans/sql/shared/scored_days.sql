@@ -1,11 +1,11 @@
 -- Recent product-days with the z-score of their revenue, and its exact form as in scored_lines.
-SELECT *, (sum(revenue) OVER product)::DOUBLE / n AS mean,
-       stddev_samp(revenue) OVER product AS deviation, (revenue - mean) / deviation AS z_score,
-       n * ticks - sum(ticks) OVER product AS gap, gap * abs(gap) * (n - 1) AS signed_square,
-       n * (n * sum(ticks * ticks) OVER product
-            - sum(ticks) OVER product * sum(ticks) OVER product) AS yardstick
+SELECT *, n * ticks - total AS gap, gap * abs(gap) * (n - 1) AS signed_square,
+       n * (n * squares - total * total) AS yardstick, total / 10000 / n AS mean,
+       sqrt((n * squares - total * total) / nullif(n * (n - 1), 0)) / 10000 AS deviation,
+       (revenue - mean) / nullif(deviation, 0) AS z_score
 FROM (SELECT sale_date, product_id, product_name, sku, sum(line_total) AS revenue,
-             (10000 * revenue)::HUGEINT AS ticks, count(*) OVER (PARTITION BY product_id) AS n
+             (10000 * revenue)::HUGEINT AS ticks, count(*) OVER product AS n,
+             sum(ticks) OVER product AS total, sum(ticks * ticks) OVER product AS squares
       FROM recent_lines
-      GROUP BY sale_date, product_id, product_name, sku)
-WINDOW product AS (PARTITION BY product_id)
+      GROUP BY sale_date, product_id, product_name, sku
+      WINDOW product AS (PARTITION BY product_id))

@@ -64,5 +64,5 @@ class Folder:
         return self.spark.read.schema(schema).parquet(*([self.path] if self.exists() else []))
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.path))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

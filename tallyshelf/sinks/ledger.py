@@ -30,10 +30,9 @@ class Ledger:
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store the rows that no other batch holds, and return the dates that they fall on."""
         date_column = self.table.date_column
-        fresh = rows.select(StructType.fromDDL(self.schema).names).dropDuplicates(list(self.key))
         days = self._known_dates(rows)
         (
-            self._without_known(fresh, days, batch_id)
+            self._without_known(rows.select(StructType.fromDDL(self.schema).names), days, batch_id)
             .hint("rebalance", date_column)
             .withColumn(BATCH, F.lit(batch_id))
             .write.mode("overwrite")
@@ -48,7 +47,7 @@ class Ledger:
         ]
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The rows whose key no other batch has stored."""
+        """One copy of each row whose key no other batch has stored."""
         return self._without_known(rows, self._known_dates(rows), batch_id)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -63,10 +62,12 @@ class Ledger:
         return sorted(day for (day,) in dates.collect())
 
     def _without_known(self, rows: DataFrame, days: Sequence[date], batch_id: int) -> DataFrame:
+        # Copies are merged map-side first, so that a flood of them never reaches the join.
+        distinct = rows.dropDuplicates(list(self.key))
         if not days:
-            return rows
+            return distinct
         known = self.read(days).where(F.col(BATCH) != batch_id)
-        return rows.join(known, list(self.key), "left_anti")
+        return distinct.join(known, list(self.key), "left_anti")
 
 
 def line_ledger(folder: Folder) -> Ledger:

@@ -21,8 +21,11 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Table:
+    """A named table. Set `dense` if its rows compress so well that a few file splits hold much work."""
+
     name: str
     schema: StructType
+    dense: bool = False
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -35,7 +38,8 @@ class Table:
         """
         if verify:
             self.verify(spark.read.parquet(self.path(data_dir)).schema)
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        stored = self._stored(spark, data_dir)
+        return self._spread(stored, stored) if self.dense else stored
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -45,7 +49,8 @@ class Table:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern may match a single file too.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        landing = reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return self._spread(landing, self._stored(spark, data_dir)) if self.dense else landing
 
     def verify(self, stored: StructType) -> None:
         types = {field.name: field.dataType.simpleString() for field in stored}
@@ -57,6 +62,16 @@ class Table:
         if faults:
             raise SchemaMismatch(f"{self.name}: {'; '.join(faults)}")
 
+    def _stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+
+    def _spread(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Deal the rows out by their id if the stored splits would leave most cores idle."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if 2 * stored.rdd.getNumPartitions() > cores:
+            return rows
+        return rows.repartition(cores, self.schema.names[0])
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
@@ -114,6 +129,7 @@ INVENTORY_POLLS = Table(
         http_status=IntegerType(),
         payload=StringType(),
     ),
+    dense=True,
 )
 
 STORE_TABLES = (PRODUCTS, ORDERS, ORDER_ITEMS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.money import to_ticks
 from tallyshelf.joins import lookup_side
 from tallyshelf.periods import Period
+from tallyshelf.session import side_by_side
 from tallyshelf.sources.tables import PRODUCTS, STORE_TABLES
 
 PRODUCT = ("product_id", "product_name", "sku")
@@ -63,7 +65,8 @@ class Store:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, verify: bool = False) -> Store:
-        return cls.of(*(table.read(spark, data_dir, verify) for table in STORE_TABLES))
+        reads = [partial(table.read, spark, data_dir, verify) for table in STORE_TABLES]
+        return cls.of(*side_by_side(spark, *reads))
 
     @property
     def spark(self) -> SparkSession:
@@ -106,6 +109,14 @@ class Store:
         combined = self.listed(with_revenue(self.items)).groupBy("order_id").agg(*aggregates)
         return self.with_orders(combined)
 
+    def per_order_and_product(self, *aggregates: Column) -> DataFrame:
+        """Aggregates of each order's items per product, listed or not, with the order's columns.
+
+        Grouping by order after the join would reuse the join's partitions, and Spark then declines
+        to split a huge order. Grouping first shrinks such an order instead.
+        """
+        return self.with_orders(with_revenue(self.items).groupBy("order_id", "product_id").agg(*aggregates))
+
     def with_orders(self, rows: DataFrame) -> DataFrame:
         """Add the order's columns and `sale_date`; rows of unknown orders drop out."""
         count = self.orders.count() if self.order_count is None else self.order_count
