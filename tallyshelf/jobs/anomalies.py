@@ -18,6 +18,7 @@ from tallyshelf.sinks.files import Folder
 from tallyshelf.store import Store
 
 FOLDER = "anomalies"
+BACKFILL_FOLDER = "past_anomalies"
 RUN_TIME = time(2, 0)
 
 DATASETS = {
@@ -79,10 +80,13 @@ def backfill(
     z_threshold: float = Z_THRESHOLD,
     days_per_step: int = 14,
 ) -> Output:
-    """Rebuild the outsized lines and spikes of past nights, each from the orders placed by then."""
-    dates, folder = Calendar.spanning(first_date, last_date), Folder(spark, output_dir) / FOLDER
+    """Rebuild the outsized lines and spikes of past nights, each from the orders placed by then.
+
+    They are kept apart from the scans as they were issued, whose negative stock cannot be rebuilt.
+    """
+    dates, folder = Calendar.spanning(first_date, last_date), Folder(spark, output_dir) / BACKFILL_FOLDER
     store = Store.read(spark, data_dir, verify=True)
-    run_counts = DatedTable(folder / "backfill_counts", "run_date", few_rows=True)
+    run_counts = DatedTable(folder / "run_counts", "run_date", few_rows=True)
 
     def rebuild(step: Calendar) -> None:
         runs = NightlyRuns(step, RUN_TIME, lookback_days)
@@ -97,8 +101,8 @@ def backfill(
             counts = counts.join(found, "run_date", "left")
         run_counts.replace(counts.fillna(0), step.days)
 
-    backfill_in_steps(folder, dates, days_per_step, rebuild)
-    return Output({"backfill_counts": run_counts.read(_RUN_COUNTS, dates.days)})
+    backfill_in_steps(folder, dates, days_per_step, rebuild, settings=(lookback_days, z_threshold))
+    return Output({"run_counts": run_counts.read(_RUN_COUNTS, dates.days)})
 
 
 def _table(folder: Folder, category: str) -> DatedTable:

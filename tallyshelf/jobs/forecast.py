@@ -15,6 +15,7 @@ from tallyshelf.sinks.files import Folder
 from tallyshelf.store import Store
 
 FOLDER = "forecast"
+BACKFILL_FOLDER = "past_forecasts"
 RUN_TIME = time(23, 30)
 
 _DETAIL = """run_date date, product_id bigint, product_name string, sku string, forecast_date date,
@@ -55,15 +56,18 @@ def backfill(
     horizon: int = HORIZON_DAYS,
     days_per_step: int = 14,
 ) -> Output:
-    """Rebuild the forecast detail of past nights, each from only the orders placed by then."""
-    dates, folder = Calendar.spanning(first_date, last_date), Folder(spark, output_dir) / FOLDER
+    """Rebuild the forecast detail of past nights, each from only the orders placed by then.
+
+    It is kept apart from the forecasts as they were issued, which their pivots must go on matching.
+    """
+    dates, folder = Calendar.spanning(first_date, last_date), Folder(spark, output_dir) / BACKFILL_FOLDER
     store, detail = Store.read(spark, data_dir, verify=True), _table(folder, "detail")
 
     def rebuild(step: Calendar) -> None:
         runs = NightlyRuns(step, RUN_TIME, lookback_days)
         detail.replace(past_forecasts(store, runs, horizon), step.days)
 
-    backfill_in_steps(folder, dates, days_per_step, rebuild)
+    backfill_in_steps(folder, dates, days_per_step, rebuild, settings=(lookback_days, horizon))
     return Output({"detail": detail.read(_DETAIL, dates.days)})
 
 

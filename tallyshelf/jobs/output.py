@@ -1,7 +1,7 @@
 """What every job hands back, and the loop that the backfills share."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -30,10 +30,17 @@ def report(job: str, datasets: Mapping[str, DataFrame], figures: Mapping[str, in
 
 
 def backfill_in_steps(
-    folder: Folder, dates: Calendar, days_per_step: int, rebuild: Callable[[Calendar], object]
+    folder: Folder,
+    dates: Calendar,
+    days_per_step: int,
+    rebuild: Callable[[Calendar], object],
+    settings: Sequence[int | float] = (),
 ) -> None:
-    """Rebuild many dates per pass over the input; after a stop, only the unfinished ones."""
-    journal = Journal(folder / "_backfills" / f"{dates.first}_{dates.last}")
+    """Rebuild many dates per pass over the input.
+
+    After a stop, a run for the same dates and `settings` does only the unfinished steps.
+    """
+    journal = Journal(folder / "_backfills" / "_".join(map(str, [dates.first, dates.last, *settings])))
     for step in dates.split(days_per_step):
         name = f"{step.first}_{step.last}"
         if not journal.is_finished(name):

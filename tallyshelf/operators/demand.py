@@ -88,6 +88,12 @@ def sales_calendar(rows: DataFrame) -> Calendar:
     return _NO_DAYS if first is None else Calendar.spanning(first, last)
 
 
+def date_spine(rows: DataFrame) -> DataFrame:
+    """The same days as rows."""
+    days = rows.agg(F.sequence(F.min("sale_date"), F.max("sale_date")).alias("days"))
+    return days.select(F.explode("days").alias("sale_date"))
+
+
 def daily_units(store: Store) -> DataFrame:
     """Summed quantity per product and day with lines."""
     return store.per_product(["sale_date"], units_sold())

@@ -181,26 +181,23 @@ def daily_product_sales(store: Store) -> DataFrame:
 def period_rollup(store: Store, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The daily report's figures per week, month and quarter.
 
-    One pass reduces the lines to a row per day and product and a row per order. An order has one
-    date, so order counts add up over days, and only the products need a distinct count.
+    Time is cut into stretches that lie within one period of every grain. One pass reduces the
+    lines to a row per stretch and product and a row per order, and only those are repeated per grain.
     """
-    day_parts = (
+    stretch = F.array_max(F.array([F.trunc("sale_date", grain) for grain in grains]))
+    parts = (
         store.listed(store.dated_items())
-        .groupingSets(
-            [["sale_date", "product_id"], ["sale_date", "order_id"]],
-            "sale_date",
-            "product_id",
-            "order_id",
-        )
+        .withColumn("stretch", stretch)
+        .groupingSets([["stretch", "product_id"], ["stretch", "order_id"]], "stretch", "product_id", "order_id")
         .agg(units_sold(), revenue_ticks())
     )
     periods = [
-        F.struct(F.lit(grain).alias("grain"), F.trunc("sale_date", grain).alias("period_start"))
+        F.struct(F.lit(grain).alias("grain"), F.trunc("stretch", grain).alias("period_start"))
         for grain in grains
     ]
     of_product = F.col("product_id").isNotNull()
     return (
-        day_parts.select("*", F.inline(F.array(periods)))
+        parts.select("*", F.inline(F.array(periods)))
         .groupBy("grain", "period_start")
         .agg(
             F.sum(F.when(of_product, F.col("revenue_ticks"))).alias("revenue_ticks"),

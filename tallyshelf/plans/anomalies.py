@@ -56,7 +56,7 @@ def anomaly_backfill(
 ) -> DataFrame:
     """Rebuild the findings of past nights; return each night's counts."""
     output_dir = output_path(spark, output_dir)
-    return anomaly_runs.backfill(spark, data_dir, output_dir, first_date, last_date)["backfill_counts"]
+    return anomaly_runs.backfill(spark, data_dir, output_dir, first_date, last_date)["run_counts"]
 
 
 def anomaly_union(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

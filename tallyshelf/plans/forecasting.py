@@ -45,8 +45,7 @@ def sold_products(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def date_spine(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every day from the first to the last recent sale."""
-    lines = recent(spark, data_dir, as_of).lines()
-    return demand.sales_calendar(lines).to_frame(spark, "sale_date")
+    return demand.date_spine(recent(spark, data_dir, as_of).lines())
 
 
 def demand_grid(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -83,15 +83,15 @@ def test_a_clean_anomaly_scan_clears_its_date_and_its_csv(spark, data_dir, empty
 @pytest.mark.parametrize(
     ("job", "step", "dataset", "rows_per_date", "options"),
     [
-        (sales_report, "write_reports", "summary", 1, {"as_of": AS_OF}),
-        (forecast, "past_forecasts", "detail", 7, {}),
-        (anomalies, "past_scans", "backfill_counts", 1, {}),
+        (sales_report, "write_reports", "sales_report/summary", 1, {"as_of": AS_OF}),
+        (forecast, "past_forecasts", "past_forecasts/detail", 7, {}),
+        (anomalies, "past_scans", "past_anomalies/run_counts", 1, {}),
     ],
 )
 def test_a_stopped_backfill_finishes_only_the_missing_dates(
     spark, data_dir, output_dir, job, step, dataset, rows_per_date, options
 ):
-    dates, table = Calendar(date(2024, 1, 29), 3), f"{output_dir}/{job.FOLDER}/{dataset}"
+    dates, table = Calendar(date(2024, 1, 29), 3), f"{output_dir}/{dataset}"
 
     def backfill():
         return job.backfill(spark, data_dir, output_dir, dates.first, dates.last, days_per_step=2, **options)
@@ -100,7 +100,7 @@ def test_a_stopped_backfill_finishes_only_the_missing_dates(
         backfill()
     finished = files_in(table)
     assert finished
-    found = [row[0] for row in rows_of(backfill()[dataset])]
+    found = [row[0] for row in rows_of(backfill()[dataset.split("/")[1]])]
     assert found == sorted(dates.days * rows_per_date)
     assert finished < files_in(table)
 

@@ -112,7 +112,12 @@ def test_planted_odd_orders_score_highest_for_the_right_reason(spark, output_dir
         for order in range(1500)
         for product in chance.sample(range(10), chance.randint(1, 4))
     ]
-    odd = [Line(-1, 1, 1, 0.06), Line(-2, 1, 2, 6.0, START.replace(hour=3)), Line(-3, 77, 2, 9.0), Line(-4, 1, 900, 6.0)]
+    odd = [
+        Line(-1, product=1, quantity=1, price=0.06),
+        Line(-2, product=1, quantity=2, price=6.0, at=START.replace(hour=3)),
+        Line(-3, product=77, quantity=2, price=9.0),
+        Line(-4, product=1, quantity=900, price=6.0),
+    ]
     model = OrderOddnessModel(Folder(spark, output_dir))
     assert model.train(make_store(spark, normal)).where("is_odd").isEmpty()
     scores = OrderOddnessModel(Folder(spark, output_dir)).score(make_store(spark, normal + odd))
