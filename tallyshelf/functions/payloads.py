@@ -33,9 +33,13 @@ def records(payload: Column) -> Column:
     return _only_if(found, lambda objects: F.forall(objects, F.isnotnull))
 
 
-def field(record: Column, key: str, if_absent: Column) -> Column:
-    """The key's value, even if that is null, or the fallback if the record lacks the key."""
-    return F.when(F.map_contains_key(record, key), record[key]).otherwise(if_absent)
+def field(record: Column, key: str, if_absent: Column | str | None = None) -> Column:
+    """The key's value, even if that is null, or the fallback if the record lacks the key.
+
+    Of a key that stands twice the last value counts, as in most JSON readers.
+    """
+    from_end = F.array_position(F.reverse(F.map_keys(record)), key).cast("int")
+    return F.when(from_end > 0, F.element_at(F.map_values(record), -from_end)).otherwise(if_absent)
 
 
 def number(text: Column) -> Column:
@@ -43,8 +47,9 @@ def number(text: Column) -> Column:
 
     A cast alone would also accept NaN, Infinity, hexadecimal digits and suffixes as in "3d".
     """
-    value = F.when(F.btrim(text, F.lit(f"0123456789+-.eE{_WHITE_SPACE}")) == "", text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    value = text.try_cast("double")
+    is_decimal = F.btrim(text, F.lit(f"0123456789+-.eE{_WHITE_SPACE}")) == ""
+    return F.when(is_decimal & (F.abs(value) < float("inf")), value)
 
 
 def _keep_spelling(payload: Column) -> Column:

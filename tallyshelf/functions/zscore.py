@@ -6,8 +6,8 @@ over time without drift. `with_baseline` derives `mean` and `deviation` from the
 expressions expect all of these columns in the frame they are used on.
 
 Squares outgrow 64 bits, and wider decimals are slow. A value is therefore split into a high and a
-low part, and the three products of those are summed apart. Decimals are left to the rare rows that
-doubles cannot decide.
+low part, and the three products of those are summed apart. That holds 90 values of 10^16 each.
+Decimals are left to the rare rows that doubles cannot decide.
 """
 
 from fractions import Fraction
@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.columns import with_computed
 from tallyshelf.functions.exact import LARGEST_EXACT_DOUBLE, quotient, wide, wide_literal
 
 MOMENTS = ("observations", "total", "high_squares", "cross_products", "low_squares")
@@ -53,12 +54,9 @@ def with_baseline(frame: DataFrame) -> DataFrame:
     rough = scaled_squares - total * total
     reliable = (scaled_squares < LARGEST_EXACT_DOUBLE) | (rough > _LITTLE_CANCELLED * scaled_squares)
     spread = F.when(reliable, rough).otherwise(_exact_spread().cast("double"))
-    baseline = F.struct(
-        F.try_divide(total, count).alias("mean"),
-        F.sqrt(F.try_divide(spread, count * (count - 1))).alias("deviation"),
+    return with_computed(
+        frame, mean=F.try_divide(total, count), deviation=F.sqrt(F.try_divide(spread, count * (count - 1)))
     )
-    # As plain columns, these formulas would be copied into a later filter once for every use.
-    return frame.select("*", F.inline_outer(F.array(baseline)))
 
 
 def z_score(value: Column) -> Column:

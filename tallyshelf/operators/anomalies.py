@@ -115,21 +115,16 @@ def product_baselines(store: Store) -> DataFrame:
     return quantities.union(shown(revenues, "daily_revenue", _mean_amount(), to_amount("deviation")))
 
 
-def outsized_lines(store: Store, baselines: DataFrame, z_threshold: float) -> Store:
-    """The store with only the items far above their product's baseline, which they carry along.
-
-    Items are judged before they meet their orders, so only the few flagged ones are joined.
-    """
-    judged = store.items.join(baselines, "product_id")
-    return store.with_items(judged.where(z_above(F.col("quantity"), z_threshold)))
-
-
 def high_quantity_orders(
     store: Store, z_threshold: float = Z_THRESHOLD, counts: DataFrame | None = None
 ) -> DataFrame:
-    """Lines whose quantity is far above what is usual. Pass `counts` if they are already at hand."""
+    """Lines whose quantity is far above what is usual. Pass `counts` if they are already at hand.
+
+    Items are judged before they meet their orders, so only the few flagged ones are joined again.
+    """
     baselines = stage(quantity_baselines(quantity_counts(store) if counts is None else counts))
-    return outsized_lines(store, baselines, z_threshold).lines().select(quantity_report())
+    flagged = store.items.join(baselines, "product_id").where(z_above(F.col("quantity"), z_threshold))
+    return store.with_items(flagged).lines().select(quantity_report())
 
 
 def sales_spikes(
@@ -190,25 +185,8 @@ def count_findings(store: Store, z_threshold: float = Z_THRESHOLD) -> DataFrame:
     )
 
 
-def _with_total(counts: Mapping[str, DataFrame]) -> DataFrame:
-    labelled = [count.toDF("found").withColumn("category", F.lit(name)) for name, count in counts.items()]
-    return (
-        reduce(DataFrame.union, labelled)
-        .rollup("category")
-        .agg(F.sum("found").alias("anomaly_count"))
-        .select(F.coalesce("category", F.lit("TOTAL")).alias("anomaly_category"), "anomaly_count")
-    )
-
-
-def _is_negative() -> Column:
-    return F.col("stock_quantity") < 0
-
-
-def _mean_amount() -> Column:
-    return to_amount("total") / F.col("observations")
-
-
 def quantity_report() -> list[Column | str]:
+    """The report's columns for a flagged line that stands beside its baseline."""
     score = z_score(F.col("quantity"))
     figures = [fixed(F.col("mean"), 1), fixed(F.col("deviation"), 1), fixed(score, 2)]
     return [
@@ -223,6 +201,7 @@ def quantity_report() -> list[Column | str]:
 
 
 def spike_report() -> list[Column | str]:
+    """The report's columns for a flagged product-day that stands beside its baseline."""
     revenue, score = to_amount("revenue_ticks"), z_score(F.col("revenue_ticks"))
     figures = [revenue, _mean_amount(), to_amount("deviation"), score]
     return [
@@ -233,3 +212,21 @@ def spike_report() -> list[Column | str]:
         F.lit("Sales Spike").alias("anomaly_type"),
         F.format_string(_SPIKE_DETAIL, *(fixed(figure, 2) for figure in figures)).alias("detail"),
     ]
+
+
+def _with_total(counts: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = [count.toDF("found").withColumn("category", F.lit(name)) for name, count in counts.items()]
+    return (
+        reduce(DataFrame.union, labelled)
+        .rollup("category")
+        .agg(F.sum("found").alias("anomaly_count"))
+        .select(F.coalesce("category", F.lit("TOTAL")).alias("anomaly_category"), "anomaly_count")
+    )
+
+
+def _is_negative() -> Column:
+    return F.col("stock_quantity") < 0
+
+
+def _mean_amount() -> Column:
+    return to_amount("total") / F.col("observations")

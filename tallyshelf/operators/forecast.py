@@ -71,12 +71,9 @@ def named_forecast(
 def pivot(forecast: DataFrame, run_date: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The reorder advice of a named forecast, with a row per product and a column per date."""
     dates = forecast_calendar(run_date, horizon).days
-    return forecast.groupBy(*PRODUCT).agg(
-        *(
-            F.avg(F.when(F.col("forecast_date") == day, F.col("recommended_reorder"))).alias(str(day))
-            for day in dates
-        )
-    )
+    # Spelled out, this takes one shuffle where `pivot` takes two.
+    advice = [F.avg(F.when(F.col("forecast_date") == day, F.col("recommended_reorder"))) for day in dates]
+    return forecast.groupBy(*PRODUCT).agg(*advice).toDF(*PRODUCT, *map(str, dates))
 
 
 def trend_fit(demand: Demand) -> DataFrame:

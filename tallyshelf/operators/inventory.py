@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.defaults import LOW_STOCK_THRESHOLD
 from tallyshelf.functions import payloads
+from tallyshelf.functions.columns import with_computed
 from tallyshelf.functions.exact import quotient
 from tallyshelf.functions.text import printed
 from tallyshelf.operators.ranking import rank_within
@@ -57,24 +58,20 @@ def decode(responses: DataFrame) -> DataFrame:
 def normalize(responses: DataFrame) -> DataFrame:
     """The decoded rows with typed fields, and the `reason` for which a row cannot be checked."""
     record = F.col("record")
-    stock_text = payloads.field(record, "stockQuantity", record["stock_quantity"])
-    fault = F.when(F.col("stock_text").isNull(), MISSING_STOCK).when(
-        F.col("stock_quantity").isNull(), INVALID_STOCK
-    )
-    return (
-        decode(responses)
-        .withColumns(
-            {
-                "id": record["id"].try_cast("long"),
-                "name": payloads.field(record, "name", F.lit("Unknown")),
-                "sku": payloads.field(record, "sku", F.lit("N/A")),
-                "stock_text": stock_text,
-            }
-        )
-        .withColumn("stock_quantity", payloads.number(F.col("stock_text")))
-        .withColumn("reason", F.when(F.col("position") == 0, F.col("failure")).otherwise(fault))
-        .drop("record", "failure")
+    fields = {
+        "id": payloads.field(record, "id").try_cast("long"),
+        "name": payloads.field(record, "name", "Unknown"),
+        "sku": payloads.field(record, "sku", "N/A"),
+        "stock_text": payloads.field(record, "stockQuantity", payloads.field(record, "stock_quantity")),
+    }
+    reason = (
+        F.when(F.col("position") == 0, F.col("failure"))
+        .when(F.col("stock_text").isNull(), MISSING_STOCK)
+        .when(F.col("stock_quantity").isNull(), INVALID_STOCK)
     )
+    texts = decode(responses).withColumns(fields)
+    entries = with_computed(texts, stock_quantity=payloads.number(F.col("stock_text")))
+    return entries.withColumn("reason", reason).drop("record", "failure")
 
 
 def records(entries: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Decoding, alerts and digests. All payloads are made up, and many are corrupted on purpose."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
 
 from tallyshelf.operators import inventory
+from tallyshelf.plans.inventory import inventory_decode
 from tallyshelf.sources.tables import INVENTORY_POLLS
-from tests.building import frame, response, rows_of, stock_of
+from tests.building import frame, response, rows_of, stock_of, write_store
 from tests.odd_store import BAD_PAYLOADS
 
 
@@ -57,6 +59,56 @@ def test_anything_but_a_well_formed_array_of_objects_is_a_bad_payload(spark):
     ]
 
 
+def python_records(payload):
+    """The ids, names and stock texts that Python's strict reader finds; None for a bad payload."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        body = json.loads(payload, parse_float=str, parse_constant=refuse)
+    except ValueError:
+        return None
+    records = body.get("data") if isinstance(body, dict) else body
+    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+        return None
+    return [
+        (
+            record["id"] if isinstance(record.get("id"), int) else None,
+            record.get("name", "Unknown"),
+            None if (stock := record.get("stockQuantity", record.get("stock_quantity"))) is None else str(stock),
+        )
+        for record in records
+    ]
+
+
+def test_randomly_damaged_payloads_decode_as_in_python(spark):
+    records = r"""[{"id":17,"name":"a\"\u00e9","stockQuantity":12.50,"x":{"id":"1","y":[true]}},
+        {"id":"2","stock_quantity":3e1,"id" : 5,"stockQuantity":null}]"""
+    chance, payloads = random.Random(1), []
+    for _ in range(6000):
+        text = list(chance.choice([records, f'{{"ok":[1.5,"b"],"data":{records},"message":""}}']))
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(text) + 1)
+            text[place : place + chance.randint(0, 1)] = chance.choices('[]{}",:\\ \n1.e', k=chance.randint(0, 1))
+        payloads.append("".join(text))
+
+    found = [[] for _ in payloads]
+    for row in sorted(entries_of(spark, *payloads).collect()):
+        if row.reason == "bad_payload":
+            found[row.response_id] = None
+        elif row.position:
+            found[row.response_id].append((row.id, row.name, row.stock_text))
+    assert [text for text, decoded in zip(payloads, found) if decoded != python_records(text)] == []
+    assert 1000 < found.count(None) < 5000
+
+
+def test_decoding_keeps_every_key_of_a_record(spark, tmp_path):
+    data_dir = write_store(tmp_path, polls=[response(1, [{"id": 7, "tags": ["a"], "sku": None}]), response(2, "")])
+    [row] = inventory_decode(spark, data_dir).collect()
+    assert json.loads(row.record) == {"id": "7", "tags": '["a"]', "sku": None}
+
+
 @pytest.mark.parametrize("status", [None, 400, 503])
 def test_a_failed_request_is_rejected_whatever_its_payload(spark, status):
     entries = entries_of(spark, stock_of(p1=0), status=status)
