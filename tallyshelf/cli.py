@@ -1,4 +1,4 @@
-"""Run a batch job or a stream. Any scheduler can call this; it exits non-zero on a failure."""
+"""Run a batch job, a stream or a query. Any scheduler can call this; it exits non-zero on a failure."""
 
 import argparse
 import inspect
@@ -10,18 +10,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallyshelf.jobs import (
-    anomalies,
-    baselines,
-    daily_sales,
-    forecast,
-    load,
-    low_stock,
-    nightly,
-    sales_report,
-)
+from tallyshelf.jobs import anomalies, baselines, daily_sales, forecast, load, low_stock, nightly, sales_report
 from tallyshelf.jobs.output import Output
+from tallyshelf.plans.registry import QUERIES
 from tallyshelf.session import build_session
+from tallyshelf.sinks.files import Folder
 from tallyshelf.sources.database import Database
 from tallyshelf.streaming.anomalies import LiveHighQuantities, LiveSalesSpikes
 from tallyshelf.streaming.base import Stream
@@ -63,7 +56,7 @@ STREAMS: dict[str, type[Stream]] = {
     "stream-low-stock-sales": SalesOfLowStock,
 }
 
-# A command's options are the parameters of its job or stream, defaults included.
+# A command's options are the parameters of its job, stream or query, defaults included.
 OPTIONS = {
     "data_dir": {"help": "folder with the input tables"},
     "output_dir": {"help": "folder to write to"},
@@ -73,6 +66,9 @@ OPTIONS = {
     "first_date": {"type": date.fromisoformat, "help": "first date of the range"},
     "last_date": {"type": date.fromisoformat, "help": "last date of the range, included"},
     "feed_start": {"type": date.fromisoformat, "help": "first sale day that the feed covers"},
+    "cutoff": {"type": date.fromisoformat, "help": "first day that is predicted instead of learned"},
+    "polled_at": {"type": datetime.fromisoformat, "help": "time of the poll to score"},
+    "weeks": {"type": int, "help": "past weeks to test on (default %(default)s)"},
     "jobs": {"nargs": "+", "choices": list(nightly.JOBS), "help": "jobs to run; all if left out"},
     "lookback_days": {"type": int, "help": "days of history to use (default %(default)s)"},
     "horizon": {"type": int, "help": "days to forecast (default %(default)s)"},
@@ -94,15 +90,23 @@ def build_parser() -> argparse.ArgumentParser:
         trigger.add_argument(
             "--once", dest="every", action="store_const", const=None, help="catch up, then stop"
         )
+    query = commands.add_parser("query", help="Write a ready-made query's result to results/NAME.")
+    names = query.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in QUERIES.items():
+        command = _add_command(names.add_parser, name, function)
+        if not _writes_tables(function):
+            command.add_argument("--output-dir", required=True, **OPTIONS["output_dir"])
     return parser
 
 
 def execute(spark: SparkSession, command: str, **options: object) -> None:
     if command in JOBS:
         JOBS[command](spark, **options)
-    else:
+    elif command in STREAMS:
         every = options.pop("every")
         STREAMS[command](spark, **options).start(every).awaitTermination()
+    else:
+        _write_query(spark, **options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -112,6 +116,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     execute(build_session(), **options)
 
 
+def _write_query(spark: SparkSession, name: str, output_dir: str, **options: object) -> None:
+    if _writes_tables(QUERIES[name]):
+        options["output_dir"] = output_dir
+    (Folder(spark, output_dir) / "results" / name).write(QUERIES[name](spark, **options))
+
+
+def _writes_tables(query: Callable) -> bool:
+    return "output_dir" in inspect.signature(query).parameters
+
+
 def _add_command(
     add_parser: Callable[..., argparse.ArgumentParser], name: str, target: Callable
 ) -> argparse.ArgumentParser:
@@ -124,7 +138,7 @@ def _add_command(
         default = now if parameter.name == "as_of" else parameter.default
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            required=default is parameter.empty,
+            required=default is parameter.empty or parameter.name == "output_dir",
             default=default,
             **OPTIONS[parameter.name],
         )

@@ -49,7 +49,7 @@ class RollingBaselines:
         )
 
     def _fresh(self, store: Store, day: date) -> DataFrame:
-        return self._enter(store, Calendar(day - (self.window_days - 1) * DAY, self.window_days))
+        return self._enter(store, Calendar.before(day + DAY, self.window_days))
 
     def _rolled(self, store: Store, day: date) -> DataFrame:
         previous = self._baselines.read(_MOMENTS, [day - DAY])

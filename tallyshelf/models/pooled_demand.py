@@ -2,7 +2,8 @@
 
 It is a linear regression on the cube root of daily units. On that scale demand is nearly symmetric
 (Wilson and Hilferty), so the cubed prediction estimates the median day, which has the least
-absolute error, and a mistyped quantity hardly moves it.
+absolute error, and a mistyped quantity hardly moves it. Days on which the whole store was far from
+normal, such as a closure or a clearance sale, are not learned from.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -17,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.defaults import LOOKBACK_DAYS
-from tallyshelf.periods import Period
+from tallyshelf.periods import Calendar
 from tallyshelf.sinks.staging import stage
 
 WEEK = 7
 TRAINING_WEEKS = 6
 PATTERN_WEEKS = 12
 
+# A day is unusual if the store's activity is this factor away from its weekday's median.
+UNUSUAL_FACTOR = 1.5
+
 
 @dataclass(frozen=True)
 class PooledDemandModel:
@@ -32,19 +37,24 @@ class PooledDemandModel:
     regression: LinearRegressionModel
 
     @staticmethod
-    def training_period(cutoff: date) -> Period:
-        return Period.days_before(cutoff, LOOKBACK_DAYS + TRAINING_WEEKS * WEEK)
+    def training_days(cutoff: date) -> Calendar:
+        return Calendar.before(cutoff, LOOKBACK_DAYS + TRAINING_WEEKS * WEEK)
 
     @classmethod
     def train(cls, daily: DataFrame, cutoff: date) -> PooledDemandModel:
         """Learn from the weeks that end before the cutoff."""
         origins = [cutoff - timedelta(weeks=weeks) for weeks in range(1, TRAINING_WEEKS + 1)]
-        examples = _by_day(stage(_weeks(daily, origins))).select("features", _root(F.col("actual_units")))
+        unusual = _unusual_days(daily, cls.training_days(cutoff))
+        examples = (
+            _by_day(stage(_weeks(daily, origins, unusual)))
+            .where(~F.array_contains(unusual, F.col("forecast_date")))
+            .select("features", _root(F.col("actual_units")).alias("label"))
+        )
         # Two weeks of steady demand that predicts itself keep a store without history solvable.
         ahead, level = F.col("id") % WEEK, F.floor(F.col("id") / WEEK).cast("double")
         prior = daily.sparkSession.range(0, 2 * WEEK, 1, 1).select(_features(ahead, *[level] * 4), level)
         regression = LinearRegression(fitIntercept=False, regParam=1e-6, solver="normal")
-        return cls(regression.fit(examples.union(prior).toDF("features", "label")))
+        return cls(regression.fit(prior.toDF(*examples.columns).union(examples)))
 
     @classmethod
     def load(cls, path: str) -> PooledDemandModel:
@@ -55,7 +65,8 @@ class PooledDemandModel:
 
     def predict(self, daily: DataFrame, origin: date) -> DataFrame:
         """The week from `origin` on, beside the moving average and the actual units, if any."""
-        return self.regression.transform(_by_day(_weeks(daily, [origin]))).select(
+        unusual = _unusual_days(daily, Calendar.before(origin, LOOKBACK_DAYS))
+        return self.regression.transform(_by_day(_weeks(daily, [origin], unusual))).select(
             "product_id",
             "forecast_date",
             "actual_units",
@@ -64,37 +75,47 @@ class PooledDemandModel:
         )
 
 
-def _weeks(daily: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """A row per origin and product sold in the lookback before it: its levels, and the week after."""
-    offset, units = F.col("offset"), F.col("units_sold")
+def _unusual_days(daily: DataFrame, calendar: Calendar) -> Column:
+    """An array of the calendar's unusual days."""
+    known = daily.where(F.col("sale_date").between(calendar.first, calendar.last))
+    activity = dict(known.groupBy("sale_date").agg(F.sum(_root(F.col("units_sold")))).collect())
+    opened = min(activity, default=calendar.first)
+    days = {day: activity.get(day, 0.0) for day in calendar.days if day >= opened}
+
+    def is_usual(day: date) -> bool:
+        normal = median(level for other, level in days.items() if other.weekday() == day.weekday())
+        return normal / UNUSUAL_FACTOR <= days[day] <= normal * UNUSUAL_FACTOR
 
-    def total(value: Column, days: Column) -> Column:
-        return F.sum(F.when(days, value).otherwise(0))
+    return F.lit([day for day in days if not is_usual(day)]).cast("array<date>")
 
-    def last_weeks(count: int) -> Column:
-        return offset.between(-count * WEEK, -1)
 
-    def level(weeks: int) -> Column:
-        return total(F.col("root"), last_weeks(weeks)) / (weeks * WEEK)
+def _weeks(daily: DataFrame, origins: Sequence[date], unusual: Column) -> DataFrame:
+    """A row per origin and product sold in the lookback before it: its levels, and the week after."""
+    offset, units = F.col("offset"), F.col("units_sold")
+
+    def total(value: Column, offsets: range) -> Column:
+        return F.sum(F.when(_among(offset, offsets), value).otherwise(0))
 
-    def weekday_level(ahead: int) -> Column:
-        same_weekday = last_weeks(PATTERN_WEEKS) & (F.pmod(offset, WEEK) == ahead)
-        return total(F.col("root"), same_weekday) / PATTERN_WEEKS
+    def level(offsets: range) -> Column:
+        """The mean root over the usual days at these offsets from the origin."""
+        skipped = F.filter(unusual, lambda day: _among(F.datediff(day, "origin"), offsets))
+        return F.zeroifnull(F.try_divide(total(F.col("root"), offsets), len(offsets) - F.size(skipped)))
 
+    pattern_start = -PATTERN_WEEKS * WEEK
     return (
-        daily.withColumn("root", _root(units))
+        daily.withColumn("root", F.when(F.array_contains(unusual, F.col("sale_date")), 0).otherwise(_root(units)))
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .withColumn("offset", F.datediff("sale_date", "origin"))
         .where(offset.between(-LOOKBACK_DAYS, WEEK - 1))
         .groupBy("product_id", "origin")
         .agg(
             F.bool_or(offset < 0).alias("has_history"),
-            level(1).alias("week"),
-            level(4).alias("month"),
-            level(PATTERN_WEEKS).alias("quarter"),
-            F.array([weekday_level(day) for day in range(WEEK)]).alias("weekdays"),
-            F.array([total(units, offset == day) for day in range(WEEK)]).alias("actuals"),
-            (total(units, last_weeks(1)) / WEEK).alias("baseline_units"),
+            level(range(-WEEK, 0)).alias("week"),
+            level(range(-4 * WEEK, 0)).alias("month"),
+            level(range(pattern_start, 0)).alias("quarter"),
+            F.array([level(range(pattern_start + day, 0, WEEK)) for day in range(WEEK)]).alias("weekdays"),
+            F.array([total(units, range(day, day + 1)) for day in range(WEEK)]).alias("actuals"),
+            (total(units, range(-WEEK, 0)) / WEEK).alias("baseline_units"),
         )
         .where("has_history")
     )
@@ -116,5 +137,10 @@ def _features(ahead: Column, week: Column, month: Column, quarter: Column, weekd
     return array_to_vector(F.array(week, quarter, weekday, *by_day))
 
 
+def _among(number: Column, numbers: range) -> Column:
+    inside = number.between(numbers.start, numbers.stop - 1)
+    return inside if numbers.step == 1 else inside & ((number - numbers.start) % numbers.step == 0)
+
+
 def _root(units: Column) -> Column:
     return F.cbrt(F.greatest(units, F.lit(0)))

@@ -14,6 +14,12 @@ from tallyshelf.store import Store, with_revenue
 # A line's hashes are summed in pieces of this width, which no real order's sum can overflow.
 _PIECE_BITS = 21
 
+# Alike orders agree in these two hashes of their customer and their lines.
+_KIND = ("kind_a", "kind_b")
+
+# Order ids are unique, so a block of them holds at most 65,536 orders.
+ID_BLOCK_BITS = 16
+
 
 def total_mismatches(store: Store) -> DataFrame:
     """Orders without lines, and orders whose charged total is over a cent away from their lines."""
@@ -43,34 +49,50 @@ def total_mismatches(store: Store) -> DataFrame:
 def double_submissions(store: Store, within: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Orders that repeat the customer and the lines of an order placed just before.
 
-    Each order is compared only with its predecessor among alike orders. A walk-in name with a
-    popular basket makes a huge group of those, so groups are cut into time slots, and an order
-    near the end of its slot also stands in the next one, as a predecessor only.
+    Each order is compared only with its predecessor among alike orders. Those can be a huge group,
+    such as a walk-in name with a popular basket, or one order replayed without end. Predecessors
+    are therefore found in two steps, each over small groups.
     """
-    slot_width = max(12 * within, timedelta(hours=1))
-    own_slot = time_bucket(F.col("order_date"), slot_width)
-    slots = F.sequence(own_slot, time_bucket(F.col("order_date") + within, slot_width))
-    alike = Window.partitionBy("slot", "revenue_ticks", "line_count", "fingerprint", "customer")
-    in_sequence = alike.orderBy("order_date", "order_id")
-    return (
+    kind = [F.xxhash64(F.lit(seed), "customer", "line_count", "fingerprint") for seed in (1, 2)]
+    orders = (
         store.with_orders(_item_totals(store, _fingerprint().alias("fingerprint")))
         .withColumn("customer", match_key("customer_name"))
         .dropna(subset="customer")
-        .withColumn("slot", F.explode(slots))
-        .withColumns(
-            {
-                "previous_order_id": F.lag("order_id").over(in_sequence),
-                "previous_date": F.lag("order_date").over(in_sequence),
-            }
-        )
-        .where((F.col("slot") == own_slot) & (F.col("order_date") <= F.col("previous_date") + within))
-        .select(
-            "order_id",
-            "previous_order_id",
-            "order_date",
-            "line_count",
-            to_amount("revenue_ticks").alias("lines_total"),
-        )
+        .withColumns(dict(zip(_KIND, kind)))
+    )
+    repeats = _with_earlier_predecessor(_with_simultaneous_predecessor(orders), within)
+    return repeats.dropna(subset="previous_order_id").select(
+        "order_id",
+        "previous_order_id",
+        "order_date",
+        "line_count",
+        to_amount("revenue_ticks").alias("lines_total"),
+    )
+
+
+def _with_simultaneous_predecessor(orders: DataFrame) -> DataFrame:
+    """Chain the alike orders of one instant and one block of ids, and note the chain's `last_id`."""
+    chain = Window.partitionBy(*_KIND, "order_date", "id_block").orderBy("order_id")
+    whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return orders.withColumn("id_block", F.shiftright("order_id", ID_BLOCK_BITS)).withColumns(
+        {"previous_order_id": F.lag("order_id").over(chain), "last_id": F.max("order_id").over(whole_chain)}
+    )
+
+
+def _with_earlier_predecessor(chained: DataFrame, within: timedelta) -> DataFrame:
+    """Link the head of each chain to the end of the chain before, if that is recent enough.
+
+    Heads are grouped by time slot. One near the end of its slot also stands in the next, as a
+    predecessor only. Orders that already have a predecessor pass through as groups of one.
+    """
+    placed, slot_width = F.col("order_date"), max(6 * within, timedelta(hours=1))
+    own_slot = time_bucket(placed, slot_width)
+    heads = Window.partitionBy(*_KIND, "slot", "previous_order_id").orderBy("order_date", "order_id")
+    earlier = F.when(placed <= F.lag(placed).over(heads) + within, F.lag("last_id").over(heads))
+    return (
+        chained.withColumn("slot", F.explode(F.sequence(own_slot, time_bucket(placed + within, slot_width))))
+        .withColumn("previous_order_id", F.coalesce("previous_order_id", earlier))
+        .where(F.col("slot") == own_slot)
     )
 
 

@@ -66,6 +66,11 @@ class Calendar:
             raise ValueError(f"the last date {last} lies before the first date {first}")
         return cls(first, (last - first).days + 1)
 
+    @classmethod
+    def before(cls, day: date, length: int) -> Calendar:
+        """The `length` days that end where `day` begins."""
+        return cls(day - length * DAY, length)
+
     @property
     def days(self) -> list[date]:
         return [self.first + index * DAY for index in range(self.length)]

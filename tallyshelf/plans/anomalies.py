@@ -8,7 +8,7 @@ from tallyshelf.defaults import LOOKBACK_DAYS
 from tallyshelf.jobs import anomalies as anomaly_runs
 from tallyshelf.jobs import baselines
 from tallyshelf.operators import anomalies, attribution, outliers
-from tallyshelf.periods import DAY, Calendar
+from tallyshelf.periods import Calendar
 from tallyshelf.plans.context import AS_OF, output_folder, output_path, recent
 from tallyshelf.store import Store, read_catalog
 
@@ -110,7 +110,7 @@ def two_sided_sales_deviations(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Revenue dips as well as spikes in the 90 whole days before `as_of`."""
-    calendar = Calendar(as_of.date() - LOOKBACK_DAYS * DAY, LOOKBACK_DAYS)
+    calendar = Calendar.before(as_of.date(), LOOKBACK_DAYS)
     return outliers.two_sided_deviations(Store.read(spark, data_dir), calendar)
 
 

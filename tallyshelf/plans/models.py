@@ -10,7 +10,7 @@ from tallyshelf.models import stock_risk, weekday_clusters
 from tallyshelf.models.order_oddness import OrderOddnessModel
 from tallyshelf.models.pooled_demand import PooledDemandModel
 from tallyshelf.operators.demand import daily_units
-from tallyshelf.periods import Period, midnight
+from tallyshelf.periods import Period
 from tallyshelf.plans.context import AS_OF, output_folder, recent, stock_history
 from tallyshelf.sinks.staging import stage
 from tallyshelf.store import Store
@@ -23,9 +23,7 @@ def pooled_demand_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train one demand model on the days before the cutoff, and predict the held-out week."""
-    period = Period(
-        PooledDemandModel.training_period(cutoff).start, midnight(cutoff + timedelta(weeks=1))
-    )
+    period = Period.days(PooledDemandModel.training_days(cutoff).first, cutoff + timedelta(days=6))
     daily = stage(daily_units(Store.read(spark, data_dir).during(period)))
     model = PooledDemandModel.train(daily, cutoff)
     model.save((output_folder(spark, output_dir) / "pooled_demand_model").path)

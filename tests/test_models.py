@@ -12,9 +12,10 @@ from tallyshelf.models.pooled_demand import PooledDemandModel
 from tallyshelf.operators.demand import daily_units
 from tallyshelf.periods import midnight
 from tallyshelf.plans import context, models, reference_sql
+from tallyshelf.plans.registry import QUERIES
 from tallyshelf.sinks.files import Folder
-from tests.building import START, Line, day, make_store, rows_of
-from tests.comparing import QUERIES, assert_same_table, connect
+from tests.building import START, Line, day, make_store, rows_of, table_of
+from tests.comparing import assert_same_table, connect
 
 CUTOFF = date(2025, 6, 23)
 
@@ -49,6 +50,21 @@ def test_the_pooled_model_beats_the_moving_average_without_seeing_the_week(spark
         assert_same_table(blind.toArrow(), result.drop("actual_units").toArrow(), tolerance=1e-6)
 
 
+def test_a_clearance_sale_and_a_closure_do_not_mislead_the_pooled_model(spark):
+    chance = np.random.default_rng(4)
+    store_factor = {-20: 60, -30: 0}
+    rows = [
+        (product, CUTOFF + timedelta(days=offset), int(chance.poisson(rate * store_factor.get(offset, 1))))
+        for product, rate in enumerate(chance.uniform(0.2, 30, 150))
+        for offset in range(-132, 7)
+        if offset % 7 != 6
+    ]
+    daily = table_of(spark, "product_id bigint, sale_date date, units_sold bigint", rows).where("units_sold > 0")
+    week = PooledDemandModel.train(daily, CUTOFF).predict(daily, CUTOFF).toArrow().to_pandas()
+    by_day = week.groupby("forecast_date")[["predicted_units", "actual_units"]].sum()
+    np.testing.assert_allclose(by_day.predicted_units, by_day.actual_units, rtol=0.1, atol=1)
+
+
 def test_stock_risk_ranks_products_that_go_low_higher(spark, data_root, output_dir):
     data_dir, polled_at = f"{data_root}/sf0.1", datetime(2025, 6, 30, 16)
     result = models.low_stock_risk_model(spark, data_dir, polled_at, output_dir)

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyshelf.plans import reference_sql
-from tests.comparing import QUERIES, assert_matches_sql
+from tallyshelf.plans.registry import QUERIES
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,8 @@ import pytest
 
 from tallyshelf import Period, Store, joins
 from tallyshelf.operators.demand import daily_units
-from tests.comparing import QUERIES, assert_matches_sql
+from tallyshelf.plans.registry import QUERIES
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture

@@ -91,6 +91,14 @@ def test_double_submissions_are_found_across_every_time_slot(spark):
     assert rows_of(found, "order_id", "previous_order_id") == [(n, n - 1) for n in range(1, 40)]
 
 
+def test_copies_of_one_instant_are_chained_across_id_blocks(spark):
+    block = 2**orders.ID_BLOCK_BITS
+    copies = [-block - 1, -1, 0, 5, block - 1, block, 9 * block]
+    store = make_store(spark, [*(Line(number, 1) for number in copies), Line(3, 1, at=START + INSTANT)])
+    found = rows_of(orders.double_submissions(store), "previous_order_id", "order_id")
+    assert found == list(zip(copies, [*copies[1:], 3]))
+
+
 def test_alike_orders_hold_each_line_equally_often(spark):
     baskets = {1: [1, 1, 2], 2: [1, 2, 2], 3: [2, 1, 1]}
     store = make_store(spark, [Line(order, item) for order, items in baskets.items() for item in items])
