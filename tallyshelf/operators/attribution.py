@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.defaults import Z_THRESHOLD
@@ -85,26 +85,26 @@ def threshold_sweep(store: Store, thresholds: Sequence[float] = SWEEP_THRESHOLDS
     """How many findings, and on how many products, each z threshold would raise."""
     profile = stage(anomalies.sales_profile(store))
     quantities = anomalies.beside_quantity_baseline(profile)
+    quantities = quantities.withColumns({"value": F.col("quantity"), "times": F.col("lines")})
     days = anomalies.beside_revenue_baseline(anomalies.profile_revenue(profile))
+    days = days.withColumns({"value": F.col("revenue_ticks"), "times": F.lit(1)})
 
-    def sweep(scored: DataFrame, category: str, value: Column, findings: Column) -> DataFrame:
-        per_product = [
-            F.sum(F.when(z_above(value, threshold), findings)) for threshold in thresholds
-        ]
-        overall = [
-            F.struct(
-                F.lit(float(threshold)).alias("z_threshold"),
-                F.coalesce(F.sum(F.col("found")[index]), F.lit(0)).alias("anomaly_count"),
-                F.count(F.col("found")[index]).alias("product_count"),
-            )
-            for index, threshold in enumerate(thresholds)
-        ]
+    found = [F.sum(F.when(z_above(F.col("value"), threshold), F.col("times"))) for threshold in thresholds]
+    overall = [
+        F.struct(
+            F.lit(float(threshold)).alias("z_threshold"),
+            F.zeroifnull(F.sum(F.col("found")[index])).alias("anomaly_count"),
+            F.count(F.col("found")[index]).alias("product_count"),
+        )
+        for index, threshold in enumerate(thresholds)
+    ]
+
+    def sweep(scored: DataFrame, category: str) -> DataFrame:
         return (
             scored.groupBy("product_id")
-            .agg(F.array(per_product).alias("found"))
+            .agg(F.array(found).alias("found"))
             .agg(F.array(overall).alias("thresholds"))
             .select(F.lit(category).alias("anomaly_category"), F.inline("thresholds"))
         )
 
-    lines = sweep(quantities, anomalies.HIGH_QUANTITY_ORDERS, F.col("quantity"), F.col("lines"))
-    return lines.union(sweep(days, anomalies.SALES_SPIKES, F.col("revenue_ticks"), F.lit(1)))
+    return sweep(quantities, anomalies.HIGH_QUANTITY_ORDERS).union(sweep(days, anomalies.SALES_SPIKES))

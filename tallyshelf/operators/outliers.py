@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.defaults import LOOKBACK_DAYS, Z_THRESHOLD
+from tallyshelf.functions.columns import with_computed
 from tallyshelf.functions.money import to_amount
 from tallyshelf.functions.zscore import moment_terms, moments, with_baseline, z_above, z_score
 from tallyshelf.operators.anomalies import daily_revenue, quantity_counts
@@ -92,18 +93,8 @@ def robust_quantity_outliers(store: Store, limit: float = MEDIAN_SCORE_LIMIT) ->
     scale = F.greatest("median_deviation", F.lit(1.0))
     score = MEDIAN_SCORE_FACTOR * (quantity - F.col("median_quantity")) / scale
     flagged = store.items.join(norms, "product_id").where(score > limit)
-    return (
-        store.with_items(flagged)
-        .dated_items()
-        .select(
-            "line_id",
-            "order_id",
-            "product_id",
-            "quantity",
-            "median_quantity",
-            "median_deviation",
-            score.alias("score"),
-        )
+    return store.with_orders(flagged).select(
+        "line_id", "order_id", "product_id", "quantity", "median_quantity", "median_deviation", score.alias("score")
     )
 
 
@@ -116,50 +107,48 @@ def price_outliers(store: Store, factor: int = 2) -> DataFrame:
 
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     flagged = with_revenue(store.items).join(medians, "product_id").where(direction.isNotNull())
-    return (
-        store.with_items(flagged)
-        .dated_items()
-        .select(
-            "line_id",
-            "product_id",
-            to_amount(price).alias("unit_price"),
-            to_amount(median).alias("median_price"),
-            direction.alias("direction"),
-            to_amount(F.col("quantity") * (price - median)).alias("revenue_effect"),
-        )
+    return store.with_orders(flagged).select(
+        "line_id",
+        "product_id",
+        to_amount(price).alias("unit_price"),
+        to_amount(median).alias("median_price"),
+        direction.alias("direction"),
+        to_amount(F.col("quantity") * (price - median)).alias("revenue_effect"),
     )
 
 
-def iterative_clipping(
-    store: Store, z_threshold: float = Z_THRESHOLD, passes: int = 10
-) -> DataFrame:
+def iterative_clipping(store: Store, z_threshold: float = Z_THRESHOLD, passes: int = 10) -> DataFrame:
     """Repeat the outsized-line test without the lines flagged so far.
 
-    Equal quantities leave together, so all passes work on the quantity counts and share one
-    shuffle. The lines themselves are visited once more at the end.
+    Only the largest quantities ever leave, so what remains is always "all lines up to some `top`".
+    Running moments give the baseline and the `cutoff` for every possible top at once, and the
+    passes merely step from a cutoff to the top below it. The lines are read twice in all.
     """
-    quantity, pending = F.col("quantity"), F.col("found_in_round").isNull()
-    product = Window.partitionBy("product_id")
-    terms = moment_terms(quantity, F.when(pending, F.col("lines")))
-    remaining = {name: F.sum(term).over(product) for name, term in terms.items()}
-    flagged = z_above(quantity, z_threshold)
-
-    counts = quantity_counts(store).withColumns(
-        {"found_in_round": F.lit(None).cast("int"), "z_score": F.lit(None).cast("double")}
+    quantity = F.col("quantity")
+    ascending = Window.partitionBy("product_id").orderBy("quantity")
+    running = {name: F.sum(term).over(ascending) for name, term in moment_terms(quantity, F.col("lines")).items()}
+    counts = quantity_counts(store).withColumns({**running, "above": F.lead("quantity").over(ascending)})
+    nearest = F.rint(F.col("mean") + z_threshold * F.col("deviation")).cast("long")
+    cutoff = F.when(z_above(nearest, z_threshold), nearest).otherwise(nearest + 1)
+    tops = F.collect_list(F.struct(quantity.alias("top"), "above", "cutoff", "mean", "deviation"))
+
+    def with_next_pass(done: Column, _: Column) -> Column:
+        cut = F.try_element_at(done, F.lit(-1))["cutoff"]
+        return F.concat(done, F.filter("tops", lambda top: (top["top"] < cut) & (cut <= top["above"])))
+
+    first_pass = F.filter("tops", lambda top: top["above"].isNull())
+    all_passes = F.aggregate(F.array_repeat(F.lit(0), passes - 1), first_pass, with_next_pass)
+    flagging = (
+        with_computed(with_baseline(counts), cutoff=cutoff)
+        .where(quantity >= F.col("cutoff"))
+        .groupBy("product_id")
+        .agg(tops.alias("tops"))
+        .select("product_id", F.posexplode(all_passes).alias("index", "pass"))
+        .select("product_id", (F.col("index") + 1).alias("found_in_round"), "pass.*")
     )
-    for number in range(1, passes + 1):
-        counts = with_baseline(counts.withColumns(remaining)).select(
-            "product_id",
-            "quantity",
-            "lines",
-            F.coalesce("found_in_round", F.when(flagged, number)).alias("found_in_round"),
-            F.when(pending, z_score(quantity)).otherwise(F.col("z_score")).alias("z_score"),
-        )
-    clipped = store.items.join(stage(counts.where(~pending)), ["product_id", "quantity"])
-    return (
-        store.with_items(clipped)
-        .dated_items()
-        .select("line_id", "product_id", "quantity", "found_in_round", "z_score")
+    clipped = store.items.join(stage(flagging), "product_id").where(quantity.between(F.col("cutoff"), F.col("top")))
+    return store.with_orders(clipped).select(
+        "line_id", "product_id", "quantity", "found_in_round", z_score(quantity).alias("z_score")
     )
 
 

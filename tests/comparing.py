@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from tallyshelf.plans import reference_sql
+from tallyshelf.plans import expected_sql
 from tallyshelf.sources.tables import INVENTORY_POLLS, ORDER_FEED, STORE_TABLES
 
 # These round doubles to six places, where the last digit of a tie may fall either way.
@@ -30,7 +30,7 @@ def connect(data_dir):
 
 
 def assert_matches_sql(result, name, data_dir):
-    expected = connect(data_dir).sql(reference_sql.statement(name)).to_arrow_table()
+    expected = connect(data_dir).sql(expected_sql.statement(name)).to_arrow_table()
     tolerance = 1.01e-6 if name in ROUNDED_TO_SIX_PLACES else 1e-9
     assert_same_table(result.toArrow(), expected, tolerance)
 

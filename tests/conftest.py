@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -46,6 +47,22 @@ def empty_dir(tmp_path_factory):
     return write_store(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """A function that starts all selected cases of a parametrized test, a few at a time.
+
+    On small data one query leaves most cores idle. Each case then only awaits its own outcome.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(test, run):
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        return {frozenset(case.values()): pool.submit(run, **case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for one test."""

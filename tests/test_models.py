@@ -11,7 +11,7 @@ from tallyshelf.models.order_oddness import OrderOddnessModel
 from tallyshelf.models.pooled_demand import PooledDemandModel
 from tallyshelf.operators.demand import daily_units
 from tallyshelf.periods import midnight
-from tallyshelf.plans import context, models, reference_sql
+from tallyshelf.plans import context, expected_sql, models
 from tallyshelf.plans.registry import QUERIES
 from tallyshelf.sinks.files import Folder
 from tests.building import START, Line, day, make_store, rows_of, table_of
@@ -39,7 +39,7 @@ def test_the_pooled_model_beats_the_moving_average_without_seeing_the_week(spark
                sum(if(sale_date = forecast_date, quantity, 0))::BIGINT AS actual_units,
                sum(if(DATE '{CUTOFF}' - sale_date BETWEEN 1 AND 7, quantity, 0)) / 7 AS baseline_units
         FROM (SELECT *, DATE '{CUTOFF}' + unnest(range(7))::INT AS forecast_date
-              FROM ({reference_sql.statement("order_lines")}))
+              FROM ({expected_sql.statement("order_lines")}))
         GROUP BY product_id, forecast_date
         HAVING bool_or(DATE '{CUTOFF}' - sale_date BETWEEN 1 AND 90)"""
     assert_same_table(result.drop("predicted_units").toArrow(), connect(sample_dir).sql(known).to_arrow_table())
@@ -146,6 +146,6 @@ def test_planted_odd_orders_score_highest_for_the_right_reason(spark, output_dir
     ]
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(reference_sql.names())))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(expected_sql.names())))
 def test_queries_without_sql_return_nothing_for_an_empty_store(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -1,33 +1,27 @@
 """Every ready-made query that has an SQL statement must return just what DuckDB does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tallyshelf.plans import reference_sql
+from tallyshelf.plans import expected_sql
 from tallyshelf.plans.registry import QUERIES
 from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, odd_dir, empty_dir):
-    """The selected cases, running a few at a time: on small data one query leaves most cores idle."""
+def comparisons(start_cases, spark, data_root, odd_dir, empty_dir):
     folders = {"sample": f"{data_root}/sf0.01", "odd": odd_dir, "empty": empty_dir}
 
     def compare(store, name):
         assert_matches_sql(QUERIES[name](spark, folders[store]), name, folders[store])
 
-    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["store"], case["name"]): pool.submit(compare, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return start_cases(test_query_matches_its_sql, compare)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", expected_sql.names())
 @pytest.mark.parametrize("store", ["sample", "odd", "empty"])
 def test_query_matches_its_sql(comparisons, store, name):
-    comparisons[store, name].result()
+    comparisons[frozenset({store, name})].result()
 
 
 def test_every_statement_belongs_to_a_query():
-    assert set(reference_sql.names()) <= set(QUERIES)
+    assert set(expected_sql.names()) <= set(QUERIES)

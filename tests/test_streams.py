@@ -48,19 +48,29 @@ def forget_last_commit(stream):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def restarts(start_cases, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
+
+    def run_with_restart(name):
+        data_dir = str(root / name / "data")
+        stream = STREAMS[name](spark, data_dir, str(root / name / "output"), files_per_batch=1)
+        landings = odd_store.land_in_parts(data_dir, parts=3)
+        next(landings)
+        next(landings)
+        stream.catch_up()
+        forget_last_commit(stream)
+        next(landings)
+        result = stream.catch_up()
+        assert not result.isEmpty()
+        assert_matches_sql(result, name, data_dir)
+
+    return start_cases(test_batches_and_a_repeated_batch_change_nothing, run_with_restart)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_a_repeated_batch_change_nothing(spark, tmp_path, output_dir, name):
-    data_dir = str(tmp_path / "data")
-    stream = STREAMS[name](spark, data_dir, output_dir, files_per_batch=1)
-    landings = odd_store.land_in_parts(data_dir, parts=3)
-    next(landings)
-    next(landings)
-    stream.catch_up()
-    forget_last_commit(stream)
-    next(landings)
-    result = stream.catch_up()
-    assert not result.isEmpty()
-    assert_matches_sql(result, name, data_dir)
+def test_batches_and_a_repeated_batch_change_nothing(restarts, name):
+    restarts[frozenset({name})].result()
 
 
 @pytest.mark.parametrize("broadcast_products", [sales.BROADCAST_PRODUCTS, 0])
