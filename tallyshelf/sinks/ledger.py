@@ -20,7 +20,7 @@ class Ledger:
 
     No watermark can bound how late a copy comes, so a state store would have to keep every key
     forever. Here the table itself is the memory, and a batch reads only the keys of its own dates.
-    A repeated batch rewrites its own folders, so appending is idempotent.
+    A repeated batch replaces its own folders, so appending is idempotent.
     """
 
     table: DatedTable
@@ -28,11 +28,13 @@ class Ledger:
     key: Sequence[str] = ("line_id",)
 
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Store the rows that no other batch holds, and return the dates that they fall on."""
+        """Store the rows that no other batch holds, and return the dates that were written."""
         date_column = self.table.date_column
+        rows = rows.select(StructType.fromDDL(self.schema).names)
         days = self._known_dates(rows)
+        withdrawn = self._withdraw_earlier_attempt(rows.drop(date_column), batch_id)
         (
-            self._without_known(rows.select(StructType.fromDDL(self.schema).names), days, batch_id)
+            self._without_known(rows, days, batch_id)
             .hint("rebalance", date_column)
             .withColumn(BATCH, F.lit(batch_id))
             .write.mode("overwrite")
@@ -40,11 +42,7 @@ class Ledger:
             .partitionBy(date_column, BATCH)
             .parquet(self.table.folder.path)
         )
-        return [
-            day
-            for day in days or self.table.dates()
-            if (self.table.partition(day) / f"{BATCH}={batch_id}").exists()
-        ]
+        return sorted({*withdrawn, *self._folders(days or self.table.dates(), batch_id)})
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each row whose key no other batch has stored."""
@@ -54,6 +52,20 @@ class Ledger:
         """The stored rows, of all or of some dates, with the `batch_id` that brought each."""
         return self.table.read(f"{self.schema}, {BATCH} bigint", days)
 
+    def _folders(self, days: Sequence[date], batch_id: int) -> dict[date, Folder]:
+        """The batch's existing folders under these dates."""
+        folders = {day: self.table.partition(day) / f"{BATCH}={batch_id}" for day in days}
+        return {day: folder for day, folder in folders.items() if folder.exists()}
+
+    def _withdraw_earlier_attempt(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Empty what this batch wrote before. A repeat may hold other rows, if the catalog changed."""
+        begun = self.table.folder / "_begun"
+        folders = self._folders(self.table.dates(), batch_id) if begun.is_marked(str(batch_id)) else {}
+        for folder in folders.values():
+            folder.write(rows.limit(0))
+        begun.mark(str(batch_id))
+        return list(folders)
+
     def _known_dates(self, rows: DataFrame) -> list[date]:
         """The dates on which earlier copies of the rows could be stored."""
         if not self.table.folder.exists():

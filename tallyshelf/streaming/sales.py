@@ -75,7 +75,8 @@ class FeedIngest(Stream):
 class ClosedDaySales(Stream):
     """Append each product's sales once a day is closed, which is 23 hours after it ends.
 
-    Lines that arrive later than that never count. The state holds the open days only.
+    Lines that arrive later than that never count. The state holds the open days only. The catalog
+    is fixed when the stream starts, so restart it after loading a new one.
     """
 
     name = "closed_day_sales"

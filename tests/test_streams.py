@@ -110,6 +110,15 @@ def test_a_line_keeps_its_first_verdict_when_the_catalog_changes(spark, tmp_path
     assert rows_of(stream.quarantine.read(), *ORDER_FEED.schema.names) == feed
 
 
+def test_a_batch_repeated_under_a_new_catalog_is_stored_once(spark, tmp_path, output_dir):
+    data_dir = write_store(tmp_path / "data", feed=[delivery(1, Line(1, 7))])
+    stream = sales.FeedIngest(spark, data_dir, output_dir)
+    stream.catch_up()
+    forget_last_commit(stream)
+    land(data_dir, PRODUCTS, [product(7)])
+    assert rows_of(stream.catch_up(), "line_id", "outcome") == [(1, "accepted")]
+
+
 def test_late_and_replayed_responses_leave_the_current_stock_alone(spark, tmp_path, output_dir):
     polls = [response(1, stock_of(p1=5, p2=40), day(1))]
     data_dir = write_store(tmp_path / "data", polls=polls)
