@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallyshelf.jobs import anomalies, baselines, daily_sales, forecast, load, low_stock, nightly, sales_report
+from tallyshelf.jobs import anomalies, baselines, daily_sales, forecast, load, low_stock, nightly, sales_report, scoring
 from tallyshelf.jobs.output import Output
 from tallyshelf.plans.registry import QUERIES
 from tallyshelf.session import build_session
@@ -41,6 +41,9 @@ JOBS: dict[str, Callable[..., Output]] = {
     "backfill-anomalies": anomalies.backfill,
     "merge-daily-sales": daily_sales.run,
     "roll-baselines": baselines.run,
+    "predict-demand": scoring.predict_demand,
+    "score-stock": scoring.score_stock,
+    "score-orders": scoring.score_orders,
 }
 
 STREAMS: dict[str, type[Stream]] = {

@@ -19,6 +19,8 @@ from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.staging import stage
 from tallyshelf.store import Store, with_revenue
 
+FOLDER = "order_oddness_model"
+
 TRAITS = ("size", "value", "quantity", "price", "hour", "product_mix")
 
 # Orders further out than this are worth a look. Normally distributed traits would almost never be.

@@ -22,6 +22,8 @@ from tallyshelf.defaults import LOOKBACK_DAYS
 from tallyshelf.periods import Calendar
 from tallyshelf.sinks.staging import stage
 
+FOLDER = "pooled_demand_model"
+
 WEEK = 7
 TRAINING_WEEKS = 6
 PATTERN_WEEKS = 12
@@ -30,21 +32,22 @@ PATTERN_WEEKS = 12
 UNUSUAL_FACTOR = 1.5
 
 
+def training_days(cutoff: date) -> Calendar:
+    """The days whose demand a training up to the cutoff reads."""
+    return Calendar.before(cutoff, LOOKBACK_DAYS + TRAINING_WEEKS * WEEK)
+
+
 @dataclass(frozen=True)
 class PooledDemandModel:
     """Predicts a week of daily units from rows of `product_id`, `sale_date` and `units_sold`."""
 
     regression: LinearRegressionModel
 
-    @staticmethod
-    def training_days(cutoff: date) -> Calendar:
-        return Calendar.before(cutoff, LOOKBACK_DAYS + TRAINING_WEEKS * WEEK)
-
     @classmethod
     def train(cls, daily: DataFrame, cutoff: date) -> PooledDemandModel:
         """Learn from the weeks that end before the cutoff."""
         origins = [cutoff - timedelta(weeks=weeks) for weeks in range(1, TRAINING_WEEKS + 1)]
-        unusual = _unusual_days(daily, cls.training_days(cutoff))
+        unusual = _unusual_days(daily, training_days(cutoff))
         examples = (
             _by_day(stage(_weeks(daily, origins, unusual)))
             .where(~F.array_contains(unusual, F.col("forecast_date")))
@@ -71,7 +74,7 @@ class PooledDemandModel:
             "forecast_date",
             "actual_units",
             "baseline_units",
-            (F.greatest("prediction", F.lit(0.0)) ** 3).alias("predicted_units"),
+            F.round(F.greatest("prediction", F.lit(0.0)) ** 3, 4).alias("predicted_units"),
         )
 
 

@@ -15,6 +15,8 @@ from tallyshelf.operators.inventory import is_low
 from tallyshelf.periods import Period
 from tallyshelf.store import Store
 
+FOLDER = "low_stock_risk_model"
+
 WARNING_TIME = timedelta(hours=4)
 PACE_DAYS = 28
 
@@ -74,7 +76,7 @@ class StockRiskModel:
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Replace the `features` of examples with their `risk`, from 0 to 1."""
-        risk = vector_to_array(F.col("probability"))[1].alias("risk")
+        risk = F.round(vector_to_array(F.col("probability"))[1], 6).alias("risk")
         return self.classifier.transform(readings).select(*readings.columns, risk).drop("features")
 
 

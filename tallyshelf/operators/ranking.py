@@ -37,6 +37,7 @@ def rank_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
 def running_totals(rows: DataFrame, order: Sequence[Column | str], value: Column) -> DataFrame:
     """Add `rank` over all rows, and the `running_total` and `grand_total` of a whole number."""
     sliced = stage(_sliced(rows, order).withColumn("_value", wide(value)))
+    # One row per slice, so no more than there are shuffle partitions.
     per_slice = sliced.groupBy("_slice").agg(F.count("*"), F.sum("_value")).collect()
     sizes = {number: (count, total) for number, count, total in per_slice}
     counts, totals = zip(*(sizes.get(number, (0, 0)) for number in range(max(sizes, default=0) + 1)))

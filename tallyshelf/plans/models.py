@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.dates import moment
-from tallyshelf.models import stock_risk, weekday_clusters
-from tallyshelf.models.order_oddness import OrderOddnessModel
-from tallyshelf.models.pooled_demand import PooledDemandModel
+from tallyshelf.models import order_oddness, pooled_demand, stock_risk, weekday_clusters
 from tallyshelf.operators.demand import daily_units
 from tallyshelf.periods import Period
 from tallyshelf.plans.context import AS_OF, output_folder, recent, stock_history
@@ -23,10 +21,11 @@ def pooled_demand_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train one demand model on the days before the cutoff, and predict the held-out week."""
-    period = Period.days(PooledDemandModel.training_days(cutoff).first, cutoff + timedelta(days=6))
+    first_day = pooled_demand.training_days(cutoff).first
+    period = Period.days(first_day, cutoff + timedelta(days=6))
     daily = stage(daily_units(Store.read(spark, data_dir).during(period)))
-    model = PooledDemandModel.train(daily, cutoff)
-    model.save((output_folder(spark, output_dir) / "pooled_demand_model").path)
+    model = pooled_demand.PooledDemandModel.train(daily, cutoff)
+    model.save((output_folder(spark, output_dir) / pooled_demand.FOLDER).path)
     return model.predict(daily, cutoff)
 
 
@@ -38,11 +37,11 @@ def low_stock_risk_model(
 ) -> DataFrame:
     """Score one poll's healthy products, trained on the polls whose outcome was known by then."""
     store, history = Store.read(spark, data_dir), stock_history(spark, data_dir)
-    poll = F.col("polled_at")
-    is_settled, is_scored = poll <= moment(polled_at - stock_risk.WARNING_TIME), poll == moment(polled_at)
+    is_settled = F.col("polled_at") <= moment(polled_at - stock_risk.WARNING_TIME)
+    is_scored = F.col("polled_at") == moment(polled_at)
     examples = stage(stock_risk.examples(store, history, polled_at.date()).where(is_settled | is_scored))
     model = stock_risk.StockRiskModel.train(examples.where(is_settled))
-    model.save((output_folder(spark, output_dir) / "low_stock_risk_model").path)
+    model.save((output_folder(spark, output_dir) / stock_risk.FOLDER).path)
     return model.score(examples.where(is_scored)).drop("polled_at")
 
 
@@ -61,5 +60,5 @@ def order_anomaly_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn what a normal order looks like, and score every order for oddness."""
-    model = OrderOddnessModel(output_folder(spark, output_dir) / "order_oddness_model")
+    model = order_oddness.OrderOddnessModel(output_folder(spark, output_dir) / order_oddness.FOLDER)
     return model.train(Store.read(spark, data_dir))

@@ -44,16 +44,18 @@ class Table:
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """Read the table's files as they land."""
-        reader = spark.readStream.schema(self.schema)
+        """Read the table's files as they land. The table must exist, but may be empty."""
+        stored, reader = self._stored(spark, data_dir), spark.readStream.schema(self.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern may match a single file too.
         landing = reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
-        return self._spread(landing, self._stored(spark, data_dir)) if self.dense else landing
+        return self._spread(landing, stored) if self.dense else landing
 
     def verify(self, stored: StructType) -> None:
+        """Raise on missing columns and wrong types. Instants pass for zone-less times: they read as UTC."""
         types = {field.name: field.dataType.simpleString() for field in stored}
+        types = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in types.items()}
         faults = [
             f"{field.name} should be {declared} but is {types.get(field.name, 'missing')}"
             for field in self.schema

@@ -3,12 +3,13 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyshelf import Store
 from tallyshelf.jobs import anomalies, baselines, daily_sales, forecast, load, low_stock, nightly, sales_report
 from tallyshelf.periods import Calendar
 from tallyshelf.sinks.files import Folder
-from tallyshelf.sources.tables import ORDER_FEED, ORDER_ITEMS, STORE_TABLES, SchemaMismatch
+from tallyshelf.sources.tables import ORDER_FEED, ORDER_ITEMS, ORDERS, STORE_TABLES, SchemaMismatch
 from tests.building import (
     START,
     Line,
@@ -164,6 +165,14 @@ def test_missing_columns_and_wrong_types_fail_a_job_before_it_writes(spark, data
     assert not files_in(output_dir)
 
 
+def test_order_dates_stored_as_instants_are_read_as_utc(spark, data_dir, output_dir):
+    order = frame(spark, ORDERS, [(1029, None, 0.0, None, None)])
+    instant = order.withColumn("order_date", F.expr("TIMESTAMP '2024-01-30 01:00:00Z'"))
+    instant.write.mode("overwrite").parquet(ORDERS.path(data_dir))
+    raw_lines = sales_report.run(spark, data_dir, output_dir, AS_OF)["raw_lines"]
+    assert rows_of(raw_lines, "order_date") == [(datetime(2024, 1, 30, 1),)]
+
+
 def test_one_sale_day_of_the_flat_table_can_be_read_alone(spark, data_dir, output_dir):
     load.flatten(spark, data_dir, output_dir)
     assert stored(spark, output_dir, "order_lines/sale_date=2024-01-30", "line_total") == [(1000.0,)]

@@ -3,18 +3,17 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyshelf import Period, Store
-from tallyshelf.models import stock_risk, weekday_clusters
-from tallyshelf.models.order_oddness import OrderOddnessModel
+from tallyshelf.jobs import scoring
+from tallyshelf.models import weekday_clusters
 from tallyshelf.models.pooled_demand import PooledDemandModel
 from tallyshelf.operators.demand import daily_units
 from tallyshelf.periods import midnight
 from tallyshelf.plans import context, expected_sql, models
 from tallyshelf.plans.registry import QUERIES
-from tallyshelf.sinks.files import Folder
-from tests.building import START, Line, day, make_store, rows_of, table_of
+from tallyshelf.sinks.staging import stage
+from tests.building import START, Line, day, make_store, rows_of, table_of, write_store
 from tests.comparing import assert_same_table, connect
 
 CUTOFF = date(2025, 6, 23)
@@ -45,8 +44,9 @@ def test_the_pooled_model_beats_the_moving_average_without_seeing_the_week(spark
     assert_same_table(result.drop("predicted_units").toArrow(), connect(sample_dir).sql(known).to_arrow_table())
 
     before = daily_units(Store.read(spark, sample_dir).during(Period(end=midnight(CUTOFF))))
-    for model in (PooledDemandModel.train(before, CUTOFF), PooledDemandModel.load(f"{output_dir}/pooled_demand_model")):
-        blind = model.predict(before, CUTOFF).drop("actual_units")
+    retrained = PooledDemandModel.train(stage(before), CUTOFF).predict(before, CUTOFF).drop("actual_units")
+    from_saved = scoring.predict_demand(spark, sample_dir, output_dir, midnight(CUTOFF))["predicted_demand"]
+    for blind in (retrained, from_saved):
         assert_same_table(blind.toArrow(), result.drop("actual_units").toArrow(), tolerance=1e-6)
 
 
@@ -81,12 +81,9 @@ def test_stock_risk_ranks_products_that_go_low_higher(spark, data_root, output_d
     assert set(scored.product_id) == set(now.product_id)
     assert scored.went_low.equals(scored.product_id.isin(soon.product_id[soon.stock_quantity < 10]))
 
-    # The saved model gives the same risks from what was known at the time of the poll.
-    store = Store.read(spark, data_dir).during(Period(end=polled_at))
-    poll = history.where(Period(polled_at, polled_at + timedelta(seconds=1)).contains(F.col("polled_at")))
-    model = stock_risk.StockRiskModel.load(f"{output_dir}/low_stock_risk_model")
-    blind = model.score(stock_risk.examples(store, poll, polled_at.date()))
-    assert_same_table(*(rows.select("product_id", "risk").toArrow() for rows in (blind, result)), tolerance=1e-9)
+    # The saved model gives the same risks from that one poll alone.
+    blind = scoring.score_stock(spark, data_dir, output_dir, polled_at)["stock_risks"]
+    assert rows_of(blind, "product_id", "risk") == rows_of(result, "product_id", "risk")
 
 
 def test_clusters_recover_planted_weekday_patterns(spark):
@@ -121,7 +118,7 @@ def test_products_lie_nearest_to_their_own_stored_mean_profile(spark, sample_dir
     assert all(row.peak_weekday == np.argmax(row.shares) + 1 and row.line_count >= 30 for row in rows)
 
 
-def test_planted_odd_orders_score_highest_for_the_right_reason(spark, output_dir):
+def test_planted_odd_orders_score_highest_for_the_right_reason(spark, tmp_path, output_dir):
     chance = random.Random(2)
     normal = [
         Line(order, product, chance.randint(1, 3), 5.0 + product, START + timedelta(hours=order % 6))
@@ -134,9 +131,10 @@ def test_planted_odd_orders_score_highest_for_the_right_reason(spark, output_dir
         Line(-3, product=77, quantity=2, price=9.0),
         Line(-4, product=1, quantity=900, price=6.0),
     ]
-    model = OrderOddnessModel(Folder(spark, output_dir))
-    assert model.train(make_store(spark, normal)).where("is_odd").isEmpty()
-    scores = OrderOddnessModel(Folder(spark, output_dir)).score(make_store(spark, normal + odd))
+    training = models.order_anomaly_model(spark, write_store(tmp_path / "normal", normal), output_dir)
+    assert training.where("is_odd").isEmpty()
+    mixed = write_store(tmp_path / "mixed", normal + odd)
+    scores = scoring.score_orders(spark, mixed, output_dir, as_of=day(1))["order_scores"]
     assert scores.count() == 1504
     assert rows_of(scores.where("is_odd"), "order_id", "main_trait") == [
         (-4, "quantity"),
