@@ -33,12 +33,17 @@ def records(payload: Column) -> Column:
     return _only_if(found, lambda objects: F.forall(objects, F.isnotnull))
 
 
-def field(record: Column, key: str, if_absent: Column | str | None = None) -> Column:
+def keys_last_first(record: Column) -> Column:
+    """What `field` searches. Keep it in a column, or it is built again for every field."""
+    return F.reverse(F.map_keys(record))
+
+
+def field(record: Column, keys: Column, key: str, if_absent: Column | str | None = None) -> Column:
     """The key's value, even if that is null, or the fallback if the record lacks the key.
 
     Of a key that stands twice the last value counts, as in most JSON readers.
     """
-    from_end = F.array_position(F.reverse(F.map_keys(record)), key).cast("int")
+    from_end = F.array_position(keys, key).cast("int")
     return F.when(from_end > 0, F.element_at(F.map_values(record), -from_end)).otherwise(if_absent)
 
 

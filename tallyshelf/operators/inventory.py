@@ -3,6 +3,8 @@
 Everything up to the alerts works row by row, on stored and on streaming responses alike.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,21 +59,21 @@ def decode(responses: DataFrame) -> DataFrame:
 
 def normalize(responses: DataFrame) -> DataFrame:
     """The decoded rows with typed fields, and the `reason` for which a row cannot be checked."""
-    record = F.col("record")
+    field = partial(payloads.field, F.col("record"), F.col("keys"))
     fields = {
-        "id": payloads.field(record, "id").try_cast("long"),
-        "name": payloads.field(record, "name", "Unknown"),
-        "sku": payloads.field(record, "sku", "N/A"),
-        "stock_text": payloads.field(record, "stockQuantity", payloads.field(record, "stock_quantity")),
+        "id": field("id").try_cast("long"),
+        "name": field("name", "Unknown"),
+        "sku": field("sku", "N/A"),
+        "stock_text": field("stockQuantity", field("stock_quantity")),
     }
     reason = (
         F.when(F.col("position") == 0, F.col("failure"))
         .when(F.col("stock_text").isNull(), MISSING_STOCK)
         .when(F.col("stock_quantity").isNull(), INVALID_STOCK)
     )
-    texts = decode(responses).withColumns(fields)
+    texts = decode(responses).withColumn("keys", payloads.keys_last_first(F.col("record"))).withColumns(fields)
     entries = with_computed(texts, stock_quantity=payloads.number(F.col("stock_text")))
-    return entries.withColumn("reason", reason).drop("record", "failure")
+    return entries.withColumn("reason", reason).drop("record", "keys", "failure")
 
 
 def records(entries: DataFrame) -> DataFrame:
