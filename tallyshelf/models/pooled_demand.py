@@ -50,7 +50,7 @@ class PooledDemandModel:
         unusual = _unusual_days(daily, training_days(cutoff))
         examples = (
             _by_day(stage(_weeks(daily, origins, unusual)))
-            .where(~F.array_contains(unusual, F.col("forecast_date")))
+            .where(~F.col("forecast_date").isin(unusual))
             .select("features", _root(F.col("actual_units")).alias("label"))
         )
         # Two weeks of steady demand that predicts itself keep a store without history solvable.
@@ -78,8 +78,7 @@ class PooledDemandModel:
         )
 
 
-def _unusual_days(daily: DataFrame, calendar: Calendar) -> Column:
-    """An array of the calendar's unusual days."""
+def _unusual_days(daily: DataFrame, calendar: Calendar) -> list[date]:
     known = daily.where(F.col("sale_date").between(calendar.first, calendar.last))
     activity = dict(known.groupBy("sale_date").agg(F.sum(_root(F.col("units_sold")))).collect())
     opened = min(activity, default=calendar.first)
@@ -89,10 +88,10 @@ def _unusual_days(daily: DataFrame, calendar: Calendar) -> Column:
         normal = median(level for other, level in days.items() if other.weekday() == day.weekday())
         return normal / UNUSUAL_FACTOR <= days[day] <= normal * UNUSUAL_FACTOR
 
-    return F.lit([day for day in days if not is_usual(day)]).cast("array<date>")
+    return [day for day in days if not is_usual(day)]
 
 
-def _weeks(daily: DataFrame, origins: Sequence[date], unusual: Column) -> DataFrame:
+def _weeks(daily: DataFrame, origins: Sequence[date], unusual: list[date]) -> DataFrame:
     """A row per origin and product sold in the lookback before it: its levels, and the week after."""
     offset, units = F.col("offset"), F.col("units_sold")
 
@@ -101,16 +100,16 @@ def _weeks(daily: DataFrame, origins: Sequence[date], unusual: Column) -> DataFr
 
     def level(offsets: range) -> Column:
         """The mean root over the usual days at these offsets from the origin."""
-        skipped = F.filter(unusual, lambda day: _among(F.datediff(day, "origin"), offsets))
-        return F.zeroifnull(F.try_divide(total(F.col("root"), offsets), len(offsets) - F.size(skipped)))
+        usual_days = [len(offsets) - sum((day - origin).days in offsets for day in unusual) for origin in origins]
+        return F.zeroifnull(F.try_divide(total(F.col("root"), offsets), F.lit(usual_days)[F.col("origin_index")]))
 
     pattern_start = -PATTERN_WEEKS * WEEK
     return (
-        daily.withColumn("root", F.when(F.array_contains(unusual, F.col("sale_date")), 0).otherwise(_root(units)))
-        .withColumn("origin", F.explode(F.lit(list(origins))))
+        daily.withColumn("root", F.when(F.col("sale_date").isin(unusual), 0).otherwise(_root(units)))
+        .select("*", F.posexplode(F.lit(list(origins))).alias("origin_index", "origin"))
         .withColumn("offset", F.datediff("sale_date", "origin"))
         .where(offset.between(-LOOKBACK_DAYS, WEEK - 1))
-        .groupBy("product_id", "origin")
+        .groupBy("product_id", "origin_index", "origin")
         .agg(
             F.bool_or(offset < 0).alias("has_history"),
             level(range(-WEEK, 0)).alias("week"),
