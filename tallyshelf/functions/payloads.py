@@ -26,7 +26,7 @@ def records(payload: Column) -> Column:
     Maps rather than structs keep a key that is absent apart from one that is null.
     """
     text = _keep_spelling(payload)
-    is_bare = F.ltrim(payload, F.lit(_WHITE_SPACE)).startswith("[")
+    is_bare = F.btrim(F.substring_index(payload, "[", 1), F.lit(_WHITE_SPACE)) == ""
     found = F.when(is_bare, _parse_whole(text, _RECORDS)).otherwise(
         _parse_whole(text, f"struct<data:{_RECORDS}>")["data"]
     )
