@@ -2,6 +2,7 @@ import csv
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -10,7 +11,7 @@ from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.journal import Journal
 from tallyshelf.sinks.ledger import Ledger
 from tallyshelf.sinks.snapshot import SnapshotTable
-from tallyshelf.sinks.staging import stage
+from tallyshelf.sinks.staging import scratch_folder, stage
 from tests.building import rows_of, table_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, number) for number in (1, 2, 3))
@@ -93,3 +94,12 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     shared = Folder(spark, configured).location()
     files = stage(spark.range(3)).inputFiles()
     assert files and all(Folder(spark, file).location().startswith(shared) for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session)

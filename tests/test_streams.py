@@ -149,3 +149,8 @@ def test_a_stream_on_an_interval_picks_up_new_files(spark, tmp_path, output_dir)
     finally:
         query.stop()
     assert rows_of(stream.result(), "response_id", "id") == [(2, 1), (3, 1)]
+
+
+def test_a_mistyped_data_folder_fails_instead_of_looking_quiet(spark, tmp_path, output_dir):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        sales.FeedIngest(spark, str(tmp_path / "nowhere"), output_dir).catch_up()
