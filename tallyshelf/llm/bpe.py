@@ -85,6 +85,16 @@ class BytePairTokenizer:
 
         return decode_ids(ids)
 
+    def with_digests(self, encoded: DataFrame) -> DataFrame:
+        """Add `n_tokens` and the SHA-256 of the `ids` and of their decoded text, by which copies can be checked."""
+        return encoded.withColumns(
+            {
+                "n_tokens": F.size("ids").cast("long"),
+                "ids_sha256": ids_sha256("ids"),
+                "decoded_sha256": F.sha2(self.decode("ids"), 256),
+            }
+        )
+
 
 def ids_sha256(ids: Column | str) -> Column:
     """The SHA-256, in hex, of ids laid out as in a training file: little-endian unsigned 32-bit numbers."""

@@ -6,9 +6,15 @@ Results that would be as large as the corpus, such as token ids, are returned as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.llm import bpe, decontamination, quality_rules, sharding, similarity_join
+from tallyshelf.llm import bpe, decontamination, pii, quality_rules, sharding, similarity_join
+from tallyshelf.llm.class_model import ClassBigramModel
+from tallyshelf.llm.language_id import LanguageModel
+from tallyshelf.llm.preference_ranking import PreferenceModel, preferences_from_labels
 from tallyshelf.llm.tables import read_table, trusted_documents
 
+# The quality score of a document that lies exactly on the cut.
+QUALITY_PASS_SCORE = 0.3
+
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.85 on 4-word shingles."""
@@ -30,6 +36,26 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of the certain spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii.SpanModel.from_made_up_examples(spark))
+    certain = F.filter("spans", lambda span: span["certain"])
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(certain)).cast("long").alias("n_added"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is close enough to those labelled good to stay."""
     documents = read_table(spark, data_dir, "documents")
@@ -52,15 +78,51 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a class bigram model learned from six sevenths of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(7, 2)
+    model = ClassBigramModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model learned from three quarters of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(4, 2)
+    predicted = LanguageModel.fit(documents.where(~held_out)).predict(documents)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from 0 to 1, by preferences drawn from four fifths of the labels.
+
+    The score's odds are those of beating a document on the cut, scaled so that the cut itself scores 0.3.
+    """
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    ranking = PreferenceModel.fit(documents, preferences_from_labels(labels)).rank(documents)
+    score = QUALITY_PASS_SCORE / (QUALITY_PASS_SCORE + (1 - QUALITY_PASS_SCORE) * F.exp(-F.col("margin")))
+    return ranking.cut(ranking.best_quantile(labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= QUALITY_PASS_SCORE).cast("int").alias("predicted"),
+        "strength",
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the text they decode to."""
     tokenizer = bpe.BytePairTokenizer(spark)
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        bpe.ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    return tokenizer.with_digests(tokenizer.encode(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
 def _in_fold(folds: int, fold: int) -> Column:
