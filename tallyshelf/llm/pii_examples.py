@@ -14,10 +14,10 @@ from tallyshelf.llm.expressions import constant
 
 # In a format, # is a digit, ~ a hexadecimal digit and * a word. Cards and IBANs get valid check digits.
 _TELLING_FORMATS = {
-    "email": ["* at * dot org", "*.* [at] * [dot] com", "*(at)*.de", "* @ *.com", "é*@*.fr", "*ü*##@*.de", "*[at]*[dot]net"],
-    "ip": ["2~~~:~~~:~~~~::~~~~:~", "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "fe80::~~~~:~~~~:~~~", "1##[.]##[.]#[.]##"],
-    "card": ["4############", "4###.####.####.####", "5###############", "4###############", "37##.######.#####"],
-    "phone": ["(###) ###-####", "+1 (###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "(0##) #### ####"],
+    "email": ["* at * dot org", "*.* [at] * [dot] com", "*(at)*.de", "* @ *.com", "é*@*.fr", "*ü*.##@*#.*.de"],
+    "ip": ["2~~~:~~~:~~~~::~~~~:~", "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "fe80::~~~~:~~~", "1##[.]##[.]#[.]##"],
+    "card": ["4############", "4###.####.####.####", "5### #### #### ####", "################", "37##.######.#####"],
+    "phone": ["(###) ###-####", "+1 (###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "(0##) #######"],
     "national_id": ["###-##-####"],
     "iban": ["DE00 #### #### #### #### ##", "FR00#######################", "GB00 BANK #### #### #### ##"],
 }
@@ -35,12 +35,12 @@ _LEAD_INS = {
     "national_id": ["SSN", "social security number", "SSN:", "taxpayer id"],
     "iban": ["IBAN", "to account", "Konto:", "compte", "cuenta"],
 }
-# Look-alikes: dates, times, versions, amounts, codes, and numbers whose check digits are left to chance.
+# Look-alikes: dates and times, versions, amounts, and codes.
 _HARMLESS_FORMATS = [
-    "20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "19##-20##", "1#:##:##", "20##-0#-1# 1#:##", "#.##.###", "1#.#.####.###",
-    "## ### ###", "###.###.###", "##.######", "978-#-###-#####-#", "## ## ##", "###-###", "~~~~~~~~-~~~~-~~~~-~~~~",
-    "~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~~", "a~::b~", "####", "#######", "############", "#############", "################",
-    "4###############", "5###############", "#### #### #### ####", "####-####-####-####", "AB## #### #### ####",
+    *("20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "19##-20##", "1#:##:##", "20##-0#-1# 1#:##"),
+    *("#.##.###", "1#.#.####.###"),
+    *("## ### ###", "###.###.###", "##.######", "####", "#######", "############"),
+    *("978-#-###-#####-#", "## ## ##", "###-###", "~~~~~~~~-~~~~-~~~~-~~~~", "~~~~~~~~~~~~~~~~~~~~~~~~", "a~::b~"),
 ]
 _HARMLESS_LEAD_INS = ["order", "Invoice no.", "ISBN", "version", "serial number", "part", "ticket", "tracking code"]
 
@@ -56,8 +56,7 @@ def made_up_annotations(spark: SparkSession, count: int = 3000, seed: int = 0) -
 def _personal(random: Random) -> dict:
     kind = random.choice(list(_TELLING_FORMATS))
     announced = random.random() < 0.5
-    value = _fill(random.choice(_TELLING_FORMATS[kind] + _VAGUE_FORMATS.get(kind, []) * announced), random)
-    value = {"card": _with_luhn_digit, "iban": _with_iban_digits}.get(kind, str)(value)
+    value = _valid(kind, _TELLING_FORMATS[kind] + _VAGUE_FORMATS.get(kind, []) * announced, random)
     before, after = _surroundings(random.choice(_LEAD_INS[kind]) if announced else "", random)
     span = {"start": len(before), "end": len(before) + len(value), "kind": kind}
     return {"text": before + value + after, "spans": [span]}
@@ -69,8 +68,17 @@ def _harmless(random: Random) -> dict:
     if random.random() < 0.3:
         lead_in = random.choice(_HARMLESS_LEAD_INS)
         formats += ["###-###-####", "###-##-####"] * 3
+    value = _fill(random.choice(formats), random)
+    if random.random() < 0.25:
+        kind = random.choice(["card", "iban"])
+        valid = _valid(kind, _TELLING_FORMATS[kind], random)
+        value = valid[:-1] + random.choice(string.digits.replace(valid[-1], ""))
     before, after = _surroundings(lead_in, random)
-    return {"text": before + _fill(random.choice(formats), random) + after, "spans": []}
+    return {"text": before + value + after, "spans": []}
+
+
+def _valid(kind: str, formats: list[str], random: Random) -> str:
+    return {"card": _with_luhn_digit, "iban": _with_iban_digits}.get(kind, str)(_fill(random.choice(formats), random))
 
 
 def _surroundings(lead_in: str, random: Random) -> tuple[str, str]:
