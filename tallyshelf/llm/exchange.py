@@ -20,7 +20,7 @@ from tallyshelf.sinks.staging import stage
 WORDS_PER_GROUP = 256
 
 # One bigram as seen from one of its words: `leads` tells whether that word is the first.
-_CONTEXT = np.dtype([("word", "<i4"), ("neighbour", "<i4"), ("leads", "?"), ("count", "<f8")])
+CONTEXT = np.dtype([("word", "<i4"), ("neighbour", "<i4"), ("leads", "?"), ("count", "<f8")])
 
 
 def exchange_classes(
@@ -95,14 +95,14 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
 
 def _pack_group(rows: pa.Table) -> pa.Table:
     order = np.argsort(rows["word"].to_numpy())
-    contexts = np.empty(len(rows), _CONTEXT)
-    for name in _CONTEXT.names:
+    contexts = np.empty(len(rows), CONTEXT)
+    for name in CONTEXT.names:
         contexts[name] = rows[name].to_numpy()[order]
     return pa.table({"contexts": [contexts.tobytes()]})
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(group.as_buffer(), _CONTEXT) for batch in batches for group in batch["contexts"])
+    return (np.frombuffer(group.as_buffer(), CONTEXT) for batch in batches for group in batch["contexts"])
 
 
 def _class_bigrams(contexts: DataFrame, assignment: np.ndarray, classes: int) -> np.ndarray:

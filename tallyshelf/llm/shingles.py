@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import SLICE_BYTES, offsets_of, packed, ranges, run_heads, scrambled, split_words, unpacked
+from tallyshelf.llm.batches import offsets_of, packed, ranges, run_heads, scrambled, split_words, unpacked
 from tallyshelf.llm.expressions import doc_id, whole_text
 
 _BLOCKS_PER_BUCKET = 3
@@ -30,7 +30,7 @@ def prefix_length(size: int, shared: int, threshold: Fraction) -> int:
     return shared - math.ceil(threshold * size) + 1 if size else 0
 
 
-def ordered_sets(documents: DataFrame, width: int, threshold: Fraction, block_bytes: int = SLICE_BYTES) -> DataFrame:
+def ordered_sets(documents: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """Per row: `doc_id`, `text_hash`, `n_shingles`, and what a join needs of its set.
 
     `shared` packs the `n_shared` shingles that another row may hold too, rarest first, and `prefix`

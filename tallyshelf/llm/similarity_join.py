@@ -27,6 +27,8 @@ from tallyshelf.llm.prefix_filter import link_tile
 from tallyshelf.llm.shingles import ordered_sets
 from tallyshelf.sinks.staging import stage
 
+# Texts are shingled in blocks of about this size.
+BLOCK_BYTES = 4 << 20
 # A tile joins two parts, each of about this many shingles or this many sets, whichever is reached first.
 PART_SHINGLES = 1 << 18
 PART_SETS = 512
@@ -48,7 +50,7 @@ def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0
     least = Fraction(threshold).limit_denominator(1_000_000)
     content = F.concat(F.format_string("%d:", "n_shingles").cast("binary"), "shared")
     sets = stage(
-        ordered_sets(documents, width, least).withColumns(
+        ordered_sets(documents, width, least, BLOCK_BYTES).withColumns(
             {"node": F.monotonically_increasing_id(), "class_key": F.unhex(F.sha2(content, 256))}
         )
     )
