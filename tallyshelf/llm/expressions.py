@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the ASCII space, tab, line feed, vertical tab, form feed and return.
+WORD = r"\S+"
 _SCAN_BLOCK = 256
 
 
