@@ -23,6 +23,17 @@ def time_bucket(timestamp: Column, width: timedelta) -> Column:
     return F.floor(epoch_seconds(timestamp) / width.total_seconds())
 
 
+def stamp(timestamp: Column) -> Column:
+    """A zone-less time as a folder name, such as 2025-06-30T23-30-00. Names sort as their times do."""
+    return F.translate(timestamp.cast("string"), " :", "T-")
+
+
+def stamp_text(value: datetime) -> str:
+    """What `stamp` gives for one time."""
+    text = value.isoformat().replace(":", "-")
+    return text.rstrip("0") if value.microsecond else text
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyshelf.periods import Calendar
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.journal import Journal
+from tallyshelf.sinks.staging import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,8 @@ def backfill_in_steps(
     for step in dates.split(days_per_step):
         name = f"{step.first}_{step.last}"
         if not journal.is_finished(name):
-            rebuild(step)
+            with scratch_scope():
+                rebuild(step)
             journal.finish(name)
             log.info("rebuilt %s to %s in %s", step.first, step.last, folder.path)
     journal.close()

@@ -1,21 +1,15 @@
-"""Join strategies chosen from a counted number of rows."""
+"""Broadcasting behind a counted number of rows."""
 
 from pyspark.sql import DataFrame
 
 # Up to this many rows are sent to every executor.
 BROADCAST_ROWS = 250_000
-# Up to this many rows per shuffle partition are held in a task's hash table.
-HASHED_ROWS_PER_PARTITION = 1_500_000
 
 
-def lookup_side(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark how to join a frame of at most `rows` rows in which no key is hot.
+def lookup_side(frame: DataFrame, rows: int | None) -> DataFrame:
+    """Mark a frame for broadcasting if it is known to have few rows.
 
-    Left alone, Spark goes by compressed file size, and broadcasts millions of rows when ids and
-    dates compress well. Beyond what fits in memory the join sorts, which can spill to disk. Both
-    shuffled strategies still let Spark split a key that is hot on the other side.
+    Spark goes by the size of the files, and would shuffle both sides before it saw how little a filter
+    left. With more rows, or an unknown number, the choice stays with Spark, which measures bytes.
     """
-    if rows <= BROADCAST_ROWS:
-        return frame.hint("broadcast")
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.hint("shuffle_hash" if rows <= partitions * HASHED_ROWS_PER_PARTITION else "merge")
+    return frame.hint("broadcast") if rows is not None and rows <= BROADCAST_ROWS else frame

@@ -120,10 +120,21 @@ def high_quantity_orders(
 ) -> DataFrame:
     """Lines whose quantity is far above what is usual. Pass `counts` if they are already at hand.
 
-    Items are judged before they meet their orders, so only the few flagged ones are joined again.
+    The scan drops what no product would flag, and a narrow table of cutoffs most of the rest. Only the
+    few items that remain meet their full baseline and their order.
     """
     baselines = stage(quantity_baselines(quantity_counts(store) if counts is None else counts))
-    flagged = store.items.join(baselines, "product_id").where(z_above(F.col("quantity"), z_threshold))
+    # The lowest quantity that can be flagged, with room for rounding errors.
+    cutoff = F.ceil(F.col("mean") + float(z_threshold) * F.col("deviation") - 0.01).alias("cutoff")
+    cutoffs, quantity = baselines.where(F.col("deviation") > 0).select("product_id", cutoff), F.col("quantity")
+    lowest = [row.cutoff for row in cutoffs.orderBy("cutoff").take(1)]
+    flagged = (
+        store.items.where(quantity >= min(lowest, default=None))
+        .join(cutoffs, "product_id")
+        .where(quantity >= F.col("cutoff"))
+        .join(baselines, "product_id")
+        .where(z_above(quantity, z_threshold))
+    )
     return store.with_items(flagged).lines().select(quantity_report())
 
 

@@ -1,7 +1,7 @@
 """Tables with one folder per date, in which a rerun replaces its dates and no others."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,15 +25,25 @@ class DatedTable:
     few_rows: bool = False
 
     def dates(self) -> list[date]:
-        return [date.fromisoformat(value) for value in self.folder.values(self.date_column)]
+        return [self._parse(value) for value in self.folder.values(self.date_column)]
+
+    def dates_in(self, paths: Iterable[str]) -> list[date]:
+        """The dates under which some files or subfolders of the table lie."""
+        return sorted({self._parse(path.rpartition(f"/{self.date_column}=")[2].split("/")[0]) for path in paths})
 
     def partition(self, day: date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
 
     def read(self, schema: StructType | str, days: Sequence[date] | None = None) -> DataFrame:
         """The schema's columns of the whole table, or of some dates without listing the others."""
+        if days is None:
+            return self.read_folders(schema, [self.folder] if self.folder.exists() else [])
+        return self.read_folders(schema, [self.partition(day) for day in self._stored(days)])
+
+    def read_folders(self, schema: StructType | str, folders: Sequence[Folder]) -> DataFrame:
+        """The schema's columns of some existing folders of the table."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        paths = [folder.path for folder in self._stored(days)]
+        paths = [folder.path for folder in folders]
         reader = self._reader().schema(schema)
         if paths:
             reader = reader.option("basePath", self.folder.path)
@@ -48,12 +58,16 @@ class DatedTable:
 
     def replace_where(self, rows: DataFrame, is_replaced: Callable[[date], bool]) -> None:
         """Make `rows` the only content of all dates that meet a condition."""
-        earlier_files = {day: self.partition(day).names() for day in filter(is_replaced, self.dates())}
+        replaced = [self.partition(day) for day in self.dates() if is_replaced(day)]
+
+        def files() -> set[str]:
+            return set(self.read_folders(rows.schema, replaced).inputFiles()) if replaced else set()
+
+        earlier_files = files()
         self._write_by_date(rows, "dynamic")
         # A dynamic overwrite passes over the dates that now have no rows.
-        for day, files in earlier_files.items():
-            if self.partition(day).names() == files:
-                self.replace(rows.limit(0), [day])
+        for day in self.dates_in(earlier_files & files()):
+            self.replace(rows.limit(0), [day])
 
     def replace_all(self, rows: DataFrame) -> None:
         self._write_by_date(rows, "static")
@@ -67,9 +81,15 @@ class DatedTable:
         """`publish` for one date. The rows need no date column."""
         return self.publish(rows, [day])
 
-    def _stored(self, days: Sequence[date] | None) -> list[Folder]:
-        folders = [self.folder] if days is None else map(self.partition, days)
-        return [folder for folder in folders if folder.exists()]
+    def _stored(self, days: Sequence[date]) -> list[date]:
+        """Those of the dates that have a folder. Several are looked up in one listing."""
+        if len(days) <= 1:
+            return [day for day in days if self.partition(day).exists()]
+        return sorted(set(days).intersection(self.dates()))
+
+    @staticmethod
+    def _parse(value: str) -> date:
+        return date.fromisoformat(value)
 
     def _write_by_date(self, rows: DataFrame, overwrite_mode: str) -> None:
         """Gather each date's rows, so that it gets few files. A rebalance splits large dates."""
@@ -88,6 +108,12 @@ class DatedTable:
         return rows.write.format("parquet").mode("overwrite")
 
 
+class StampedTable(DatedTable):
+    """The same layout for times finer than a day. Where the other takes dates, it takes their `stamp`."""
+
+    _parse = staticmethod(str)
+
+
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',

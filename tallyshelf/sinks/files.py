@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,17 @@ class Folder:
         prefix = f"{key}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob pattern below the folder."""
+        system, path = (self / pattern)._resolve()
+        return [entry.getPath().toString() for entry in system.globStatus(path) or []]
+
+    def files(self) -> DataFrame:
+        """The `path`, `uri`, `length` and time `modified`, in microseconds, of each data file. None is opened."""
+        listing = self.spark.read.format("binaryFile").load(self.path)
+        modified = "unix_micros(modificationTime) AS modified"
+        return listing.selectExpr("path", "_metadata.file_path AS uri", "length", modified)
+
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         system, path = (self / name)._resolve()
@@ -46,12 +58,15 @@ class Folder:
     def is_marked(self, name: str) -> bool:
         return (self / name).exists()
 
-    def new_temporary_child(self) -> Folder:
-        """Make a subfolder with a fresh name, which is removed when the application ends."""
+    def new_temporary_child(self, scope: ExitStack | None = None) -> Folder:
+        """Make a subfolder with a fresh name, which is removed when the scope or the application ends."""
         child = self / f"tallyshelf-{uuid.uuid4().hex}"
         system, path = child._resolve()
         system.mkdirs(path)
         system.deleteOnExit(path)
+        if scope is not None:
+            scope.callback(system.cancelDeleteOnExit, path)
+            scope.callback(system.delete, path, True)
         return child
 
     def write(self, rows: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ class SnapshotTable:
         rows = current.read(self.schema)
         return rows if batch_id >= 0 else rows.limit(0)
 
+    def version(self) -> int | None:
+        """The batch that wrote the current content, if any did."""
+        _, (latest, _) = self._copies()
+        return latest if latest >= 0 else None
+
     def includes(self, batch_id: int) -> bool:
         """Whether this batch was already applied, as it is when a restart repeats it."""
         _, (latest, _) = self._copies()

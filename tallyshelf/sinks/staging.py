@@ -2,16 +2,27 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.sinks.files import Folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).new_temporary_child()
+    """A new, empty folder that all executors can reach. It lasts as long as its scope, or else the application."""
+    return Folder(spark, _shared_root(spark)).new_temporary_child(_scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is staged within a block at its end, so that long runs do not pile up tables."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.money import to_ticks
 from tallyshelf.joins import lookup_side
 from tallyshelf.periods import Period
+from tallyshelf.ranges import Cover
 from tallyshelf.session import side_by_side
+from tallyshelf.sinks.staging import stage
 from tallyshelf.sources.tables import PRODUCTS, STORE_TABLES
 
 PRODUCT = ("product_id", "product_name", "sku")
@@ -22,8 +24,8 @@ def as_catalog(products: DataFrame) -> DataFrame:
     return products.withColumnsRenamed({"id": "product_id", "name": "product_name"})
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_catalog(PRODUCTS.read(spark, data_dir))
+def read_catalog(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:
+    return as_catalog(PRODUCTS.read(spark, data_dir, verify))
 
 
 def with_revenue(items: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ class Store:
     """Products, orders and order items, with ids named `product_id`, `order_id` and `line_id`.
 
     An order line is an item whose order and product both exist. Every order status counts, and
-    so do repeated lines. `order_count` spares a count of the orders where it is already known.
+    so do repeated lines. Where `order_count` is known to be small, the orders are broadcast.
     """
 
     products: DataFrame
@@ -76,13 +78,12 @@ class Store:
         """Keep the orders placed in a period.
 
         Items carry no date, so the join alone would shuffle all of history. One small job finds
-        the range of the kept order ids instead. As ids are given on entry the range is narrow,
-        and the scan of the items skips every row group outside it.
+        a few ranges that hold the kept order ids instead. As ids are given on entry the ranges are
+        narrow, and the scan of the items skips every row group outside them.
         """
         orders = self.orders.where(period.contains(F.col("order_date")))
-        [(first, last, count)] = orders.agg(F.min("order_id"), F.max("order_id"), F.count("*")).collect()
-        items = self.items.where(F.col("order_id").between(first, last))
-        return replace(self, orders=orders, items=items, order_count=count)
+        ids = Cover.of(orders, "order_id")
+        return replace(self, orders=orders, items=self.items.where(ids.contains("order_id")), order_count=ids.rows)
 
     def with_items(self, items: DataFrame) -> Store:
         """The same store with filtered or enriched items, so that only those reach the joins."""
@@ -106,7 +107,7 @@ class Store:
 
     def per_order(self, *aggregates: Column) -> DataFrame:
         """Orders that have lines, with aggregates of them. Lines are combined before the join."""
-        combined = self.listed(with_revenue(self.items)).groupBy("order_id").agg(*aggregates)
+        combined = with_revenue(self.listed_items()).groupBy("order_id").agg(*aggregates)
         return self.with_orders(combined)
 
     def per_order_and_product(self, *aggregates: Column) -> DataFrame:
@@ -119,13 +120,17 @@ class Store:
 
     def with_orders(self, rows: DataFrame) -> DataFrame:
         """Add the order's columns and `sale_date`; rows of unknown orders drop out."""
-        count = self.orders.count() if self.order_count is None else self.order_count
-        return rows.join(lookup_side(with_sale_date(self.orders), count), "order_id")
+        return rows.join(lookup_side(with_sale_date(self.orders), self.order_count), "order_id")
 
     def listed(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose product is in the catalog."""
         return rows.join(self.products, "product_id", "left_semi")
 
+    def listed_items(self) -> DataFrame:
+        """`listed` for the items, without shuffling them: they are checked against the few unknown products."""
+        unknown = self.items.select("product_id").distinct().join(self.products, "product_id", "left_anti")
+        return self.items.join(stage(unknown), "product_id", "left_anti")
+
     def named(self, rows: DataFrame) -> DataFrame:
         """Add `product_name` and `sku`; rows of unknown products drop out."""
         return rows.join(self.products.select(*PRODUCT), "product_id")

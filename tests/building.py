@@ -132,6 +132,13 @@ def files_in(folder):
     return set(Path(folder).rglob("part-*"))
 
 
+def rows_scanned(rows):
+    """How many rows the scan under some filters and projections yields, after Parquet has skipped what it can."""
+    rows.collect()
+    metrics = rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return metrics.apply("numOutputRows").value()
+
+
 def rows_of(result, *columns):
     """The result as sorted tuples, nulls first."""
     selected = result.select(*columns) if columns else result

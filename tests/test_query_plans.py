@@ -8,6 +8,9 @@ import pytest
 from tallyshelf import Period, Store, joins
 from tallyshelf.operators.demand import daily_units
 from tallyshelf.plans.registry import QUERIES
+from tallyshelf.ranges import MAX_RANGES, Cover
+from tallyshelf.sources.tables import ORDER_ITEMS
+from tests.building import Line, day, land, rows_scanned, write_store
 from tests.comparing import assert_matches_sql
 
 
@@ -21,8 +24,8 @@ def plan_of(capsys):
 
 
 def test_a_period_prunes_both_scans_and_only_needed_columns_are_read(spark, odd_dir, plan_of):
-    day = date(2025, 6, 29)
-    plan = plan_of(daily_units(Store.read(spark, odd_dir).during(Period.days(day, day))))
+    sunday = date(2025, 6, 29)
+    plan = plan_of(daily_units(Store.read(spark, odd_dir).during(Period.days(sunday, sunday))))
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan))
     assert "GreaterThanOrEqual(order_date" in pushed and "GreaterThanOrEqual(order_id" in pushed
     assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
@@ -43,18 +46,59 @@ def test_payloads_are_parsed_in_one_place(spark, odd_dir, plan_of, name):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize(
-    ("rows", "strategy"), [(10, "BroadcastHashJoin"), (10**6, "ShuffledHashJoin"), (10**12, "SortMergeJoin")]
-)
-def test_orders_are_broadcast_or_hashed_only_while_they_fit(spark, plan_of, rows, strategy):
+@pytest.mark.parametrize(("rows", "strategy"), [(10, "Broadcast"), (10**6, "SortMergeJoin"), (None, "SortMergeJoin")])
+def test_only_a_side_counted_as_small_is_broadcast_against_sparks_own_choice(spark, settings, plan_of, rows, strategy):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert strategy in plan_of(spark.range(5).join(joins.lookup_side(spark.range(5), rows), "id"))
 
 
+def test_one_old_order_with_a_corrected_date_does_not_widen_the_scan_of_items(spark, tmp_path):
+    data_dir = write_store(tmp_path, [Line(5, 1, at=day(9)), Line(2**40, 1, at=day(9))])
+    land(data_dir, ORDER_ITEMS, [(number, 10**6 + number, 1, 1, 1.0) for number in range(10, 1000)])
+    store = Store.read(spark, data_dir)
+    assert rows_scanned(store.during(Period(day(9))).items) == 2
+    assert store.during(Period(day(10))).items.isEmpty()
+
+
+@pytest.mark.parametrize("values", ["id * 3", "xxhash64(id)", "id % 100 * 1000000007", "if(id = 0, -9e18, id)"])
+def test_a_cover_holds_every_value_in_a_few_ranges(spark, values):
+    rows = spark.range(50_000).selectExpr(f"bigint({values}) AS value")
+    cover = Cover.of(rows, "value")
+    assert len(cover.ranges) <= MAX_RANGES
+    assert cover.rows == rows.where(cover.contains("value")).count() == 50_000
+
+
+def test_a_product_on_a_third_of_the_lines_is_split_over_tasks(spark, settings, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        }
+    )
+    numbers = spark.range(0, 60_000, 1, 8)
+    store = Store.of(
+        numbers.selectExpr("id", "string(id) name", "string(id) sku"),
+        numbers.selectExpr("id", "TIMESTAMP_NTZ '2025-01-01' order_date"),
+        numbers.selectExpr("id", "id order_id", "if(id % 3 = 0, 0, id) product_id", "1 quantity", "id / 8 unit_price"),
+    )
+    lines = store.lines()
+    assert lines.toArrow().num_rows == 60_000
+    assert re.search(r"Join\(skew=true\) \[product_id", plan_of(lines, "simple"))
+
+
+def test_lines_are_not_shuffled_by_product_just_to_check_the_catalog(spark, data_root, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1500"})
+    assert "hashpartitioning(product_id" not in plan_of(QUERIES["sales_summary"](spark, f"{data_root}/sf0.01"))
+
+
 @pytest.mark.parametrize("name", ["anomaly_union", "reorder_forecast", "oversold_lines", "sales_period_rollup"])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, settings, monkeypatch, plan_of, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "HASHED_ROWS_PER_PARTITION", 0)
     result = QUERIES[name](spark, odd_dir)
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(result))
     assert_matches_sql(result, name, odd_dir)
