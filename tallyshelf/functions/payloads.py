@@ -1,6 +1,9 @@
 """Strict reading of the stock service's JSON with Spark's own parser."""
 
+import secrets
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,22 +17,26 @@ _STRICT = {
 
 _WHITE_SPACE = " \t\r\n"
 
-# Both patterns start with plain text, which the regex engine finds by skipping ahead.
-# "uantity" is how both spellings of the stock key end.
-_QUOTED_ID = r'"id"\s*:\s*"'
-_FRACTIONAL_STOCK = r'uantity"\s*:\s*(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+# A name that no payload can know, and so cannot use to pass for the wrapper around it.
+_SEAL = f"seal{secrets.token_hex(12)}"
 
+# What follows a key: the start of a string, or a number with a fraction or an exponent.
+_QUOTED = r'"\s*:\s*"'
+_FRACTIONAL = r'"\s*:\s*(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+# How both spellings of the stock key end.
+_STOCK_KEY_END = "uantity"
+_ESCAPED_LETTER = r"\\u00[67]"
 
-def records(payload: Column) -> Column:
+
+def records(payload: Column, for_typing: bool = False) -> Column:
     """A payload's array of objects, bare or under "data", as maps of text; else null.
 
-    Maps rather than structs keep a key that is absent apart from one that is null.
+    Maps rather than structs keep a key that is absent apart from one that is null. Records that are
+    read `for_typing` tell how their id and stock were spelled, and are not fit to be shown whole.
     """
-    text = _keep_spelling(payload)
+    text = _keep_spelling(payload) if for_typing else payload
     is_bare = F.btrim(F.substring_index(payload, "[", 1), F.lit(_WHITE_SPACE)) == ""
-    found = F.when(is_bare, _parse_whole(text, _RECORDS)).otherwise(
-        _parse_whole(text, f"struct<data:{_RECORDS}>")["data"]
-    )
+    found = F.when(is_bare, _parse_whole(text, enveloped=False)).otherwise(_parse_whole(text, enveloped=True))
     return _only_if(found, lambda objects: F.forall(objects, F.isnotnull))
 
 
@@ -63,27 +70,37 @@ def _keep_spelling(payload: Column) -> Column:
     A quoted id would look like an integer, so it gets a prefix. A stock of 2.50 would come back
     as 2.5, so it gets quotes. Neither makes malformed JSON well-formed, or the reverse.
     """
-    marked = F.regexp_replace(payload, _QUOTED_ID, "$0#")
-    quoted = F.regexp_replace(marked, _FRACTIONAL_STOCK, 'uantity":"$1"')
-    # Few payloads need either, and searching costs far less than rewriting.
-    return F.when(payload.rlike(_QUOTED_ID) | payload.rlike(_FRACTIONAL_STOCK), quoted).otherwise(payload)
+    marked = F.regexp_replace(payload, f'"{_however_escaped("id")}{_QUOTED}', "$0#")
+    quoted = F.regexp_replace(marked, f"({_however_escaped(_STOCK_KEY_END)}){_FRACTIONAL}", '$1":"$2"')
+    # Few payloads need either, and the regex engine skips ahead to a pattern that starts with plain text.
+    signs = (f'"id{_QUOTED}', f"{_STOCK_KEY_END}{_FRACTIONAL}", _ESCAPED_LETTER)
+    return F.when(reduce(or_, map(payload.rlike, signs)), quoted).otherwise(payload)
+
+
+def _however_escaped(letters: str) -> str:
+    """A pattern for letters of which any may be written as a Unicode escape."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in letters)
 
 
-def _parse_whole(text: Column, schema: str) -> Column:
-    """Parse exactly one JSON value, or give null.
+def _parse_whole(text: Column, enveloped: bool) -> Column:
+    """The records of exactly one JSON value, or null.
 
-    `from_json` ignores whatever follows the first value and returns what it could read of a
-    broken one. Inside a wrapper, both faults show.
+    `from_json` ignores whatever follows the first value and returns what it could read of a broken
+    one. So the text is put into an array, and a sealed value must come out as the second and last element.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"values array<{schema}>, complete boolean, corrupt string", _STRICT)
-    sound = _only_if(
-        parsed,
-        lambda wrapper: (
-            wrapper["complete"] & wrapper["corrupt"].isNull() & (F.size(wrapper["values"]) == 1)
-        ),
-    )
-    return sound["values"][0]
+    schema, seal = _RECORDS, f'[{{"{_SEAL}":""}}]'
+    if enveloped:
+        schema, seal = f"struct<data:{schema}>", f'{{"data":{seal}}}'
+
+    def arrays(wrapper: Column) -> Column:
+        return wrapper[_SEAL]["data"] if enveloped else wrapper[_SEAL]
+
+    def is_sound(wrapper: Column) -> Column:
+        sealed = F.map_contains_key(F.get(F.get(arrays(wrapper), 1), 0), _SEAL)
+        return wrapper["corrupt"].isNull() & (F.size(arrays(wrapper)) == 2) & sealed
+
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    return arrays(_only_if(F.from_json(wrapped, f"{_SEAL} array<{schema}>, corrupt string", _STRICT), is_sound))[0]
 
 
 def _only_if(value: Column, condition: Callable[[Column], Column]) -> Column:

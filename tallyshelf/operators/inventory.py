@@ -35,17 +35,18 @@ _DIGEST_FIELDS = (
 )
 
 
-def decode(responses: DataFrame) -> DataFrame:
+def decode(responses: DataFrame, for_typing: bool = False) -> DataFrame:
     """One row per product `record`, a map of its keys to their text, at its `position` from 1.
 
     A response without records keeps one row at position 0, so that it can be counted. `failure`
-    says why, and is null if its array was just empty.
+    says why, and is null if its array was just empty. `record_count` is that of the whole response.
     """
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    parsed = responses.withColumn("records", F.when(answered, payloads.records(F.col("payload"))))
+    parsed = responses.withColumn("records", F.when(answered, payloads.records(F.col("payload"), for_typing)))
     failure = F.when(~answered, FAILED_REQUEST).when(F.col("records").isNull(), BAD_PAYLOAD)
     return (
         parsed.select("response_id", "polled_at", failure.alias("failure"), "records")
+        .withColumn("record_count", F.array_size("records"))
         .select("*", F.posexplode_outer("records").alias("index", "record"))
         .select(
             "response_id",
@@ -53,6 +54,7 @@ def decode(responses: DataFrame) -> DataFrame:
             "polled_at",
             "failure",
             "record",
+            "record_count",
         )
     )
 
@@ -71,8 +73,8 @@ def normalize(responses: DataFrame) -> DataFrame:
         .when(F.col("stock_text").isNull(), MISSING_STOCK)
         .when(F.col("stock_quantity").isNull(), INVALID_STOCK)
     )
-    texts = decode(responses).withColumn("keys", payloads.keys_last_first(F.col("record"))).withColumns(fields)
-    entries = with_computed(texts, stock_quantity=payloads.number(F.col("stock_text")))
+    keyed = decode(responses, for_typing=True).withColumn("keys", payloads.keys_last_first(F.col("record")))
+    entries = with_computed(keyed.withColumns(fields), stock_quantity=payloads.number(F.col("stock_text")))
     return entries.withColumn("reason", reason).drop("record", "keys", "failure")
 
 
@@ -94,6 +96,11 @@ def is_low(threshold: int) -> Column:
     return F.col("stock_quantity") < threshold
 
 
+def noteworthy(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
+    """All that alerts, rejects, digests and run counts need: low and rejected rows, and each response's first."""
+    return entries.where(is_low(threshold) | F.col("reason").isNotNull() | (F.col("position") == 1))
+
+
 def alerts(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """One alert per record under the threshold. Nothing is remembered, so alerts repeat."""
     stock = F.col("stock_quantity")
@@ -161,9 +168,8 @@ def poll_counts(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> Dat
 
 def run_counts(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """One row: the records fetched and the alerts raised over all polls."""
-    return poll_counts(entries, threshold).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("products_fetched", "alerts_raised"))
-    )
+    fetched = F.zeroifnull(F.sum(F.when(F.col("position") == 1, F.col("record_count"))))
+    return entries.agg(fetched.alias("products_fetched"), F.count_if(is_low(threshold)).alias("alerts_raised"))
 
 
 def _digest_payload(threshold: int) -> Column:

@@ -52,6 +52,9 @@ def test_anything_but_a_well_formed_array_of_objects_is_a_bad_payload(spark):
         '[{"name": "bad \\x escape", "stockQuantity": 1}]',
         '[{"name": "raw\nline break", "stockQuantity": 1}]',
         '{"message": "bad \\x escape", "data": []}',
+        '[{"id":1,"stockQuantity":1}]],"x":[[]',
+        '{"data":[{"id":2,"stockQuantity":1}]}],"more":[1',
+        '[],[{"a":""}]]}',
     ]
     entries = entries_of(spark, *bodies)
     assert rows_of(entries, "response_id", "position", "reason") == [
@@ -59,20 +62,26 @@ def test_anything_but_a_well_formed_array_of_objects_is_a_bad_payload(spark):
     ]
 
 
-def python_records(payload):
-    """The ids, names and stock texts that Python's strict reader finds; None for a bad payload."""
+def python_objects(payload, **options):
+    """The records that Python's strict reader finds; None for a bad payload."""
 
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        body = json.loads(payload, parse_float=str, parse_constant=refuse)
+        body = json.loads(payload, parse_constant=refuse, **options)
     except ValueError:
         return None
     records = body.get("data") if isinstance(body, dict) else body
     if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
         return None
-    return [
+    return records
+
+
+def python_records(payload):
+    """Their ids, names and stock texts."""
+    records = python_objects(payload, parse_float=str)
+    return records and [
         (
             record["id"] if isinstance(record.get("id"), int) else None,
             record.get("name", "Unknown"),
@@ -84,14 +93,16 @@ def python_records(payload):
 
 def test_randomly_damaged_payloads_decode_as_in_python(spark):
     records = r"""[{"id":17,"name":"a\"\u00e9","stockQuantity":12.50,"x":{"id":"1","y":[true]}},
-        {"id":"2","stock_quantity":3e1,"id" : 5,"stockQuantity":null}]"""
+        {"id":"2","stock_quantity":3e1,"id" : 5,"stockQuantity":null},
+        {"\u0069d":"9","stockQua\u006Etit\u0079":1.10}]"""
+    suffixes = [""] * 12 + ["]}", '],"x":[[]', '],"values":[[]', '],"complete":true}', ",[]", '],"corrupt":[1']
     chance, payloads = random.Random(1), []
     for _ in range(6000):
         text = list(chance.choice([records, f'{{"ok":[1.5,"b"],"data":{records},"message":""}}']))
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(text) + 1)
             text[place : place + chance.randint(0, 1)] = chance.choices('[]{}",:\\ \n1.e', k=chance.randint(0, 1))
-        payloads.append("".join(text))
+        payloads.append("".join(text) + chance.choice(suffixes))
 
     found = [[] for _ in payloads]
     for row in sorted(entries_of(spark, *payloads).collect()):
@@ -102,11 +113,18 @@ def test_randomly_damaged_payloads_decode_as_in_python(spark):
     assert [text for text, decoded in zip(payloads, found) if decoded != python_records(text)] == []
     assert 1000 < found.count(None) < 5000
 
+    decoded = inventory.decode(frame(spark, INVENTORY_POLLS, [response(*numbered) for numbered in enumerate(payloads)]))
+    for row in decoded.where("position > 0").collect():
+        whole = python_objects(payloads[row.response_id])[row.position - 1]
+        is_text = {key for key, value in whole.items() if value is None or isinstance(value, str)}
+        assert {key: text if key in is_text else json.loads(text) for key, text in row.record.items()} == whole
+
 
-def test_decoding_keeps_every_key_of_a_record(spark, tmp_path):
-    data_dir = write_store(tmp_path, polls=[response(1, [{"id": 7, "tags": ["a"], "sku": None}]), response(2, "")])
-    [row] = inventory_decode(spark, data_dir).collect()
-    assert json.loads(row.record) == {"id": "7", "tags": '["a"]', "sku": None}
+def test_decoding_keeps_every_key_and_value_of_a_record(spark, tmp_path):
+    record = {"id": "7", "tags": ["a"], "sku": None, "supplier": {"id": "S1", "stockQuantity": 1.5}}
+    [row] = inventory_decode(spark, write_store(tmp_path, polls=[response(1, [record]), response(2, "")])).collect()
+    supplier = '{"id":"S1","stockQuantity":1.5}'
+    assert json.loads(row.record) == {"id": "7", "tags": '["a"]', "sku": None, "supplier": supplier}
 
 
 @pytest.mark.parametrize("status", [None, 400, 503])
