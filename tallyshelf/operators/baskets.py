@@ -1,19 +1,25 @@
-"""Each product's most frequent companions in an order, counted exactly.
+"""Each product's most frequent companions in an order, counted exactly without listing all pairs.
 
-In an ordinary order a product meets a bounded number of others, which are counted directly. A bulk
-order is never expanded into product pairs. Products that stand in just the same bulk orders are
-interchangeable there, so overlaps are counted between such groups, and only a group's lowest ids
-can reach anyone's top list on bulk orders alone.
+Products with too few orders are dropped, and equal baskets are merged into one with a weight. Then
+companions are tried in tiers, the most often ordered first. Two products cannot share more orders than
+the rarer of them has, so a pair is listed only while that many could still enter the product's top list.
+
+This prunes most where a few products stand in many orders, as in any real catalog. If all products are
+about equally popular and no pair stands out, little can be ruled out, and the work stays quadratic in
+the size of a basket.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.operators.ranking import rank_all
 from tallyshelf.sinks.staging import stage
 from tallyshelf.store import Store
 
-# Orders with more distinct products than this are bulk orders.
-BULK_ORDER_PRODUCTS = 256
+# A basket with more products than this is matched in parts, by several tasks.
+BULK_ORDER_PRODUCTS = 2048
+FIRST_TIER_PRODUCTS = 64
+TIER_GROWTH = 16
 
 _PAIR = ("product_id", "companion_id")
 
@@ -22,25 +28,33 @@ def companions(
     store: Store, count: int = 5, least_shared: int = 2, bulk_size: int = BULK_ORDER_PRODUCTS
 ) -> DataFrame:
     """The top companions with confidence and lift. `bulk_size` affects the speed only."""
-    bought = store.with_items(store.listed(store.items).where(F.col("quantity") > 0))
+    purchases = store.with_items(store.items.where(F.col("quantity") > 0))
+    bought = purchases.with_items(purchases.listed_items())
     members = stage(bought.per_order_and_product(F.count("*")).select("order_id", "product_id"))
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    is_bulk = F.col("size") > bulk_size
-    [(all_orders, bulk_count)] = sizes.agg(F.count("*"), F.count_if(is_bulk)).collect()
-
-    if bulk_count:
-        bulk_orders = stage(sizes.where(is_bulk))
-        ordinary = _shared_orders(members.join(bulk_orders, "order_id", "left_anti"))
-        shared = _with_bulk_orders(ordinary, members.join(bulk_orders, "order_id"), count, bulk_size)
-    else:
-        shared = _shared_orders(members)
-
-    best = _best(shared.where(F.col("shared_orders") >= least_shared), "product_id", count)
-    product_orders = members.groupBy("product_id").count()
-    confidence = F.col("shared_orders") / F.col("product_orders")
+    products = stage(_by_popularity(members, least_shared))
+    baskets = stage(_distinct_baskets(members.join(products, "product_id"), bulk_size))
+
+    # A product's bar is the last entry of its list, or while that is not full the least that may enter.
+    no_bar = _standing(F.lit(least_shared - 1), F.lit(-(2**63)))
+    best = members.select("product_id", F.col("product_id").alias("companion_id")).limit(0)
+    best = best.withColumns({"shared_orders": F.lit(0).cast("long"), "rank": F.lit(0)})
+    tiers = products.groupBy("tier").agg(F.max("orders"), F.min("product_id"))
+    for tier, most_orders, lowest_id in sorted(tiers.collect()):
+        bar = _standing(F.col("shared_orders"), F.col("companion_id")).alias("bar")
+        seekers = (
+            baskets.join(best.where(F.col("rank") == count).select("product_id", bar), "product_id", "left")
+            .withColumn("bar", F.coalesce("bar", no_bar))
+            .where(_could_enter(F.lit(most_orders), F.lit(lowest_id)))
+        )
+        shared = candidate_pairs(seekers, baskets.where(F.col("tier") == tier))
+        counted = shared.groupBy(*_PAIR).agg(F.sum("weight").alias("shared_orders"))
+        best = stage(_best(best.drop("rank").union(counted.where(F.col("shared_orders") >= least_shared)), count))
+
+    all_orders, orders = members.select("order_id").distinct().count(), products.select("product_id", "orders")
+    confidence = F.col("shared_orders") / F.col("orders")
     return (
-        best.join(product_orders.toDF("product_id", "product_orders"), "product_id")
-        .join(product_orders.toDF("companion_id", "companion_orders"), "companion_id")
+        best.join(orders, "product_id")
+        .join(orders.toDF("companion_id", "companion_orders"), "companion_id")
         .select(
             "product_id",
             "rank",
@@ -52,81 +66,54 @@ def companions(
     )
 
 
-def _shared_orders(members: DataFrame) -> DataFrame:
-    """Shared ordinary orders per product and companion. Each pair is counted once and mirrored."""
-    later = F.slice("basket", F.col("index") + 2, F.size("basket"))
-    both_ways = F.array(
-        F.struct(*_PAIR),
-        F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id")),
+def candidate_pairs(seekers: DataFrame, offered: DataFrame) -> DataFrame:
+    """A row for each basket in which a product meets an offered one that could still enter its list."""
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    offers = offered.select(
+        "order_id", every_part, F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders")
     )
     return (
-        members.groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
-        .select("basket", F.posexplode_outer("basket").alias("index", "product_id"))
-        .select("product_id", F.explode(later).alias("companion_id"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_orders"))
-        .select(F.inline(both_ways), "shared_orders")
+        seekers.withColumn("part", F.pmod(F.xxhash64("product_id"), "parts"))
+        .join(offers, ["order_id", "part"])
+        .where(F.col("product_id") != F.col("companion_id"))
+        .where(_could_enter(F.col("companion_orders"), F.col("companion_id")))
+        .select(*_PAIR, "weight")
     )
 
 
-def _with_bulk_orders(
-    ordinary: DataFrame, bulk_members: DataFrame, count: int, bulk_size: int
-) -> DataFrame:
-    """Full counts for every pair that can be among a product's first `count`."""
-    groups = stage(_interchangeable_groups(bulk_members))
-    overlaps = stage(_group_overlaps(bulk_members.join(groups, "product_id"), bulk_size))
-    companion_groups = groups.select("product_id", "group").toDF("companion_id", "companion_group")
-
-    # One more than asked for, because a product finds itself on its group's list.
-    by_id = Window.partitionBy("companion_group").orderBy("companion_id")
-    lowest_ids = companion_groups.withColumn("place", F.row_number().over(by_id)).where(
-        F.col("place") <= count + 1
-    )
-    bulk_only = (
-        _best(overlaps.join(lowest_ids, "companion_group"), "group", count + 1)
-        .join(groups, "group")
-        .where(F.col("product_id") != F.col("companion_id"))
-        .select(*_PAIR, F.lit(0).alias("shared_orders"))
-    )
-    return (
-        ordinary.unionByName(bulk_only)
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared_orders").alias("ordinary"))
-        .join(groups, "product_id", "left")
-        .join(companion_groups, "companion_id", "left")
-        .join(overlaps, ["group", "companion_group"], "left")
-        .select(*_PAIR, (F.col("ordinary") + F.zeroifnull("shared_orders")).alias("shared_orders"))
-    )
+def _by_popularity(members: DataFrame, least_orders: int) -> DataFrame:
+    """The `orders` and `tier` of each product that has enough orders. Each tier is many times the one before."""
+    counted = members.groupBy("product_id").agg(F.count("*").alias("orders")).where(F.col("orders") >= least_orders)
+    tier = F.greatest(F.ceil(F.log(float(TIER_GROWTH), F.col("rank") / FIRST_TIER_PRODUCTS)), F.lit(0))
+    return rank_all(counted, [F.desc("orders"), "product_id"]).select("product_id", "orders", tier.alias("tier"))
 
 
-def _interchangeable_groups(bulk_members: DataFrame) -> DataFrame:
-    """Each product's `group`: the lowest id among the products with the same set of bulk orders."""
-    hashes = [F.xxhash64(F.lit(seed), "order_id").cast("decimal(28,0)") for seed in (1, 2)]
-    order_sets = bulk_members.groupBy("product_id").agg(
-        F.struct(F.count("*"), *map(F.sum, hashes)).alias("order_set")
-    )
-    first_products = order_sets.groupBy("order_set").agg(F.min("product_id").alias("group"))
-    return order_sets.join(first_products, "order_set").select("product_id", "group")
-
-
-def _group_overlaps(grouped_members: DataFrame, block_size: int) -> DataFrame:
-    """Shared bulk orders between groups. An order's groups are matched in blocks, by many tasks."""
-    present = grouped_members.where(F.col("product_id") == F.col("group"))
-    blocks = F.ceil(F.sqrt(F.col("size") / block_size))
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    own_block = F.pmod(F.xxhash64("group"), blocks)
-    rows = present.select("order_id", "group", own_block.alias("row"), every_block.alias("column"))
-    columns = rows.toDF("order_id", "companion_group", "column", "row")
-    tasks = present.sparkSession.sparkContext.defaultParallelism
-    return (
-        rows.repartition(tasks, "order_id", "row", "column")
-        .join(columns, ["order_id", "row", "column"])
-        .groupBy("group", "companion_group")
-        .agg(F.count("*").alias("shared_orders"))
+def _distinct_baskets(members: DataFrame, bulk_size: int) -> DataFrame:
+    """The members of one order for each set of two or more products, with the `weight` of all such orders.
+
+    Sets are told apart by two sums of hashes, so that even a huge one is never gathered.
+    """
+    hashes = [F.xxhash64(F.lit(seed), "product_id").cast("decimal(28,0)") for seed in (1, 2)]
+    first_orders = (
+        members.groupBy("order_id")
+        .agg(F.count("*").alias("size"), F.struct(*map(F.sum, hashes)).alias("contents"))
+        .where(F.col("size") > 1)
+        .groupBy("size", "contents")
+        .agg(F.min("order_id").alias("order_id"), F.count("*").alias("weight"))
+        .select("order_id", "weight", F.ceil(F.col("size") / bulk_size).alias("parts"))
     )
+    return members.join(first_orders, "order_id")
+
+
+def _standing(shared_orders: Column, companion_id: Column) -> Column:
+    return F.struct(shared_orders.cast("long").alias("shared"), companion_id.cast("long").alias("id"))
+
+
+def _could_enter(companion_orders: Column, companion_id: Column) -> Column:
+    at_most, bar = F.least("orders", companion_orders), F.col("bar")
+    return (at_most > bar["shared"]) | ((at_most == bar["shared"]) & (companion_id < bar["id"]))
 
 
-def _best(shared: DataFrame, owner: str, count: int) -> DataFrame:
-    most_shared = Window.partitionBy(owner).orderBy(F.desc("shared_orders"), "companion_id")
+def _best(shared: DataFrame, count: int) -> DataFrame:
+    most_shared = Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "companion_id")
     return shared.withColumn("rank", F.row_number().over(most_shared)).where(F.col("rank") <= count)

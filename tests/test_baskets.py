@@ -37,3 +37,17 @@ def test_orders_of_the_whole_catalog_are_not_expanded_into_pairs(spark):
     found = companions_of(spark, [range(30_000), range(30_000), [29_998, 29_999]])
     assert len(found) == 5 * 30_000
     assert [row[2:] for row in found[-5:]] == [(29_998, 3), (0, 2), (1, 2), (2, 2), (3, 2)]
+
+
+def test_most_pairs_of_many_different_bulk_orders_are_never_listed(spark, monkeypatch):
+    chance, listed, candidate_pairs = random.Random(3), [], baskets.candidate_pairs
+    catalog = chance.sample(range(10**6), 3000)
+    orders = [[number for place, number in enumerate(catalog, 1) if chance.random() < 60 / place] for _ in range(30)]
+
+    def counting(*sides):
+        listed.append(candidate_pairs(*sides).count())
+        return candidate_pairs(*sides)
+
+    monkeypatch.setattr(baskets, "candidate_pairs", counting)
+    assert companions_of(spark, orders) == brute_force(orders)
+    assert sum(listed) < sum(len(basket) ** 2 for basket in orders) / 3
