@@ -52,11 +52,14 @@ class OrderOddnessModel:
             lambda: (self.folder / "hours").write(hour_norms),
         )
         described = stage(self._describe(store))
-        (self.folder / "traits").write(_distribution(described))
+        (self.folder / "traits").write(_distribution(described.where(F.col("line_count") > 0)))
         return self._scored(described)
 
     def score(self, store: Store) -> DataFrame:
-        """Each order with lines: its `oddness`, and the trait that adds most to it."""
+        """Every order's `oddness`, and the trait that adds most to it.
+
+        An order without lines is judged as half a line of no value, and as usual in what only lines have.
+        """
         return self._scored(self._describe(store))
 
     def _describe(self, store: Store) -> DataFrame:
@@ -75,13 +78,14 @@ class OrderOddnessModel:
             F.avg(_rarity("product_lines")).alias("product_mix"),
         )
         return (
-            store.with_orders(line_traits)
+            store.orders.join(line_traits, "order_id", "left")
+            .fillna(0, ["line_count", "revenue_ticks"])
             .withColumn("order_hour", F.hour("order_date"))
             .join(F.broadcast(self._stored("hours")), "order_hour", "left")  # At most 24 rows.
             .withColumn("order_value", to_amount("revenue_ticks"))
             .withColumns(
                 {
-                    "size": F.log("line_count"),
+                    "size": F.log(F.greatest("line_count", F.lit(0.5))),
                     "value": _log_size("order_value"),
                     "hour": _rarity("hour_orders"),
                 }
@@ -97,7 +101,7 @@ class OrderOddnessModel:
         )
         covariances = products - np.outer(means, means)
         precision = np.linalg.inv(covariances + _VARIANCE_FLOOR * np.eye(len(TRAITS)))
-        offsets = [F.col(trait) - mean for trait, mean in zip(TRAITS, means.tolist())]
+        offsets = [F.zeroifnull(F.col(trait) - mean) for trait, mean in zip(TRAITS, means.tolist())]
         shares = [
             offset * sum(other * weight for other, weight in zip(offsets, weights))
             for offset, weights in zip(offsets, precision.tolist())

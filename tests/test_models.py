@@ -13,6 +13,7 @@ from tallyshelf.periods import midnight
 from tallyshelf.plans import context, expected_sql, models
 from tallyshelf.plans.registry import QUERIES
 from tallyshelf.sinks.staging import stage
+from tallyshelf.sources.tables import ORDERS
 from tests.building import START, Line, day, make_store, rows_of, table_of, write_store
 from tests.comparing import assert_same_table, connect
 
@@ -144,6 +145,13 @@ def test_planted_odd_orders_score_highest_for_the_right_reason(spark, tmp_path,
     ]
 
 
+def test_orders_without_lines_are_scored_too(spark, odd_dir):
+    scores = models.order_anomaly_model(spark, odd_dir)
+    assert rows_of(scores, "order_id") == rows_of(ORDERS.read(spark, odd_dir), "id")
+    empty = rows_of(scores.where("line_count = 0"), "order_value", "oddness")
+    assert empty and all(value == 0 and oddness > 0 for value, oddness in empty)
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(expected_sql.names())))
 def test_queries_without_sql_return_nothing_for_an_empty_store(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
