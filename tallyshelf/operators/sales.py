@@ -70,13 +70,13 @@ def totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def daily_totals(store: Store) -> DataFrame:
     """Revenue, orders and average order value of every `report_date` with sales."""
-    return (
-        store.per_order(revenue_ticks())
-        .groupBy(F.col("sale_date").alias("report_date"))
-        .agg(revenue_ticks(), F.count("*").alias("total_orders"))
-        .withColumns(_money_figures())
-        .select("report_date", *SUMMARY_FIGURES)
-    )
+    by_day = store.per_order(revenue_ticks()).groupBy(F.col("sale_date").alias("report_date"))
+    return summary_figures(by_day.agg(revenue_ticks(), F.count("*").alias("total_orders")))
+
+
+def summary_figures(days: DataFrame) -> DataFrame:
+    """The report's figures from each `report_date`'s `revenue_ticks` and `total_orders`."""
+    return days.withColumns(_money_figures()).select("report_date", *SUMMARY_FIGURES)
 
 
 def daily_summaries(lines: DataFrame, calendar: Calendar, generated_at: datetime) -> DataFrame:

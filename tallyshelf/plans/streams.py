@@ -76,6 +76,11 @@ def low_stock_transitions_stream(
     return stock.StockTransitions(spark, data_dir, output_path(spark, output_dir)).catch_up()
 
 
+def stock_history_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every product's stock as periods of validity, in which any past moment can be looked up."""
+    return stock.StockHistory(spark, data_dir, output_path(spark, output_dir)).catch_up()
+
+
 def low_stock_sales_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,86 +4,112 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from tallyshelf.functions.dates import epoch_seconds
+from tallyshelf.ranges import Cover
+from tallyshelf.session import side_by_side
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
+from tallyshelf.sinks.staging import persisted
 
 BATCH = "batch_id"
 
+# The locator as a whole number, because Parquet scans do not skip by zone-less times.
+_POSITION = "_position"
+
 
 @dataclass(frozen=True)
 class Ledger:
-    """Rows stored under `<date>/<batch>`, unique in `key`. Copies of a row share its date.
+    """Rows stored under `<date>/<batch>`, unique in `key`. Copies of a row share its date and `locator`.
 
     No watermark can bound how late a copy comes, so a state store would have to keep every key
-    forever. Here the table itself is the memory, and a batch reads only the keys of its own dates.
-    A repeated batch replaces its own folders, so appending is idempotent.
+    forever. Here the table itself is the memory. The locator is a time or an id that moves on from
+    batch to batch, such as the time of first arrival. Files are sorted by it, and a batch reads only
+    the stored keys around its own locators. A repeated batch replaces its own folders, so appending
+    is idempotent.
     """
 
     table: DatedTable
     schema: str
     key: Sequence[str] = ("line_id",)
+    locator: str = "line_id"
 
     def append(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store the rows that no other batch holds, and return the dates that were written."""
+        rows = rows.select(self._columns.names)
+        if not self.table.folder.exists():
+            return self.store(self.unseen(rows, batch_id), batch_id)
+        with persisted(rows):
+            return self.store(self.unseen(rows, batch_id), batch_id)
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """One copy of each row whose key no other batch has stored. The rows are read up to three times."""
+        # Copies are merged map-side first, so that a flood of them never reaches the join.
+        distinct = rows.dropDuplicates(list(self.key))
+        if not self.table.folder.exists():
+            return distinct
+        dates = rows.select(self.table.date_column).dropna().distinct()
+        found, cover = side_by_side(rows.sparkSession, dates.collect, lambda: self.cover(rows))
+        days = [day for (day,) in found]
+        return distinct.join(self.read(days, cover).where(F.col(BATCH) != batch_id), list(self.key), "left_anti")
+
+    def store(self, unseen: DataFrame, batch_id: int) -> list[date]:
+        """Make rows that `unseen` let through the batch's content, and return the dates that were written."""
         date_column = self.table.date_column
-        rows = rows.select(StructType.fromDDL(self.schema).names)
-        days = self._known_dates(rows)
-        withdrawn = self._withdraw_earlier_attempt(rows.drop(date_column), batch_id)
+        rows = unseen.select(*self._columns.names, self._position().alias(_POSITION))
+        self._withdraw_earlier_attempt(rows.drop(date_column), batch_id)
         (
-            self._without_known(rows, days, batch_id)
-            .hint("rebalance", date_column)
+            rows.hint("rebalance", date_column)
             .withColumn(BATCH, F.lit(batch_id))
+            .sortWithinPartitions(date_column, BATCH, _POSITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(date_column, BATCH)
             .parquet(self.table.folder.path)
         )
-        return sorted({*withdrawn, *self._folders(days or self.table.dates(), batch_id)})
+        return self._dates_of(batch_id)
 
-    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each row whose key no other batch has stored."""
-        return self._without_known(rows, self._known_dates(rows), batch_id)
+    def read(self, days: Sequence[date] | None = None, within: Cover | None = None) -> DataFrame:
+        """The stored rows, with the `batch_id` that brought each: all, or those of some dates and locators."""
+        rows = self.table.read(f"{self.schema}, {BATCH} bigint, {_POSITION} bigint", days)
+        return (rows if within is None else rows.where(within.contains(_POSITION))).drop(_POSITION)
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The stored rows, of all or of some dates, with the `batch_id` that brought each."""
-        return self.table.read(f"{self.schema}, {BATCH} bigint", days)
+    def read_batch(self, days: Sequence[date], batch_id: int) -> DataFrame:
+        """The rows that one batch stored under these dates, without a look at other batches."""
+        return self.table.read_folders(self.schema, [self._folder(day, batch_id) for day in days])
 
-    def _folders(self, days: Sequence[date], batch_id: int) -> dict[date, Folder]:
-        """The batch's existing folders under these dates."""
-        folders = {day: self.table.partition(day) / f"{BATCH}={batch_id}" for day in days}
-        return {day: folder for day, folder in folders.items() if folder.exists()}
+    def cover(self, rows: DataFrame) -> Cover:
+        """Where the rows' locators lie. Times count in seconds."""
+        return Cover.of(rows, self._position())
 
-    def _withdraw_earlier_attempt(self, rows: DataFrame, batch_id: int) -> list[date]:
+    @property
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _position(self) -> Column:
+        is_time = self._columns[self.locator].dataType == TimestampNTZType()
+        return epoch_seconds(F.col(self.locator)) if is_time else F.col(self.locator)
+
+    def _folder(self, day: date, batch_id: int) -> Folder:
+        return self.table.partition(day) / f"{BATCH}={batch_id}"
+
+    def _dates_of(self, batch_id: int) -> list[date]:
+        return self.table.dates_in(self.table.folder.matches(f"{self.table.date_column}=*/{BATCH}={batch_id}"))
+
+    def _withdraw_earlier_attempt(self, rows: DataFrame, batch_id: int) -> None:
         """Empty what this batch wrote before. A repeat may hold other rows, if the catalog changed."""
         begun = self.table.folder / "_begun"
-        folders = self._folders(self.table.dates(), batch_id) if begun.is_marked(str(batch_id)) else {}
-        for folder in folders.values():
-            folder.write(rows.limit(0))
+        if begun.is_marked(str(batch_id)):
+            for day in self._dates_of(batch_id):
+                self._folder(day, batch_id).write(rows.limit(0))
         begun.mark(str(batch_id))
-        return list(folders)
-
-    def _known_dates(self, rows: DataFrame) -> list[date]:
-        """The dates on which earlier copies of the rows could be stored."""
-        if not self.table.folder.exists():
-            return []
-        dates = rows.select(self.table.date_column).dropna().distinct()
-        return sorted(day for (day,) in dates.collect())
-
-    def _without_known(self, rows: DataFrame, days: Sequence[date], batch_id: int) -> DataFrame:
-        # Copies are merged map-side first, so that a flood of them never reaches the join.
-        distinct = rows.dropDuplicates(list(self.key))
-        if not days:
-            return distinct
-        known = self.read(days).where(F.col(BATCH) != batch_id)
-        return distinct.join(known, list(self.key), "left_anti")
 
 
 def line_ledger(folder: Folder) -> Ledger:
     """A ledger of feed lines by sale day, with just the columns that sales figures need."""
-    schema = """line_id bigint, order_id bigint, product_id bigint, quantity int,
+    schema = """line_id bigint, received_at timestamp_ntz, order_id bigint, product_id bigint, quantity int,
         revenue_ticks bigint, sale_date date"""
-    return Ledger(DatedTable(folder, "sale_date"), schema)
+    return Ledger(DatedTable(folder, "sale_date"), schema, locator="received_at")

@@ -1,8 +1,10 @@
 """The five input tables. Each lies in a data folder as `<name>.parquet`, a file or a folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -14,6 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+SOURCE_FILE = "source_file"
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -41,15 +45,28 @@ class Table:
         stored = self._stored(spark, data_dir)
         return self._spread(stored, stored) if self.dense else stored
 
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Read and verify some of the table's files, or none."""
+        if paths:
+            self.verify(spark.read.parquet(*paths).schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
     def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None, with_file: bool = False
     ) -> DataFrame:
-        """Read the table's files as they land. The table must exist, but may be empty."""
+        """Read the table's files as they land, each row `with_file` from which it came if asked.
+
+        The table must exist, but may be empty. If it is not, its stored schema is verified.
+        """
         stored, reader = self._stored(spark, data_dir), spark.readStream.schema(self.schema)
+        if stored.inputFiles():
+            self.verify(spark.read.parquet(self.path(data_dir)).schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern may match a single file too.
         landing = reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        if with_file:
+            landing = landing.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
         return self._spread(landing, stored) if self.dense else landing
 
     def verify(self, stored: StructType) -> None:

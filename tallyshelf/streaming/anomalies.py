@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyshelf.defaults import LOOKBACK_DAYS, Z_THRESHOLD
 from tallyshelf.functions.money import to_amount
 from tallyshelf.functions.zscore import z_above, z_score
-from tallyshelf.operators import anomalies, feed, sales
+from tallyshelf.operators import anomalies, feed
 from tallyshelf.periods import Period
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.ledger import BATCH, Ledger, line_ledger
+from tallyshelf.sinks.totals import DailyTotals
 from tallyshelf.sources.tables import ORDER_FEED
 from tallyshelf.store import Store
-from tallyshelf.streaming.base import Stream
+from tallyshelf.streaming.base import Stream, each_batch
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -28,7 +30,7 @@ class _Detector(Stream):
     z_threshold: float = Z_THRESHOLD
 
     def history(self) -> Store:
-        store = Store.read(self.spark, self.data_dir)
+        store = Store.read(self.spark, self.data_dir, verify=True)
         return store.during(Period.days_before(self.feed_start, self.lookback_days))
 
     def lines(self) -> DataFrame:
@@ -42,29 +44,25 @@ class LiveHighQuantities(_Detector):
     name = "live_high_quantities"
 
     def writer(self) -> DataStreamWriter:
+        lines = self.lines()
         baselines = self.stored_once(
             "baselines",
             lambda: anomalies.quantity_baselines(anomalies.quantity_counts(self.history())),
         )
-        return (
-            self.lines()
-            .join(baselines, "product_id")
-            .where(z_above(F.col("quantity"), self.z_threshold))
-            .withColumn("z_score", z_score(F.col("quantity")))
-            .writeStream.foreachBatch(self.apply)
-        )
+        flagged = lines.join(baselines, "product_id").where(z_above(F.col("quantity"), self.z_threshold))
+        return each_batch(flagged.withColumn("z_score", z_score(F.col("quantity"))), self.apply)
 
     def apply(self, flagged: DataFrame, batch_id: int) -> None:
         self._flagged.append(flagged, batch_id)
 
     def result(self) -> DataFrame:
-        return self._flagged.read().drop("sale_date", BATCH)
+        return self._flagged.read().drop("received_at", "sale_date", BATCH)
 
     @property
     def _flagged(self) -> Ledger:
         schema = """line_id bigint, order_id bigint, order_date timestamp_ntz, product_id bigint,
-            quantity int, z_score double, sale_date date"""
-        return Ledger(DatedTable(self.folder / "flagged_lines", "sale_date"), schema)
+            quantity int, z_score double, received_at timestamp_ntz, sale_date date"""
+        return Ledger(DatedTable(self.folder / "flagged_lines", "sale_date"), schema, locator="received_at")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -74,18 +72,18 @@ class LiveSalesSpikes(_Detector):
     name = "live_sales_spikes"
 
     def writer(self) -> DataStreamWriter:
+        lines = self.lines()
         baselines = self.stored_once(
             "baselines", lambda: anomalies.revenue_baselines(anomalies.daily_revenue(self.history()))
         )
-        return self.lines().writeStream.foreachBatch(
-            lambda batch, batch_id: self.apply(batch, batch_id, baselines)
-        )
+        return each_batch(lines, partial(self.apply, baselines=baselines))
 
     def apply(self, lines: DataFrame, batch_id: int, baselines: DataFrame) -> None:
         ledger, revenue = line_ledger(self.folder / "lines"), F.col("revenue_ticks")
         days = ledger.append(lines, batch_id)
         spikes = (
-            sales.product_totals(ledger.read(days), ["sale_date"])
+            DailyTotals(self.folder / "totals", ["revenue_ticks"])
+            .add(ledger.read_batch(days, batch_id), days, batch_id)
             .join(baselines, "product_id")
             .where(z_above(revenue, self.z_threshold))
             .select(

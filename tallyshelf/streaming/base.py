@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyshelf.sinks.files import Folder
+from tallyshelf.sinks.staging import scratch_scope
 from tallyshelf.sources.tables import Table
 from tallyshelf.store import read_catalog
 
@@ -53,11 +54,11 @@ class Stream(ABC):
     def folder(self) -> Folder:
         return Folder(self.spark, self.output_dir) / self.name
 
-    def source(self, table: Table) -> DataFrame:
-        return table.stream(self.spark, self.data_dir, self.files_per_batch)
+    def source(self, table: Table, with_file: bool = False) -> DataFrame:
+        return table.stream(self.spark, self.data_dir, self.files_per_batch, with_file)
 
     def catalog(self) -> DataFrame:
-        return read_catalog(self.spark, self.data_dir)
+        return read_catalog(self.spark, self.data_dir, verify=True)
 
     def stored_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A table that is written at the first start and stays fixed over restarts."""
@@ -67,3 +68,13 @@ class Stream(ABC):
         rows = table.write(compute())
         table.mark(_COMPLETE)
         return rows
+
+
+def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand every micro-batch and its id to a function. What that stages lasts as long as the batch."""
+
+    def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(apply_in_scope)

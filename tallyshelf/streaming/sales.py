@@ -2,30 +2,28 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyshelf.defaults import HORIZON_DAYS, LOOKBACK_DAYS, REPORT_DELAY
-from tallyshelf.functions.dates import epoch_seconds
 from tallyshelf.functions.money import to_amount
 from tallyshelf.operators import feed, sales
 from tallyshelf.operators.demand import Demand, daily_units
 from tallyshelf.operators.forecast import reorder_forecast
-from tallyshelf.periods import Period, midnight
+from tallyshelf.periods import DAY, Period, midnight
 from tallyshelf.session import side_by_side
 from tallyshelf.sinks.dated import DatedTable
-from tallyshelf.sinks.ledger import Ledger, line_ledger
+from tallyshelf.sinks.ledger import BATCH, Ledger, line_ledger
 from tallyshelf.sinks.snapshot import SnapshotTable
+from tallyshelf.sinks.staging import persisted, stage
+from tallyshelf.sinks.totals import DailyTotals
 from tallyshelf.sources.tables import ORDER_FEED
 from tallyshelf.store import PRODUCT, Store, with_measures
-from tallyshelf.streaming.base import Stream
-
-# A catalog of up to this many ids, some 50 MB as a hash table, is sent to every executor.
-BROADCAST_PRODUCTS = 2_000_000
-# A larger one is joined by shuffle, with each product's lines spread over this many keys.
-PRODUCT_SALTS = 64
+from tallyshelf.streaming.backlog import Backlog
+from tallyshelf.streaming.base import Stream, each_batch
 
 
 @dataclass(frozen=True)
@@ -37,31 +35,29 @@ class FeedIngest(Stream):
     @property
     def accepted(self) -> Ledger:
         schema = f"{ORDER_FEED.schema.toDDL()}, line_total double, sale_date date"
-        return Ledger(DatedTable(self.folder / "accepted", "sale_date"), schema)
+        return Ledger(DatedTable(self.folder / "accepted", "sale_date"), schema, locator="received_at")
 
     @property
     def quarantine(self) -> Ledger:
         schema = f"{ORDER_FEED.schema.toDDL()}, outcome string, received_date date"
-        return Ledger(DatedTable(self.folder / "quarantine", "received_date"), schema)
+        return Ledger(DatedTable(self.folder / "quarantine", "received_date"), schema, locator="received_at")
 
     def writer(self) -> DataStreamWriter:
-        return self.source(ORDER_FEED).writeStream.foreachBatch(self.apply)
+        return each_batch(self.source(ORDER_FEED), self.apply)
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        judged = with_measures(feed.with_outcome(deliveries, self.catalog())).withColumns(
-            {
-                "line_total": to_amount("revenue_ticks"),
-                "received_date": F.col("received_at").cast("date"),
-            }
-        )
+        derived = {"line_total": to_amount("revenue_ticks"), "received_date": F.col("received_at").cast("date")}
         # The catalog may change between two copies of a line; the first verdict stands.
+        with persisted(with_measures(deliveries).withColumns(derived)) as dated:
+            unseen = self.accepted.unseen(dated, batch_id)
+            if self.quarantine.table.folder.exists():
+                unseen = unseen.join(self.quarantine.unseen(dated, batch_id), "line_id", "left_semi")
+            judged = stage(feed.with_outcome(unseen, self.catalog()))
         is_good = F.col("outcome") == feed.ACCEPTED
-        good = self.quarantine.unseen(judged.where(is_good), batch_id)
-        bad = self.accepted.unseen(judged.where(~is_good), batch_id)
         side_by_side(
             self.spark,
-            lambda: self.accepted.append(good, batch_id),
-            lambda: self.quarantine.append(bad, batch_id),
+            lambda: self.accepted.store(judged.where(is_good), batch_id),
+            lambda: self.quarantine.store(judged.where(~is_good), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -75,38 +71,68 @@ class FeedIngest(Stream):
 class ClosedDaySales(Stream):
     """Append each product's sales once a day is closed, which is 23 hours after it ends.
 
-    Lines that arrive later than that never count. The state holds the open days only. The catalog
-    is fixed when the stream starts, so restart it after loading a new one.
+    Lines that were received later than that never count. Days are published only when all landed
+    files are read, and are never revised. A line that was received in time but lands after that is
+    set aside. Every batch is checked against the catalog as it then stands.
     """
 
     name = "closed_day_sales"
 
     def writer(self) -> DataStreamWriter:
-        catalog = self.catalog().select(*PRODUCT)
-        counted = _listed(feed.complete_lines(self.source(ORDER_FEED)).where(feed.on_time()), catalog)
-        # Copies are merged by a grouping on the day's window. `dropDuplicates` would take a line as
-        # late 23 hours after its own time, although its day is still open.
-        lines = (
-            counted.withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("order_date"))))
-            .withWatermark("event_time", f"{REPORT_DELAY.total_seconds():.0f} seconds")
-            .groupBy(F.window("event_time", "1 day"), "line_id")
-            .agg(*(F.min(name).alias(name) for name in ("product_id", "quantity", "revenue_ticks")))
-        )
-        sale_date = F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int"))
-        return (
-            lines.groupBy("window", "product_id")
-            .agg(sales.units_sold(), to_amount(F.sum("revenue_ticks")).alias("revenue"))
-            .join(catalog, "product_id")
-            .select(sale_date.alias("sale_date"), *PRODUCT, "units_sold", "revenue")
-            .writeStream.format("parquet")
-            .option("path", (self.folder / "product_days").path)
-        )
+        deliveries = self.source(ORDER_FEED, with_file=True)
+        return each_batch(deliveries, partial(self.apply, backlog=Backlog(ORDER_FEED, self.data_dir, self.folder)))
+
+    def apply(self, deliveries: DataFrame, batch_id: int, backlog: Backlog) -> None:
+        # A batch whose lines may already be published is not judged again under a newer catalog.
+        recorded = self.folder / "_recorded"
+        if not recorded.is_marked(str(batch_id)):
+            self._record(deliveries, batch_id)
+            recorded.mark(str(batch_id))
+        if backlog.ends_with(deliveries, batch_id):
+            self._publish_closed_days()
 
     def result(self) -> DataFrame:
-        return (self.folder / "product_days").read(
-            """sale_date date, product_id bigint, product_name string, sku string,
-            units_sold bigint, revenue double"""
+        schema = "sale_date date, product_id bigint, product_name string, sku string, units_sold bigint, revenue double"
+        return self._product_days.read(schema)
+
+    def set_aside(self) -> DataFrame:
+        """The lines that were received in time but first landed after their day was published."""
+        return (self.folder / "set_aside").read(self._lines.schema).drop(BATCH)
+
+    @property
+    def _lines(self) -> Ledger:
+        schema = f"{ORDER_FEED.schema.toDDL()}, revenue_ticks bigint, sale_date date"
+        return Ledger(DatedTable(self.folder / "lines", "sale_date"), schema, locator="received_at")
+
+    @property
+    def _product_days(self) -> DatedTable:
+        return DatedTable(self.folder / "product_days", "sale_date")
+
+    def _days(self, state: str) -> set[date]:
+        return set(map(date.fromisoformat, (self.folder / "_days").values(state)))
+
+    def _mark_day(self, state: str, day: date) -> None:
+        (self.folder / "_days").mark(f"{state}={day}")
+
+    def _record(self, deliveries: DataFrame, batch_id: int) -> None:
+        days = self._lines.append(feed.valid_lines(deliveries, self.catalog()).where(feed.on_time()), batch_id)
+        if missed := self._days("published").intersection(days):
+            (self.folder / "set_aside" / f"{BATCH}={batch_id}").write(self._lines.read_batch(sorted(missed), batch_id))
+        if latest := self._lines.read_batch(days, batch_id).agg(F.max("order_date")).first()[0]:
+            self._mark_day("closed_through", (latest - REPORT_DELAY - DAY).date())
+
+    def _publish_closed_days(self) -> None:
+        last_closed = max(self._days("closed_through"), default=date.min)
+        due = sorted({day for day in self._lines.table.dates() if day <= last_closed} - self._days("published"))
+        if not due:
+            return
+        # Lines count even if their product has left the catalog since.
+        named = sales.product_totals(self._lines.read(due), ["sale_date"]).join(self.catalog(), "product_id", "left")
+        self._product_days.replace(
+            named.select("sale_date", *PRODUCT, "units_sold", to_amount("revenue_ticks").alias("revenue")), due
         )
+        for day in due:
+            self._mark_day("published", day)
 
 
 @dataclass(frozen=True)
@@ -116,15 +142,22 @@ class LiveSalesReport(Stream):
     name = "live_sales_report"
 
     def writer(self) -> DataStreamWriter:
-        return self.source(ORDER_FEED).drop("customer_name").writeStream.foreachBatch(self.apply)
+        return each_batch(self.source(ORDER_FEED).drop("customer_name"), self.apply)
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
         ledger = line_ledger(self.folder / "lines")
         days = ledger.append(feed.valid_lines(deliveries, self.catalog()), batch_id)
-        lines = ledger.read(days).withColumnRenamed("sale_date", "report_date")
-        best = sales.leaders(sales.product_totals(lines, ["report_date"]), 1)
-        summaries = sales.with_top_product(sales.totals(lines, ["report_date"]), best)
-        self._summary.replace(summaries.drop("line_count"), days)
+        lines = ledger.read_batch(days, batch_id)
+        # An order counts when its id is new for its day, in the day's row without a product.
+        orders = self._orders.read_batch(self._orders.append(lines, batch_id), batch_id)
+        news = lines.unionByName(orders.withColumn("total_orders", F.lit(1)), allowMissingColumns=True)
+        totals = DailyTotals(self.folder / "totals", ["revenue_ticks", "total_orders"]).add(news, days, batch_id)
+
+        totals = totals.withColumnRenamed("sale_date", "report_date")
+        order_count = F.sum("total_orders").alias("total_orders")
+        summaries = totals.groupBy("report_date").agg(sales.revenue_ticks(), order_count)
+        best = sales.leaders(totals.dropna(subset="product_id"), 1)
+        self._summary.replace(sales.with_top_product(sales.summary_figures(summaries), best), days)
 
     def result(self) -> DataFrame:
         return self._summary.read(
@@ -132,6 +165,11 @@ class LiveSalesReport(Stream):
             top_product_id bigint"""
         )
 
+    @property
+    def _orders(self) -> Ledger:
+        table = DatedTable(self.folder / "orders", "sale_date")
+        return Ledger(table, "order_id bigint, sale_date date", key=("sale_date", "order_id"), locator="order_id")
+
     @property
     def _summary(self) -> DatedTable:
         return DatedTable(self.folder / "summary", "report_date", few_rows=True)
@@ -141,8 +179,8 @@ class LiveSalesReport(Stream):
 class LiveForecast(Stream):
     """Keep the forecast for `as_of` current, from stored history and the feed since `feed_start`.
 
-    A batch updates the demand of its own sale days. The forecast is then redone from daily demand
-    for all products, because a new day lengthens every product's series.
+    The first forecast comes from the history alone. A batch adds to the demand of its own sale days.
+    The forecast is then redone for all products, because a new day lengthens every product's series.
     """
 
     name = "live_forecast"
@@ -154,24 +192,22 @@ class LiveForecast(Stream):
 
     def writer(self) -> DataStreamWriter:
         lookback = Period.lookback(self.as_of, self.lookback_days, until=midnight(self.feed_start))
-        history = self.stored_once(
-            "history", lambda: daily_units(Store.read(self.spark, self.data_dir).during(lookback))
-        )
         live = Period(max(lookback.start, lookback.end)).contains(F.col("order_date"))
         deliveries = self.source(ORDER_FEED).drop("customer_name").where(live)
-        return deliveries.writeStream.foreachBatch(
-            lambda batch, batch_id: self.apply(batch, batch_id, history)
+        history = self.stored_once(
+            "history", lambda: daily_units(Store.read(self.spark, self.data_dir, verify=True).during(lookback))
         )
+        if self._forecast.version() is None:
+            self._refresh(history, batches=0)
+        return each_batch(deliveries, partial(self.apply, history=history))
 
     def apply(self, deliveries: DataFrame, batch_id: int, history: DataFrame) -> None:
-        if self._forecast.includes(batch_id):
+        if self._forecast.includes(batch_id + 1):
             return
-        ledger = line_ledger(self.folder / "lines")
+        ledger, demand = line_ledger(self.folder / "lines"), DailyTotals(self.folder / "demand", ["units_sold"])
         days = ledger.append(feed.valid_lines(deliveries, self.catalog()), batch_id)
-        live = DatedTable(self.folder / "demand", "sale_date")
-        live.replace(ledger.read(days).groupBy("sale_date", "product_id").agg(sales.units_sold()), days)
-        demand = Demand.from_daily_units(history.unionByName(live.read(history.schema)))
-        self._forecast.replace(reorder_forecast(demand, self.as_of.date(), self.horizon), batch_id)
+        demand.add(ledger.read_batch(days, batch_id).withColumnRenamed("quantity", "units_sold"), days, batch_id)
+        self._refresh(history.unionByName(demand.read()), batches=batch_id + 1)
 
     def result(self) -> DataFrame:
         return self._forecast.read()
@@ -184,12 +220,6 @@ class LiveForecast(Stream):
             lr_forecast_units double, recommended_reorder double""",
         )
 
-
-def _listed(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep the lines of listed products. Spark does not split hot keys in stateful streams."""
-    ids = catalog.select("product_id")
-    if ids.count() <= BROADCAST_PRODUCTS:
-        return lines.join(F.broadcast(ids), "product_id", "left_semi")
-    salted_ids = ids.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SALTS - 1))))
-    salted = lines.withColumn("salt", F.pmod(F.hash("line_id"), PRODUCT_SALTS))
-    return salted.join(salted_ids, ["product_id", "salt"], "left_semi").drop("salt")
+    def _refresh(self, daily: DataFrame, batches: int) -> None:
+        demand = Demand.from_daily_units(daily)
+        self._forecast.replace(reorder_forecast(demand, self.as_of.date(), self.horizon), batches)

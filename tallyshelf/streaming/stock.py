@@ -2,27 +2,35 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyshelf.defaults import LOW_STOCK_THRESHOLD
+from tallyshelf.functions.dates import epoch_seconds, moment, stamp
 from tallyshelf.operators import inventory, stock
 from tallyshelf.periods import DAY
+from tallyshelf.ranges import Cover
 from tallyshelf.session import side_by_side
-from tallyshelf.sinks.dated import DatedTable
+from tallyshelf.sinks.dated import DatedTable, StampedTable
+from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.ledger import BATCH, Ledger
 from tallyshelf.sinks.snapshot import SnapshotTable
-from tallyshelf.sinks.staging import persisted
+from tallyshelf.sinks.staging import persisted, stage
 from tallyshelf.sources.tables import INVENTORY_POLLS, ORDER_FEED
 from tallyshelf.store import with_sale_date
-from tallyshelf.streaming.base import Stream
+from tallyshelf.streaming.backlog import Backlog
+from tallyshelf.streaming.base import Stream, each_batch
 
 POLL_INTERVAL = timedelta(minutes=30)
 
 _READING = """product_id bigint, polled_at timestamp_ntz, response_id bigint, position int,
     stock_quantity double"""
+_TRANSITION = "product_id bigint, polled_at timestamp_ntz, transition string, stock_quantity double, response_id bigint"
+_PERIOD = """product_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, stock_quantity double,
+    previous_stock double"""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -57,7 +65,7 @@ class CurrentStock(_PollStream):
     name = "current_stock"
 
     def writer(self) -> DataStreamWriter:
-        return stock.usable_records(self.entries()).writeStream.foreachBatch(self.apply)
+        return each_batch(stock.usable_records(self.entries()), self.apply)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         if not self._table.includes(batch_id):
@@ -76,27 +84,103 @@ class CurrentStock(_PollStream):
 
 @dataclass(frozen=True, kw_only=True)
 class StockTransitions(_PollStream):
-    """Alert only when a product goes low or recovers. Responses must land in order of their id."""
+    """Alert only when a product goes low or recovers.
+
+    Records are stored as they come, and taken in order of their response once all landed files are
+    read. If a lower response lands after that, its products are worked out afresh: missing transitions
+    are appended, and those that no longer hold are listed under `withdrawn`.
+    """
 
     name = "stock_transitions"
 
     def writer(self) -> DataStreamWriter:
-        return stock.usable_records(self.entries()).writeStream.foreachBatch(self.apply)
+        responses = self.source(INVENTORY_POLLS, with_file=True)
+        return each_batch(responses, partial(self.apply, backlog=Backlog(INVENTORY_POLLS, self.data_dir, self.folder)))
+
+    def apply(self, responses: DataFrame, batch_id: int, backlog: Backlog) -> None:
+        if self._state.includes(batch_id):
+            return
+        records = stock.first_of_each_poll(stock.usable_records(inventory.normalize(responses)))
+        (self.folder / "records" / f"{BATCH}={batch_id}").write(records)
+        if backlog.ends_with(responses, batch_id):
+            self._advance(batch_id)
+
+    def result(self) -> DataFrame:
+        return self._in_force(F.lit(True))
+
+    @property
+    def _state(self) -> SnapshotTable:
+        """Each product's last accepted record."""
+        return SnapshotTable(self.folder / "last_accepted", _READING)
+
+    def _advance(self, batch_id: int) -> None:
+        """Apply the waiting batches. Their output is named after the first, so any repeat replaces it."""
+        applied, carried, stored = self._state.version(), self._state.read(), self.folder / "records"
+        first = 0 if applied is None else applied + 1
+        waiting = [(stored / f"{BATCH}={number}").path for number in range(first, batch_id + 1)]
+        records = self.spark.read.schema(_READING).parquet(*waiting)
+
+        issued = None
+        if first and not (redone := stage(stock.overtaken_products(records, carried))).isEmpty():
+            records = stored.read(_READING).drop(BATCH).join(redone, "product_id", "left_semi").union(records)
+            carried = carried.join(redone, "product_id", "left_anti")
+            issued = stage(self._in_force(F.col(BATCH) < first).join(redone, "product_id", "left_semi"))
+
+        accepted = stage(stock.accept_in_order(records, carried))
+        found = stock.transitions(accepted, self.threshold)
+        if issued is not None:
+            (self.folder / "withdrawn" / f"{BATCH}={first}").write(issued.exceptAll(found))
+            found = found.exceptAll(issued)
+        (self.folder / "transitions" / f"{BATCH}={first}").write(found)
+        self._state.replace(stock.latest_readings(accepted), batch_id)
+
+    def _in_force(self, batches: Column) -> DataFrame:
+        def read(name: str) -> DataFrame:
+            return (self.folder / name).read(f"{_TRANSITION}, {BATCH} bigint").where(batches).drop(BATCH)
+
+        issued = read("transitions")
+        return issued.exceptAll(read("withdrawn")) if (self.folder / "withdrawn").exists() else issued
+
+
+@dataclass(frozen=True)
+class StockHistory(Stream):
+    """Keep each product's stock as periods of validity, repaired when responses land late.
+
+    Periods are stored by the hour in which they ended, and the open ones together. A batch redoes only
+    the time since its own earliest poll, from the stored readings of that time.
+    """
+
+    name = "stock_history"
+
+    def writer(self) -> DataStreamWriter:
+        return each_batch(stock.usable_records(inventory.normalize(self.source(INVENTORY_POLLS))), self.apply)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
-        """The state, each product's last accepted record, moves on after the transitions are safe."""
-        state = SnapshotTable(self.folder / "last_accepted", _READING)
-        if state.includes(batch_id):
+        ledger = _reading_ledger(self.folder / "readings")
+        days = ledger.append(_with_poll_date(records), batch_id)
+        news, earliest = ledger.read_batch(days, batch_id), F.min("polled_at")
+        since, second, first_hour = news.agg(earliest, epoch_seconds(earliest), _hour(earliest)).first()
+        if since is None:
             return
-        with persisted(stock.accept_in_order(records, state.read())) as accepted:
-            transitions = stock.transitions(accepted, self.threshold)
-            (self.folder / "transitions" / f"{BATCH}={batch_id}").write(transitions)
-            state.replace(stock.latest_readings(accepted), batch_id)
+
+        # The new periods are made safe first, because they replace those from which they are derived.
+        redone = SnapshotTable(self.folder / "_redone", _PERIOD)
+        if not redone.includes(batch_id):
+            recent = self._periods.read(_PERIOD, [hour for hour in self._periods.dates() if hour >= first_hour])
+            later_days = [day for day in ledger.table.dates() if day >= since.date()]
+            products = news.select("product_id").distinct()
+            usable = ledger.read(later_days, Cover.since(second)).join(products, "product_id", "left_semi")
+            repaired = stock.periods_since(recent.join(products, "product_id", "left_semi"), usable, moment(since))
+            redone.replace(recent.join(products, "product_id", "left_anti").unionByName(repaired), batch_id)
+        ended = F.coalesce(_hour(F.col("valid_to")), F.lit("open"))
+        self._periods.replace_where(redone.read().withColumn("ended", ended), lambda hour: hour >= first_hour)
 
     def result(self) -> DataFrame:
-        schema = """product_id bigint, polled_at timestamp_ntz, transition string,
-            stock_quantity double, response_id bigint"""
-        return (self.folder / "transitions").read(schema).drop(BATCH)
+        return self._periods.read(_PERIOD)
+
+    @property
+    def _periods(self) -> StampedTable:
+        return StampedTable(self.folder / "periods", "ended")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -104,7 +188,7 @@ class SalesOfLowStock(_PollStream):
     """Match order lines with the alerts raised for their product in the poll interval before.
 
     Either side may be late by any amount, so a stream-stream join could never drop state. Both
-    sides are recorded by day instead, and a batch is matched with the days that it touches.
+    sides are recorded by day instead, and a batch is matched with the times around its own.
     """
 
     name = "sales_of_low_stock"
@@ -117,33 +201,30 @@ class SalesOfLowStock(_PollStream):
             .dropna()
             .where(F.col("quantity") > 0)
         )
-        return alerts.unionByName(lines, allowMissingColumns=True).writeStream.foreachBatch(self.apply)
+        return each_batch(alerts.unionByName(lines, allowMissingColumns=True), self.apply)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         with persisted(events):
-            alerts = events.dropna(subset="response_id")
-            alerts = alerts.withColumn("poll_date", F.col("polled_at").cast("date"))
+            alerts = _with_poll_date(events.dropna(subset="response_id"))
             lines = with_sale_date(events.dropna(subset="line_id"))
             alert_days, line_days = side_by_side(
                 self.spark,
                 lambda: self._alerts.append(alerts, batch_id),
                 lambda: self._lines.append(lines, batch_id),
             )
+        alerts, lines = self._alerts.read_batch(alert_days, batch_id), self._lines.read_batch(line_days, batch_id)
+        polled, ordered = side_by_side(self.spark, lambda: self._alerts.cover(alerts), lambda: self._lines.cover(lines))
+
         # A pair belongs to the batch that brought its later side. An interval may cross midnight.
-        is_new = F.col(BATCH) == batch_id
-        days_after_alerts = sorted({*alert_days, *(day + DAY for day in alert_days)})
-        days_before_lines = sorted({*line_days, *(day - DAY for day in line_days)})
-        of_new_alerts = stock.sales_after(
-            self._alerts.read(alert_days).where(is_new),
-            self._lines.read(days_after_alerts),
-            POLL_INTERVAL,
-        )
-        of_earlier_alerts = stock.sales_after(
-            self._alerts.read(days_before_lines).where(~is_new),
-            self._lines.read(line_days).where(is_new),
-            POLL_INTERVAL,
+        interval = int(POLL_INTERVAL.total_seconds())
+        later_days = [*alert_days, *(day + DAY for day in alert_days)]
+        earlier_days = [*line_days, *(day - DAY for day in line_days)]
+        lines_after = self._lines.read(later_days, polled.widened(after=interval))
+        alerts_before = self._alerts.read(earlier_days, ordered.widened(before=interval))
+        matches = stock.sales_after(alerts, lines_after, POLL_INTERVAL).union(
+            stock.sales_after(alerts_before.where(F.col(BATCH) != batch_id), lines, POLL_INTERVAL)
         )
-        (self.folder / "matches" / f"{BATCH}={batch_id}").write(of_new_alerts.union(of_earlier_alerts))
+        (self.folder / "matches" / f"{BATCH}={batch_id}").write(matches)
 
     def result(self) -> DataFrame:
         schema = """line_id bigint, response_id bigint, position int, product_id bigint,
@@ -152,10 +233,22 @@ class SalesOfLowStock(_PollStream):
 
     @property
     def _alerts(self) -> Ledger:
-        table = DatedTable(self.folder / "alerts", "poll_date")
-        return Ledger(table, f"{_READING}, poll_date date", key=("response_id", "position"))
+        return _reading_ledger(self.folder / "alerts")
 
     @property
     def _lines(self) -> Ledger:
         schema = "line_id bigint, product_id bigint, order_date timestamp_ntz, quantity int, sale_date date"
-        return Ledger(DatedTable(self.folder / "lines", "sale_date"), schema)
+        return Ledger(DatedTable(self.folder / "lines", "sale_date"), schema, locator="order_date")
+
+
+def _reading_ledger(folder: Folder) -> Ledger:
+    table = DatedTable(folder, "poll_date")
+    return Ledger(table, f"{_READING}, poll_date date", key=("response_id", "position"), locator="polled_at")
+
+
+def _with_poll_date(records: DataFrame) -> DataFrame:
+    return records.withColumn("poll_date", F.col("polled_at").cast("date"))
+
+
+def _hour(timestamp: Column) -> Column:
+    return F.substring_index(stamp(timestamp), "-", 3)

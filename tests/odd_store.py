@@ -65,7 +65,7 @@ ODD_FIELDS = [
 ]
 
 
-def land_in_parts(data_dir, parts):
+def land_in_parts(data_dir, parts, shuffled=False):
     """Write the store tables; then, at each step, one more part of the feed and of the polls."""
     chance = random.Random(7)
     orders, items = _orders(chance)
@@ -73,6 +73,9 @@ def land_in_parts(data_dir, parts):
     land(data_dir, ORDERS, orders)
     land(data_dir, ORDER_ITEMS, items)
     arriving = [(ORDER_FEED, _feed(chance, orders, items)), (INVENTORY_POLLS, _polls(chance))]
+    if shuffled:
+        for _, rows in arriving:
+            chance.shuffle(rows)
     for part in range(parts):
         for table, rows in arriving:
             land(data_dir, table, rows[part * len(rows) // parts : (part + 1) * len(rows) // parts])

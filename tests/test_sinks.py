@@ -6,12 +6,14 @@ from unittest import mock
 
 import pytest
 
+from tallyshelf.session import side_by_side
 from tallyshelf.sinks.dated import DatedCsv, DatedTable
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.journal import Journal
 from tallyshelf.sinks.ledger import Ledger
 from tallyshelf.sinks.snapshot import SnapshotTable
-from tallyshelf.sinks.staging import scratch_folder, stage
+from tallyshelf.sinks.staging import scratch_folder, scratch_scope, stage
+from tallyshelf.sinks.totals import DailyTotals
 from tests.building import rows_of, table_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, number) for number in (1, 2, 3))
@@ -69,6 +71,27 @@ def test_a_ledger_takes_each_row_once_in_any_order_of_batches(spark, folder):
     assert rows_of(ledger.read()) == [(MONDAY, 1, 5), (TUESDAY, 2, 5), (WEDNESDAY, 3, 2)]
 
 
+def test_totals_take_a_repeated_batch_once_even_with_other_rows(spark, folder):
+    totals = DailyTotals(folder, ["units"])
+
+    def add(batch_id, days, *rows):
+        totals.add(table_of(spark, "sale_date date, product_id bigint, units bigint", rows), days, batch_id)
+        return rows_of(totals.read())
+
+    add(0, [MONDAY], (MONDAY, 1, 2), (MONDAY, 1, 3))
+    assert add(1, [MONDAY, TUESDAY], (MONDAY, 1, 10), (TUESDAY, 2, 1)) == [(MONDAY, 1, 15), (TUESDAY, 2, 1)]
+    assert add(1, [MONDAY, TUESDAY], (MONDAY, 1, 20)) == add(2, []) == [(MONDAY, 1, 25)]
+    assert add(3, [MONDAY], (MONDAY, 1, -25)) == [(MONDAY, 1, 0)]
+
+
+def test_a_scope_removes_just_what_was_staged_within_it(spark):
+    outer = stage(spark.range(1))
+    with scratch_scope():
+        [inner] = side_by_side(spark, lambda: scratch_folder(spark))
+        assert inner.exists()
+    assert not inner.exists() and outer.count() == 1
+
+
 def test_a_snapshot_survives_a_failed_write(spark, folder):
     table = SnapshotTable(folder, "id bigint")
     assert table.read().isEmpty()

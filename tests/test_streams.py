@@ -1,5 +1,6 @@
 """Streams over several batches, with stops and restarts in between."""
 
+from concurrent.futures import wait
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -7,7 +8,9 @@ from pathlib import Path
 import pytest
 
 from tallyshelf.plans.context import AS_OF, FEED_START
-from tallyshelf.sources.tables import INVENTORY_POLLS, ORDER_FEED, PRODUCTS
+from tallyshelf.sinks.dated import DatedTable
+from tallyshelf.sinks.ledger import Ledger
+from tallyshelf.sources.tables import INVENTORY_POLLS, ORDER_FEED, ORDER_ITEMS, PRODUCTS, SchemaMismatch
 from tallyshelf.streaming import anomalies, sales, stock
 from tests import odd_store
 from tests.building import (
@@ -16,10 +19,12 @@ from tests.building import (
     daily_lines,
     day,
     delivery,
+    files_in,
     land,
     product,
     response,
     rows_of,
+    rows_scanned,
     stock_of,
     stop_at_call,
     write_store,
@@ -36,6 +41,7 @@ STREAMS = {
     "low_stock_stream": stock.LowStockAlerts,
     "current_stock_upsert_stream": stock.CurrentStock,
     "low_stock_transitions_stream": stock.StockTransitions,
+    "stock_history_stream": stock.StockHistory,
     "low_stock_sales_stream": stock.SalesOfLowStock,
 }
 
@@ -73,9 +79,76 @@ def test_batches_and_a_repeated_batch_change_nothing(restarts, name):
     restarts[frozenset({name})].result()
 
 
-@pytest.mark.parametrize("broadcast_products", [sales.BROADCAST_PRODUCTS, 0])
-def test_a_day_is_published_once_at_its_deadline(spark, tmp_path, output_dir, monkeypatch, broadcast_products):
-    monkeypatch.setattr(sales, "BROADCAST_PRODUCTS", broadcast_products)
+@pytest.fixture(scope="module")
+def shuffled_runs(start_cases, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("shuffled")
+    data_dir = str(root / "the data")
+    for _ in odd_store.land_in_parts(data_dir, parts=3, shuffled=True):
+        pass
+
+    def run(name, files_per_batch):
+        stream = STREAMS[name](spark, data_dir, str(root / f"{name}-{files_per_batch}"), files_per_batch)
+        assert_matches_sql(stream.catch_up(), name, data_dir)
+
+    return start_cases(test_rows_dealt_over_files_at_random_give_the_same_result, run)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+@pytest.mark.parametrize("name", STREAMS)
+def test_rows_dealt_over_files_at_random_give_the_same_result(shuffled_runs, name, files_per_batch):
+    shuffled_runs[frozenset({name, files_per_batch})].result()
+
+
+@pytest.fixture(scope="module")
+def busy_days(start_cases, spark, tmp_path_factory):
+    """Runs over one day in five batches of 100 lines, each returning the most stored rows that a lookup read."""
+    root, scanned, read = tmp_path_factory.mktemp("busy"), [], Ledger.read
+
+    def counting_read(ledger, days=None, within=None):
+        if days is not None:
+            scanned.append((ledger.table.folder.path, rows_scanned(read(ledger, days, within))))
+        return read(ledger, days, within)
+
+    def run(name):
+        data_dir = str(root / name / "data")
+        history = [Line(1, 1, at=AS_OF - timedelta(days=40))]
+        write_store(data_dir, history, feed=hour_of_lines(0), polls=hour_of_polls(0))
+        for hour in range(1, 5):
+            land(data_dir, ORDER_FEED, hour_of_lines(hour) + hour_of_lines(0)[:1])
+            land(data_dir, INVENTORY_POLLS, hour_of_polls(hour))
+        stream = STREAMS[name](spark, data_dir, str(root / name / "output"), files_per_batch=1)
+        assert_matches_sql(stream.catch_up(), name, data_dir)
+        return max(rows for path, rows in scanned if path.startswith(stream.folder.path))
+
+    def hour_of_lines(hour):
+        times = (AS_OF.replace(hour=2 * hour) + timedelta(seconds=second) for second in range(100))
+        return [delivery(number, Line(number, 1, at=at)) for number, at in enumerate(times, 1000 * hour)]
+
+    def hour_of_polls(hour):
+        return [response(hour, stock_of(p1=3), AS_OF.replace(hour=2 * hour))]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Ledger, "read", counting_read)
+        runs = start_cases(test_a_batch_reads_no_more_stored_lines_as_its_day_fills_up, run)
+        wait(runs.values())
+    return runs
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_feed_ingest_stream",
+        "sales_report_stream",
+        "sales_spike_stream",
+        "forecast_refresh_stream",
+        "low_stock_sales_stream",
+    ],
+)
+def test_a_batch_reads_no_more_stored_lines_as_its_day_fills_up(busy_days, name):
+    assert busy_days[frozenset({name})].result() == 100
+
+
+def test_a_day_is_published_once_at_its_deadline(spark, tmp_path, output_dir):
     deadline, instant = day(1).replace(hour=23), timedelta(microseconds=1)
     first = delivery(1, Line(1, 1, 2))
     feed = [first, delivery(2, Line(2, 1, at=deadline - instant)), delivery(3, Line(3, 99, at=day(9)))]
@@ -87,8 +160,54 @@ def test_a_day_is_published_once_at_its_deadline(spark, tmp_path, output_dir, mo
     too_late = delivery(5, Line(5, 1, 100), delay=deadline - START)
     land(data_dir, ORDER_FEED, [first, just_in_time, too_late, delivery(6, Line(6, 1, at=deadline))])
     assert rows_of(stream.catch_up(), "sale_date", "units_sold") == [(START.date(), 5)]
-    land(data_dir, ORDER_FEED, [first])
+    published = files_in(f"{stream.folder.path}/product_days/sale_date={START.date()}")
+    land(data_dir, ORDER_FEED, [first, too_late, delivery(7, Line(7, 1, 40))])
     assert rows_of(stream.catch_up(), "sale_date", "units_sold") == [(START.date(), 5)]
+    assert rows_of(stream.set_aside(), "line_id", "quantity") == [(7, 40)]
+    assert published and published < files_in(output_dir)
+
+
+def test_a_day_waits_for_the_last_landed_file_even_an_empty_one(spark, tmp_path, output_dir):
+    feed = [delivery(1, Line(1, 1, 2)), delivery(2, Line(2, 1, at=day(5)))]
+    data_dir = write_store(tmp_path / "data", products=[product(1)], feed=feed)
+    land(data_dir, ORDER_FEED, [delivery(3, Line(3, 1, 5))])
+    land(data_dir, ORDER_FEED, [])
+    stream = sales.ClosedDaySales(spark, data_dir, output_dir, files_per_batch=1)
+    assert rows_of(stream.catch_up(), "sale_date", "units_sold") == [(START.date(), 7)]
+
+
+def test_a_product_listed_while_the_stream_runs_counts(spark, tmp_path, output_dir):
+    data_dir = write_store(tmp_path / "data", products=[product(1)], feed=[delivery(1, Line(1, 1, 2))])
+    stream = sales.ClosedDaySales(spark, data_dir, output_dir)
+    query = stream.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(data_dir, PRODUCTS, [product(2)])
+        land(data_dir, ORDER_FEED, [delivery(2, Line(2, 2, 9)), delivery(3, Line(3, 1, at=day(5)))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(stream.result(), "product_name", "units_sold") == [("Widget 1", 2), ("Widget 2", 9)]
+
+
+def test_the_first_forecast_needs_no_feed(spark, tmp_path, output_dir):
+    data_dir = write_store(tmp_path / "data", daily_lines([4, 4]))
+    for file in files_in(ORDER_FEED.path(data_dir)):
+        file.unlink()
+    stream = sales.LiveForecast(spark, data_dir, output_dir, as_of=day(2), feed_start=day(2).date())
+    assert rows_of(stream.catch_up(), "sma_forecast_units") == [(4.0,)] * 7
+    land(data_dir, ORDER_FEED, [delivery(9, Line(9, 1, 1, at=day(2)))])
+    assert rows_of(stream.catch_up(), "sma_forecast_units") == [(3.0,)] * 7
+
+
+@pytest.mark.parametrize("table", [ORDER_ITEMS, ORDER_FEED], ids=lambda table: table.name)
+@pytest.mark.parametrize("name", ["high_quantity_stream", "forecast_refresh_stream"])
+def test_a_missing_column_stops_a_stream_before_it_stores_anything(spark, tmp_path, output_dir, name, table):
+    data_dir = write_store(tmp_path / "data")
+    spark.range(1).write.mode("overwrite").parquet(table.path(data_dir))
+    with pytest.raises(SchemaMismatch, match="quantity"):
+        STREAMS[name](spark, data_dir, output_dir).catch_up()
+    assert not files_in(output_dir)
 
 
 def test_a_spike_undone_by_a_return_leaves_the_list(spark, tmp_path, output_dir):
@@ -133,11 +252,49 @@ def test_a_stop_between_transitions_and_state_doubles_nothing(spark, tmp_path, o
     stream = stock.StockTransitions(spark, data_dir, output_dir)
     stream.catch_up()
     land(data_dir, INVENTORY_POLLS, [response(n, stock_of(p1=units), day(n)) for n, units in ((2, 4), (3, 30))])
-    with stop_at_call(stock.SnapshotTable, "replace", 1), pytest.raises(Exception, match="Stopped"):
+    with stop_at_call(stock.SnapshotTable, "replace", 2), pytest.raises(Exception, match="Stopped"):
         stream.catch_up()
     assert rows_of(stream.catch_up(), "response_id", "transition") == [(1, "went_low"), (3, "recovered")]
 
 
+def test_a_lower_response_that_lands_later_corrects_its_products_transitions(spark, tmp_path, output_dir):
+    data_dir = write_store(tmp_path / "data", polls=[response(5, stock_of(p1=30, p2=1, p3=1), day(5))])
+    stream = stock.StockTransitions(spark, data_dir, output_dir)
+    stream.catch_up()
+    land(data_dir, INVENTORY_POLLS, [response(4, stock_of(p1=2, p2=2), day(4))])
+    with stop_at_call(stock.stock, "latest_readings", 1), pytest.raises(Exception, match="Stopped"):
+        stream.catch_up()
+    land(data_dir, INVENTORY_POLLS, [response(6, stock_of(p3=30), day(6))])
+    assert rows_of(stream.catch_up(), "product_id", "response_id", "transition") == [
+        (1, 4, "went_low"),
+        (1, 5, "recovered"),
+        (2, 4, "went_low"),
+        (3, 5, "went_low"),
+        (3, 6, "recovered"),
+    ]
+
+
+def test_late_responses_split_and_join_periods_of_stock(spark, tmp_path, output_dir):
+    polls = [response(n, stock_of(p1=units, p2=1), day(n)) for n, units in {0: 9, 1: 7, 3: "7.0", 4: 5, 5: 7}.items()]
+    data_dir = write_store(tmp_path / "data", polls=polls)
+    stream = stock.StockHistory(spark, data_dir, output_dir)
+    assert stream.catch_up().count() == 5
+    ended_before = files_in(f"{stream.folder.path}/periods/ended=2024-01-02T12")
+
+    late = [response(6, stock_of(p1=2), day(2)), response(7, stock_of(p1=7), day(4))]
+    land(data_dir, INVENTORY_POLLS, [polls[0], *late])
+    with stop_at_call(DatedTable, "replace", 1), pytest.raises(Exception, match="Stopped"):
+        stream.catch_up()
+    assert rows_of(stream.catch_up()) == [
+        (1, day(0), day(1), 9.0, None),
+        (1, day(1), day(2), 7.0, 9.0),
+        (1, day(2), day(3), 2.0, 7.0),
+        (1, day(3), None, 7.0, 2.0),
+        (2, day(0), None, 1.0, None),
+    ]
+    assert ended_before and ended_before < files_in(output_dir)
+
+
 def test_a_stream_on_an_interval_picks_up_new_files(spark, tmp_path, output_dir):
     data_dir = write_store(tmp_path / "data", polls=[response(1, "<html>"), response(2, stock_of(p1=5))])
     stream = stock.LowStockAlerts(spark, data_dir, output_dir, threshold=6)
