@@ -1,5 +1,6 @@
 """A stored table of daily product sales, kept current by merging batches of feed lines."""
 
+import hashlib
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +14,6 @@ from tallyshelf.operators import feed, sales
 from tallyshelf.periods import DAY, Period, midnight
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
-from tallyshelf.sinks.journal import Journal
 from tallyshelf.sinks.ledger import line_ledger
 from tallyshelf.sources.tables import ORDER_FEED
 from tallyshelf.store import Store
@@ -55,24 +55,37 @@ class DailySales:
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str, feed_start: date) -> Output:
-    """Start the daily sales table and merge the feed into it, a batch per week of arrival."""
+    """Start the daily sales table if it is new, and merge the feed's new files, a batch per week of arrival."""
     table = DailySales(Folder(spark, output_dir) / "daily_sales", feed_start)
-    journal = Journal(table.folder / "_progress")
-    store = Store.read(spark, data_dir, verify=True)
-    deliveries = ORDER_FEED.read(spark, data_dir, verify=True)
-    if not journal.is_finished("start"):
+    progress, store = table.folder / "_progress", Store.read(spark, data_dir, verify=True)
+    started = progress.values("start")
+    if started and started != [str(feed_start)]:
+        raise ValueError(f"{table.folder.path} was started for a feed that began on {started[0]}")
+
+    merged = set(progress.values("file"))
+    landed = {_fingerprint(file): file.path for file in Folder(spark, ORDER_FEED.path(data_dir)).files().collect()}
+    new_files = {name: path for name, path in landed.items() if name not in merged}
+    deliveries = ORDER_FEED.read_files(spark, list(new_files.values()))
+    if not started:
         table.start(store)
-        journal.finish("start")
+        progress.mark(f"start={feed_start}")
 
-    arrival = F.col("received_at")
+    arrival, delivery = F.col("received_at"), _fingerprint(sorted(new_files))
     for (monday,) in sorted(deliveries.select(week_start(arrival.cast("date"))).distinct().collect()):
-        if not journal.is_finished(str(monday)):
+        finished = progress.values(str(monday))
+        if delivery not in finished:
+            # Each finished batch of a week moves its id on, so only an unfinished one is ever replaced.
             batch = deliveries.where(Period.days(monday, monday + 6 * DAY).contains(arrival))
-            table.merge(batch, store.products, batch_id=int(f"{monday:%Y%m%d}"))
-            journal.finish(str(monday))
-    journal.close()
+            table.merge(batch, store.products, batch_id=int(f"{len(finished)}{monday:%Y%m%d}"))
+            progress.mark(f"{monday}={delivery}")
+    for name in new_files:
+        progress.mark(f"file={name}")
     return Output({"product_days": table.read()})
 
 
+def _fingerprint(values: tuple | list) -> str:
+    return hashlib.sha256(repr(tuple(values)).encode()).hexdigest()[:32]
+
+
 def _stored_form(product_days: DataFrame) -> DataFrame:
     return product_days.withColumn("daily_revenue", to_amount("revenue_ticks")).drop("revenue_ticks")
