@@ -7,6 +7,8 @@ from datetime import datetime
 import pytest
 
 from tallyshelf import cli
+from tallyshelf.jobs import load
+from tallyshelf.periods import Period
 from tallyshelf.sources.database import Database
 from tallyshelf.sources.tables import ORDER_ITEMS, ORDERS, PRODUCTS
 from tests.building import rows_of
@@ -15,7 +17,7 @@ from tests.building import rows_of
 ITEM_IDS = [*range(-20, 130), *range(2**50, 2**50 + 50)]
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def url(spark, tmp_path_factory):
     url = f"jdbc:derby:memory:store{uuid.uuid4().hex}"
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "log"))
@@ -51,6 +53,19 @@ def test_partitions_stay_even_across_gaps_in_the_ids(spark, url):
     assert max(sizes) <= 30 and len(sizes) <= 8
 
 
+def test_the_database_picks_a_periods_orders_and_their_items(spark, url, output_dir):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    for order, placed in enumerate(["01 23:59:59.999999", "02 00:00:00", "03 00:00:00"]):
+        connection.createStatement().execute(f"INSERT INTO Orders VALUES ({order}, '2025-01-{placed}', 0, NULL, NULL)")
+        connection.createStatement().execute(f"INSERT INTO OrderItems VALUES ({200 + order}, {order}, 1, 1, 1)")
+    connection.close()
+
+    one_day = Period(datetime(2025, 1, 2), datetime(2025, 1, 3))
+    output = load.extract(spark, Database(url, rows_per_partition=60), output_dir, one_day)
+    assert rows_of(output[ORDERS.name], "id") == rows_of(output[PRODUCTS.name], "id") == [(1,)]
+    assert rows_of(output[ORDER_ITEMS.name], "id") == [(number,) for number in sorted([*ITEM_IDS, 201])]
+
+
 def test_credentials_stay_out_of_logs():
     # The password is made up for this test.
     assert "made-up" not in repr(Database("jdbc:x://host;password=made-up", {"password": "made-up"}))
