@@ -9,5 +9,9 @@ TOP_PRODUCTS = 10
 Z_THRESHOLD = 3.0
 LOW_STOCK_THRESHOLD = 10
 
+# Placeholders for the addresses of the report's covering email.
+REPORT_SENDER = "analytics@example.com"
+REPORT_RECIPIENT = "manager@example.com"
+
 # A day is reported at 23:00 on the next day, so its lines may arrive this long after it ends.
 REPORT_DELAY = timedelta(hours=23)

@@ -37,10 +37,11 @@ def run(
     as_of: datetime,
     lookback_days: int = LOOKBACK_DAYS,
     z_threshold: float = Z_THRESHOLD,
+    until: datetime | None = None,
 ) -> Output:
     """Scan the lookback for outsized lines and revenue spikes, and the catalog for negative stock."""
     run_date, folder = as_of.date(), Folder(spark, output_dir) / FOLDER
-    store = Store.read(spark, data_dir, verify=True).during(Period.lookback(as_of, lookback_days))
+    store = Store.read(spark, data_dir, verify=True).during(Period.lookback(as_of, lookback_days, until))
     findings = write_categories(anomalies.scan(store, as_of, z_threshold), run_date, folder)
     combined_csv, counts = side_by_side(
         spark,

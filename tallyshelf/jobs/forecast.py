@@ -29,6 +29,7 @@ def run(
     as_of: datetime,
     lookback_days: int = LOOKBACK_DAYS,
     horizon: int = HORIZON_DAYS,
+    until: datetime | None = None,
 ) -> Output:
     """Forecast the days after `as_of` for every product sold in the lookback.
 
@@ -37,7 +38,7 @@ def run(
     run_date, folder = as_of.date(), Folder(spark, output_dir) / FOLDER
     forecast.check_horizon(horizon)
     store = Store.read(spark, data_dir, verify=True)
-    demand = Demand.of(store.during(Period.lookback(as_of, lookback_days)))
+    demand = Demand.of(store.during(Period.lookback(as_of, lookback_days, until)))
     detail = _table(folder, "detail").publish_date(
         forecast.named_forecast(store, demand, run_date, horizon), run_date
     )

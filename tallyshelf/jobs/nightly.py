@@ -1,13 +1,14 @@
 """All four jobs for one moment, with a record of how each ended and of what it wrote."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyshelf.defaults import LOOKBACK_DAYS, LOW_STOCK_THRESHOLD, REPORT_SENDER, Z_THRESHOLD
 from tallyshelf.jobs import anomalies, forecast, low_stock, sales_report
 from tallyshelf.jobs.output import Output
 from tallyshelf.session import side_by_side
@@ -16,12 +17,7 @@ from tallyshelf.sinks.journal import Journal
 
 log = logging.getLogger(__name__)
 
-JOBS: dict[str, Callable[[SparkSession, str, str, datetime], Output]] = {
-    "sales_report_job": sales_report.run,
-    "forecast_job": forecast.run,
-    "low_stock_job": lambda spark, data_dir, output_dir, _: low_stock.run(spark, data_dir, output_dir),
-    "anomaly_job": anomalies.run,
-}
+JOBS = ("sales_report_job", "forecast_job", "low_stock_job", "anomaly_job")
 
 _OUTCOMES = "job string, status string, dataset string, row_count bigint, error string"
 
@@ -35,23 +31,34 @@ def run(
     data_dir: str,
     output_dir: str,
     as_of: datetime,
-    jobs: Sequence[str] = tuple(JOBS),
+    jobs: Sequence[str] = JOBS,
+    threshold: int = LOW_STOCK_THRESHOLD,
+    z_threshold: float = Z_THRESHOLD,
+    lookback_days: int = LOOKBACK_DAYS,
+    sender: str = REPORT_SENDER,
+    recipient: str | None = None,
 ) -> Output:
     """Run the sales report, forecast, low-stock check and anomaly scan, or the named ones.
 
     The jobs are independent and run side by side. If a run was stopped or a job failed, running
-    again for the same `as_of` does only what is unfinished.
+    again for the same `as_of` does only what is unfinished. `lookback_days` is that of the anomaly scan.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {list(JOBS)}")
     chosen = [job for job in JOBS if job in jobs]
     folder = _run_folder(spark, output_dir, as_of)
     journal = Journal(folder / "_progress" / "+".join(chosen))
+    runs = {
+        "sales_report_job": partial(sales_report.run, as_of=as_of, sender=sender, recipient=recipient),
+        "forecast_job": partial(forecast.run, as_of=as_of),
+        "low_stock_job": partial(low_stock.run, threshold=threshold),
+        "anomaly_job": partial(anomalies.run, as_of=as_of, lookback_days=lookback_days, z_threshold=z_threshold),
+    }
 
     def attempt(job: str) -> None:
         record = folder / f"job={job}"
         try:
-            record.write(_row_counts(JOBS[job](spark, data_dir, output_dir, as_of)))
+            record.write(_row_counts(runs[job](spark, data_dir, output_dir)))
         except Exception as error:
             log.exception("%s failed", job)
             record.write(_failure(spark, error))

@@ -1,10 +1,11 @@
 """The daily sales report: a summary, the best products and the raw lines, by report date."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyshelf.defaults import REPORT_SENDER
 from tallyshelf.jobs.output import Output, backfill_in_steps, report
 from tallyshelf.operators import sales
 from tallyshelf.periods import DAY, Calendar
@@ -14,6 +15,7 @@ from tallyshelf.sinks.files import Folder
 from tallyshelf.store import Store, with_revenue
 
 FOLDER = "sales_report"
+RUN_TIME = time(23, 0)
 
 _SUMMARY = """report_date date, total_revenue double, total_orders bigint, avg_order_value double,
     generated_at timestamp_ntz, line_count bigint"""
@@ -27,11 +29,21 @@ def run(
     output_dir: str,
     as_of: datetime,
     report_date: date | None = None,
+    sender: str = REPORT_SENDER,
+    recipient: str | None = None,
 ) -> Output:
-    """Write one day's sales report, by default that of the day before `as_of`."""
-    day = Calendar(report_date or as_of.date() - DAY, 1)
-    store = Store.read(spark, data_dir, verify=True)
-    datasets = write_reports(store, day, as_of, Folder(spark, output_dir) / FOLDER)
+    """Write one day's sales report, by default that of the day before `as_of`.
+
+    With a recipient, the report's covering email is put into an outbox too. Nothing is sent.
+    """
+    day, folder = Calendar(report_date or as_of.date() - DAY, 1), Folder(spark, output_dir) / FOLDER
+    raw_lines = write_reports(Store.read(spark, data_dir, verify=True), day, as_of, folder)
+    datasets = {**_read_figures(folder, day), "raw_lines": raw_lines}
+    if recipient:
+        attachments = [_table(folder, dataset).partition(day.first).location() for dataset in datasets]
+        envelope = {"sender": F.lit(sender), "recipient": F.lit(recipient), "attachments": F.lit(attachments)}
+        email = sales.covering_emails(datasets["summary"]).withColumns(envelope)
+        datasets["email"] = _table(folder, "email").publish(email, day.days)
     figures = datasets["summary"].select(*sales.SUMMARY_FIGURES).first().asDict()
     return report(f"sales report of {day.first}", datasets, figures)
 
@@ -49,18 +61,11 @@ def backfill(
     dates, folder = Calendar.spanning(first_date, last_date), Folder(spark, output_dir) / FOLDER
     store = Store.read(spark, data_dir, verify=True)
     backfill_in_steps(folder, dates, days_per_step, lambda step: write_reports(store, step, as_of, folder))
-    summary, top_products = side_by_side(
-        spark,
-        lambda: _table(folder, "summary").read(_SUMMARY, dates.days),
-        lambda: _table(folder, "top_products").read(_TOP_PRODUCTS, dates.days),
-    )
-    return Output({"summary": summary, "top_products": top_products})
+    return Output(_read_figures(folder, dates))
 
 
-def write_reports(
-    store: Store, dates: Calendar, generated_at: datetime, folder: Folder
-) -> dict[str, DataFrame]:
-    """Replace the three datasets of some dates. The figures come from the lines as written."""
+def write_reports(store: Store, dates: Calendar, generated_at: datetime, folder: Folder) -> DataFrame:
+    """Replace the three datasets of some dates. Returns the lines as written, from which the figures come."""
     lines = store.during(dates.period).lines()
     raw_lines = _table(folder, "raw_lines").publish(
         lines.select(F.col("sale_date").alias("report_date"), *sales.line_details()), dates.days
@@ -68,12 +73,21 @@ def write_reports(
     measured = with_revenue(raw_lines)
     summaries = sales.daily_summaries(measured, dates, generated_at)
     best = sales.top_products(store, sales.product_totals(measured, ["report_date"]))
-    summary, top_products = side_by_side(
+    side_by_side(
         store.spark,
-        lambda: _table(folder, "summary").publish(summaries, dates.days),
-        lambda: _table(folder, "top_products").publish(best, dates.days),
+        lambda: _table(folder, "summary").replace(summaries, dates.days),
+        lambda: _table(folder, "top_products").replace(best, dates.days),
+    )
+    return raw_lines
+
+
+def _read_figures(folder: Folder, dates: Calendar) -> dict[str, DataFrame]:
+    summary, top_products = side_by_side(
+        folder.spark,
+        lambda: _table(folder, "summary").read(_SUMMARY, dates.days),
+        lambda: _table(folder, "top_products").read(_TOP_PRODUCTS, dates.days),
     )
-    return {"summary": summary, "top_products": top_products, "raw_lines": raw_lines}
+    return {"summary": summary, "top_products": top_products}
 
 
 def _table(folder: Folder, dataset: str) -> DatedTable:

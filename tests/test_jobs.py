@@ -9,7 +9,7 @@ from tallyshelf import Store
 from tallyshelf.jobs import anomalies, baselines, daily_sales, forecast, load, low_stock, nightly, sales_report
 from tallyshelf.periods import Calendar
 from tallyshelf.sinks.files import Folder
-from tallyshelf.sources.tables import ORDER_FEED, ORDER_ITEMS, ORDERS, STORE_TABLES, SchemaMismatch
+from tallyshelf.sources.tables import INVENTORY_POLLS, ORDER_FEED, ORDER_ITEMS, ORDERS, STORE_TABLES, SchemaMismatch
 from tests.building import (
     START,
     Line,
@@ -19,6 +19,7 @@ from tests.building import (
     delivery,
     files_in,
     frame,
+    land,
     make_store,
     product,
     response,
@@ -72,6 +73,16 @@ def test_a_repeated_low_stock_check_adds_no_rows(spark, data_dir, output_dir):
     assert {name: rows.count() for name, rows in output.datasets.items()} == {"alerts": 1, "rejects": 2, "digest": 1}
 
 
+def test_a_low_stock_check_from_a_date_on_leaves_earlier_dates_alone(spark, data_dir, output_dir):
+    low_stock.run(spark, data_dir, output_dir)
+    earlier = files_in(output_dir)
+    land(data_dir, INVENTORY_POLLS, [response(3, stock_of(p1=50, p2=1), day(1))])
+    output = low_stock.run(spark, data_dir, output_dir, first_date=day(1).date())
+    assert output.figures == {"products_fetched": 2, "alerts_raised": 1}
+    assert stored(spark, output_dir, "low_stock/alerts", "poll_date", "id") == [(START.date(), 1), (day(1).date(), 2)]
+    assert earlier < files_in(output_dir)
+
+
 def test_a_clean_anomaly_scan_clears_its_date_and_its_csv(spark, data_dir, empty_dir, output_dir):
     output = anomalies.run(spark, data_dir, output_dir, AS_OF)
     assert output.figures == {"High Quantity Orders": 1, "Negative Stock": 1, "Sales Spikes": 1, "TOTAL": 3}
@@ -133,6 +144,18 @@ def test_a_failing_nightly_job_spares_the_others_and_is_the_only_one_redone(spar
     assert not files_in(f"{output_dir}/sales_report") & finished
 
 
+def test_the_nightly_run_passes_on_its_settings_and_can_write_the_email(spark, data_dir, output_dir):
+    # The address is made up. Among 13 values an outlier scores 3.3, and among all 30 it scores 5.3.
+    settings = {"threshold": 60, "z_threshold": 3.5, "lookback_days": 13, "recipient": "boss@example.com"}
+    outcomes = nightly.run(spark, data_dir, output_dir, AS_OF, **settings)["outcomes"]
+    counts = dict(rows_of(outcomes, "dataset", "row_count"))
+    assert (counts["alerts"], counts["high_quantity_orders"], counts["email"]) == (2, 0, 1)
+    [email] = spark.read.parquet(f"{output_dir}/sales_report/email").collect()
+    assert (email.report_date, email.recipient) == (date(2024, 1, 30), "boss@example.com")
+    assert "$1,000.00" in email.body
+    assert [spark.read.parquet(path).count() for path in email.attachments] == [1, 1, 1]
+
+
 def test_unknown_nightly_jobs_are_refused(spark, data_dir, output_dir):
     with pytest.raises(ValueError, match="payroll"):
         nightly.run(spark, data_dir, output_dir, AS_OF, jobs=["payroll"])
@@ -207,6 +230,25 @@ def test_a_merge_stopped_halfway_through_a_batch_goes_on_with_it(spark, tmp_path
     assert first_batch and first_batch < files_in(output_dir)
 
 
+def test_a_later_merge_rewrites_only_the_days_of_new_lines(spark, tmp_path, output_dir):
+    feed = [delivery(number, Line(number, 1, at=day(number))) for number in (1, 2, 3)]
+    data_dir = write_store(tmp_path / "data", daily_lines([4]), feed=feed)
+    table = f"{output_dir}/daily_sales/product_days"
+
+    def days_rewritten():
+        before = files_in(table)
+        daily_sales.run(spark, data_dir, output_dir, day(1).date())
+        return sorted({file.parent.name for file in before ^ files_in(table)})
+
+    assert len(days_rewritten()) == 4
+    assert days_rewritten() == []
+    land(data_dir, ORDER_FEED, [*feed, delivery(9, Line(9, 1, 5, at=day(2)), delay=timedelta(days=2))])
+    assert days_rewritten() == ["sale_date=2024-01-03"]
+    assert rows_of(spark.read.parquet(table), "units_sold") == [(1,), (1,), (4,), (6,)]
+    with pytest.raises(ValueError, match="2024-01-02"):
+        daily_sales.run(spark, data_dir, output_dir, day(2).date())
+
+
 def test_baselines_roll_on_from_stored_state_and_the_entering_days(spark, tmp_path, output_dir):
     lines = daily_lines([1, 2, 6, 4, 8]) + daily_lines([5], product=2)
     early = write_store(tmp_path / "early", lines)
