@@ -10,8 +10,21 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallyshelf.jobs import anomalies, baselines, daily_sales, forecast, load, low_stock, nightly, sales_report, scoring
+from tallyshelf.jobs import (
+    anomalies,
+    baselines,
+    case_log,
+    daily_sales,
+    forecast,
+    load,
+    low_stock,
+    nightly,
+    sales_report,
+    schedule,
+    scoring,
+)
 from tallyshelf.jobs.output import Output
+from tallyshelf.periods import Period
 from tallyshelf.plans.registry import QUERIES
 from tallyshelf.session import build_session
 from tallyshelf.sinks.files import Folder
@@ -19,12 +32,18 @@ from tallyshelf.sources.database import Database
 from tallyshelf.streaming.anomalies import LiveHighQuantities, LiveSalesSpikes
 from tallyshelf.streaming.base import Stream
 from tallyshelf.streaming.sales import ClosedDaySales, FeedIngest, LiveForecast, LiveSalesReport
-from tallyshelf.streaming.stock import CurrentStock, LowStockAlerts, SalesOfLowStock, StockTransitions
+from tallyshelf.streaming.stock import CurrentStock, LowStockAlerts, SalesOfLowStock, StockHistory, StockTransitions
 
 
-def extract(spark: SparkSession, connection_file: Path, output_dir: str) -> Output:
+def extract(
+    spark: SparkSession,
+    connection_file: Path,
+    output_dir: str,
+    start: datetime | None = None,
+    until: datetime | None = None,
+) -> Output:
     """Copy products, orders and order items from the store's database into a data folder."""
-    return load.extract(spark, Database(**json.loads(connection_file.read_text())), output_dir)
+    return load.extract(spark, Database(**json.loads(connection_file.read_text())), output_dir, Period(start, until))
 
 
 JOBS: dict[str, Callable[..., Output]] = {
@@ -32,6 +51,7 @@ JOBS: dict[str, Callable[..., Output]] = {
     "load": load.load,
     "order-lines": load.flatten,
     "nightly": nightly.run,
+    "catch-up": schedule.catch_up,
     "sales-report": sales_report.run,
     "forecast": forecast.run,
     "low-stock": low_stock.run,
@@ -39,6 +59,7 @@ JOBS: dict[str, Callable[..., Output]] = {
     "backfill-sales-report": sales_report.backfill,
     "backfill-forecast": forecast.backfill,
     "backfill-anomalies": anomalies.backfill,
+    "log-anomaly-cases": case_log.run,
     "merge-daily-sales": daily_sales.run,
     "roll-baselines": baselines.run,
     "predict-demand": scoring.predict_demand,
@@ -56,6 +77,7 @@ STREAMS: dict[str, type[Stream]] = {
     "stream-low-stock": LowStockAlerts,
     "stream-current-stock": CurrentStock,
     "stream-stock-transitions": StockTransitions,
+    "stream-stock-history": StockHistory,
     "stream-low-stock-sales": SalesOfLowStock,
 }
 
@@ -65,6 +87,10 @@ OPTIONS = {
     "output_dir": {"help": "folder to write to"},
     "connection_file": {"type": Path, "help": 'JSON file with the JDBC "url" and "properties"'},
     "as_of": {"type": datetime.fromisoformat, "help": "moment of the run in UTC; now if left out"},
+    "start": {"type": datetime.fromisoformat, "help": "first moment to include, in UTC"},
+    "until": {"type": datetime.fromisoformat, "help": "first moment to leave out, in UTC"},
+    "sender": {"help": "sender of the report's covering email (default %(default)s)"},
+    "recipient": {"help": "recipient of the report's covering email; without one it is not written"},
     "report_date": {"type": date.fromisoformat, "help": "day to report; yesterday if left out"},
     "first_date": {"type": date.fromisoformat, "help": "first date of the range"},
     "last_date": {"type": date.fromisoformat, "help": "last date of the range, included"},

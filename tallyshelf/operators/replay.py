@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime, time
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +109,18 @@ def past_forecasts(store: Store, runs: NightlyRuns, horizon: int = HORIZON_DAYS)
     )
 
 
+class Flagged(NamedTuple):
+    """The flagged `lines` and product-`days` of each `run_date`, beside their baselines.
+
+    `scanned` counts each run's lines, and `profile` sums up all the lines that any run saw.
+    """
+
+    lines: DataFrame
+    days: DataFrame
+    scanned: DataFrame
+    profile: DataFrame
+
+
 def past_scans(
     store: Store, runs: NightlyRuns, z_threshold: float = Z_THRESHOLD
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -115,6 +128,16 @@ def past_scans(
 
     Stock has no history, so there is no negative stock among them.
     """
+    flagged = flag_past_runs(store, runs, z_threshold)
+    findings = {
+        anomalies.HIGH_QUANTITY_ORDERS: flagged.lines.select("run_date", *anomalies.quantity_report()),
+        anomalies.SALES_SPIKES: flagged.days.select("run_date", *anomalies.spike_report()),
+    }
+    return findings, flagged.scanned
+
+
+def flag_past_runs(store: Store, runs: NightlyRuns, z_threshold: float = Z_THRESHOLD) -> Flagged:
+    """What both z-score detectors find in every run, from one aggregation of the lines."""
     store, quantity, revenue = store.during(runs.period), F.col("quantity"), F.col("revenue_ticks")
     profile = stage(anomalies.sales_profile(store, runs.keys()))
 
@@ -146,8 +169,4 @@ def past_scans(
         return store.named(flagged(suspects(days, revenue, norms), revenue, norms))
 
     (lines, scanned), days = side_by_side(store.spark, outsized_lines, spikes)
-    findings = {
-        anomalies.HIGH_QUANTITY_ORDERS: lines.select("run_date", *anomalies.quantity_report()),
-        anomalies.SALES_SPIKES: days.select("run_date", *anomalies.spike_report()),
-    }
-    return findings, scanned
+    return Flagged(lines, days, scanned, profile)

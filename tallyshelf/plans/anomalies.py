@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.defaults import LOOKBACK_DAYS
 from tallyshelf.jobs import anomalies as anomaly_runs
-from tallyshelf.jobs import baselines
+from tallyshelf.jobs import baselines, case_log
 from tallyshelf.operators import anomalies, attribution, outliers
 from tallyshelf.periods import Calendar
 from tallyshelf.plans.context import AS_OF, output_folder, output_path, recent
@@ -59,6 +59,17 @@ def anomaly_backfill(
     return anomaly_runs.backfill(spark, data_dir, output_dir, first_date, last_date)["run_counts"]
 
 
+def anomaly_case_log_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = date(2025, 6, 24),
+    last_date: date = date(2025, 6, 30),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fold the findings of several nights into one log of cases: new, open, cleared or aged out."""
+    return case_log.run(spark, data_dir, output_path(spark, output_dir), first_date, last_date)["cases"]
+
+
 def anomaly_union(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The findings of all three detectors stacked, without writing them."""
     return anomalies.combine(anomalies.scan(recent(spark, data_dir, as_of), as_of))

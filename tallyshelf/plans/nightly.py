@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.jobs import nightly
+from tallyshelf.jobs import nightly, schedule
 from tallyshelf.operators import demand, inventory
 from tallyshelf.plans.context import AS_OF, output_path, poll_entries, recent
 
@@ -18,6 +18,22 @@ def nightly_run_job(
     return outcomes.select("job", "dataset", "row_count")
 
 
+def schedule_catch_up_job(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 6, 29),
+    until: datetime = datetime(2025, 7, 1),
+    threshold: int = 15,
+    z_threshold: float = 2.5,
+    lookback_days: int = 30,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Do every run that was due during an outage; return the number of rows in each run's datasets."""
+    output_dir = output_path(spark, output_dir)
+    output = schedule.catch_up(spark, data_dir, output_dir, start, until, threshold, z_threshold, lookback_days)
+    return output["outcomes"].select("job", "as_of", "dataset", "row_count")
+
+
 def run_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The night's workload: products forecast, stock records fetched and alerts raised."""
     polls = inventory.run_counts(poll_entries(spark, data_dir))
