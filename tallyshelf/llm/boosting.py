@@ -52,7 +52,10 @@ class BoostedTrees:
             reached = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
             return tree["leaves"][reached - F.size(tree["cuts"])]
 
-        return let(features, lambda values: F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, values)))
+        def summed(values: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, values))
+
+        return let(features, summed)
 
 
 def _grow(features: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> dict[str, list]:

@@ -60,9 +60,11 @@ class BytePairTokenizer:
 
         texts = documents.select(doc_id(), whole_text().alias("text"))
         is_leaf = F.length("text") <= leaf_chars
+        leaves = F.posexplode(_leaves(leaf_chars)).alias("leaf", "text")
         trees = (
             texts.where(~is_leaf)
-            .select("doc_id", F.sha2("text", 256).alias("digest"), F.posexplode(_leaves(leaf_chars)).alias("leaf", "text"))
+            .withColumn("digest", F.sha2("text", 256))
+            .select("doc_id", "digest", leaves)
             .repartition("doc_id", "digest", "leaf")
             .mapInArrow(encode_leaves, "doc_id long, digest string, leaf int, ids array<int>")
             .groupBy("doc_id", "digest")

@@ -172,7 +172,8 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch], clustered: pa.Array) -> It
     for words in _word_slices(batches):
         symbols = _symbols(words, _ranks(words, clustered), len(clustered))
         pairs, counts = np.unique(np.roll(symbols, 1) << 32 | symbols, return_counts=True)
-        yield pa.record_batch({"first": (pairs >> 32).astype(np.int32), "second": pairs.astype(np.int32), "count": counts})
+        first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        yield pa.record_batch({"first": first, "second": second, "count": counts})
 
 
 def _partial_scores(words: Words, frequent: pa.Table, classes: np.ndarray, steps: np.ndarray, ends: int) -> dict:

@@ -57,11 +57,10 @@ class LanguageModel:
             raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
         languages, documents_in = list(sizes), np.array(list(sizes.values()), np.float64)
 
-        words = stage(
-            labelled.mapInArrow(lambda batches: _count_words(batches, languages), "language long, word binary, count long")
-            .groupBy("language", "word")
-            .agg(F.sum("count").alias("count"))
+        counted = labelled.mapInArrow(
+            lambda batches: _count_words(batches, languages), "language long, word binary, count long"
         )
+        words = stage(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
         log_probabilities = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
         for _ in range(iterations):
             counts = _expected_counts(words, trie, log_probabilities) + _PSEUDO_COUNT

@@ -45,7 +45,8 @@ class SpanModel:
             return same_place & (span["kind"] == _kind_name(candidate))
 
         sample = (
-            annotated.select(F.xxhash64("text").alias("draw"), "spans", F.explode(candidates(whole_text())).alias("candidate"))
+            annotated.select("text", "spans", F.xxhash64("text").alias("draw"))
+            .withColumn("candidate", F.explode(candidates(whole_text())))
             .select("draw", F.exists("spans", is_candidate).alias("right"), features(candidate).alias("features"))
             .orderBy("draw", "right", "features")
             .take(max_candidates)
@@ -90,9 +91,10 @@ class SpanModel:
             fields |= {"certain": span["certain"], "probability": span["probability"]}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        passed = F.filter(
-            F.transform(candidates(text), scored), lambda span: span["probability"] >= F.lit(self.thresholds)[span["kind"]]
-        )
+        def passes(span: Column) -> Column:
+            return span["probability"] >= F.lit(self.thresholds)[span["kind"]]
+
+        passed = F.filter(F.transform(candidates(text), scored), passes)
         return F.transform(F.sort_array(let(_outermost_first(passed), uncovered)), named)
 
 
@@ -119,7 +121,8 @@ def redact(documents: DataFrame, model: SpanModel, length_column: str | None = N
     name = unused_name(documents, "redacted")
     changes = {"text": F.coalesce(name, "text")}
     if length_column:
-        changes[length_column] = F.coalesce(F.length(name).cast(documents.schema[length_column].dataType), length_column)
+        new_length = F.length(name).cast(documents.schema[length_column].dataType)
+        changes[length_column] = F.coalesce(new_length, length_column)
     searched = documents.select("*", fields_once(F.struct(let(whole_text(), redacted).alias(name))))
     return searched.withColumns(changes).drop(name)
 

@@ -93,7 +93,7 @@ GENERATORS = (
     Generator("ip", r"\[", _ALONE % r"[0-9]{1,3}(?:(?:\[\.\]|\.)[0-9]{1,3}){3}"),
     Generator("card", "[0-9]{13}", _ALONE % "[0-9]{13,19}"),
     Generator("card", "[0-9]{4}[ .-][0-9]", _ALONE % r"[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}|[0-9]{6})\1[0-9]{4,5}"),
-    Generator("phone", "[0-9]{3}[ .-][0-9]{4}", _ALONE % r"(?:\+1 ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
+    Generator("phone", "[0-9]{4}", _ALONE % r"(?:\+1 ?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
     Generator("phone", "[0-9]{2}", _ALONE % r"(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]?[0-9]){5,11}"),
     Generator("national_id", "[0-9]{4}", _ALONE % r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}"),
     Generator("iban", "[A-Z]{2}[0-9]", _ALONE % r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),

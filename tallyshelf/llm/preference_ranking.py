@@ -15,43 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import list_sums, owners_of, packed, raw_bytes, run_heads, scrambled, split_words, text_slices, unpacked
+from tallyshelf.llm.batches import packed, text_slices, unpacked
 from tallyshelf.llm.expressions import doc_id, whole_text
 from tallyshelf.llm.logistic import fit_logistic
+from tallyshelf.llm.text_features import FEATURES, text_features
 from tallyshelf.operators.ranking import rank_all
 from tallyshelf.sinks.staging import stage
 
 MAX_PAIRS = 10_000
 QUANTILE_STEPS = 1000
 
-_WORD_BUCKETS = 128
-_NGRAM_WIDTHS = 4
-# ASCII characters are told apart; all other bytes count as one.
-_BYTE_KINDS = 129
-FEATURES = 3 + _NGRAM_WIDTHS + _BYTE_KINDS + _WORD_BUCKETS
-
-
-def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text: its length, word length, repetition, and the shares of its characters and hashed words."""
-    words, (data, bounds) = split_words(texts), raw_bytes(texts)
-    count, size = np.maximum(words.counts, 1), np.maximum(np.diff(bounds), 1)
-    hashes, text_of_word = words.hashes(), owners_of(words.offsets)
-    place = np.arange(len(hashes)) - words.offsets[text_of_word]
-    stutter = list_sums((hashes == np.roll(hashes, 1)) & (place > 0), words.offsets)
-
-    # An n-gram's key begins with its text, so that sorting keeps every text's n-grams in its own range.
-    text_bits = np.uint64(len(texts).bit_length())
-    in_text = text_of_word.astype(np.uint64) << (np.uint64(64) - text_bits)
-    ngrams, repeats = np.zeros_like(hashes), []
-    for _ in range(_NGRAM_WIDTHS):
-        ngrams = scrambled(np.roll(ngrams, 1) * (place > 0) + hashes)
-        repeats.append(list_sums(~run_heads(np.sort(in_text | ngrams >> text_bits)), words.offsets) / count)
-
-    characters = _histograms(owners_of(bounds), np.minimum(data, _BYTE_KINDS - 1), len(texts), _BYTE_KINDS)
-    vocabulary = _histograms(text_of_word, (hashes % _WORD_BUCKETS).astype(np.int64), len(texts), _WORD_BUCKETS)
-    shape = [np.log(count) / 10, np.log(size / count) / 3, stutter / count, *repeats]
-    return np.column_stack([*shape, np.sqrt(characters / size[:, None]), vocabulary / count[:, None]])
-
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
     """Up to `max_pairs` rows `(winner_id, loser_id)` from `(doc_id, quality)`, where 1 beats 0.
@@ -165,7 +138,3 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.
     for batch in batches:
         for rows in text_slices(batch["text"]):
             yield batch["doc_id"][rows], text_features(batch["text"][rows])
-
-
-def _histograms(rows: np.ndarray, values: np.ndarray, height: int, width: int) -> np.ndarray:
-    return np.bincount(rows * width + values, minlength=height * width).reshape(height, width)

@@ -68,10 +68,11 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     def defused(value: Column) -> Column:
         return F.replace(value.cast("string"), F.lit("<|"), F.lit("< |"))
 
-    spoken = F.format_string("<|%s|>\n%s<|end|>\n", F.coalesce(defused(F.col("role")), F.lit("unknown")), defused(F.col("text")))
+    role = F.coalesce(defused(F.col("role")), F.lit("unknown"))
+    spoken = F.format_string("<|%s|>\n%s<|end|>\n", role, defused(F.col("text"))).alias("text")
     return (
         turns.groupBy("conversation_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "message_id", "parent_id", spoken.alias("text")))).alias("all"))
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "message_id", "parent_id", spoken))).alias("all"))
         .select(
             "conversation_id",
             "part",
@@ -163,7 +164,9 @@ def _choose_parents(quotes: DataFrame, min_share: float) -> DataFrame:
 def _climb(links: DataFrame) -> DataFrame:
     """Each node's `conversation_id` and `depth`. Every step doubles how far up a node has looked."""
     reached = stage(
-        links.selectExpr("node", "coalesce(parent, node) AS top", "if(parent IS NULL, 0L, 1L) AS depth", "parent IS NULL AS done")
+        links.selectExpr(
+            "node", "coalesce(parent, node) AS top", "if(parent IS NULL, 0L, 1L) AS depth", "parent IS NULL AS done"
+        )
     )
     while not reached.where("NOT done").isEmpty():
         above = reached.selectExpr("node AS top", "top AS next_top", "depth AS more", "done")

@@ -95,7 +95,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     )
     count = linked.count()
     keyed = documents.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(whole_text())))
-    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct("*")))
+    repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
     winners = (
         keyed.join(lookup_side(linked.where(wins), count), key, "left_semi")
         .withColumn(place, F.row_number().over(repeats))

@@ -73,7 +73,7 @@ def test_a_word_moves_to_the_class_that_a_recount_finds_best():
     chance = np.random.default_rng(2)
     text = chance.integers(0, 12, 600) * chance.integers(1, 3, 600) % 12
     pairs = Counter(zip(np.roll(text, 1).tolist(), text.tolist()))
-    sides = [(a, b, True, count) for (a, b), count in pairs.items()] + [(b, a, False, count) for (a, b), count in pairs.items()]
+    sides = [side for (a, b), count in pairs.items() for side in ((a, b, True, count), (b, a, False, count))]
     contexts, assignment = np.array(sorted(sides), exchange.CONTEXT), chance.integers(0, 4, 12)
 
     def recount(classes):

@@ -53,13 +53,15 @@ def test_hits_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
     chance = Random(4)
     items = [(seed, prose(-seed, chance.randrange(3, 14), 7)) for seed in range(1, 25)]
     items += [(2, "One, TWO!"), items[0], (30, None), (31, "..."), (None, "中文没有空格"), (32, "same " * 60)]
-    rows = with_odd_rows([*(prose(seed + 50, seed, 7) for seed in range(120)), prose("long", 200_000, 7), "same " * 9000])
+    texts = [prose(seed + 50, seed, 7) for seed in range(120)]
+    rows = with_odd_rows([*texts, prose("long", 200_000, 7), "same " * 9000])
     found = benchmark_overlap(documents_of(spark, rows), benchmark_of(spark, items), 6, block_bytes)
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == in_order(brute_force(rows, items, 6))
 
 
 def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
-    rows, items = ([tuple(row.values())[:2] for row in sample_rows(sample_dir, name)] for name in ("documents", "benchmark"))
+    rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
+    items = [(row["item_id"], row["text"]) for row in sample_rows(sample_dir, "benchmark")]
     expected = [
         (number, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for number, words, hit, ids in brute_force(rows, items, 10)
@@ -71,7 +73,8 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
 def test_matches_are_located_and_never_run_across_texts(spark):
     benchmark = benchmark_of(spark, [(1, "a b c d e"), (2, "f g h")])
     documents = documents_of(spark, enumerate(["x b c d e f g h y a b c", "y a b", "c d", "z", "a b z d e"]))
-    assert rows_of(benchmark_overlap(documents, benchmark, 3), "doc_id", "longest_match", "longest_start", "passages") == [
+    found = benchmark_overlap(documents, benchmark, 3)
+    assert rows_of(found, "doc_id", "longest_match", "longest_start", "passages") == [
         (0, 4, 1, [(1, 5, "1"), (5, 8, "2"), (9, 12, "1")]),
         (1, 2, 1, []),
         (2, 2, 0, []),

@@ -97,8 +97,11 @@ def test_format_and_context_decide_what_no_rule_proves(spark, model):
 def test_the_model_is_accurate_on_examples_it_has_not_seen(spark, model):
     fresh = made_up_annotations(spark, count=600, seed=1).withColumn("found", model.spans(F.col("text"))).collect()
     personal, harmless = [row for row in fresh if row.spans], [row for row in fresh if not row.spans]
-    covered = [any(span.start <= row.spans[0].start and span.end >= row.spans[0].end for span in row.found) for row in personal]
-    assert np.mean(covered) > 0.95
+
+    def is_covered(row):
+        return any(span.start <= row.spans[0].start and span.end >= row.spans[0].end for span in row.found)
+
+    assert np.mean([is_covered(row) for row in personal]) > 0.95
     assert np.mean([any(not span.certain for span in row.found) for row in harmless]) < 0.02
 
 

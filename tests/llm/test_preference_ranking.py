@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tallyshelf.llm.logistic import fit_logistic, sigmoid
-from tallyshelf.llm.preference_ranking import PreferenceModel, preferences_from_labels, text_features
+from tallyshelf.llm.preference_ranking import PreferenceModel, preferences_from_labels
 from tallyshelf.llm.queries import quality_scores
+from tallyshelf.llm.text_features import text_features
 from tests.building import rows_of, table_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, sample_rows, with_odd_rows, write_corpus
 
