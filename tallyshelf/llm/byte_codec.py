@@ -14,8 +14,11 @@ _SPLIT_CONTEXT = 16
 _BYTES_PER_CALL = 1 << 14
 # Vocabulary files write these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# The bytes in which a white-space character can end. The last such character is U+3000.
-_ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+# The last one or two bytes, as a number, of every white-space character. The highest is U+3000.
+_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x3001) if chr(code).isspace()]
+_IS_SPACE = np.isin(np.arange(1 << 16), _SPACE_ENDINGS)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_STOPS = " \n.,"
 
 
 def load_vocabulary(definition: dict) -> tuple[Tokenizer, pa.Array, int]:
@@ -26,12 +29,13 @@ def load_vocabulary(definition: dict) -> tuple[Tokenizer, pa.Array, int]:
         or definition.get("normalizer")
         or splitter.get("add_prefix_space")
         or any(model.get(key) for key in ("dropout", "ignore_merges", "end_of_word_suffix"))
-        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(stop in token["content"] for token in added for stop in _STOPS)
     ):
         raise ValueError("only byte-level BPE that keeps every byte of a text can be cut and joined")
     others = sorted(set(range(256)) - set(_PRINTABLE))
     byte_of = {0x100 + number: byte for number, byte in enumerate(others)}
-    spelled = {number: token.translate(byte_of).encode("latin-1", "replace") for token, number in model["vocab"].items()}
+    spelled = {number: name.translate(byte_of).encode("latin-1", "replace") for name, number in model["vocab"].items()}
     spelled |= {token["id"]: token["content"].encode() for token in added}
     # One more, empty, spelling stands for all ids outside the vocabulary.
     spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.binary())
@@ -53,13 +57,9 @@ class ByteCodec:
         return self._encode([raw_bytes(self.spellings.take(ids))[0].tobytes().decode()])
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        """Encode each text. No token spans the end of a word and a space, so repeated words are encoded once."""
+        """Encode each text. Words that come again are encoded once."""
         data, bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == ord(" "))
-        is_cut[spaces[~_ENDS_SPACE[data[spaces - 1]]]] = True
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _sure_splits(data, bounds)
         words = binary_array(data, cuts).dictionary_encode()
         distinct, which = words.dictionary.cast(pa.string()), words.indices.to_numpy()
 
@@ -82,3 +82,22 @@ class ByteCodec:
         """The ids of several texts, each encoded on its own, in one array."""
         (encoding,) = self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
+
+
+def _sure_splits(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The texts' bounds, and places where the pre-tokeniser splits whatever stands further away.
+
+    These are where white space begins with a space or line feed, after such a line feed if a letter
+    follows, and between a letter and a full stop or comma.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    last, second_last = (data.take(gaps - back, mode="clip").astype(np.int32) for back in (1, 2))
+    gaps = gaps[~_IS_SPACE[np.where(last < 0x80, last, second_last << 8 | last)]]
+    is_cut[gaps] = True
+    line_starts = gaps[data[gaps] == ord("\n")] + 1
+    is_cut[line_starts[_IS_LETTER[data.take(line_starts, mode="clip")]]] = True
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+    return np.flatnonzero(is_cut)
