@@ -32,12 +32,19 @@ class Words:
         return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.ids]
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
-    """Lower-case A-Z and split at the given ASCII characters and spaces. A null text has no words."""
+def split_words(texts: pa.Array, separators: bytes = WHITESPACE, max_bytes: int | None = None) -> Words:
+    """Lower-case A-Z and split at the given ASCII characters and spaces. A null text has no words.
+
+    With `max_bytes`, a longer run goes on as a further word.
+    """
     data, bounds = raw_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" "))
     spaced = data.tobytes().translate(bytes.maketrans(separators, b" " * len(separators)).lower())
     edges = np.flatnonzero(np.diff(np.frombuffer(spaced, np.uint8) != ord(" "), prepend=False))
     starts, ends = edges[0::2], edges[1::2]
+    if max_bytes and (ends - starts > max_bytes).any():
+        pieces = (ends - starts - 1) // max_bytes + 1
+        starts = np.repeat(starts, pieces) + max_bytes * ranges(np.zeros_like(pieces), pieces)
+        ends = np.minimum(starts + max_bytes, np.repeat(ends, pieces))
     words = binary_array(spaced.translate(None, b" "), offsets_of(ends - starts)).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, bounds))
 

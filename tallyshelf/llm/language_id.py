@@ -31,6 +31,8 @@ _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalpha())
 _PSEUDO_COUNT = 0.01
 # A lattice has at most about this many nodes times languages.
 _LATTICE_CELLS = 1 << 19
+# A run of letters goes on as a new word after this many bytes, so that no lattice outgrows a task.
+_MAX_WORD_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ def _valid_text() -> Column:
 
 
 def _split(texts: pa.Array) -> Words:
-    words = split_words(pc.utf8_lower(texts), _SEPARATORS)
+    words = split_words(pc.utf8_lower(texts), _SEPARATORS, _MAX_WORD_BYTES)
     return Words(pc.binary_join_element_wise(b"", words.vocabulary, b" "), words.ids, words.offsets)
 
 

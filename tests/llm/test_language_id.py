@@ -50,7 +50,7 @@ def test_held_out_documents_of_the_sample_get_their_language(spark, sample_dir):
 def test_odd_texts_and_other_scripts(spark):
     examples = [("en", "the house is green"), ("el", "το σπίτι είναι πράσινο"), ("zh", "房子是绿色的"), ("en", None)]
     model = LanguageModel.fit(labelled(spark, [*examples, (None, "ΤΟ ΣΠΊΤΙ")]))
-    rows = [(1, "GREEN houses"), (2, "ΤΟ ΣΠΊΤΙ!"), (3, "绿色的房子" * 2000), (4, None), (5, ""), (6, "12 ... 🍮")]
+    rows = [(1, "GREEN houses"), (2, "ΤΟ ΣΠΊΤΙ!"), (3, "绿色的房子" * 200_000), (4, None), (5, ""), (6, "12 ... 🍮")]
     found = model.predict(documents_of(spark, [*rows, rows[0], (None, "the")]))
     assert [row[1] for row in rows_of(found)] == ["en", "en", "en", "el", "zh", "und", "und", "und"]
     assert all((row.score == 0) == (row.lang_pred == "und") and math.isfinite(row.score) for row in found.collect())
