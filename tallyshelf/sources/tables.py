@@ -61,6 +61,8 @@ class Table:
         stored, reader = self._stored(spark, data_dir), spark.readStream.schema(self.schema)
         if stored.inputFiles():
             self.verify(spark.read.parquet(self.path(data_dir)).schema)
+        # By default Spark passes over a file that is a week older than the newest.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern may match a single file too.

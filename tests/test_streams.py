@@ -1,5 +1,6 @@
 """Streams over several batches, with stops and restarts in between."""
 
+import os
 from concurrent.futures import wait
 from datetime import timedelta
 from functools import partial
@@ -176,6 +177,15 @@ def test_a_day_waits_for_the_last_landed_file_even_an_empty_one(spark, tmp_path,
     assert rows_of(stream.catch_up(), "sale_date", "units_sold") == [(START.date(), 7)]
 
 
+def test_a_file_that_lands_with_an_old_time_is_still_read(spark, tmp_path, output_dir):
+    data_dir = write_store(tmp_path / "data", polls=[response(1, stock_of(p1=5))])
+    stream = stock.LowStockAlerts(spark, data_dir, output_dir)
+    stream.catch_up()
+    land(data_dir, INVENTORY_POLLS, [response(2, stock_of(p1=5))])
+    os.utime(max(files_in(INVENTORY_POLLS.path(data_dir))), (10**9, 10**9))
+    assert stream.catch_up().count() == 2
+
+
 def test_a_product_listed_while_the_stream_runs_counts(spark, tmp_path, output_dir):
     data_dir = write_store(tmp_path / "data", products=[product(1)], feed=[delivery(1, Line(1, 1, 2))])
     stream = sales.ClosedDaySales(spark, data_dir, output_dir)
