@@ -2,10 +2,11 @@
 
     P(word | previous word) = P(its class | the previous word's class) * P(word | its class)
 
-A text is its words, with A-Z lower-cased, and then one end token. Every word of the training texts is
-counted, and the vocabulary stays a table. Exchange clustering gives the frequent words their classes.
-The others have too few contexts to tell them apart and share one class, where each keeps its own
-count and an unseen word counts as seen once.
+A text is its words, with A-Z lower-cased, and then one end token. Every word and every bigram of the
+training texts is counted. A core of frequent words is clustered in several sweeps of the exchange
+algorithm. Then each other word, however many there are, makes one exchange move to the class from which
+it is best predicted; as previous words these share one class. Words with too few occurrences to tell
+stay in that class, where each keeps its own count and an unseen word counts as seen once.
 """
 
 import math
@@ -19,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import Words, list_sums, offsets_of, split_words, text_slices
-from tallyshelf.llm.exchange import exchange_classes
-from tallyshelf.llm.expressions import doc_id, whole_text
+from tallyshelf.llm.batches import Words, list_sums, offsets_of, sized_slices, split_words, text_slices
+from tallyshelf.llm.exchange import best_successor_classes, exchange_classes
+from tallyshelf.llm.expressions import constant, doc_id, whole_text
 from tallyshelf.sinks.staging import stage
 
 # Symbols that are classes of their own. The end of a text also stands before its first word.
@@ -29,19 +30,20 @@ END, RARE = 0, 1
 _PINNED = 2
 # Longer words are never held in memory, so that the number of held words bounds their size.
 _MAX_HELD_BYTES = 64
+_HISTORIES_PER_STEP = 20_000
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """`vocabulary` has every `(word, count)`, and `frequent` its first rows by count.
+    """`others` is the table of every `(word, count, word_class)` outside the core.
 
-    `classes` holds the class of END, of RARE and then of each clustered word of `frequent`.
-    `transitions[a, b]` counts how often class b follows class a.
+    `held` has the same for the core and, after it, for the most frequent others. `core_classes` holds
+    the class of END, of RARE and of each core word. `transitions[a, b]` counts class b after class a.
     """
 
-    vocabulary: DataFrame
-    frequent: Broadcast
-    classes: np.ndarray
+    others: DataFrame
+    held: Broadcast
+    core_classes: np.ndarray
     transitions: np.ndarray
 
     @classmethod
@@ -49,30 +51,37 @@ class ClassBigramModel:
         cls,
         documents: DataFrame,
         classes: int = 48,
-        clustered_words: int = 8192,
-        held_words: int = 131_072,
+        core_words: int = 8192,
         sweeps: int = 6,
+        min_count: int = 10,
+        held_words: int = 131_072,
     ) -> "ClassBigramModel":
         """Learn from all texts. A null text is an empty one, and repeated rows count each time.
 
-        The `held_words` most frequent words are sent to every executor, and the `clustered_words`
-        first of them are put into `classes` classes. Holding more only saves joining them.
+        A word outside the core moves if it occurs `min_count` times. The `held_words` most frequent of
+        those are sent to every executor along with the core, which only saves joining them.
         """
-        if classes < 1 or not 0 <= clustered_words <= held_words:
-            raise ValueError("there must be a class, and no more clustered words than held ones")
+        if classes < 1:
+            raise ValueError("there must be at least one class")
         texts = documents.select(whole_text().alias("text"))
-        vocabulary = stage(
-            texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-        )
-        top = _most_frequent(vocabulary.where(F.length("word") <= _MAX_HELD_BYTES), held_words)
-        clustered = top["word"].combine_chunks().take(np.arange(min(clustered_words, len(top))))
-        bigrams = (
-            texts.mapInArrow(lambda batches: _count_bigrams(batches, clustered), "first int, second int, count long")
-            .groupBy("first", "second")
-            .agg(F.sum("count").alias("count"))
+        vocabulary = stage(_summed(texts.mapInArrow(_count_words, "word binary, count long"), "word"))
+        core = _most_frequent(vocabulary, core_words)
+        known = core["word"].combine_chunks()
+        bigrams = texts.mapInArrow(lambda batches: _count_bigrams(batches, known), "first int, second int, count long")
+        core_classes, transitions = exchange_classes(
+            _summed(bigrams, "first", "second"), len(core) + _PINNED, classes + _PINNED, _PINNED, sweeps
         )
-        found = exchange_classes(bigrams, len(clustered) + _PINNED, classes + _PINNED, _PINNED, sweeps)
-        return cls(vocabulary, documents.sparkSession.sparkContext.broadcast(top), *found)
+
+        moved = stage(_move_other_words(texts, known, core_classes, transitions, min_count))
+        moves = moved.where(F.col("word_class") != RARE).select("word_class", F.inline("histories"))
+        for history, target, count in _summed(moves, "history", "word_class").collect():
+            transitions[history, [RARE, target]] += -count, count
+
+        others = moved.drop("histories")
+        frequent = _most_frequent(others, held_words)
+        core = core.append_column("word_class", pa.array(core_classes[_PINNED:])).cast(frequent.schema)
+        held = documents.sparkSession.sparkContext.broadcast(pa.concat_tables([core, frequent]).combine_chunks())
+        return cls(others, held, core_classes, transitions)
 
     @property
     def train_tokens(self) -> int:
@@ -86,35 +95,33 @@ class ClassBigramModel:
         row each. Further columns are ignored, and no rows give no rows. Scores are finite even for a
         model that has seen nothing.
         """
-        frequent, classes, steps = self.frequent, self.classes, self.log_steps()
+        held, core_classes, steps = self.held, self.core_classes, self.log_steps()
         ends = int(self.transitions[:, END].sum())
 
         def score_held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in text_slices(batch["text"]):
-                    scores = _partial_scores(split_words(batch["text"][rows]), frequent.value, classes, steps, ends)
+                    scores = _partial_scores(split_words(batch["text"][rows]), held.value, core_classes, steps, ends)
                     yield pa.record_batch({"doc_id": batch["doc_id"][rows], **scores})
 
-        partial = stage(
-            documents.select(doc_id(), whole_text().alias("text"))
-            .mapInArrow(
-                score_held_words,
-                "doc_id long, n_tokens long, n_known long, score double, unigram double, other_words array<binary>",
-            )
-            .withColumn("row", F.monotonically_increasing_id())
-        )
-        # A word that is not in the vocabulary adds 0 to each of these sums.
+        columns = """doc_id long, n_tokens long, n_known long, score double, unigram double,
+            unheld array<struct<word: binary, history: long>>"""
+        scored = documents.select(doc_id(), whole_text().alias("text")).mapInArrow(score_held_words, columns)
+        partial = stage(scored.withColumn("row", F.monotonically_increasing_id()))
+
+        # So far a word that is not held has scored as unseen. Those that were seen make up the difference.
+        over_rare = constant((steps - steps[:, [RARE]]).tolist(), "array<array<double>>")
         rest = (
-            partial.select("row", F.explode("other_words").alias("word"))
-            .join(self.vocabulary, "word")
+            partial.select("row", F.inline("unheld"))
+            .join(self.others, "word")
             .groupBy("row")
             .agg(
                 F.count("*").alias("more_known"),
-                F.sum(F.log10("count")).alias("more_score"),
+                F.sum(F.log10("count") + over_rare[F.col("history")][F.col("word_class")]).alias("more_score"),
                 F.sum(F.log10(F.col("count") + 1)).alias("more_unigram"),
             )
         )
-        distinct_tokens = self.vocabulary.count() + (ends > 0)
+        distinct_tokens = len(core_classes) - _PINNED + self.others.count() + (ends > 0)
         per_token = math.log10(self.train_tokens + distinct_tokens + 1)
         score = F.col("score") + F.zeroifnull("more_score")
         return partial.join(rest, "row", "left").select(
@@ -129,7 +136,7 @@ class ClassBigramModel:
     def log_steps(self) -> np.ndarray:
         """log10 of P(class b | class a) over the size of b: times a word's count, that is its probability.
 
-        Transitions are smoothed towards the classes' shares by Witten-Bell interpolation.
+        Transitions are smoothed towards the classes' shares by Witten-Bell interpolation. Empty classes get 0.
         """
         sizes = self.transitions.sum(axis=0)
         sizes[[END, RARE]] += 1
@@ -137,17 +144,51 @@ class ClassBigramModel:
         smoothed = self.transitions + novelty * sizes / sizes.sum()
         smoothed /= smoothed.sum(axis=1, keepdims=True)
         sizes[END] = 1
-        return np.log10(smoothed / np.maximum(sizes, 1), where=sizes > 0, out=np.full_like(smoothed, -np.inf))
+        return np.log10(smoothed / np.maximum(sizes, 1), where=sizes > 0, out=np.zeros_like(smoothed))
+
 
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+
+def _most_frequent(stored: DataFrame, limit: int) -> pa.Table:
     """The first words by count. A histogram first rules out most others, which no task then needs to offer."""
-    magnitude = F.floor(4 * F.log2("count"))
+    words, magnitude = stored.where(F.length("word") <= _MAX_HELD_BYTES), F.floor(4 * F.log2("count"))
     lowest, seen = 0, 0
-    for lowest, words in sorted(vocabulary.groupBy(magnitude).count().collect(), reverse=True):
-        if (seen := seen + words) >= limit:
+    for lowest, count in sorted(words.groupBy(magnitude).count().collect(), reverse=True):
+        if (seen := seen + count) >= limit:
             break
-    return vocabulary.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    return words.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
+def _move_other_words(
+    texts: DataFrame, core: pa.Array, core_classes: np.ndarray, transitions: np.ndarray, min_count: int
+) -> DataFrame:
+    """Each word outside the core with its `count`, its `word_class`, and its `histories`: one per class at most."""
+
+    def count_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _word_slices(batches):
+            symbols = _symbols(words, _ranks(words, core), len(core))
+            histories = core_classes[np.roll(symbols, 1)[symbols == RARE]]
+            ids = words.ids[symbols[symbols != END] == RARE]
+            pairs, counts = np.unique(histories << 32 | ids, return_counts=True)
+            found = words.vocabulary.take(pairs.astype(np.int32))
+            yield pa.record_batch({"word": found, "history": pairs >> 32, "count": counts})
+
+    def choose_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, movable = np.full(len(batch), RARE), np.flatnonzero(batch["count"].to_numpy() >= min_count)
+            lengths = pc.list_value_length(batch["histories"]).to_numpy()[movable]
+            for rows in sized_slices(lengths, _HISTORIES_PER_STEP):
+                lists = (column.to_numpy() for column in batch["histories"].take(movable[rows]).flatten().flatten())
+                chosen[movable[rows]] = best_successor_classes(*lists, offsets_of(lengths[rows]), transitions, RARE)
+            yield batch.append_column("word_class", pa.array(chosen))
+
+    # A hot word would be in the core, so the slices' counts can go straight to one task per word.
+    counted = texts.mapInArrow(count_histories, "word binary, history long, count long").repartition("word")
+    listed = F.collect_list(F.struct("history", "count")).alias("histories")
+    by_word = _summed(counted, "word", "history").groupBy("word").agg(F.sum("count").alias("count"), listed)
+    return by_word.mapInArrow(choose_classes, f"{by_word.schema.toDDL()}, word_class long")
 
 
 def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -164,32 +205,35 @@ def _ranks(words: Words, known: pa.Array) -> np.ndarray:
     return pc.index_in(words.vocabulary, known).fill_null(len(known)).to_numpy().astype(np.int64)[words.ids]
 
 
-def _symbols(words: Words, ranks: np.ndarray, clustered: int) -> np.ndarray:
-    return np.insert(np.where(ranks < clustered, ranks + _PINNED, RARE), words.offsets[1:], END)
+def _symbols(words: Words, ranks: np.ndarray, core_size: int) -> np.ndarray:
+    return np.insert(np.where(ranks < core_size, ranks + _PINNED, RARE), words.offsets[1:], END)
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch], clustered: pa.Array) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(batches: Iterator[pa.RecordBatch], core: pa.Array) -> Iterator[pa.RecordBatch]:
     for words in _word_slices(batches):
-        symbols = _symbols(words, _ranks(words, clustered), len(clustered))
+        symbols = _symbols(words, _ranks(words, core), len(core))
         pairs, counts = np.unique(np.roll(symbols, 1) << 32 | symbols, return_counts=True)
         first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         yield pa.record_batch({"first": first, "second": second, "count": counts})
 
 
-def _partial_scores(words: Words, frequent: pa.Table, classes: np.ndarray, steps: np.ndarray, ends: int) -> dict:
-    """Per text, all of its scores but the terms that need the count of a word that is not held."""
-    ranks = _ranks(words, frequent["word"].combine_chunks())
-    counts = np.append(frequent["count"].to_numpy(), 0)
-    sequence = classes[_symbols(words, ranks, len(classes) - _PINNED)]
-    is_other = ranks == len(frequent)
-    others = list_sums(is_other, words.offsets).astype(np.int64)
-    stepped = list_sums(steps[np.roll(sequence, 1), sequence], offsets_of(words.counts + 1))
+def _partial_scores(words: Words, held: pa.Table, core_classes: np.ndarray, steps: np.ndarray, ends: int) -> dict:
+    """Each text's scores as if the words that are not held were unseen, and those words with their histories."""
+    ranks = _ranks(words, held["word"].combine_chunks())
+    counts, classes = np.append(held["count"].to_numpy(), 0), np.append(held["word_class"].to_numpy(), RARE)
+    symbols = _symbols(words, ranks, len(core_classes) - _PINNED)
+    histories, predicted = core_classes[np.roll(symbols, 1)], np.insert(classes[ranks], words.offsets[1:], END)
+    stepped = list_sums(steps[histories, predicted], offsets_of(words.counts + 1))
+
+    is_unheld = ranks == len(held)
+    missing = list_sums(is_unheld, words.offsets).astype(np.int64)
+    unheld = [words.vocabulary.take(words.ids[is_unheld]), histories[symbols != END][is_unheld]]
     return {
         "n_tokens": words.counts + 1,
-        "n_known": words.counts - others + (ends > 0),
+        "n_known": words.counts - missing + (ends > 0),
         "score": stepped + list_sums(np.log10(np.maximum(counts, 1))[ranks], words.offsets),
         "unigram": list_sums(np.log10(counts + 1)[ranks], words.offsets) + math.log10(ends + 1),
-        "other_words": pa.ListArray.from_arrays(
-            offsets_of(others).astype(np.int32), words.vocabulary.take(words.ids[is_other])
+        "unheld": pa.ListArray.from_arrays(
+            offsets_of(missing).astype(np.int32), pa.StructArray.from_arrays(unheld, ["word", "history"])
         ),
     }

@@ -74,6 +74,20 @@ def move_words(
     return assignment
 
 
+def best_successor_classes(
+    histories: np.ndarray, times: np.ndarray, offsets: np.ndarray, counts: np.ndarray, source: int
+) -> np.ndarray:
+    """One exchange move for each of many words of class `source`, in their role as the second of a bigram.
+
+    A word is a list of the classes that it follows, and how many `times`. It may go to any class from
+    `source` on. Gains are taken to first order, as for a word that is small beside its class: by exact
+    gains an empty class would attract all the words, each expecting to have it to itself.
+    """
+    smoothed = counts + (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 1)
+    log_shares = np.log(smoothed / smoothed.sum(axis=0))[:, source:]
+    return source + np.add.reduceat(times[:, None] * log_shares[histories], offsets[:-1]).argmax(axis=1)
+
+
 def _add(counts: np.ndarray, target: int, before: np.ndarray, after: np.ndarray, doubled: float) -> None:
     counts[:, target] += before
     counts[target] += after

@@ -24,27 +24,30 @@ def unigram_score(tokens, counts):
     return sum(math.log10((counts[token] + 1) / total) for token in tokens)
 
 
-def class_lookup(model):
-    words = [word.decode() for word in model.frequent.value["word"].to_pylist()]
-    known = {END_TOKEN: END, **dict(zip(words, model.classes[2:]))}
-    return lambda token: known.get(token, RARE)
+def class_lookups(model):
+    """A token's class as the previous word, and as the predicted one."""
+    words = [word.decode() for word in model.held.value["word"].to_pylist()]
+    core = {END_TOKEN: END, **dict(zip(words, model.core_classes[2:]))}
+    known = core | {row.word.decode(): row.word_class for row in model.others.collect()}
+    return lambda token: core.get(token, RARE), lambda token: known.get(token, RARE)
 
 
 def test_scores_equal_brute_force_whether_a_word_is_held_or_joined(spark):
     training = with_odd_rows([prose(seed, 40) for seed in range(60)] + ["y" * 100] * 50)
-    model = ClassBigramModel.fit(documents_of(spark, training), classes=4, clustered_words=20, held_words=50, sweeps=2)
-    counts, class_of = Counter(token for _, text in training for token in tokens_of(text)), class_lookup(model)
+    model = ClassBigramModel.fit(documents_of(spark, training), 4, core_words=20, sweeps=2, min_count=3, held_words=30)
+    counts = Counter(token for _, text in training for token in tokens_of(text))
+    history_of, class_of = class_lookups(model)
+    assert model.others.where(f"word_class != {RARE}").count() > 30
 
     transitions = np.zeros_like(model.transitions)
-    for _, text in training:
-        classes = [END, *map(class_of, tokens_of(text))]
-        np.add.at(transitions, (classes[:-1], classes[1:]), 1)
+    for tokens in (tokens_of(text) for _, text in training):
+        np.add.at(transitions, ([END, *map(history_of, tokens[:-1])], [*map(class_of, tokens)]), 1)
     assert (transitions == model.transitions).all()
 
     steps = model.log_steps()
 
     def log_chance(previous, token):
-        return steps[class_of(previous), class_of(token)] + (token != END_TOKEN) * math.log10(counts[token] or 1)
+        return steps[history_of(previous), class_of(token)] + (token != END_TOKEN) * math.log10(counts[token] or 1)
 
     for previous in (END_TOKEN, "w1", "unseen"):
         assert sum(10 ** log_chance(previous, token) for token in [*counts, "unseen"]) == pytest.approx(1)
@@ -59,12 +62,13 @@ def test_scores_equal_brute_force_whether_a_word_is_held_or_joined(spark):
     assert found == [pytest.approx(row) for row in in_order(expected(*row) for row in scored)]
 
 
-def test_exchange_clustering_separates_the_parts_of_speech(spark, monkeypatch):
+@pytest.mark.parametrize("core_words", [18, 14])
+def test_exchange_clustering_separates_the_parts_of_speech(spark, monkeypatch, core_words):
     monkeypatch.setattr(exchange, "WORDS_PER_GROUP", 8)
     chance = Random(1)
     kinds = [[f"{kind}{number}" for number in range(6)] for kind in ("article", "noun", "verb")]
     texts = [" ".join(chance.choice(words) for words in kinds * 3) for _ in range(300)]
-    class_of = class_lookup(ClassBigramModel.fit(documents_of(spark, enumerate(texts)), classes=6))
+    _, class_of = class_lookups(ClassBigramModel.fit(documents_of(spark, enumerate(texts)), 6, core_words))
     used = [{class_of(word) for word in words} for words in kinds]
     assert sum(map(len, used)) == len(set.union(*used))
 
