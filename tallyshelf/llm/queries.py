@@ -10,7 +10,7 @@ from tallyshelf.llm import bpe, decontamination, pii, quality_rules, sharding, s
 from tallyshelf.llm.class_model import ClassBigramModel
 from tallyshelf.llm.language_id import LanguageModel
 from tallyshelf.llm.preference_ranking import PreferenceModel, preferences_from_labels
-from tallyshelf.llm.tables import read_table, trusted_documents
+from tallyshelf.llm.tables import read_table, texts_with_trust
 
 # The quality score of a document that lies exactly on the cut.
 QUALITY_PASS_SCORE = 0.3
@@ -59,7 +59,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is close enough to those labelled good to stay."""
     documents = read_table(spark, data_dir, "documents")
-    model = quality_rules.LikelihoodRatio.fit(trusted_documents(documents, data_dir), documents)
+    model = quality_rules.LikelihoodRatio.fit(texts_with_trust(documents, data_dir), F.col("trusted"))
     return quality_rules.judge_quality(documents, model)
 
 

@@ -1,6 +1,7 @@
 """The corpus tables of a data folder: `documents`, `labels` and `benchmark`, each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyshelf.joins import lookup_side
 
@@ -9,7 +10,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def trusted_documents(documents: DataFrame, data_dir: str) -> DataFrame:
-    """Those of the documents that the folder's labels mark as being of good quality."""
-    good = read_table(documents.sparkSession, data_dir, "labels").where("quality = 1").select("doc_id")
-    return documents.join(lookup_side(good, good.count()), "doc_id", "left_semi")
+def texts_with_trust(documents: DataFrame, data_dir: str) -> DataFrame:
+    """Each document's `text`, and `trusted` where the folder's labels mark it as being of good quality."""
+    good = read_table(documents.sparkSession, data_dir, "labels").where("quality = 1")
+    trust = good.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    return documents.select("doc_id", "text").join(lookup_side(trust, good.count()), "doc_id", "left")
