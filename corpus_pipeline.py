@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.llm import bpe, decontamination, pii, quality_rules, similarity_join
-from tallyshelf.llm.tables import read_table, trusted_documents
+from tallyshelf.llm.tables import read_table, texts_with_trust
 from tallyshelf.sinks.staging import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is null, too short, repetitive, or unlike the documents that the labels call good."""
-    model = quality_rules.LikelihoodRatio.fit(trusted_documents(docs, sf_dir), docs)
+    model = quality_rules.LikelihoodRatio.fit(texts_with_trust(docs, sf_dir), F.col("trusted"))
     return quality_rules.drop_low_quality(docs, model)
 
 
