@@ -8,10 +8,9 @@ That is exact. A sequence is the BPE encoding of its text if all neighbouring to
 van der Merwe, 2023), and the pre-tokeniser looks at fewer characters than the ends must agree on.
 """
 
-import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import sized_slices, text_slices
+from tallyshelf.llm.batches import packed, sized_slices, text_slices
 from tallyshelf.llm.byte_codec import ByteCodec, load_vocabulary
 from tallyshelf.llm.expressions import doc_id, whole_text
 
 LEAF_CHARS = 16_384
 _TOKENS_PER_SLICE = 1 << 20
 
+_Outputs = Callable[[pa.ListArray, ByteCodec], dict[str, pa.Array]]
+
 
 class BytePairTokenizer:
     """A `tokenizers` JSON file of byte-level BPE; by default `byte_bpe_50k.json` in `$TOKENIZER_DIR`.
@@ -45,32 +46,19 @@ class BytePairTokenizer:
         Null and empty texts have no ids. Repeated rows and null ids get a row each. Further columns
         are ignored, and no rows give no rows.
         """
-        if leaf_chars < 1:
-            raise ValueError("a leaf must hold at least one character")
-        shared = self._shared
+        return self._encode(documents, leaf_chars, "ids array<int>", _just_ids)
 
-        def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = ByteCodec(*shared.value)
-            for batch in batches:
-                for rows in text_slices(batch["text"]):
-                    yield batch[rows].drop_columns("text").append_column("ids", codec.encode_all(batch["text"][rows]))
+    def round_trip(self, documents: DataFrame, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+        """`encode`, and from the same tasks the text that the ids are `decoded` to, and the `id_bytes`.
 
-        def join_leaves(leaves: pa.Table) -> pa.Table:
-            return _join_leaves(leaves, ByteCodec(*shared.value))
+        Those are the ids as a training file holds them: little-endian unsigned 32-bit numbers.
+        """
 
-        texts = documents.select(doc_id(), whole_text().alias("text"))
-        is_leaf = F.length("text") <= leaf_chars
-        leaves = F.posexplode(_leaves(leaf_chars)).alias("leaf", "text")
-        trees = (
-            texts.where(~is_leaf)
-            .withColumn("digest", F.sha2("text", 256))
-            .select("doc_id", "digest", leaves)
-            .repartition("doc_id", "digest", "leaf")
-            .mapInArrow(encode_leaves, "doc_id long, digest string, leaf int, ids array<int>")
-            .groupBy("doc_id", "digest")
-            .applyInArrow(join_leaves, "doc_id long, ids array<int>")
-        )
-        return texts.where(is_leaf).mapInArrow(encode_leaves, "doc_id long, ids array<int>").unionByName(trees)
+        def outputs(ids: pa.ListArray, codec: ByteCodec) -> dict:
+            id_bytes = packed(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+            return {"ids": ids, "id_bytes": id_bytes, "decoded": codec.decode_all(ids)}
+
+        return self._encode(documents, leaf_chars, "ids array<int>, id_bytes binary, decoded string", outputs)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included.
@@ -87,25 +75,47 @@ class BytePairTokenizer:
 
         return decode_ids(ids)
 
-    def with_digests(self, encoded: DataFrame) -> DataFrame:
-        """Add `n_tokens` and the SHA-256 of the `ids` and of their decoded text, by which copies can be checked."""
-        return encoded.withColumns(
-            {
-                "n_tokens": F.size("ids").cast("long"),
-                "ids_sha256": ids_sha256("ids"),
-                "decoded_sha256": F.sha2(self.decode("ids"), 256),
-            }
-        )
+    def _encode(self, documents: DataFrame, leaf_chars: int, columns: str, outputs: _Outputs) -> DataFrame:
+        """`doc_id` and the `columns` that `outputs` makes of whole texts' ids. A single leaf needs no shuffle."""
+        if leaf_chars < 1:
+            raise ValueError("a leaf must hold at least one character")
+        shared = self._shared
 
+        def encode_leaves(batches: Iterator[pa.RecordBatch], outputs: _Outputs) -> Iterator[pa.RecordBatch]:
+            codec = ByteCodec(*shared.value)
+            for batch in batches:
+                for rows in text_slices(batch["text"]):
+                    keys = {name: batch[name][rows] for name in batch.column_names if name != "text"}
+                    ids = codec.encode_all(batch["text"][rows])
+                    yield pa.record_batch(keys | outputs(ids, codec))
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256, in hex, of ids laid out as in a training file: little-endian unsigned 32-bit numbers."""
+        def join_leaves(leaves: pa.Table) -> pa.Table:
+            codec = ByteCodec(*shared.value)
+            ids = _join_leaves(leaves, codec)
+            return pa.table({"doc_id": leaves["doc_id"][: len(ids)], **outputs(ids, codec)})
+
+        texts = documents.select(doc_id(), whole_text().alias("text"))
+        is_leaf = F.length("text") <= leaf_chars
+        trees = (
+            texts.where(~is_leaf)
+            .withColumn("digest", F.sha2("text", 256))
+            .select("doc_id", "digest", F.posexplode(_leaves(leaf_chars)).alias("leaf", "text"))
+            .repartition("doc_id", "digest", "leaf")
+            .mapInArrow(lambda rows: encode_leaves(rows, _just_ids), "doc_id long, digest string, leaf int, ids array<int>")
+            .groupBy("doc_id", "digest")
+            .applyInArrow(join_leaves, f"doc_id long, {columns}")
+        )
+        single = texts.where(is_leaf).mapInArrow(lambda rows: encode_leaves(rows, outputs), f"doc_id long, {columns}")
+        return single.unionByName(trees)
 
-    @F.arrow_udf("string")
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in lists], pa.string())
 
-    return digest_ids(ids)
+def digests() -> list[Column]:
+    """What a `round_trip` boils down to: `n_tokens`, and the SHA-256 of the ids and of the decoded text."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
 
 
 def concatenate(left: np.ndarray, right: np.ndarray, codec: ByteCodec) -> np.ndarray:
@@ -126,6 +136,10 @@ def concatenate(left: np.ndarray, right: np.ndarray, codec: ByteCodec) -> np.nda
         reach *= 2
 
 
+def _just_ids(ids: pa.ListArray, _: ByteCodec) -> dict[str, pa.Array]:
+    return {"ids": ids}
+
+
 def _leaves(leaf_chars: int) -> Column:
     """`text` in 2, 4, 8 or more pieces of equal length: as few as make each at most `leaf_chars` long."""
     length = F.length("text")
@@ -134,12 +148,11 @@ def _leaves(leaf_chars: int) -> Column:
     return F.regexp_extract_all("text", F.format_string(r"[\s\S]{1,%d}+", width), 0)
 
 
-def _join_leaves(leaves: pa.Table, codec: ByteCodec) -> pa.Table:
+def _join_leaves(leaves: pa.Table, codec: ByteCodec) -> pa.ListArray:
     """Join one text's leaves. A repeated row brings each leaf once more, and is repeated in the result."""
     _, firsts = np.unique(leaves["leaf"].to_numpy(), return_index=True)
     level = [leaves["ids"][row].values.to_numpy() for row in firsts]
     while len(level) > 1:
         joined = [concatenate(left, right, codec) for left, right in zip(level[0::2], level[1::2])]
         level = joined + level[2 * len(joined) :]
-    copies = len(leaves) // len(firsts)
-    return pa.table({"doc_id": leaves["doc_id"][:copies], "ids": pa.array(level * copies, pa.list_(pa.int32()))})
+    return pa.array(level * (len(leaves) // len(firsts)), pa.list_(pa.int32()))

@@ -121,8 +121,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the text they decode to."""
-    tokenizer = bpe.BytePairTokenizer(spark)
-    return tokenizer.with_digests(tokenizer.encode(read_table(spark, data_dir, "documents"))).drop("ids")
+    encoded = bpe.BytePairTokenizer(spark).round_trip(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", *bpe.digests())
 
 
 def _in_fold(folds: int, fold: int) -> Column:
