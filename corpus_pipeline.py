@@ -37,8 +37,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids`, none for a null text, with digests of them and of the text they decode to."""
-    tokenizer = bpe.BytePairTokenizer(spark)
-    return tokenizer.with_digests(tokenizer.encode(docs))
+    return bpe.BytePairTokenizer(spark).round_trip(docs).select("doc_id", "ids", *bpe.digests())
 
 
 STAGES = [
