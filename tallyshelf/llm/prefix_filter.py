@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from tallyshelf.llm.batches import offsets_of, owners_of, run_heads, scrambled, unpacked
+from tallyshelf.llm.batches import list_sums, offsets_of, owners_of, run_heads, scrambled, unpacked
 from tallyshelf.llm.shingles import prefix_length
 
 _WORDS_PER_STEP = 1 << 20
@@ -22,7 +22,8 @@ def link_tile(tile: pa.Table, threshold: Fraction, orders: int) -> pa.Table:
     sets = np.split(shingles, offsets[1:-1])
 
     # A pair belongs to the first leader that both follow, and there to the tile of their two parts.
-    candidates = np.triu(~_meet(list(tile["earlier_leaders"].to_numpy())), 1)
+    cliques = tile["clique"].to_numpy()
+    candidates = np.triu(~_meet(list(tile["earlier_leaders"].to_numpy())) & (cliques[:, None] != cliques), 1)
     if tile["low"][0] != tile["high"][0]:
         candidates &= parts[:, None] != parts
     for order in range(orders):
@@ -39,6 +40,20 @@ def link_tile(tile: pa.Table, threshold: Fraction, orders: int) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
+def near_consensus(crowd: pa.Table, threshold: Fraction) -> pa.Table:
+    """The sets of the `target` part that lie within half the allowed distance of what most sets of part 0 hold.
+
+    Jaccard distance obeys the triangle inequality, so all such sets of all parts link with each other.
+    """
+    shingles, offsets = unpacked(crowd["shared"], np.uint64)
+    sizes, parts, targets = (crowd[name].to_numpy() for name in ("n_shingles", "part", "target"))
+    voted, votes = np.unique(shingles[parts[owners_of(offsets)] == 0], return_counts=True)
+    centre = voted[2 * votes > np.count_nonzero(parts == 0)]
+    common = list_sums(np.isin(shingles, centre), offsets).astype(np.int64)
+    is_near = _reaches(common, sizes + len(centre) - common, (1 + threshold) / 2)
+    return crowd.select(["node", "copies", "leader"]).filter(is_near & (parts == targets))
+
+
 def _reaches(part: np.ndarray, whole: np.ndarray, threshold: Fraction) -> np.ndarray:
     return part * threshold.denominator >= whole * threshold.numerator
 

@@ -11,19 +11,21 @@ Pairs never become rows:
   templates, form a class and are joined as one set.
 - Each prefix token is led by the smallest class that has it, and a set travels once to each of its
   leaders instead of once per token.
-- A leader's followers are cut into tiles of bounded size, which return link counts and a spanning
-  forest. Time is still quadratic in the number of different classes under one leader, as their links are.
+- Of very many followers, those close to their consensus form a clique, whose links are counted
+  without comparing anything.
+- The rest is cut into tiles of bounded size, which return link counts and a spanning forest. Only the
+  followers outside the clique are held against all the others.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.joins import lookup_side
 from tallyshelf.llm.components import connected_components
-from tallyshelf.llm.expressions import unused_name, whole_text
-from tallyshelf.llm.prefix_filter import link_tile
+from tallyshelf.llm.expressions import positions, unused_name, whole_text
+from tallyshelf.llm.prefix_filter import link_tile, near_consensus
 from tallyshelf.llm.shingles import ordered_sets
 from tallyshelf.sinks.staging import stage
 
@@ -60,11 +62,13 @@ def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0
             F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
         )
     )
+    followers = stage(_followers(joinable, classes))
+    cliques = stage(_cliques(joinable, followers, least))
     forest = stage(
-        _tiles(joinable, classes)
+        _tiles(joinable, followers, cliques)
         .groupBy("leader", "low", "high")
         .applyInArrow(lambda tile: link_tile(tile, least, orders), "node long, root long, links long")
-    )
+    ).unionByName(cliques)
     return (
         joinable.join(_linked_classes(classes, forest, least), "class_key", "left")
         .unionByName(sets.where(F.col("class_key").isNull()), allowMissingColumns=True)
@@ -104,30 +108,75 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return keyed.join(lookup_side(linked, count), key, "left_anti").drop(key).union(winners.drop(key, place))
 
 
-def _tiles(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each class's set, once for every tile `(leader, low, high)` in which it may find a partner."""
+def _followers(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes that have a prefix token in common with another, each with the `leaders` of those tokens."""
     postings = classes.join(sets.select("node", "prefix"), "node").select(
         "node", "copies", "n_shared", F.explode("prefix").alias("token")
     )
     leaders = postings.groupBy("token").agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
-    followers = stage(
+    return (
         postings.join(leaders.where("holders > 1"), "token")
         .groupBy("node", "copies", "n_shared")
         .agg(F.collect_set("leader").alias("leaders"))
-    ).withColumn("leader", F.explode("leaders"))
-    load = F.greatest(F.col("n_shared") / PART_SHINGLES, F.lit(1 / PART_SETS))
-    parts = followers.groupBy("leader").agg(F.least(F.ceil(F.sum(load)), F.count("*")).alias("parts"))
-    return (
-        followers.join(parts, "leader")
+    )
+
+
+def _load() -> Column:
+    """An aggregate: how many parts some followers fill."""
+    shingles = F.least(F.greatest(F.col("n_shared"), F.lit(PART_SHINGLES // PART_SETS)), F.lit(PART_SHINGLES))
+    return F.sum(shingles) / PART_SHINGLES
+
+
+def _cliques(sets: DataFrame, followers: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each class in a clique, the clique's smallest node as `root`, and its `links` to the other classes."""
+    first = followers.withColumn("leader", F.array_min("leaders")).drop("leaders")
+    crowds = first.groupBy("leader").agg(F.ceil(_load()).alias("parts")).where("parts > 1")
+    targets = F.when(F.col("part") == 0, positions(F.col("parts"))).otherwise(F.array("part"))
+    members = stage(
+        stage(first.join(crowds, "leader"))
         .join(sets.select("node", "n_shingles", "shared"), "node")
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("target", F.explode(targets))
+        .groupBy("leader", "target")
+        .applyInArrow(lambda crowd: near_consensus(crowd, threshold), "node long, copies long, leader long")
+    )
+    totals = members.groupBy("leader").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return members.join(totals, "leader").select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
+
+
+def _tiles(sets: DataFrame, followers: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each class's set, once for every tile `(leader, low, high)` in which it may find a new partner.
+
+    The members of a leader's largest clique fill parts of their own, which never meet each other.
+    """
+    seats = followers.join(cliques.select("node", "root"), "node", "left").withColumn("leader", F.explode("leaders"))
+    largest = F.max(F.when(F.col("root").isNotNull(), F.struct("load", "root")))
+    settled_load = F.zeroifnull(largest["load"])
+    parts = (
+        seats.groupBy("leader", "root")
+        .agg(_load().alias("load"))
+        .groupBy("leader")
+        .agg(
+            largest["root"].alias("largest"),
+            F.ceil(settled_load).alias("settled_parts"),
+            F.ceil(F.sum("load") - settled_load).alias("open_parts"),
+        )
+    )
+    settled, draw = F.col("root") == F.col("largest"), F.xxhash64("node")
+    part = F.when(settled, F.col("open_parts") + F.pmod(draw, "settled_parts")).otherwise(F.pmod(draw, "open_parts"))
+    parts_to_meet = F.col("open_parts") + F.when(settled, 0).otherwise(F.col("settled_parts"))
+    return (
+        seats.join(parts.where("open_parts > 0"), "leader")
+        .join(sets.select("node", "n_shingles", "shared"), "node")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(positions(parts_to_meet)))
         .select(
             "leader",
             F.least("part", "other").alias("low"),
             F.greatest("part", "other").alias("high"),
             "part",
             "node",
+            F.coalesce("root", "node").alias("clique"),
             "copies",
             "n_shingles",
             "shared",

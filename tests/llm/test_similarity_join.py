@@ -78,6 +78,20 @@ def test_a_template_filled_in_many_times_is_joined_as_one_set(spark):
     assert rows_of(similarity_groups(documents).groupBy("component_id", "n_links").count()) == [(0, 19_999, 20_000)]
 
 
+def test_a_crowd_of_different_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    chance, original, seated, tiles = Random(8), prose("crowd", 300, 9000), [], similarity_join._tiles
+    texts = [edited(original, chance, 2) for _ in range(6000)] + [edited(original, chance, 25)]
+
+    def counting(*tables):
+        seated.append(tiles(*tables).count())
+        return tiles(*tables)
+
+    monkeypatch.setattr(similarity_join, "_tiles", counting)
+    groups = similarity_groups(documents_of(spark, enumerate(texts))).groupBy("component_id", "n_links").count()
+    assert rows_of(groups) == [(0, 5999, 6000), (6000, 0, 1)]
+    assert sum(seated) < 600, "only the few that share an edit with the outsider meet it"
+
+
 def test_further_orders_spare_verifications_and_change_nothing(monkeypatch):
     chance = np.random.default_rng(1)
     sets = [np.append(7, 100 + chance.choice(10_000, 99, replace=False)) for _ in range(80)]
@@ -86,6 +100,7 @@ def test_further_orders_spare_verifications_and_change_nothing(monkeypatch):
     tile = pa.table(
         {
             "node": range(81),
+            "clique": range(81),
             "shared": [shingles.tobytes() for shingles in sets],
             "earlier_leaders": pa.array([[]] * 81, pa.list_(pa.int64())),
             **{name: [value] * 81 for name, value in constants.items()},
