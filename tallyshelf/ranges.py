@@ -49,6 +49,12 @@ class Cover:
         ends = [finest[0].first, *(end for gap in widest for end in gap), finest[-1].last]
         return cls(tuple(zip(ends[0::2], ends[1::2])), sum(bucket.rows for bucket in finest))
 
+    @classmethod
+    def of_ids(cls, frame: DataFrame, column: str) -> Cover:
+        """`of` for unique values. If they fill a quarter of their range, no gap is worth looking for."""
+        first, last, rows = frame.agg(F.min(column), F.max(column), F.count(column)).collect()[0]
+        return cls(((first, last),), rows) if rows and last - first < 4 * rows else cls.of(frame, column)
+
     @classmethod
     def since(cls, first: int) -> Cover:
         return cls(((first, 2**63 - 1),))

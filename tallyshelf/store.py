@@ -77,12 +77,12 @@ class Store:
     def during(self, period: Period) -> Store:
         """Keep the orders placed in a period.
 
-        Items carry no date, so the join alone would shuffle all of history. One small job finds
+        Items carry no date, so the join alone would shuffle all of history. A small job finds
         a few ranges that hold the kept order ids instead. As ids are given on entry the ranges are
         narrow, and the scan of the items skips every row group outside them.
         """
         orders = self.orders.where(period.contains(F.col("order_date")))
-        ids = Cover.of(orders, "order_id")
+        ids = Cover.of_ids(orders, "order_id")
         return replace(self, orders=orders, items=self.items.where(ids.contains("order_id")), order_count=ids.rows)
 
     def with_items(self, items: DataFrame) -> Store:
