@@ -128,7 +128,7 @@ def features(candidate: Column) -> Column:
         F.ascii(F.regexp_extract(value, "[0-9]", 0)) % 47,
         *(F.regexp_count(value, F.lit(mark)) for mark in (" ", r"\.", "-", "/", ":", "@", r"[\[(]", r"\bdot\b")),
         F.when(kind == KINDS.index("iban"), _passes_mod_97(value)).otherwise(
-            (kind == KINDS.index("card")) & _passes_luhn(value)
+            (kind == KINDS.index("card")) & F.length(_digits(value)).between(13, 19) & _passes_luhn(value)
         ),
         value.rlike(r"^(?:19|20)[0-9]{2}[ ./-]|[./][0-9]{2}[./](?:19|20)[0-9]{2}$"),
         before.rlike(r"[\p{L}0-9]\z|[0-9)][ ./:-]\z"),
