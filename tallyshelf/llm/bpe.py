@@ -25,6 +25,7 @@ from tallyshelf.llm.expressions import doc_id, whole_text
 
 LEAF_CHARS = 16_384
 _TOKENS_PER_SLICE = 1 << 20
+_ENCODED_LEAF = "doc_id long, digest string, leaf int, ids array<int>"
 
 _Outputs = Callable[[pa.ListArray, ByteCodec], dict[str, pa.Array]]
 
@@ -101,7 +102,7 @@ class BytePairTokenizer:
             .withColumn("digest", F.sha2("text", 256))
             .select("doc_id", "digest", F.posexplode(_leaves(leaf_chars)).alias("leaf", "text"))
             .repartition("doc_id", "digest", "leaf")
-            .mapInArrow(lambda rows: encode_leaves(rows, _just_ids), "doc_id long, digest string, leaf int, ids array<int>")
+            .mapInArrow(lambda rows: encode_leaves(rows, _just_ids), _ENCODED_LEAF)
             .groupBy("doc_id", "digest")
             .applyInArrow(join_leaves, f"doc_id long, {columns}")
         )
