@@ -51,7 +51,10 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE, max_bytes: int
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows that hold at most `max_bytes` of text before their last row."""
-    return sized_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    for rows in sized_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes):
+        yield rows
+        # Arrow keeps what it frees, where NumPy cannot use it and an idle worker would sit on it.
+        pa.default_memory_pool().release_unused()
 
 
 def sized_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
