@@ -8,14 +8,11 @@ is joined to the latest earlier message that wrote it, and votes for that messag
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.expressions import fields_once, let, whole_text
+from tallyshelf.llm.expressions import whole_text
+from tallyshelf.llm.quote_levels import parse_quotes
 from tallyshelf.operators.ranking import rank_all, rank_within
 from tallyshelf.sinks.staging import stage
 
-_MARKS = r"^(?:[ \t]*+>)*+"
-# The verbs of lines like "On Monday, Ada wrote:".
-_ATTRIBUTION = r"(?i)(?:wrote|writes|schrieb|a écrit|escribió)[^:]{0,80}:\s*$"
-_SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
 # A passage that very many messages share is matched among this many consecutive messages at a time.
 SPAN_MESSAGES = 4096
 
@@ -37,9 +34,9 @@ def link_replies(messages: DataFrame, min_share: float = 0.4, span_messages: int
     """
     identity = ["sent_at", "message_id", "role", "digest"]
     parsed = stage(
-        messages.select(
-            "message_id", "sent_at", "role", F.xxhash64(whole_text()).alias("digest"), fields_once(_parse(whole_text()))
-        ).withColumn("row", F.monotonically_increasing_id())
+        messages.select("message_id", "sent_at", "role", whole_text().alias("raw"))
+        .withColumns({"digest": F.xxhash64("raw"), "parsed": parse_quotes(F.col("raw"))})
+        .select(*identity, "parsed.*", F.monotonically_increasing_id().alias("row"))
     )
     distinct = parsed.groupBy(*identity).agg(F.min("row").alias("row"))
     in_time = stage(rank_all(distinct, identity).select("row", "message_id", F.col("rank").alias("node")))
@@ -84,45 +81,6 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     )
 
 
-def _parse(text: Column) -> Column:
-    """A message's own `text`, and `(level, passage, letters)` for the `passages` of every level, 0 included."""
-
-    def leveled(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _MARKS, "").alias("content"))
-
-    def without_attributions(lines: Column) -> Column:
-        def introduces_quote(line: Column, at: Column) -> Column:
-            following = F.when(F.get(lines, at + 1)["content"].rlike(r"\S"), at + 1).otherwise(at + 2)
-            return F.get(lines, following)["level"] > line["level"]
-
-        return F.filter(
-            lines, lambda line, at: ~(introduces_quote(line, at) & line["content"].rlike(_ATTRIBUTION)).eqNullSafe(True)
-        )
-
-    def described(lines: Column) -> Column:
-        own = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["content"], "\n")
-        passages = F.flatten(F.transform(F.array_distinct(lines["level"]), lambda level: _passages(lines, level)))
-        return F.struct(F.btrim(own, F.lit(" \t\n")).alias("text"), passages.alias("passages"))
-
-    return let(let(F.transform(F.split(text, r"\r?\n"), leveled), without_attributions), described)
-
-
-def _passages(lines: Column, level: Column) -> Column:
-    def flowing(line: Column) -> Column:
-        return F.when((line["level"] == level) & line["content"].rlike(r"\S"), line["content"]).otherwise("\n")
-
-    def hashed(passage: Column) -> Column:
-        return F.struct(level.alias("level"), F.xxhash64(passage).alias("passage"), F.length(passage).alias("letters"))
-
-    cut = let(
-        F.lower(F.array_join(F.transform(lines, flowing), " ")),
-        lambda unwrapped: F.concat(F.split(unwrapped, "\n"), F.split(unwrapped, _SENTENCE_BREAK)),
-    )
-    normalised = F.transform(cut, lambda passage: F.regexp_replace(passage, r"[^\p{L}\p{N}]+", ""))
-    return F.transform(F.array_remove(F.array_distinct(normalised), ""), hashed)
-
-
 def _with_writers(passages: DataFrame, span_messages: int) -> DataFrame:
     """The quoted passages, each with the latest earlier message that has it unquoted, or null.
 
