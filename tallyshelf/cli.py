@@ -14,6 +14,7 @@ from tallyshelf.jobs import (
     anomalies,
     baselines,
     case_log,
+    compaction,
     daily_sales,
     forecast,
     load,
@@ -61,6 +62,7 @@ JOBS: dict[str, Callable[..., Output]] = {
     "backfill-anomalies": anomalies.backfill,
     "log-anomaly-cases": case_log.run,
     "merge-daily-sales": daily_sales.run,
+    "compact-lines": compaction.run,
     "roll-baselines": baselines.run,
     "predict-demand": scoring.predict_demand,
     "score-stock": scoring.score_stock,
@@ -85,6 +87,8 @@ STREAMS: dict[str, type[Stream]] = {
 OPTIONS = {
     "data_dir": {"help": "folder with the input tables"},
     "output_dir": {"help": "folder to write to"},
+    "table_dir": {"help": "folder of the stored feed lines: order_feed/accepted under the ingest's output"},
+    "target_bytes": {"type": int, "help": "size to which small files are merged (default %(default)s)"},
     "connection_file": {"type": Path, "help": 'JSON file with the JDBC "url" and "properties"'},
     "as_of": {"type": datetime.fromisoformat, "help": "moment of the run in UTC; now if left out"},
     "start": {"type": datetime.fromisoformat, "help": "first moment to include, in UTC"},

@@ -8,6 +8,7 @@ AVERAGE_DAYS = 7
 TOP_PRODUCTS = 10
 Z_THRESHOLD = 3.0
 LOW_STOCK_THRESHOLD = 10
+TARGET_FILE_BYTES = 128 << 20
 
 # Placeholders for the addresses of the report's covering email.
 REPORT_SENDER = "analytics@example.com"

@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyshelf.defaults import TARGET_FILE_BYTES
 from tallyshelf.functions.money import to_amount
-from tallyshelf.jobs import load
+from tallyshelf.jobs import compaction, load
 from tallyshelf.operators import feed, orders, quality
 from tallyshelf.operators.sales import line_details
 from tallyshelf.periods import Period, midnight
@@ -72,3 +73,22 @@ def feed_reconciliation(
 def late_line_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's report as it was issued, beside the figures after all late lines arrived."""
     return feed.restatements(ORDER_FEED.read(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def stored_lines_compaction_job(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    target_bytes: int = TARGET_FILE_BYTES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the feed by day of arrival and compact its closed days; return each day's lines and files."""
+    output_dir = output_path(spark, output_dir)
+    table_dir = f"{output_dir}/stored_lines"
+    compaction.store_landed_feed(spark, data_dir, table_dir)
+    report = compaction.run(spark, table_dir, output_dir, as_of, target_bytes)["compaction"]
+    return (
+        compaction.stored_days(spark, table_dir)
+        .join(report, "sale_date")
+        .select("sale_date", "is_closed", "line_count", "delivery_days", "revenue", "files_before", "files_after")
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import ExitStack
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +41,11 @@ class Folder:
 
     def matches(self, pattern: str) -> list[str]:
         """The full paths of the entries that match a glob pattern below the folder."""
-        system, path = (self / pattern)._resolve()
-        return [entry.getPath().toString() for entry in system.globStatus(path) or []]
+        return [entry.getPath().toString() for entry in self._glob(pattern)]
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern below the folder, by full path."""
+        return {entry.getPath().toString(): entry.getLen() for entry in self._glob(pattern)}
 
     def files(self) -> DataFrame:
         """The `path`, `uri`, `length` and time `modified`, in microseconds, of each data file. None is opened."""
@@ -58,6 +61,16 @@ class Folder:
     def is_marked(self, name: str) -> bool:
         return (self / name).exists()
 
+    def write_text(self, name: str, text: str) -> None:
+        system, path = (self / name)._resolve()
+        with closing(system.create(path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        system, path = (self / name)._resolve()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def new_temporary_child(self, scope: ExitStack | None = None) -> Folder:
         """Make a subfolder with a fresh name, which is removed when the scope or the application ends."""
         child = self / f"tallyshelf-{uuid.uuid4().hex}"
@@ -78,6 +91,10 @@ class Folder:
         """The Parquet rows in the folder; none if nothing was written yet."""
         return self.spark.read.schema(schema).parquet(*([self.path] if self.exists() else []))
 
+    def _glob(self, pattern: str):
+        system, path = (self / pattern)._resolve()
+        return system.globStatus(path) or []
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(str(self.path))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -13,9 +13,9 @@ from tallyshelf.ranges import Cover
 from tallyshelf.session import side_by_side
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
+from tallyshelf.sinks.packing import BATCH, DayFiles, PackedTable
 from tallyshelf.sinks.staging import persisted
-
-BATCH = "batch_id"
+from tallyshelf.sources.tables import ORDER_FEED
 
 # The locator as a whole number, because Parquet scans do not skip by zone-less times.
 _POSITION = "_position"
@@ -61,20 +61,30 @@ class Ledger:
         date_column = self.table.date_column
         rows = unseen.select(*self._columns.names, self._position().alias(_POSITION))
         self._withdraw_earlier_attempt(rows.drop(date_column), batch_id)
-        (
-            rows.hint("rebalance", date_column)
-            .withColumn(BATCH, F.lit(batch_id))
-            .sortWithinPartitions(date_column, BATCH, _POSITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(date_column, BATCH)
-            .parquet(self.table.folder.path)
-        )
+        self._write(rows.hint("rebalance", date_column).withColumn(BATCH, F.lit(batch_id)))
         return self._dates_of(batch_id)
 
+    def store_history(self, rows: DataFrame, delivered_on: Column) -> None:
+        """Fill a ledger to which nothing was appended yet, with one batch for each date of delivery.
+
+        These batches get negative ids, such as -20250630, which no stream will use.
+        """
+        batch_id = -F.date_format(delivered_on, "yyyyMMdd").cast("bigint")
+        columns = [*self._columns.names, self._position().alias(_POSITION), batch_id.alias(BATCH)]
+        distinct = rows.select(columns).dropDuplicates(list(self.key))
+        self._write(distinct.hint("rebalance", self.table.date_column, BATCH))
+
+    def compact(self, days: Sequence[DayFiles], target_bytes: int) -> list[date]:
+        """Merge the small files of some dates, still sorted by the locator, and return the dates that needed it."""
+        return self.stored.compact(days, target_bytes, _POSITION)
+
+    @property
+    def stored(self) -> PackedTable:
+        return PackedTable(self.table, f"{self.schema}, {BATCH} bigint, {_POSITION} bigint")
+
     def read(self, days: Sequence[date] | None = None, within: Cover | None = None) -> DataFrame:
         """The stored rows, with the `batch_id` that brought each: all, or those of some dates and locators."""
-        rows = self.table.read(f"{self.schema}, {BATCH} bigint, {_POSITION} bigint", days)
+        rows = self.stored.read(days)
         return (rows if within is None else rows.where(within.contains(_POSITION))).drop(_POSITION)
 
     def read_batch(self, days: Sequence[date], batch_id: int) -> DataFrame:
@@ -93,6 +103,15 @@ class Ledger:
         is_time = self._columns[self.locator].dataType == TimestampNTZType()
         return epoch_seconds(F.col(self.locator)) if is_time else F.col(self.locator)
 
+    def _write(self, rows: DataFrame) -> None:
+        (
+            rows.sortWithinPartitions(self.table.date_column, BATCH, _POSITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.table.date_column, BATCH)
+            .parquet(self.table.folder.path)
+        )
+
     def _folder(self, day: date, batch_id: int) -> Folder:
         return self.table.partition(day) / f"{BATCH}={batch_id}"
 
@@ -113,3 +132,9 @@ def line_ledger(folder: Folder) -> Ledger:
     schema = """line_id bigint, received_at timestamp_ntz, order_id bigint, product_id bigint, quantity int,
         revenue_ticks bigint, sale_date date"""
     return Ledger(DatedTable(folder, "sale_date"), schema, locator="received_at")
+
+
+def full_line_ledger(folder: Folder) -> Ledger:
+    """A ledger of feed lines by sale day, with every field that the tills send."""
+    schema = f"{ORDER_FEED.schema.toDDL()}, line_total double, sale_date date"
+    return Ledger(DatedTable(folder, "sale_date"), schema, locator="received_at")

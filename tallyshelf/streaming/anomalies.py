@@ -14,7 +14,8 @@ from tallyshelf.functions.zscore import z_above, z_score
 from tallyshelf.operators import anomalies, feed
 from tallyshelf.periods import Period
 from tallyshelf.sinks.dated import DatedTable
-from tallyshelf.sinks.ledger import BATCH, Ledger, line_ledger
+from tallyshelf.sinks.ledger import Ledger, line_ledger
+from tallyshelf.sinks.packing import BATCH
 from tallyshelf.sinks.totals import DailyTotals
 from tallyshelf.sources.tables import ORDER_FEED
 from tallyshelf.store import Store

@@ -16,7 +16,8 @@ from tallyshelf.operators.forecast import reorder_forecast
 from tallyshelf.periods import DAY, Period, midnight
 from tallyshelf.session import side_by_side
 from tallyshelf.sinks.dated import DatedTable
-from tallyshelf.sinks.ledger import BATCH, Ledger, line_ledger
+from tallyshelf.sinks.ledger import Ledger, full_line_ledger, line_ledger
+from tallyshelf.sinks.packing import BATCH
 from tallyshelf.sinks.snapshot import SnapshotTable
 from tallyshelf.sinks.staging import persisted, stage
 from tallyshelf.sinks.totals import DailyTotals
@@ -34,8 +35,7 @@ class FeedIngest(Stream):
 
     @property
     def accepted(self) -> Ledger:
-        schema = f"{ORDER_FEED.schema.toDDL()}, line_total double, sale_date date"
-        return Ledger(DatedTable(self.folder / "accepted", "sale_date"), schema, locator="received_at")
+        return full_line_ledger(self.folder / "accepted")
 
     @property
     def quarantine(self) -> Ledger:

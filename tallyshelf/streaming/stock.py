@@ -16,7 +16,8 @@ from tallyshelf.ranges import Cover
 from tallyshelf.session import side_by_side
 from tallyshelf.sinks.dated import DatedTable, StampedTable
 from tallyshelf.sinks.files import Folder
-from tallyshelf.sinks.ledger import BATCH, Ledger
+from tallyshelf.sinks.ledger import Ledger
+from tallyshelf.sinks.packing import BATCH
 from tallyshelf.sinks.snapshot import SnapshotTable
 from tallyshelf.sinks.staging import persisted, stage
 from tallyshelf.sources.tables import INVENTORY_POLLS, ORDER_FEED
