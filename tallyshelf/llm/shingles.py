@@ -1,8 +1,7 @@
 """Each document's set of word shingles, ordered by how many documents of the corpus hold them.
 
-A shuffle row per shingle would be many times the size of the texts. Instead the corpus is dealt into
-blocks. Each block sends its distinct shingles, packed, to the buckets that count them, and gets one
-byte back for each. So a shingle that every document holds reaches its bucket once per block.
+The corpus is dealt into blocks. Each block sends its distinct shingles off to be counted, and orders its
+sets by the answers. Shingles are made twice rather than stored, as they are larger than their text.
 """
 
 import math
@@ -14,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import offsets_of, packed, ranges, run_heads, scrambled, split_words, unpacked
+from tallyshelf.llm.batches import offsets_of, ranges, run_heads, scrambled, split_words
 from tallyshelf.llm.expressions import doc_id, whole_text
+from tallyshelf.llm.frequencies import MESSAGES, Routes, levels_in
 
 _BLOCKS_PER_BUCKET = 3
 # What a row weighs in a block besides its text, so that short texts cannot crowd one.
@@ -39,23 +39,16 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction, block_by
     texts = documents.select(doc_id(), whole_text().alias("text"))
     weight = texts.agg(F.sum(F.octet_length("text") + F.lit(_ROW_BYTES).cast("long"))).first()[0] or 0
     blocks = weight // block_bytes + 1
-    buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
+    routes = Routes.to_at_least(math.ceil(blocks / _BLOCKS_PER_BUCKET))
     dealt = texts.withColumn("text_hash", F.xxhash64("text")).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(blocks))
     )
-    frequencies = (
-        dealt.groupBy("block")
-        .applyInArrow(
-            lambda block: _count_block(block, width, buckets), "bucket long, sender long, cells binary, counts binary"
-        )
-        .groupBy("bucket")
-        .applyInArrow(_answer_bucket, "bucket long, sender long, levels binary")
-    )
+    messages = dealt.groupBy("block").applyInArrow(lambda block: _count_block(block, width, routes), MESSAGES)
     return (
         dealt.groupBy("block")
-        .cogroup(frequencies.groupBy("sender"))
+        .cogroup(routes.answers(messages).groupBy("sender"))
         .applyInArrow(
-            lambda block, answers: _order_block(block, answers, width, buckets, threshold),
+            lambda block, answers: _order_block(block, answers, width, routes, threshold),
             "doc_id long, text_hash long, n_shingles long, n_shared long, shared binary, prefix array<long>",
         )
     )
@@ -75,39 +68,16 @@ def _shingle_sets(block: pa.Table, width: int) -> list[np.ndarray]:
     return [found[run_heads(found)] for found in in_order]
 
 
-def _cells(sets: list[np.ndarray], buckets: int) -> np.ndarray:
-    """Where shingles are counted: a bucket and 32 bits. A collision only makes one look more frequent."""
-    return (np.concatenate(sets) % np.uint64(buckets << 32)).astype(np.int64)
-
-
-def _count_block(block: pa.Table, width: int, buckets: int) -> pa.Table:
-    cells, counts = np.unique(_cells(_shingle_sets(block, width), buckets), return_counts=True)
-    starts = np.flatnonzero(run_heads(cells >> 32))
-    offsets = np.append(starts, len(cells))
-    return pa.table(
-        {
-            "bucket": cells[starts] >> 32,
-            "sender": pa.repeat(block["block"][0], len(starts)),
-            "cells": packed(cells.astype(np.uint32), offsets),
-            "counts": packed(counts.astype(np.uint32), offsets),
-        }
-    )
-
-
-def _answer_bucket(messages: pa.Table) -> pa.Table:
-    """Answer each cell with its frequency on a logarithmic scale, where 0 means a single document."""
-    cells, offsets = unpacked(messages["cells"], np.uint32)
-    _, cell = np.unique(cells, return_inverse=True)
-    totals = np.bincount(cell, unpacked(messages["counts"], np.uint32)[0])
-    levels = np.minimum(6 * np.log2(totals), 255).astype(np.uint8)
-    return messages.select(["bucket", "sender"]).append_column("levels", packed(levels[cell], offsets))
+def _count_block(block: pa.Table, width: int, routes: Routes) -> pa.Table:
+    cells, counts = np.unique(routes.cells(np.concatenate(_shingle_sets(block, width))), return_counts=True)
+    return routes.messages(block["block"][0].as_py(), cells, counts)
 
 
-def _order_block(block: pa.Table, answers: pa.Table, width: int, buckets: int, threshold: Fraction) -> pa.Table:
+def _order_block(block: pa.Table, answers: pa.Table, width: int, routes: Routes, threshold: Fraction) -> pa.Table:
     sets = _shingle_sets(block, width)
     sizes = np.array([len(shingles) for shingles in sets])
-    _, cell = np.unique(_cells(sets, buckets), return_inverse=True)
-    levels = unpacked(answers.sort_by("bucket")["levels"], np.uint8)[0][cell]
+    _, cell = np.unique(routes.cells(np.concatenate(sets)), return_inverse=True)
+    levels = levels_in(answers)[cell]
     counts, shared, prefixes = ([None] * len(sets) for _ in range(3))
     for row, (shingles, level) in enumerate(zip(sets, np.split(levels, offsets_of(sizes)[1:-1]))):
         count = int(np.count_nonzero(level))

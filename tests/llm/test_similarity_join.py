@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyshelf.llm import prefix_filter, similarity_join
+from tallyshelf.llm import frequencies, prefix_filter, similarity_join
 from tallyshelf.llm.components import connected_components
 from tallyshelf.llm.queries import similar_documents
 from tallyshelf.llm.similarity_join import drop_near_duplicates, similarity_groups
@@ -47,6 +47,7 @@ def test_groups_and_link_counts_equal_brute_force(spark, monkeypatch, width, per
     if small_pieces:
         monkeypatch.setattr(similarity_join, "PART_SETS", 8)
         monkeypatch.setattr(similarity_join, "BLOCK_BYTES", 9000)
+        monkeypatch.setattr(frequencies, "FAN_OUT", 6)
     chance, shared_passage = Random(width), prose("shared", 60)
     originals = [prose(seed, chance.choice([8, 40, 120]), 9000) for seed in range(8)]
     texts = [edited(chance.choice(originals), chance, chance.randrange(5)) for _ in range(200)]
