@@ -2,19 +2,22 @@
 
 The corpus is cut into shards where it lies, without a shuffle. Each task sorts a shard's suffixes and
 binary-searches every suffix of every benchmark item in them. The benchmark reaches the tasks in
-blocks of bounded size, with one pass over the corpus per block.
+blocks of bounded size, with one pass over the corpus per block. A pass stores its findings, never texts.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.joins import lookup_side
 from tallyshelf.llm.batches import Words, offsets_of, owners_of, ranges, run_heads, split_words, text_slices
-from tallyshelf.llm.expressions import doc_id, unused_name, whole_text
+from tallyshelf.llm.expressions import doc_id, row_key, unused_name, whole_text
 from tallyshelf.llm.suffix_array import SuffixArray
 from tallyshelf.sinks.staging import stage
 
@@ -46,9 +49,26 @@ def benchmark_overlap(
     documents and null document ids get a row each. Items with one id are listed once; an item with a
     null id hits words but is not listed. Further columns are ignored; an empty benchmark hits nothing.
     """
-    searched, name = _search(documents.select(doc_id(), "text"), benchmark, window, block_bytes)
-    found = searched.select("doc_id", f"{name}.*").withColumn("passages", F.sort_array("passages"))
-    return found.select(
+
+    def findings(overlap: Column) -> DataFrame:
+        searched = documents.select(doc_id(), row_key().alias("key"), overlap.alias("overlap"))
+        return searched.select("doc_id", "key", "overlap.*")
+
+    first, *others = _blocks(benchmark, block_bytes)
+    found = findings(_overlap(_shared(first), window))
+    if others:
+        more = (
+            _stored_passes(others, window, findings)
+            .groupBy("key")
+            .agg(
+                F.max("longest").alias("other_longest"),
+                F.flatten(F.collect_set(F.struct("block", "passages"))["passages"]).alias("other_passages"),
+            )
+        )
+        found = found.join(more, "key").withColumns(
+            {"longest": F.greatest("longest", "other_longest"), "passages": F.concat("passages", "other_passages")}
+        )
+    return found.withColumn("passages", F.sort_array("passages")).select(
         "doc_id",
         "n_words",
         _covered_words(F.col("passages")).alias("n_hit"),
@@ -63,36 +83,45 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, in which `benchmark_overlap` finds no hit."""
-    searched, name = _search(documents, benchmark, window, block_bytes)
-    return searched.where(F.size(F.col(name)["passages"]) == 0).drop(name)
+    key = unused_name(documents, "row_key")
 
+    def contaminated(overlap: Column) -> DataFrame:
+        return documents.where(F.size(overlap["passages"]) > 0).select(row_key().alias(key))
 
-def _search(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> tuple[DataFrame, str]:
-    """The documents with their overlap in a new column, and its name."""
-    if window < 1:
-        raise ValueError("a window must have at least one word")
+    first, *others = _blocks(benchmark, block_bytes)
+    clean = documents.where(F.size(_overlap(_shared(first), window)["passages"]) == 0)
+    if not others:
+        return clean
+    hits = _stored_passes(others, window, contaminated).select(key)
+    return clean.withColumn(key, row_key()).join(lookup_side(hits, hits.count()), key, "left_anti").drop(key)
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into one or more blocks of about `block_bytes` at most."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     blocks = size // block_bytes + 1
-    name, newer = unused_name(documents, "overlap"), unused_name(documents, "newer_overlap")
-
-    def overlap(block: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return _searcher(chosen, window)(whole_text())
-
-    searched = documents.withColumn(name, overlap(0))
-    for block in range(1, blocks):
-        merged = (
-            F.col(name)
-            .withField("longest", F.greatest(f"{name}.longest", f"{newer}.longest"))
-            .withField("passages", F.concat(f"{name}.passages", f"{newer}.passages"))
-        )
-        searched = stage(searched).withColumn(newer, overlap(block)).withColumn(name, merged).drop(newer)
-    return searched, name
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def _shared(block: DataFrame) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(block.toArrow())
+
 
+def _stored_passes(blocks: list[DataFrame], window: int, result: Callable[[Column], DataFrame]) -> DataFrame:
+    """What `result` makes of the overlap with each `block`. A block leaves the executors when its pass is stored."""
+    passes = []
+    for number, block in enumerate(blocks):
+        shared = _shared(block)
+        passes.append(stage(result(_overlap(shared, window))).withColumn("block", F.lit(number)))
+        shared.destroy()
+    return reduce(DataFrame.union, passes)
 
-def _searcher(items: DataFrame, window: int) -> Callable[[Column], Column]:
-    shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
+
+def _overlap(shared: Broadcast, window: int) -> Column:
+    """What a row's `text` has in common with a block of items."""
+    if window < 1:
+        raise ValueError("a window must have at least one word")
 
     @F.arrow_udf(_OVERLAP)
     def search_shards(texts: pa.Array) -> pa.Array:
@@ -101,7 +130,7 @@ def _searcher(items: DataFrame, window: int) -> Callable[[Column], Column]:
         shards = (split_words(texts[rows], SEPARATORS) for rows in text_slices(texts))
         return pa.concat_arrays([_search_shard(shard, item_words, item_ids, window) for shard in shards])
 
-    return search_shards
+    return search_shards(whole_text())
 
 
 def _search_shard(shard: Words, items: Words, item_ids: pa.Array, window: int) -> pa.StructArray:

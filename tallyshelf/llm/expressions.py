@@ -20,6 +20,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def row_key() -> Column:
+    """What finds a row again in another pass: its id and a hash of its text. It is never null."""
+    return F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as a single literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.joins import lookup_side
 from tallyshelf.llm.components import connected_components
-from tallyshelf.llm.expressions import positions, unused_name, whole_text
+from tallyshelf.llm.expressions import positions, row_key, unused_name
 from tallyshelf.llm.prefix_filter import link_tile, near_consensus
 from tallyshelf.llm.shingles import ordered_sets
 from tallyshelf.sinks.staging import stage
@@ -98,7 +98,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
         )
     )
     count = linked.count()
-    keyed = documents.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64(whole_text())))
+    keyed = documents.withColumn(key, row_key())
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
     winners = (
         keyed.join(lookup_side(linked.where(wins), count), key, "left_semi")

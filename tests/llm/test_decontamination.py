@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyshelf.llm import decontamination
 from tallyshelf.llm.batches import split_words
 from tallyshelf.llm.decontamination import BLOCK_BYTES, benchmark_overlap, drop_contaminated
 from tallyshelf.llm.queries import benchmark_contamination
@@ -89,3 +90,20 @@ def test_only_documents_with_a_hit_go(spark):
     assert kept.dtypes == documents.dtypes
     assert rows_of(kept, "doc_id") == [(2,), (3,), (3,)]
     assert drop_contaminated(documents, benchmark_of(spark, [])).count() == 4
+
+
+def test_a_benchmark_of_several_blocks_drops_every_hit_and_stores_no_text(spark, monkeypatch):
+    stored, stage = [], decontamination.stage
+
+    def recording(rows):
+        stored.append(rows.columns)
+        return stage(rows)
+
+    monkeypatch.setattr(decontamination, "stage", recording)
+    items = [(number, f"question q{number}") for number in range(9)]
+    clean = [(None, "no question"), (0, "the same id as a hit"), (20, None), (20, None)]
+    documents = documents_of(spark, [*items, (None, items[0][1]), *clean])
+    kept = drop_contaminated(documents, benchmark_of(spark, items), block_bytes=40)
+    assert kept.dtypes == documents.dtypes
+    assert rows_of(kept, "doc_id", "text") == clean
+    assert len(stored) == 2 and not any("text" in columns for columns in stored)
