@@ -58,7 +58,11 @@ def assign_shards(
             F.sum("size").alias("bytes"), F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")
         )
     )
-    placed = rows.join(stage(_place(groups, shards, lane_groups)), _GROUP).drop(*_GROUP)
+    heavy, light = _place(groups, shards, lane_groups)
+    # The rows of a heavy group learn their shard where they lie, so they never meet in one task.
+    looked_up = rows.join(F.broadcast(heavy), _GROUP, "left")
+    others = looked_up.where("shard IS NULL").drop("shard").join(stage(light), _GROUP)
+    placed = looked_up.where("shard IS NOT NULL").unionByName(others).drop(*_GROUP)
     ranked = rank_within(placed, ["shard"], ["doc_id", "text_crc32", "size", "n_tokens"])
     return ranked.select("doc_id", "size", "n_tokens", "text_crc32", "shard", (F.col("rank") - 1).alias("slot"))
 
@@ -115,7 +119,8 @@ def _cut_oversized(measured: DataFrame, shards: int) -> DataFrame:
     return measured.join(F.broadcast(stage(oversized)), "digest", "left").withColumn("piece", piece).drop("pieces")
 
 
-def _place(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
+def _place(groups: DataFrame, shards: int, lane_groups: int) -> tuple[DataFrame, DataFrame]:
+    """The shards of the few heavy groups, and those of all others."""
     count, *totals = groups.agg(F.count("*"), *(F.coalesce(F.sum(name), F.lit(0)) for name in WEIGHTS)).first()
     room = np.tile(np.maximum(totals, 1) / shards, (shards, 1))
     is_heavy = F.greatest(*(F.col(name) / float(size) for name, size in zip(WEIGHTS, room[0]))) > HEAVY_SHARE
@@ -132,7 +137,7 @@ def _place(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
 
     lanes = groups.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64(*_GROUP), F.lit(count // lane_groups + 1)))
     placed_first = groups.sparkSession.createDataFrame(heavy.append_column("shard", pa.array(bins)), _PLACES)
-    return lanes.groupBy("lane").applyInArrow(pack_lane, _PLACES).unionByName(placed_first)
+    return placed_first, lanes.groupBy("lane").applyInArrow(pack_lane, _PLACES)
 
 
 def _in_order(groups: pa.Table) -> tuple[pa.Table, np.ndarray]:

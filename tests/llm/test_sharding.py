@@ -3,7 +3,9 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tallyshelf.llm import sharding
 from tallyshelf.llm.queries import balanced_shards
 from tallyshelf.llm.sharding import assign_shards, pack, write_shards
 from tests.building import rows_of
@@ -54,6 +56,21 @@ def test_only_a_group_that_no_shard_can_hold_is_spread(spark):
     assert sum(any(2000 <= row.doc_id < 2400 for row in rows) for rows in shards.values()) == 1
 
 
+def test_the_rows_of_a_heavy_group_do_not_meet_in_one_task(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    task_rows, rank_within = [], sharding.rank_within
+
+    def counting(placed, *order):
+        task_rows.extend(count for _, count in placed.groupBy(F.spark_partition_id()).count().collect())
+        return rank_within(placed, *order)
+
+    monkeypatch.setattr(sharding, "rank_within", counting)
+    half_empty = "if(id % 2 = 0, '', md5(bin(id))) AS text"
+    placed = assign_shards(spark.range(6000, numPartitions=6).selectExpr("id AS doc_id", half_empty), shards=4)
+    assert rows_of(placed.where("size = 1").groupBy("shard").count(), "count") == [(3000,)]
+    assert sum(task_rows) == 6000 and max(task_rows) < 3000
+
+
 def test_a_demand_goes_where_the_dot_product_is_highest():
     capacity = np.array([[10, 9, 1], [10, 1, 9]])
     assert pack(np.array([[10, 1, 9], [10, 9, 1]]), capacity).tolist() == [1, 0]
