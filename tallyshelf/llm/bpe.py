@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.batches import packed, sized_slices, text_slices
 from tallyshelf.llm.byte_codec import ByteCodec, load_vocabulary
-from tallyshelf.llm.expressions import doc_id, whole_text
+from tallyshelf.llm.expressions import doc_id, positions, whole_text
 
 LEAF_CHARS = 16_384
 _TOKENS_PER_SLICE = 1 << 20
-_ENCODED_LEAF = "doc_id long, digest string, leaf int, ids array<int>"
+_ENCODED_LEAF = "doc_id long, digest string, leaf int, copies long, ids array<int>"
 
 _Outputs = Callable[[pa.ListArray, ByteCodec], dict[str, pa.Array]]
 
@@ -77,7 +77,10 @@ class BytePairTokenizer:
         return decode_ids(ids)
 
     def _encode(self, documents: DataFrame, leaf_chars: int, columns: str, outputs: _Outputs) -> DataFrame:
-        """`doc_id` and the `columns` that `outputs` makes of whole texts' ids. A single leaf needs no shuffle."""
+        """`doc_id` and the `columns` that `outputs` makes of whole texts' ids.
+
+        A single leaf needs no shuffle. A repeated row travels as one tree with a count, so a task joins one text.
+        """
         if leaf_chars < 1:
             raise ValueError("a leaf must hold at least one character")
         shared = self._shared
@@ -92,8 +95,8 @@ class BytePairTokenizer:
 
         def join_leaves(leaves: pa.Table) -> pa.Table:
             codec = ByteCodec(*shared.value)
-            ids = _join_leaves(leaves, codec)
-            return pa.table({"doc_id": leaves["doc_id"][: len(ids)], **outputs(ids, codec)})
+            keys = {name: leaves[name][:1] for name in ("doc_id", "copies")}
+            return pa.table(keys | outputs(_join_leaves(leaves, codec), codec))
 
         texts = documents.select(doc_id(), whole_text().alias("text"))
         is_leaf = F.length("text") <= leaf_chars
@@ -101,10 +104,13 @@ class BytePairTokenizer:
             texts.where(~is_leaf)
             .withColumn("digest", F.sha2("text", 256))
             .select("doc_id", "digest", F.posexplode(_leaves(leaf_chars)).alias("leaf", "text"))
-            .repartition("doc_id", "digest", "leaf")
+            .groupBy("doc_id", "digest", "leaf", "text")
+            .agg(F.count("*").alias("copies"))
             .mapInArrow(lambda rows: encode_leaves(rows, _just_ids), _ENCODED_LEAF)
             .groupBy("doc_id", "digest")
-            .applyInArrow(join_leaves, f"doc_id long, {columns}")
+            .applyInArrow(join_leaves, f"doc_id long, copies long, {columns}")
+            .withColumn("copy", F.explode(positions(F.col("copies"))))
+            .drop("copies", "copy")
         )
         single = texts.where(is_leaf).mapInArrow(lambda rows: encode_leaves(rows, outputs), f"doc_id long, {columns}")
         return single.unionByName(trees)
@@ -150,10 +156,9 @@ def _leaves(leaf_chars: int) -> Column:
 
 
 def _join_leaves(leaves: pa.Table, codec: ByteCodec) -> pa.ListArray:
-    """Join one text's leaves. A repeated row brings each leaf once more, and is repeated in the result."""
-    _, firsts = np.unique(leaves["leaf"].to_numpy(), return_index=True)
-    level = [leaves["ids"][row].values.to_numpy() for row in firsts]
+    """The ids of one text, from those of its leaves."""
+    level = [ids.values.to_numpy() for ids in leaves.sort_by("leaf")["ids"]]
     while len(level) > 1:
         joined = [concatenate(left, right, codec) for left, right in zip(level[0::2], level[1::2])]
         level = joined + level[2 * len(joined) :]
-    return pa.array(level * (len(leaves) // len(firsts)), pa.list_(pa.int32()))
+    return pa.array(level, pa.list_(pa.int32()))

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyshelf.llm import bpe
 from tallyshelf.llm.bpe import LEAF_CHARS, BytePairTokenizer, concatenate
 from tallyshelf.llm.byte_codec import ByteCodec, load_vocabulary
 from tallyshelf.llm.queries import token_digests
@@ -61,6 +62,19 @@ def test_any_leaf_size_gives_the_same_ids_and_the_text_back(spark, library, leaf
     assert rows_of(found) == in_order((number, ids_of(library, text), text or "") for number, text in rows)
 
 
+def test_a_long_row_repeated_many_times_is_joined_as_one_tree(spark, library, monkeypatch):
+    text, join_leaves = prose("repeated", 200), bpe._join_leaves
+
+    def join_four_leaves(leaves, codec):
+        if len(leaves) != 4:
+            raise ValueError(f"{len(leaves)} leaves met in one task")
+        return join_leaves(leaves, codec)
+
+    monkeypatch.setattr(bpe, "_join_leaves", join_four_leaves)
+    found = BytePairTokenizer(spark).encode(documents_of(spark, [(None, text)] * 500), leaf_chars=len(text) // 3)
+    assert rows_of(found.groupBy("doc_id", "ids").count()) == [(None, ids_of(library, text), 500)]
+
+
 def test_odd_ids_decode_as_in_the_library(spark, library):
     lists = [[], [50256, 13], ids_of(library, "a🍮")[:-1], ids_of(library, "中b")[1:], [64, 99_999, 65]]
     rows = table_of(spark, "ids array<int>", [(ids,) for ids in [*lists, None, [None, -1, 64]]])
