@@ -13,7 +13,7 @@ from tallyshelf.llm.quote_levels import parse_quotes
 from tallyshelf.operators.ranking import rank_all, rank_within
 from tallyshelf.sinks.staging import stage
 
-# A passage that very many messages share is matched among this many consecutive messages at a time.
+# Quotes are first matched within spans of this many consecutive messages.
 SPAN_MESSAGES = 4096
 
 
@@ -41,8 +41,8 @@ def link_replies(messages: DataFrame, min_share: float = 0.4, span_messages: int
     distinct = parsed.groupBy(*identity).agg(F.min("row").alias("row"))
     in_time = stage(rank_all(distinct, identity).select("row", "message_id", F.col("rank").alias("node")))
 
-    passages = parsed.join(in_time, "row").select("node", F.inline("passages"))
-    parents = stage(_choose_parents(_with_writers(passages, span_messages), min_share))
+    matched = stage(_match_within_spans(parsed.join(in_time, "row"), span_messages))
+    parents = stage(_choose_parents(_match_across_spans(matched), min_share))
     places = _climb(in_time.select("node").join(parents, "node", "left"))
     parent_ids = in_time.select(F.col("node").alias("parent"), F.col("message_id").alias("parent_id"))
     return (
@@ -81,27 +81,51 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     )
 
 
-def _with_writers(passages: DataFrame, span_messages: int) -> DataFrame:
-    """The quoted passages, each with the latest earlier message that has it unquoted, or null.
+def _match_within_spans(messages: DataFrame, span_messages: int) -> DataFrame:
+    """Join quotes to their latest earlier `writer` within each span of messages, where most replies find theirs.
 
-    This is an as-of join in two steps, within a span of messages and across spans, so a passage that
-    everybody writes and quotes neither multiplies rows nor fills one task.
+    Matched quotes shrink to their `letters` per message, level and writer. Only what other spans need keeps its
+    `passage`: the unmatched quotes, and at level 0 each passage's last writer in the span.
     """
-    spanned = passages.withColumn("span", F.floor(F.col("node") / span_messages))
-    writer = F.max(F.when(F.col("level") == 0, F.col("node")))
-    in_span = Window.partitionBy("passage", "span").orderBy("node").rangeBetween(Window.unboundedPreceding, -1)
-    earlier_spans = Window.partitionBy("passage").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    is_quote = F.col("level") > 0
+    earlier = Window.partitionBy("span", "passage").orderBy("node").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        messages.select("node", "passages", F.floor(F.col("node") / span_messages).alias("span"))
+        .repartition("span")
+        .select("span", "node", F.inline("passages"))
+        .withColumn("near", F.when(is_quote, F.max(F.when(~is_quote, F.col("node"))).over(earlier)))
+        .groupBy(
+            "span",
+            "level",
+            "near",
+            F.when(is_quote, F.col("node")).alias("quoter"),
+            F.when(F.col("near").isNull(), F.col("passage")).alias("passage"),
+        )
+        .agg(F.sum("letters").alias("letters"), F.max(F.when(~is_quote, F.col("node"))).alias("last"))
+        .select("span", "level", "quoter", "passage", "letters", F.coalesce("near", "last").alias("writer"))
+    )
+
+
+def _match_across_spans(matched: DataFrame) -> DataFrame:
+    """All quotes as `(node, level, letters, parent)`. The unmatched ones take the last writer of an earlier span.
+
+    A passage that everybody writes and quotes has two rows per span here, so it fills no task.
+    """
+    quotes = matched.where("level > 0")
+    unmatched = quotes.where("writer IS NULL").drop("writer")
+    earlier_spans = Window.partitionBy("passage").orderBy("span").rangeBetween(Window.unboundedPreceding, -1)
     carried = (
-        spanned.groupBy("passage", "span")
-        .agg(writer.alias("last"), F.max("level").alias("deepest"))
-        .withColumn("carried", F.max("last").over(earlier_spans))
-        .where("deepest > 0 AND carried IS NOT NULL")
+        matched.where("level = 0")
+        .select("passage", "span", F.col("writer").alias("last"))
+        .unionByName(unmatched.select("passage", "span").distinct(), allowMissingColumns=True)
+        .withColumn("writer", F.max("last").over(earlier_spans))
+        .where("last IS NULL")
+        .drop("last")
     )
     return (
-        spanned.withColumn("near", writer.over(in_span))
-        .where("level > 0")
-        .join(carried, ["passage", "span"], "left")
-        .select("node", "level", "letters", F.coalesce("near", "carried").alias("parent"))
+        quotes.where("writer IS NOT NULL")
+        .unionByName(unmatched.join(carried, ["passage", "span"]))
+        .select(F.col("quoter").alias("node"), "level", "letters", F.col("writer").alias("parent"))
     )
 
 
