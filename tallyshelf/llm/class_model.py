@@ -3,10 +3,10 @@
     P(word | previous word) = P(its class | the previous word's class) * P(word | its class)
 
 A text is its words, with A-Z lower-cased, and then one end token. Every word and every bigram of the
-training texts is counted. A core of frequent words is clustered in several sweeps of the exchange
-algorithm. Then each other word, however many there are, makes one exchange move to the class from which
-it is best predicted; as previous words these share one class. Words with too few occurrences to tell
-stay in that class, where each keeps its own count and an unseen word counts as seen once.
+training texts is counted. All words that occur often enough, however many there are, are clustered in
+several sweeps of the exchange algorithm, and have their class both as the previous and as the predicted
+word. Words with too few occurrences to tell share one class, where each keeps its own count and an unseen
+word counts as seen once.
 """
 
 import math
@@ -17,20 +17,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import Words, list_sums, offsets_of, sized_slices, split_words, text_slices
-from tallyshelf.llm.exchange import best_successor_classes, exchange_classes
+from tallyshelf.llm.batches import Words, list_sums, offsets_of, scrambled, split_words, text_slices
+from tallyshelf.llm.exchange import exchange_classes
 from tallyshelf.llm.expressions import constant, doc_id, whole_text
-from tallyshelf.sinks.staging import stage
+from tallyshelf.llm.pair_counts import DEALT, deal_counts, halves, merge_parts, pack_counts, sum_counts, unpack_counts
+from tallyshelf.operators.ranking import rank_all
+from tallyshelf.sinks.staging import scratch_scope, stage
 
 # Symbols that are classes of their own. The end of a text also stands before its first word.
 END, RARE = 0, 1
 _PINNED = 2
 # Longer words are never held in memory, so that the number of held words bounds their size.
 _MAX_HELD_BYTES = 64
-_HISTORIES_PER_STEP = 20_000
+_TOKENS_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,30 +60,35 @@ class ClassBigramModel:
     ) -> "ClassBigramModel":
         """Learn from all texts. A null text is an empty one, and repeated rows count each time.
 
-        A word outside the core moves if it occurs `min_count` times. The `held_words` most frequent of
-        those are sent to every executor along with the core, which only saves joining them.
+        A word is clustered if it occurs `min_count` times, or is in the core of the `core_words` most frequent.
+        The next `held_words` are sent to every executor along with the core, which only saves joining them.
         """
         if classes < 1:
             raise ValueError("there must be at least one class")
-        texts = documents.select(whole_text().alias("text"))
+        texts, share = documents.select(whole_text().alias("text")), documents.sparkSession.sparkContext.broadcast
         vocabulary = stage(_summed(texts.mapInArrow(_count_words, "word binary, count long"), "word"))
+        tokens = vocabulary.agg(F.sum("count")).first()[0] or 0
         core = _most_frequent(vocabulary, core_words)
-        known = core["word"].combine_chunks()
-        bigrams = texts.mapInArrow(lambda batches: _count_bigrams(batches, known), "first int, second int, count long")
-        core_classes, transitions = exchange_classes(
-            _summed(bigrams, "first", "second"), len(core) + _PINNED, classes + _PINNED, _PINNED, sweeps
-        )
-
-        moved = stage(_move_other_words(texts, known, core_classes, transitions, min_count))
-        moves = moved.where(F.col("word_class") != RARE).select("word_class", F.inline("histories"))
-        for history, target, count in _summed(moves, "history", "word_class").collect():
-            transitions[history, [RARE, target]] += -count, count
+        core_end, outside = len(core) + _PINNED, vocabulary.where(_is_outside(core))
+        core = core.append_column("symbol", pa.array(np.arange(_PINNED, core_end)))
+        ranked = rank_all(outside.where(F.col("count") >= min_count), ["word"])
+        numbered = stage(ranked.select("word", "count", (F.col("rank") + core_end - 1).cast("long").alias("symbol")))
+        rare = outside.where(F.col("count") < min_count).withColumn("symbol", F.lit(RARE))
+        frequent = _most_frequent(numbered.union(rare), held_words)
+        held = pa.concat_tables([core.cast(frequent.schema), frequent]).combine_chunks()
+
+        with scratch_scope():
+            symbols = share(held)
+            bigrams = stage(_count_bigrams(texts, symbols, numbered, tokens // _TOKENS_PER_PART + 1))
+            symbols.unpersist()
+            assignment, transitions = exchange_classes(
+                bigrams, tokens, core_end + numbered.count(), core_end, classes + _PINNED, _PINNED, sweeps
+            )
 
-        others = moved.drop("histories")
-        frequent = _most_frequent(others, held_words)
-        core = core.append_column("word_class", pa.array(core_classes[_PINNED:])).cast(frequent.schema)
-        held = documents.sparkSession.sparkContext.broadcast(pa.concat_tables([core, frequent]).combine_chunks())
-        return cls(others, held, core_classes, transitions)
+        others = stage(_with_classes(numbered, share(assignment))).union(rare)
+        held_classes = pa.array(assignment[held["symbol"].to_numpy()], pa.int64())
+        held = held.drop_columns("symbol").append_column("word_class", held_classes)
+        return cls(others, share(held), assignment[:core_end].astype(np.int64), transitions)
 
     @property
     def train_tokens(self) -> int:
@@ -95,33 +102,50 @@ class ClassBigramModel:
         row each. Further columns are ignored, and no rows give no rows. Scores are finite even for a
         model that has seen nothing.
         """
-        held, core_classes, steps = self.held, self.core_classes, self.log_steps()
+        held, steps = self.held, self.log_steps()
         ends = int(self.transitions[:, END].sum())
 
         def score_held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in text_slices(batch["text"]):
-                    scores = _partial_scores(split_words(batch["text"][rows]), held.value, core_classes, steps, ends)
+                    scores = _partial_scores(split_words(batch["text"][rows]), held.value, steps, ends)
                     yield pa.record_batch({"doc_id": batch["doc_id"][rows], **scores})
 
         columns = """doc_id long, n_tokens long, n_known long, score double, unigram double,
-            unheld array<struct<word: binary, history: long>>"""
+            unheld array<struct<word: binary, before: long, after: long>>,
+            adjacent array<struct<previous: binary, word: binary>>"""
         scored = documents.select(doc_id(), whole_text().alias("text")).mapInArrow(score_held_words, columns)
         partial = stage(scored.withColumn("row", F.monotonically_increasing_id()))
 
         # So far a word that is not held has scored as unseen. Those that were seen make up the difference.
-        over_rare = constant((steps - steps[:, [RARE]]).tolist(), "array<array<double>>")
-        rest = (
+        def cell(table: np.ndarray, first: str, second: str) -> Column:
+            return constant(table.tolist(), "array<array<double>>")[F.col(first)][F.col(second)]
+
+        into, out_of = steps - steps[:, [RARE]], steps - steps[RARE]
+        both_steps = cell(into, "before", "word_class") + cell(out_of, "word_class", "after")
+        singly = (
             partial.select("row", F.inline("unheld"))
             .join(self.others, "word")
+            .select("row", "count", (F.log10("count") + both_steps).alias("gain"))
+        )
+        # Two of them side by side have each taken the other for rare, so the step between them is put right.
+        clustered = self.others.where(F.col("word_class") != RARE)
+        jointly = (
+            partial.select("row", F.inline("adjacent"))
+            .join(clustered.selectExpr("word AS previous", "word_class AS before"), "previous")
+            .join(clustered, "word")
+            .select("row", cell(into - into[RARE], "before", "word_class").alias("gain"))
+        )
+        rest = (
+            singly.unionByName(jointly, allowMissingColumns=True)
             .groupBy("row")
             .agg(
-                F.count("*").alias("more_known"),
-                F.sum(F.log10("count") + over_rare[F.col("history")][F.col("word_class")]).alias("more_score"),
+                F.count("count").alias("more_known"),
+                F.sum("gain").alias("more_score"),
                 F.sum(F.log10(F.col("count") + 1)).alias("more_unigram"),
             )
         )
-        distinct_tokens = len(core_classes) - _PINNED + self.others.count() + (ends > 0)
+        distinct_tokens = len(self.core_classes) - _PINNED + self.others.count() + (ends > 0)
         per_token = math.log10(self.train_tokens + distinct_tokens + 1)
         score = F.col("score") + F.zeroifnull("more_score")
         return partial.join(rest, "row", "left").select(
@@ -161,34 +185,64 @@ def _most_frequent(stored: DataFrame, limit: int) -> pa.Table:
     return words.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(limit).toArrow()
 
 
-def _move_other_words(
-    texts: DataFrame, core: pa.Array, core_classes: np.ndarray, transitions: np.ndarray, min_count: int
-) -> DataFrame:
-    """Each word outside the core with its `count`, its `word_class`, and its `histories`: one per class at most."""
+def _is_outside(most_frequent: pa.Table) -> Column:
+    """Whether a word is missing from a result of `_most_frequent`."""
+    if not len(most_frequent):
+        return F.lit(True)
+    word, count = (most_frequent[name][-1].as_py() for name in ("word", "count"))
+    is_later = (F.col("count") < count) | ((F.col("count") == count) & (F.col("word") > F.lit(word)))
+    return is_later | (F.length("word") > _MAX_HELD_BYTES)
+
+
+def _count_bigrams(texts: DataFrame, held: Broadcast, numbered: DataFrame, parts: int) -> DataFrame:
+    """All bigrams as packs of pairs of symbols. A word that is neither `held` nor `numbered` is RARE.
 
-    def count_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A slice of the texts lists its words that are not held, and gives them stand-in symbols until they are joined.
+    """
+    first_stand_in = int(held.value["symbol"].to_numpy().max(initial=RARE)) + 1
+
+    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _word_slices(batches):
-            symbols = _symbols(words, _ranks(words, core), len(core))
-            histories = core_classes[np.roll(symbols, 1)[symbols == RARE]]
-            ids = words.ids[symbols[symbols != END] == RARE]
-            pairs, counts = np.unique(histories << 32 | ids, return_counts=True)
-            found = words.vocabulary.take(pairs.astype(np.int32))
-            yield pa.record_batch({"word": found, "history": pairs >> 32, "count": counts})
-
-    def choose_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = held.value["symbol"].take(pc.index_in(words.vocabulary, held.value["word"].combine_chunks()))
+            symbols = found.fill_null(-1).to_numpy().copy()
+            unheld = np.flatnonzero(symbols < 0)
+            symbols[unheld] = first_stand_in + np.arange(len(unheld))
+            running = np.insert(symbols[words.ids], words.offsets[1:], END)
+            pairs = pack_counts(*np.unique(np.roll(running, 1) << 32 | running, return_counts=True))
+            listed = pa.ListArray.from_arrays([0, len(unheld)], words.vocabulary.take(unheld))
+            yield pa.record_batch({"pairs": [pairs], "unheld": listed})
+
+    def replace_stand_ins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen, movable = np.full(len(batch), RARE), np.flatnonzero(batch["count"].to_numpy() >= min_count)
-            lengths = pc.list_value_length(batch["histories"]).to_numpy()[movable]
-            for rows in sized_slices(lengths, _HISTORIES_PER_STEP):
-                lists = (column.to_numpy() for column in batch["histories"].take(movable[rows]).flatten().flatten())
-                chosen[movable[rows]] = best_successor_classes(*lists, offsets_of(lengths[rows]), transitions, RARE)
-            yield batch.append_column("word_class", pa.array(chosen))
-
-    # A hot word would be in the core, so the slices' counts can go straight to one task per word.
-    counted = texts.mapInArrow(count_histories, "word binary, history long, count long").repartition("word")
-    listed = F.collect_list(F.struct("history", "count")).alias("histories")
-    by_word = _summed(counted, "word", "history").groupBy("word").agg(F.sum("count").alias("count"), listed)
-    return by_word.mapInArrow(choose_classes, f"{by_word.schema.toDDL()}, word_class long")
+            for pack, size, joined in zip(batch["pairs"], batch["size"].to_pylist(), batch["joined"]):
+                symbols = np.full(size, RARE)
+                if joined.is_valid:
+                    symbols[joined.values.field("place").to_numpy()] = joined.values.field("symbol").to_numpy()
+                keys, counts = unpack_counts(pack)
+                sides = np.stack(halves(keys))
+                stands_in = sides >= first_stand_in
+                sides[stands_in] = symbols[sides[stands_in] - first_stand_in]
+                keys, counts = sum_counts(sides[0] << 32 | sides[1], counts)
+                yield deal_counts(keys, counts, scrambled(keys.view(np.uint64)) % parts)
+
+    counted = texts.mapInArrow(count_slices, "pairs binary, unheld array<binary>")
+    slices = stage(counted.withColumn("slice", F.monotonically_increasing_id()))
+    joined = (
+        slices.select("slice", F.posexplode("unheld").alias("place", "word"))
+        .join(numbered, "word")
+        .groupBy("slice")
+        .agg(F.collect_list(F.struct("place", "symbol")).alias("joined"))
+    )
+    complete = slices.select("slice", "pairs", F.size("unheld").alias("size")).join(joined, "slice", "left")
+    return merge_parts(complete.mapInArrow(replace_stand_ins, DEALT))
+
+
+def _with_classes(numbered: DataFrame, assignment: Broadcast) -> DataFrame:
+    @F.arrow_udf("long")
+    def class_of(symbols: pa.Array) -> pa.Array:
+        return pa.array(assignment.value[symbols.to_numpy()], pa.int64())
+
+    return numbered.select("word", "count", class_of("symbol").alias("word_class"))
 
 
 def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -205,35 +259,30 @@ def _ranks(words: Words, known: pa.Array) -> np.ndarray:
     return pc.index_in(words.vocabulary, known).fill_null(len(known)).to_numpy().astype(np.int64)[words.ids]
 
 
-def _symbols(words: Words, ranks: np.ndarray, core_size: int) -> np.ndarray:
-    return np.insert(np.where(ranks < core_size, ranks + _PINNED, RARE), words.offsets[1:], END)
+def _partial_scores(words: Words, held: pa.Table, steps: np.ndarray, ends: int) -> dict:
+    """Each text's scores as if the words that are not held were unseen.
 
-
-def _count_bigrams(batches: Iterator[pa.RecordBatch], core: pa.Array) -> Iterator[pa.RecordBatch]:
-    for words in _word_slices(batches):
-        symbols = _symbols(words, _ranks(words, core), len(core))
-        pairs, counts = np.unique(np.roll(symbols, 1) << 32 | symbols, return_counts=True)
-        first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        yield pa.record_batch({"first": first, "second": second, "count": counts})
-
-
-def _partial_scores(words: Words, held: pa.Table, core_classes: np.ndarray, steps: np.ndarray, ends: int) -> dict:
-    """Each text's scores as if the words that are not held were unseen, and those words with their histories."""
+    `unheld` lists those words with the classes taken for their neighbours, and `adjacent` every two of them in a row.
+    """
     ranks = _ranks(words, held["word"].combine_chunks())
     counts, classes = np.append(held["count"].to_numpy(), 0), np.append(held["word_class"].to_numpy(), RARE)
-    symbols = _symbols(words, ranks, len(core_classes) - _PINNED)
-    histories, predicted = core_classes[np.roll(symbols, 1)], np.insert(classes[ranks], words.offsets[1:], END)
-    stepped = list_sums(steps[histories, predicted], offsets_of(words.counts + 1))
+    predicted, bounds = np.insert(classes[ranks], words.offsets[1:], END), offsets_of(words.counts + 1)
+    histories = np.roll(predicted, 1)
+    stepped = list_sums(steps[histories, predicted], bounds)
+
+    def by_text(positions: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.ListArray:
+        entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return pa.ListArray.from_arrays(np.searchsorted(positions, bounds).astype(np.int32), entries)
 
     is_unheld = ranks == len(held)
-    missing = list_sums(is_unheld, words.offsets).astype(np.int64)
-    unheld = [words.vocabulary.take(words.ids[is_unheld]), histories[symbols != END][is_unheld]]
+    unheld = words.vocabulary.take(words.ids[is_unheld])
+    places = np.flatnonzero(np.insert(is_unheld, words.offsets[1:], False))
+    firsts = np.flatnonzero(np.diff(places) == 1)
     return {
         "n_tokens": words.counts + 1,
-        "n_known": words.counts - missing + (ends > 0),
+        "n_known": words.counts - list_sums(is_unheld, words.offsets).astype(np.int64) + (ends > 0),
         "score": stepped + list_sums(np.log10(np.maximum(counts, 1))[ranks], words.offsets),
         "unigram": list_sums(np.log10(counts + 1)[ranks], words.offsets) + math.log10(ends + 1),
-        "unheld": pa.ListArray.from_arrays(
-            offsets_of(missing).astype(np.int32), pa.StructArray.from_arrays(unheld, ["word", "history"])
-        ),
+        "unheld": by_text(places, word=unheld, before=histories[places], after=predicted[places + 1]),
+        "adjacent": by_text(places[firsts], previous=unheld.take(firsts), word=unheld.take(firsts + 1)),
     }

@@ -1,9 +1,9 @@
 """Exchange clustering: move each word to the class that most raises the class-bigram likelihood.
 
 The words are dealt into groups, and a group holds the bigram counts of its words. In each sweep every
-group moves half of its words, one after the other, on its own copy of the class-bigram counts; then
-the counts are taken afresh (Martin, Liermann and Ney, 1998; Uszkoreit and Brants, 2008). Only the
-class of each word and the counts between classes leave the executors.
+group moves half of its words on its own copy of the class-bigram counts; then the counts are taken
+afresh (Martin, Liermann and Ney, 1998; Uszkoreit and Brants, 2008). Only the class of each word, one
+byte for up to 256 classes, and the counts between classes leave the executors.
 """
 
 from collections.abc import Iterator
@@ -11,42 +11,45 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyshelf.llm.batches import run_heads
+from tallyshelf.llm.pair_counts import DEALT, deal_counts, each_part, halves, merge_parts, sum_counts
 from tallyshelf.sinks.staging import stage
 
+# A group has about so many core words, or fewer where it would otherwise stand for more running words than this.
 WORDS_PER_GROUP = 256
+TOKENS_PER_GROUP = 500_000
+_WORDS_PER_STEP = 32
 
 # One bigram as seen from one of its words: `leads` tells whether that word is the first.
 CONTEXT = np.dtype([("word", "<i4"), ("neighbour", "<i4"), ("leads", "?"), ("count", "<f8")])
 
 
 def exchange_classes(
-    bigrams: DataFrame, words: int, classes: int, pinned: int, sweeps: int
+    bigrams: DataFrame, tokens: int, words: int, core: int, classes: int, pinned: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class and the bigram counts between classes, from `(first, second, count)` rows.
+    """Each word's class and the bigram counts between classes, from stored packs of the `pairs` in `tokens` words.
 
-    Words are numbered from 0, the frequent ones first. The first `pinned` keep a class to themselves.
-    Groups that move at once can work against each other, so the best assignment seen is returned.
+    Words are numbered from 0, the `core` of frequent ones first. The first `pinned` keep a class to themselves.
+    A group's core words weigh on the counts, so they move one after the other; its other words move at once.
+    Words that move at once can work against each other, so the best assignment seen is returned.
     """
-    groups = words // WORDS_PER_GROUP + 1
-    contexts = stage(
-        bigrams.select(F.explode(F.lit([True, False])).alias("leads"), "first", "second", "count")
-        .selectExpr("if(leads, first, second) AS word", "if(leads, second, first) AS neighbour", "leads", "count")
-        .groupBy(F.col("word") % groups)
-        .applyInArrow(_pack_group, "contexts binary")
-    )
-    assignment = np.minimum(np.arange(words), classes - 1)
-    counts = _class_bigrams(contexts, assignment, classes)
-    best = assignment, counts
+    groups = max(core // WORDS_PER_GROUP, tokens // TOKENS_PER_GROUP) + 1
+    contexts, share = stage(_group_contexts(bigrams, groups)), bigrams.sparkSession.sparkContext.broadcast
+    first = np.full(words, classes - 1, np.min_scalar_type(classes - 1))
+    first[:classes] = np.arange(min(words, classes))
+    assignment = share(first)
+    counts = _class_bigrams(bigrams, assignment, classes)
+    best = first, counts
     for sweep in range(sweeps):
-        movable = (np.arange(words) // groups + sweep) % 2 == 0
-        movable[:pinned] = False
-        assignment = _sweep(contexts, assignment, counts, movable, pinned)
-        counts = _class_bigrams(contexts, assignment, classes)
-        best = max(best, (assignment, counts), key=lambda found: log_likelihood(found[1]))
+        updated = _sweep(contexts, groups, assignment, counts, sweep, core, pinned)
+        assignment.unpersist()
+        assignment = share(updated)
+        counts = _class_bigrams(bigrams, assignment, classes)
+        best = max(best, (updated, counts), key=lambda found: log_likelihood(found[1]))
+    assignment.unpersist()
     return best
 
 
@@ -64,28 +67,43 @@ def move_words(
         own, word = contexts[start:end], contexts["word"][start]
         if not movable[word]:
             continue
-        # The word next to itself is counted apart, as one class more, because both ends move.
-        beside = np.where(own["neighbour"] == word, classes, assignment[own["neighbour"]])
-        by_side = np.bincount(beside + (classes + 1) * own["leads"], own["count"], 2 * classes + 2).reshape(2, -1)
-        before, after, doubled = by_side[0, :-1], by_side[1, :-1], by_side[1, -1]
+        [before], [after], [doubled] = _neighbour_classes(own, assignment, classes)
         _add(counts, assignment[word], -before, -after, -doubled)
         assignment[word] = pinned + np.argmax(_gains(counts, before, after, doubled)[pinned:])
         _add(counts, assignment[word], before, after, doubled)
     return assignment
 
 
-def best_successor_classes(
-    histories: np.ndarray, times: np.ndarray, offsets: np.ndarray, counts: np.ndarray, source: int
-) -> np.ndarray:
-    """One exchange move for each of many words of class `source`, in their role as the second of a bigram.
-
-    A word is a list of the classes that it follows, and how many `times`. It may go to any class from
-    `source` on. Gains are taken to first order, as for a word that is small beside its class: by exact
-    gains an empty class would attract all the words, each expecting to have it to itself.
-    """
-    smoothed = counts + (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 1)
-    log_shares = np.log(smoothed / smoothed.sum(axis=0))[:, source:]
-    return source + np.add.reduceat(times[:, None] * log_shares[histories], offsets[:-1]).argmax(axis=1)
+def best_classes(contexts: np.ndarray, assignment: np.ndarray, counts: np.ndarray, pinned: int) -> np.ndarray:
+    """For each word of the contexts, the class that `move_words` would give it if it alone moved."""
+    before, after, doubled = _neighbour_classes(contexts, assignment, len(counts))
+    sources = assignment[contexts["word"][run_heads(contexts["word"])]]
+    is_source = sources[:, None] == np.arange(len(counts))
+    inner, size = before + after + doubled[:, None], (before.sum(axis=1) + doubled)[:, None]
+    gains = _growth(counts.diagonal() - is_source * inner, inner)
+    gains -= 2 * _growth(counts.sum(axis=0) - is_source * size, size)
+    for side, opposite, by_neighbour in ((before, after, counts), (after, before, counts.T)):
+        # A row for each class that a word stands beside: that class's counts with every target, less the word's own.
+        word, beside = np.nonzero(side)
+        rows, times, source = np.arange(len(word)), side[word, beside], sources[word]
+        without = by_neighbour[beside]
+        without[rows, source] -= times
+        without[beside == source] -= opposite[word[beside == source]]
+        across = _growth(without, times[:, None])
+        across[rows, beside] = 0
+        starts = np.flatnonzero(run_heads(word))
+        gains[word[starts]] += np.add.reduceat(across, starts)
+    return pinned + gains[:, pinned:].argmax(axis=1)
+
+
+def _neighbour_classes(contexts: np.ndarray, assignment: np.ndarray, classes: int) -> tuple[np.ndarray, ...]:
+    """For each word, how often each class stands before it and after it, and how often it follows itself."""
+    # The word next to itself is counted apart, as one class more, because both ends move.
+    beside = np.where(contexts["neighbour"] == contexts["word"], np.int64(classes), assignment[contexts["neighbour"]])
+    owners = np.cumsum(run_heads(contexts["word"])) - 1
+    cells = beside + (classes + 1) * (2 * owners + contexts["leads"])
+    by_side = np.bincount(cells, contexts["count"], (owners[-1] + 1) * (2 * classes + 2)).reshape(-1, 2, classes + 1)
+    return by_side[:, 0, :-1], by_side[:, 1, :-1], by_side[:, 1, -1]
 
 
 def _add(counts: np.ndarray, target: int, before: np.ndarray, after: np.ndarray, doubled: float) -> None:
@@ -103,45 +121,61 @@ def _gains(counts: np.ndarray, before: np.ndarray, after: np.ndarray, doubled: f
     return across + within - 2 * (_x_log_x(sizes + before.sum() + doubled) - _x_log_x(sizes))
 
 
+def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + more) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _pack_group(rows: pa.Table) -> pa.Table:
-    order = np.argsort(rows["word"].to_numpy())
-    contexts = np.empty(len(rows), CONTEXT)
-    for name in CONTEXT.names:
-        contexts[name] = rows[name].to_numpy()[order]
-    return pa.table({"contexts": [contexts.tobytes()]})
+def _group_contexts(bigrams: DataFrame, groups: int) -> DataFrame:
+    """A pack per group, which pairs each of its words with `leads << 31 | neighbour`."""
+
+    def deal_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in each_part(batches):
+            first, second = halves(keys)
+            sides, times = sum_counts(np.concatenate([keys | 1 << 31, second << 32 | first]), np.tile(counts, 2))
+            yield deal_counts(sides, times, (sides >> 32) % groups)
+
+    return merge_parts(bigrams.mapInArrow(deal_sides, DEALT))
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.frombuffer(group.as_buffer(), CONTEXT) for batch in batches for group in batch["contexts"])
+def _as_contexts(sides: np.ndarray, times: np.ndarray) -> np.ndarray:
+    contexts = np.empty(len(sides), CONTEXT)
+    contexts["word"], contexts["neighbour"] = sides >> 32, sides & 0x7FFFFFFF
+    contexts["leads"], contexts["count"] = sides & 1 << 31, times
+    return contexts
 
 
-def _class_bigrams(contexts: DataFrame, assignment: np.ndarray, classes: int) -> np.ndarray:
+def _class_bigrams(bigrams: DataFrame, assignment: Broadcast, classes: int) -> np.ndarray:
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(classes**2)
-        for group in _groups(batches):
-            cells = assignment[group["word"]] * classes + assignment[group["neighbour"]]
-            counts += np.bincount(cells, group["count"] * group["leads"], classes**2)
+        for keys, times in each_part(batches):
+            first, second = (assignment.value[words] for words in halves(keys))
+            counts += np.bincount(first.astype(np.int64) * classes + second, times, classes**2)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    found = contexts.mapInArrow(count_cells, "cell long, count double").toArrow()
+    found = bigrams.mapInArrow(count_cells, "cell long, count double").toArrow()
     counts = np.bincount(found["cell"].to_numpy(), found["count"].to_numpy(), classes**2)
     return counts.reshape(classes, classes).astype(np.float64)
 
 
 def _sweep(
-    contexts: DataFrame, assignment: np.ndarray, counts: np.ndarray, movable: np.ndarray, pinned: int
+    contexts: DataFrame, groups: int, assignment: Broadcast, counts: np.ndarray, sweep: int, core: int, pinned: int
 ) -> np.ndarray:
     def find_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            proposed = move_words(group, assignment, counts, movable, pinned)
-            moved = np.flatnonzero(proposed != assignment)
-            yield pa.record_batch({"word": moved, "target": proposed[moved]})
-
-    moves = contexts.mapInArrow(find_moves, "word long, target long").toArrow()
-    updated = assignment.copy()
-    updated[moves["word"].to_numpy()] = moves["target"].to_numpy()
+        for sides, times in each_part(batches):
+            group, is_due = (sides[0] >> 32) % groups, ((sides >> 32) // groups + sweep) & 1 == 0
+            due = _as_contexts(sides[is_due], times[is_due])
+            of_core, rest = np.split(due, [np.count_nonzero(due["word"] < core)])
+            proposed = move_words(of_core, assignment.value, counts, np.arange(core) >= pinned, pinned)
+            for start, end in pairwise([*np.flatnonzero(run_heads(rest["word"]))[::_WORDS_PER_STEP], len(rest)]):
+                own = rest[start:end]
+                proposed[own["word"][run_heads(own["word"])]] = best_classes(own, assignment.value, counts, pinned)
+            yield pa.record_batch({"group": [group], "classes": [proposed[group::groups].tobytes()]})
+
+    updated = assignment.value.copy()
+    for group, classes in contexts.mapInArrow(find_moves, "group long, classes binary").collect():
+        updated[group::groups] = np.frombuffer(classes, updated.dtype)
     return updated

@@ -1,0 +1,62 @@
+"""Counts of pairs of numbers, keyed `first << 32 | second`, in packs that Spark moves without touching each pair."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tallyshelf.llm.batches import run_heads
+
+DEALT = "part long, pairs binary"
+
+
+def pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending keys and their counts. Gaps and counts are small, so their like bytes compress well side by side."""
+    numbers = np.concatenate([np.diff(keys, prepend=0), counts], dtype="<i8")
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(keys).to_bytes(8) + pa.compress(planes.ravel(), "zstd", asbytes=True)
+
+
+def unpack_counts(pack: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    data = pack.as_buffer()
+    size = int.from_bytes(data[:8].to_pybytes())
+    planes = np.frombuffer(pa.decompress(data[8:], 16 * size, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    numbers = np.zeros((2 * size, 8), np.uint8)
+    for place in np.flatnonzero(planes.max(axis=1)):
+        numbers[:, place] = planes[place]
+    gaps, counts = numbers.view("<i8").reshape(2, -1)
+    return np.cumsum(gaps), counts
+
+
+def halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
+def sum_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the total count of each."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(run_heads(keys := keys[order]))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def deal_counts(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    """Ascending keys as one `DEALT` row for each of the parts that they go to."""
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max())), kind="stable")
+    starts = np.flatnonzero(run_heads(parts[order]))
+    packs = [pack_counts(keys[own], counts[own]) for own in np.split(order, starts[1:])]
+    return pa.record_batch({"part": parts[order[starts]].astype(np.int64), "pairs": packs})
+
+
+def merge_parts(dealt: DataFrame) -> DataFrame:
+    """`DEALT` rows summed to one per part."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        keys, counts = map(np.concatenate, zip(*map(unpack_counts, rows["pairs"])))
+        return pa.table({"part": rows["part"][:1], "pairs": [pack_counts(*sum_counts(keys, counts))]})
+
+    return dealt.groupBy("part").applyInArrow(merge, DEALT)
+
+
+def each_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (unpack_counts(pack) for batch in batches for pack in batch["pairs"])

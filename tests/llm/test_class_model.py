@@ -24,30 +24,30 @@ def unigram_score(tokens, counts):
     return sum(math.log10((counts[token] + 1) / total) for token in tokens)
 
 
-def class_lookups(model):
-    """A token's class as the previous word, and as the predicted one."""
+def class_lookup(model):
+    """A token's class, which it has both as the previous word and as the predicted one."""
     words = [word.decode() for word in model.held.value["word"].to_pylist()]
     core = {END_TOKEN: END, **dict(zip(words, model.core_classes[2:]))}
     known = core | {row.word.decode(): row.word_class for row in model.others.collect()}
-    return lambda token: core.get(token, RARE), lambda token: known.get(token, RARE)
+    return lambda token: known.get(token, RARE)
 
 
 def test_scores_equal_brute_force_whether_a_word_is_held_or_joined(spark):
     training = with_odd_rows([prose(seed, 40) for seed in range(60)] + ["y" * 100] * 50)
     model = ClassBigramModel.fit(documents_of(spark, training), 4, core_words=20, sweeps=2, min_count=3, held_words=30)
     counts = Counter(token for _, text in training for token in tokens_of(text))
-    history_of, class_of = class_lookups(model)
+    class_of = class_lookup(model)
     assert model.others.where(f"word_class != {RARE}").count() > 30
 
     transitions = np.zeros_like(model.transitions)
     for tokens in (tokens_of(text) for _, text in training):
-        np.add.at(transitions, ([END, *map(history_of, tokens[:-1])], [*map(class_of, tokens)]), 1)
+        np.add.at(transitions, ([END, *map(class_of, tokens[:-1])], [*map(class_of, tokens)]), 1)
     assert (transitions == model.transitions).all()
 
     steps = model.log_steps()
 
     def log_chance(previous, token):
-        return steps[history_of(previous), class_of(token)] + (token != END_TOKEN) * math.log10(counts[token] or 1)
+        return steps[class_of(previous), class_of(token)] + (token != END_TOKEN) * math.log10(counts[token] or 1)
 
     for previous in (END_TOKEN, "w1", "unseen"):
         assert sum(10 ** log_chance(previous, token) for token in [*counts, "unseen"]) == pytest.approx(1)
@@ -68,11 +68,21 @@ def test_exchange_clustering_separates_the_parts_of_speech(spark, monkeypatch, c
     chance = Random(1)
     kinds = [[f"{kind}{number}" for number in range(6)] for kind in ("article", "noun", "verb")]
     texts = [" ".join(chance.choice(words) for words in kinds * 3) for _ in range(300)]
-    _, class_of = class_lookups(ClassBigramModel.fit(documents_of(spark, enumerate(texts)), 6, core_words))
+    class_of = class_lookup(ClassBigramModel.fit(documents_of(spark, enumerate(texts)), 6, core_words))
     used = [{class_of(word) for word in words} for words in kinds]
     assert sum(map(len, used)) == len(set.union(*used))
 
 
+@pytest.mark.parametrize("held_words", [0, 100])
+def test_words_outside_the_core_are_told_apart_by_what_follows_them(spark, held_words):
+    texts = [f"{kind}{number} {verb}" for kind, verb in (("one", "is"), ("many", "are")) for number in range(6)] * 10
+    model = ClassBigramModel.fit(documents_of(spark, enumerate(texts)), 4, core_words=2, held_words=held_words)
+    assert model.transitions[RARE].sum() == 0
+    scored = model.score(documents_of(spark, enumerate(["one3 is", "one3 are", "many3 are", "many3 is"])))
+    scores = dict(rows_of(scored, "doc_id", "score"))
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
 def test_a_word_moves_to_the_class_that_a_recount_finds_best():
     chance = np.random.default_rng(2)
     text = chance.integers(0, 12, 600) * chance.integers(1, 3, 600) % 12
@@ -87,6 +97,7 @@ def test_a_word_moves_to_the_class_that_a_recount_finds_best():
         is_word = np.arange(12) == word
         outcomes = [exchange.log_likelihood(recount(np.where(is_word, target, assignment))) for target in range(4)]
         assert exchange.move_words(contexts, assignment, recount(assignment), is_word, 0)[word] == np.argmax(outcomes)
+        assert exchange.best_classes(contexts, assignment, recount(assignment), 0)[word] == np.argmax(outcomes)
 
 
 def test_on_the_sample_the_classes_beat_unigrams_on_held_out_documents(spark, sample_dir):
