@@ -2,7 +2,8 @@
 
 A line's leading `>` marks give its quote level. The paragraphs and sentences of each level are reduced
 to their letters and digits and hashed, so rewrapped and trimmed quotes still match. Each quoted passage
-is joined to the latest earlier message that wrote it, and votes for that message with its length.
+is joined to the latest earlier message that wrote it, and votes for that message with its length. Every
+quoted letter counts once: with its paragraph if that matches as a whole, and otherwise with its sentence.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +43,7 @@ def link_replies(messages: DataFrame, min_share: float = 0.4, span_messages: int
     in_time = stage(rank_all(distinct, identity).select("row", "message_id", F.col("rank").alias("node")))
 
     matched = stage(_match_within_spans(parsed.join(in_time, "row"), span_messages))
-    parents = stage(_choose_parents(_match_across_spans(matched), min_share))
+    parents = stage(_choose_parents(_each_letter_once(_match_across_spans(matched)), min_share))
     places = _climb(in_time.select("node").join(parents, "node", "left"))
     parent_ids = in_time.select(F.col("node").alias("parent"), F.col("message_id").alias("parent_id"))
     return (
@@ -84,8 +85,8 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
 def _match_within_spans(messages: DataFrame, span_messages: int) -> DataFrame:
     """Join quotes to their latest earlier `writer` within each span of messages, where most replies find theirs.
 
-    Matched quotes shrink to their `letters` per message, level and writer. Only what other spans need keeps its
-    `passage`: the unmatched quotes, and at level 0 each passage's last writer in the span.
+    Matched quotes shrink to their `letters` per message, level, paragraph and writer. Only what other spans need
+    keeps its `passage`: the unmatched quotes, and at level 0 each passage's last writer in the span.
     """
     is_quote = F.col("level") > 0
     earlier = Window.partitionBy("span", "passage").orderBy("node").rangeBetween(Window.unboundedPreceding, -1)
@@ -97,17 +98,20 @@ def _match_within_spans(messages: DataFrame, span_messages: int) -> DataFrame:
         .groupBy(
             "span",
             "level",
+            "paragraph",
+            "whole",
             "near",
             F.when(is_quote, F.col("node")).alias("quoter"),
             F.when(F.col("near").isNull(), F.col("passage")).alias("passage"),
         )
         .agg(F.sum("letters").alias("letters"), F.max(F.when(~is_quote, F.col("node"))).alias("last"))
-        .select("span", "level", "quoter", "passage", "letters", F.coalesce("near", "last").alias("writer"))
+        .withColumn("writer", F.coalesce("near", "last"))
+        .drop("near", "last")
     )
 
 
 def _match_across_spans(matched: DataFrame) -> DataFrame:
-    """All quotes as `(node, level, letters, parent)`. The unmatched ones take the last writer of an earlier span.
+    """All quotes with their `node` and `parent`. The unmatched ones take the last writer of an earlier span.
 
     A passage that everybody writes and quotes has two rows per span here, so it fills no task.
     """
@@ -125,10 +129,16 @@ def _match_across_spans(matched: DataFrame) -> DataFrame:
     return (
         quotes.where("writer IS NOT NULL")
         .unionByName(unmatched.join(carried, ["passage", "span"]))
-        .select(F.col("quoter").alias("node"), "level", "letters", F.col("writer").alias("parent"))
+        .selectExpr("quoter AS node", "level", "paragraph", "whole", "letters", "writer AS parent")
     )
 
 
+def _each_letter_once(quotes: DataFrame) -> DataFrame:
+    """Keep a paragraph that somebody wrote as a whole, and of any other its sentences."""
+    is_written = F.max(F.col("whole") & F.isnotnull("parent")).over(Window.partitionBy("node", "level", "paragraph"))
+    return quotes.repartition("node").withColumn("is_written", is_written).where("whole = is_written")
+
+
 def _choose_parents(quotes: DataFrame, min_share: float) -> DataFrame:
     best_first = Window.partitionBy("node").orderBy("level", F.desc("votes"), F.desc("parent"))
     whole_level = Window.partitionBy("node").orderBy("level").rangeBetween(0, 0)

@@ -1,6 +1,7 @@
 """One message taken apart: its own text, and a hash for every paragraph and sentence of each quote level."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.batches import text_slices
 
-_PARSED = "struct<text: string, passages: array<struct<level: int, passage: long, letters: int>>>"
+_PASSAGE = "struct<level: int, passage: long, letters: int, paragraph: int, whole: boolean>"
+_PARSED = f"struct<text: string, passages: array<{_PASSAGE}>>"
 
 # Consecutive lines that begin with the same quote marks.
 _RUN = re.compile(r"((?:[ \t]*+>)*+)(.*+\n(?:\1(?![ \t]*+>).*+\n)*+)")
@@ -26,9 +28,11 @@ _ASCII_MARKS = bytes(code for code in range(128) if not chr(code).isalnum())
 
 
 def parse_quotes(text: Column) -> Column:
-    """A message's own `text`, and `(level, passage, letters)` for the `passages` of every level, 0 included.
+    """A message's own `text`, and `(level, passage, letters, paragraph, whole)` for the `passages` of every level.
 
-    `passage` hashes the lower-cased letters and digits, and `letters` counts their bytes. The text must not be null.
+    `passage` hashes the lower-cased letters and digits, and `letters` counts their bytes, repeats included. A
+    paragraph of several sentences is listed `whole` and by sentence, under one number from 1; other sentences have 0.
+    Level 0 is included. The text must not be null.
     """
 
     @F.arrow_udf(_PARSED)
@@ -58,27 +62,33 @@ def _without_attribution(lines: str) -> str:
     return lines[:last] + lines[last:].partition("\n")[2] if _ATTRIBUTION.search(lines, last) else lines
 
 
-def _normalised_passages(lines: str) -> Iterator[bytes]:
-    for paragraph in _BLANK_LINE.split(_OTHER_MARKS.sub("", lines.lower()).encode()):
-        sentences = [sentence.translate(None, _ASCII_MARKS) for sentence in _SENTENCE_END.split(paragraph)]
-        yield from sentences
-        yield b"".join(sentences)
+def _normalised_passages(lines: str) -> Iterator[tuple[bytes, int, bool]]:
+    for number, paragraph in enumerate(_BLANK_LINE.split(_OTHER_MARKS.sub("", lines.lower()).encode()), 1):
+        sentences = [kept for part in _SENTENCE_END.split(paragraph) if (kept := part.translate(None, _ASCII_MARKS))]
+        if len(sentences) > 1:
+            yield from ((sentence, number, False) for sentence in sentences)
+            yield b"".join(sentences), number, True
+        elif sentences:
+            yield sentences[0], 0, False
 
 
 def _parse_all(texts: list[bytes]) -> pa.StructArray:
-    own_texts, levels, passages, offsets = [], [], [], [0]
+    own_texts, passages, offsets = [], [], [0]
     for text in texts:
         by_level = {}
         for level, lines in quote_blocks(text.decode(errors="replace")):
             by_level.setdefault(level, []).append(lines)
         own_texts.append("".join(by_level.get(0, ())).strip(" \t\n"))
         for level, blocks in by_level.items():
-            distinct = dict.fromkeys(filter(None, _normalised_passages("\n".join(blocks))))
-            passages += distinct
-            levels += [level] * len(distinct)
+            passages += [
+                (level, xxhash.xxh3_64_intdigest(letters), times * len(letters), paragraph, whole)
+                for (letters, paragraph, whole), times in Counter(_normalised_passages("\n".join(blocks))).items()
+            ]
         offsets.append(len(passages))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, passages), np.uint64, len(passages)).view(np.int64)
-    letters = np.fromiter(map(len, passages), np.int32, len(passages))
-    found = pa.StructArray.from_arrays([np.array(levels, np.int32), hashes, letters], ["level", "passage", "letters"])
+    levels, hashes, letters, paragraphs, whole = np.array(passages, np.uint64).reshape(-1, 5).view(np.int64).T
+    found = pa.StructArray.from_arrays(
+        [levels.astype(np.int32), hashes, letters.astype(np.int32), paragraphs.astype(np.int32), whole.astype(bool)],
+        ["level", "passage", "letters", "paragraph", "whole"],
+    )
     listed = pa.ListArray.from_arrays(np.array(offsets, np.int32), found)
     return pa.StructArray.from_arrays([pa.array(own_texts, pa.string()), listed], ["text", "passages"])
