@@ -1,6 +1,9 @@
-"""Broadcasting behind a counted number of rows."""
+"""Lookups that hold at any size: broadcasting behind a counted number of rows, and salting of hot keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Up to this many rows are sent to every executor.
 BROADCAST_ROWS = 250_000
@@ -13,3 +16,15 @@ def lookup_side(frame: DataFrame, rows: int | None) -> DataFrame:
     left. With more rows, or an unknown number, the choice stays with Spark, which measures bytes.
     """
     return frame.hint("broadcast") if rows is not None and rows <= BROADCAST_ROWS else frame
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
+    """An inner join with a table that is unique in `keys`, where one key may stand in most of the rows.
+
+    A key's rows are spread over all tasks by another of their values, and its entry is copied only to
+    the tasks that ask for it. The rows are read twice.
+    """
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

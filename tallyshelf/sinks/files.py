@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import ExitStack, closing
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,33 @@ class Folder:
         with closing(system.create(path, True)) as stream:
             stream.write(text.encode())
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        unfinished = f"_unfinished-{uuid.uuid4().hex}"
+        self.write_text(unfinished, text)
+        (self / unfinished).move_to(self / name)
+
+    def move_to(self, target: Folder) -> None:
+        """Give the entry another path, at which there must be nothing yet."""
+        (system, path), (_, destination) = self._resolve(), target._resolve()
+        if system.exists(destination):
+            raise FileExistsError(target.path)
+        system.mkdirs(destination.getParent())
+        if not system.rename(path, destination):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        """For a block that makes this folder: if it fails, nothing of the folder is left."""
+        system, path = self._resolve()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        try:
+            yield
+        except Exception:
+            system.delete(path, True)
+            raise
+
     def read_text(self, name: str) -> str:
         system, path = (self / name)._resolve()
         with closing(system.open(path)) as stream:

@@ -34,6 +34,23 @@ def stage(rows: DataFrame) -> DataFrame:
     return scratch_folder(rows.sparkSession).write(rows)
 
 
+class Succession:
+    """Staging for a loop in which each table is computed from the one before, which is then removed.
+
+    The last table lasts as long as any other that is staged at that time.
+    """
+
+    def __init__(self) -> None:
+        self._latest = ExitStack()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        spark, earlier, self._latest = rows.sparkSession, self._latest, ExitStack()
+        if (scope := _scope.get()) is not None:
+            scope.enter_context(self._latest)
+        with earlier:
+            return Folder(spark, _shared_root(spark)).new_temporary_child(self._latest).write(rows)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the jobs within a block. Their lineage is kept, to recompute lost parts."""
