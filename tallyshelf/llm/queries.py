@@ -6,8 +6,9 @@ Results that would be as large as the corpus, such as token ids, are returned as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.llm import bpe, decontamination, pii, quality_rules, sharding, similarity_join
+from tallyshelf.llm import bpe, decontamination, line_dedup, merkle, pii, quality_rules, sharding, similarity_join
 from tallyshelf.llm.class_model import ClassBigramModel
+from tallyshelf.llm.collocations import best_per_language, mine_collocations
 from tallyshelf.llm.language_id import LanguageModel
 from tallyshelf.llm.preference_ranking import PreferenceModel, preferences_from_labels
 from tallyshelf.llm.tables import read_table, texts_with_trust
@@ -126,6 +127,28 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", *bpe.digests())
 
 
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle leaf, its proof, and the roots of its language and of the whole corpus."""
+    return merkle.build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to an earlier one that has them too, and a digest of what it keeps."""
+    kept = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"), min_chars=10, min_documents=2)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words.
+
+    `a` counts the phrase, `l` and `r` the two sides of its weakest cut, and `n` the language's words.
+    """
+    found = mine_collocations(read_table(spark, data_dir, "documents"), min_count=10, max_words=3, absorbed_percent=50)
+    return best_per_language(found, limit=2000).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n", "score"
+    )
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a row is held out: a stable split by the checksum of its id. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -1,9 +1,11 @@
 """Small corpora that the tests build for themselves. All their text is made up."""
 
 import re
+from importlib.resources import files
 from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -83,5 +85,12 @@ def sample_rows(sample_dir, table="documents"):
     return pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()
 
 
+def rows_by_sql(name, data_dir):
+    """The rows that a query's SQL statement gives in DuckDB."""
+    with duckdb.connect() as database:
+        database.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
+        return in_order(database.sql((files("tallyshelf.llm") / "sql" / f"{name}.sql").read_text()).fetchall())
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
