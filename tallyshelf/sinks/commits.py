@@ -36,14 +36,15 @@ class Draft:
     def instead_of(self, folder: Folder) -> Folder:
         """Where to write what a folder below the root is to hold. If nothing is written there, it will be empty."""
         self.paths.append(self._relative(folder))
-        return self._mirror(folder)
+        return self.mirror(folder)
 
     def dates_of(self, table: DatedTable, days: Sequence[date]) -> DatedTable:
         """An empty table whose content is to replace some dates of a table below the root."""
         self.paths.extend(self._relative(table.partition(day)) for day in days)
-        return replace(table, folder=self._mirror(table.folder))
+        return replace(table, folder=self.mirror(table.folder))
 
-    def _mirror(self, folder: Folder) -> Folder:
+    def mirror(self, folder: Folder) -> Folder:
+        """A folder's counterpart in the draft, for one write that fills several drafted folders below it."""
         return self.root / self.name / self._relative(folder)
 
     def _relative(self, folder: Folder) -> str:
@@ -77,7 +78,7 @@ class CommitLog:
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
-        """Commit all that a block drafts, or nothing if it fails or drafts nothing.
+        """Commit all that a block drafts, or nothing if it fails or changes nothing.
 
         DataFrames that read the draft are of no use after the block, as its folders have moved.
         """
@@ -85,7 +86,7 @@ class CommitLog:
         draft = Draft(last + 1, self.notes(last), self.root)
         with (self.root / draft.name).removed_on_failure():
             yield draft
-            if not draft.paths:
+            if not draft.paths and draft.notes == self.notes(last):
                 return
             if self._records.is_marked(f"{draft.number}.json"):
                 raise CommitConflict(f"{self.root.path} got commit {draft.number} from another run")

@@ -28,6 +28,10 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path) and system.getFileStatus(path).isDirectory()
+
     def names(self) -> list[str]:
         """Names of the entries; none if the folder does not exist."""
         system, path = self._resolve()
@@ -48,24 +52,25 @@ class Folder:
         """The bytes of each file that matches a glob pattern below the folder, by full path."""
         return {entry.getPath().toString(): entry.getLen() for entry in self._glob(pattern)}
 
-    def files(self) -> DataFrame:
-        """The `path`, `uri`, `length` and time `modified`, in microseconds, of each data file. None is opened."""
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        modified = "unix_micros(modificationTime) AS modified"
-        return listing.selectExpr("path", "_metadata.file_path AS uri", "length", modified)
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern below the folder."""
+        return len(self._glob(pattern))
+
+    def total_bytes(self) -> int:
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
 
-    def mark(self, name: str) -> None:
-        """Create an empty marker file."""
+    def mark(self, name: str, content: bytes = b"") -> None:
+        """Create a marker file."""
         system, path = (self / name)._resolve()
-        system.create(path, True).close()
+        with closing(system.create(path, True)) as stream:
+            stream.write(content)
 
     def is_marked(self, name: str) -> bool:
         return (self / name).exists()
 
     def write_text(self, name: str, text: str) -> None:
-        system, path = (self / name)._resolve()
-        with closing(system.create(path, True)) as stream:
-            stream.write(text.encode())
+        self.mark(name, text.encode())
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""

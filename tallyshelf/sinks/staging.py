@@ -37,16 +37,16 @@ def stage(rows: DataFrame) -> DataFrame:
 class Succession:
     """Staging for a loop in which each table is computed from the one before, which is then removed.
 
-    The last table lasts as long as any other that is staged at that time.
+    The last table lasts as long as the scope in which the succession was made.
     """
 
     def __init__(self) -> None:
-        self._latest = ExitStack()
+        self._scope, self._latest = _scope.get(), ExitStack()
 
     def stage(self, rows: DataFrame) -> DataFrame:
         spark, earlier, self._latest = rows.sparkSession, self._latest, ExitStack()
-        if (scope := _scope.get()) is not None:
-            scope.enter_context(self._latest)
+        if self._scope is not None:
+            self._scope.enter_context(self._latest)
         with earlier:
             return Folder(spark, _shared_root(spark)).new_temporary_child(self._latest).write(rows)
 

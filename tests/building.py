@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -139,6 +140,18 @@ def rows_scanned(rows):
     return metrics.apply("numOutputRows").value()
 
 
+def jobs_run_by(spark, action):
+    """How many Spark jobs a function starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def rows_of(result, *columns):
     """The result as sorted tuples, nulls first."""
     selected = result.select(*columns) if columns else result
