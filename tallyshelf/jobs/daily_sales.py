@@ -1,8 +1,8 @@
 """A stored table of daily product sales, kept current by merging batches of feed lines."""
 
-import hashlib
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,13 @@ from tallyshelf.functions.money import to_amount
 from tallyshelf.jobs.output import Output
 from tallyshelf.operators import feed, sales
 from tallyshelf.periods import DAY, Period, midnight
+from tallyshelf.sinks.commits import CommitLog
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.ledger import line_ledger
-from tallyshelf.sources.tables import ORDER_FEED
+from tallyshelf.sinks.staging import scratch_scope, stage
+from tallyshelf.sources.landing import FILES, Landing
+from tallyshelf.sources.tables import ORDER_FEED, SOURCE_FILE
 from tallyshelf.store import Store
 
 _SCHEMA = "sale_date date, product_id bigint, line_count bigint, units_sold bigint, daily_revenue double"
@@ -55,36 +58,48 @@ class DailySales:
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str, feed_start: date) -> Output:
-    """Start the daily sales table if it is new, and merge the feed's new files, a batch per week of arrival."""
+    """Start the daily sales table if it is new, and merge the feed's new files, a batch per week of arrival.
+
+    The files that a run finds new or changed are a delivery, and are appended to a manifest table before they
+    are merged. A run that was stopped is finished first.
+    """
     table = DailySales(Folder(spark, output_dir) / "daily_sales", feed_start)
     progress, store = table.folder / "_progress", Store.read(spark, data_dir, verify=True)
     started = progress.values("start")
     if started and started != [str(feed_start)]:
         raise ValueError(f"{table.folder.path} was started for a feed that began on {started[0]}")
-
-    merged = set(progress.values("file"))
-    landed = {_fingerprint(file): file.path for file in Folder(spark, ORDER_FEED.path(data_dir)).files().collect()}
-    new_files = {name: path for name, path in landed.items() if name not in merged}
-    deliveries = ORDER_FEED.read_files(spark, list(new_files.values()))
     if not started:
         table.start(store)
         progress.mark(f"start={feed_start}")
 
-    arrival, delivery = F.col("received_at"), _fingerprint(sorted(new_files))
-    for (monday,) in sorted(deliveries.select(week_start(arrival.cast("date"))).distinct().collect()):
-        finished = progress.values(str(monday))
-        if delivery not in finished:
-            # Each finished batch of a week moves its id on, so only an unfinished one is ever replaced.
-            batch = deliveries.where(Period.days(monday, monday + 6 * DAY).contains(arrival))
-            table.merge(batch, store.products, batch_id=int(f"{len(finished)}{monday:%Y%m%d}"))
-            progress.mark(f"{monday}={delivery}")
-    for name in new_files:
-        progress.mark(f"file={name}")
+    landing, log = Landing(spark, ORDER_FEED, data_dir), CommitLog(table.folder / "_manifest")
+    listed = log.root / "files"
+
+    def finish(delivery: int) -> None:
+        if delivery and not progress.is_marked(f"delivery={delivery}"):
+            deliveries = landing.rows_of((listed / f"delivery={delivery}").read(FILES))
+            _merge_by_week(table, deliveries.select(ORDER_FEED.schema.names), store.products, progress, delivery)
+            progress.mark(f"delivery={delivery}")
+
+    finish(log.recover())
+    with scratch_scope(), log.transaction() as draft:
+        new_files = stage(landing.files().subtract(listed.read(f"{FILES}, length bigint").drop("delivery")))
+        if sample := new_files.first():
+            ORDER_FEED.verify(spark.read.parquet(unquote(sample[SOURCE_FILE])).schema)
+            draft.instead_of(listed / f"delivery={draft.number}").write(new_files)
+    finish(log.version())
     return Output({"product_days": table.read()})
 
 
-def _fingerprint(values: tuple | list) -> str:
-    return hashlib.sha256(repr(tuple(values)).encode()).hexdigest()[:32]
+def _merge_by_week(table: DailySales, rows: DataFrame, catalog: DataFrame, progress: Folder, delivery: int) -> None:
+    arrival = F.col("received_at")
+    for (monday,) in sorted(rows.select(week_start(arrival.cast("date"))).distinct().collect()):
+        finished = progress.values(str(monday))
+        if str(delivery) not in finished:
+            # Each finished batch of a week moves its id on, so only an unfinished one is ever replaced.
+            batch = rows.where(Period.days(monday, monday + 6 * DAY).contains(arrival))
+            table.merge(batch, catalog, batch_id=int(f"{len(finished)}{monday:%Y%m%d}"))
+            progress.mark(f"{monday}={delivery}")
 
 
 def _stored_form(product_days: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The five input tables. Each lies in a data folder as `<name>.parquet`, a file or a folder."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tallyshelf.sinks.buckets import Buckets
+from tallyshelf.sinks.files import Folder
+
 SOURCE_FILE = "source_file"
+# When that file was last changed, in microseconds since 1970.
+LANDED_AT = "landed_at"
 
 
 class SchemaMismatch(ValueError):
@@ -25,11 +29,15 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. Set `dense` if its rows compress so well that a few file splits hold much work."""
+    """A named table. Set `dense` if its rows compress so well that a few file splits hold much work.
+
+    A load writes it in buckets by its `join_key`, if it has one, and reading makes use of them.
+    """
 
     name: str
     schema: StructType
     dense: bool = False
+    join_key: str | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -45,12 +53,6 @@ class Table:
         stored = self._stored(spark, data_dir)
         return self._spread(stored, stored) if self.dense else stored
 
-    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """Read and verify some of the table's files, or none."""
-        if paths:
-            self.verify(spark.read.parquet(*paths).schema)
-        return spark.read.schema(self.schema).parquet(*paths)
-
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None, with_file: bool = False
     ) -> DataFrame:
@@ -68,7 +70,7 @@ class Table:
         # A plain path would have to be a folder; a pattern may match a single file too.
         landing = reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
         if with_file:
-            landing = landing.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+            landing = with_source_file(landing)
         return self._spread(landing, stored) if self.dense else landing
 
     def verify(self, stored: StructType) -> None:
@@ -84,7 +86,10 @@ class Table:
             raise SchemaMismatch(f"{self.name}: {'; '.join(faults)}")
 
     def _stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        folder = Folder(spark, self.path(data_dir))
+        if self.join_key and (buckets := Buckets.declared_in(folder)):
+            return buckets.read(folder, self.schema)
+        return spark.read.schema(self.schema).parquet(folder.path)
 
     def _spread(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Deal the rows out by their id if the stored splits would leave most cores idle."""
@@ -94,6 +99,11 @@ class Table:
         return rows.repartition(cores, self.schema.names[0])
 
 
+def with_source_file(scan: DataFrame) -> DataFrame:
+    landed_at = F.unix_micros("_metadata.file_modification_time")
+    return scan.withColumns({SOURCE_FILE: F.col("_metadata.file_path"), LANDED_AT: landed_at})
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
@@ -118,6 +128,7 @@ ORDERS = Table(
         status=StringType(),
         customer_name=StringType(),
     ),
+    join_key="id",
 )
 ORDER_ITEMS = Table(
     "order_items",
@@ -128,6 +139,7 @@ ORDER_ITEMS = Table(
         quantity=IntegerType(),
         unit_price=DoubleType(),
     ),
+    join_key="order_id",
 )
 ORDER_FEED = Table(
     "order_line_feed",

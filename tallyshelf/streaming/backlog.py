@@ -3,38 +3,71 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.ranges import Cover
 from tallyshelf.sinks.files import Folder
-from tallyshelf.sinks.snapshot import SnapshotTable
-from tallyshelf.sources.tables import SOURCE_FILE, Table
+from tallyshelf.sinks.metering import Metered
+from tallyshelf.sinks.packing import BATCH
+from tallyshelf.sources.landing import FILES, Landing
+from tallyshelf.sources.tables import LANDED_AT, SOURCE_FILE, Table
+
+# A manifest is sorted by the time of landing, and a scan of it skips in steps of this many files.
+FILES_PER_PAGE = 100
 
 
 class Backlog:
-    """The files of a table that had landed when the stream started, or when it last began a new backlog.
+    """The files of a table that had landed unread when the stream started, or when it last began a new backlog.
 
     Files that land meanwhile belong to the next backlog, so a busy feed cannot put off the end forever.
+
+    Two tables under `_manifest` are only ever appended to: `waiting` lists each backlog's files once, and `read`
+    the files of each batch. A batch looks up just its own files in the list, and counts them off. The landing
+    folder is listed once per backlog, and what earlier batches have read is needed only at a start, or for a
+    file that claims to have landed before them.
     """
 
     def __init__(self, table: Table, data_dir: str, folder: Folder) -> None:
-        self._table, self._landing = table, Folder(folder.spark, table.path(data_dir))
-        self._files_read = SnapshotTable(folder / "_files_read", f"{SOURCE_FILE} string")
-        self._until = self._newest_landing()
+        self._landing = Landing(folder.spark, table, data_dir)
+        self._lists, self._read = folder / "_manifest" / "waiting", folder / "_manifest" / "read"
+        self._number = max(map(int, self._lists.values("backlog")), default=0)
+        self._left, self._newest_known = 0, -1
+        self._begin(self._landing.files(), self._read.read(FILES))
 
     def ends_with(self, batch: DataFrame, batch_id: int) -> bool:
         """Note the files of a batch, which must not be filtered, and tell whether they were the last."""
-        self._until = self._until or self._newest_landing()
-        if not self._files_read.includes(batch_id):
-            self._files_read.replace(self._files_read.read().union(batch.select(SOURCE_FILE)).distinct(), batch_id)
-        unread = (
-            self._landing.files()
-            .where(F.col("modified") <= self._until)
-            .join(self._files_read.read(), F.col("uri") == F.col(SOURCE_FILE), "left_anti")
-        )
-        # Files without rows never show in a batch.
-        paths = [file.path for file in unread.collect()]
-        if paths and not self._table.read_files(batch.sparkSession, paths).isEmpty():
-            return False
-        self._until = None
-        return True
-
-    def _newest_landing(self) -> int | None:
-        return self._landing.files().agg(F.max("modified")).first()[0]
+        files = Metered(batch.select(SOURCE_FILE, LANDED_AT).distinct(), first=F.min(LANDED_AT), last=F.max(LANDED_AT))
+        read = (self._read / f"{BATCH}={batch_id}").write(files.rows)
+        if not files["count"]:
+            return not self._left
+        if not self._left:
+            # A stream takes the oldest files first, so none that is older than this batch still waits.
+            is_recent = F.col(LANDED_AT) >= files["first"]
+            known = read if files["first"] > self._newest_known else self._read.read(FILES).where(is_recent)
+            self._begin(self._landing.files().where(is_recent), known)
+        elif files["last"] > self._newest_known:
+            # The stream has moved on, so what is left of the backlog was taken away before its turn.
+            self._left, self._newest_known = 0, files["last"]
+        else:
+            self._left -= self.waiting(files["first"], files["last"]).join(read, SOURCE_FILE, "left_semi").count()
+        return not self._left
+
+    def waiting(self, first: int, last: int) -> DataFrame:
+        """The files of the current backlog that landed between two times, read or not."""
+        return self._list.read(FILES).where(F.col(LANDED_AT).between(first, last))
+
+    @property
+    def _list(self) -> Folder:
+        return self._lists / f"backlog={self._number}"
+
+    def _begin(self, landed: DataFrame, read: DataFrame) -> None:
+        judged = landed.join(read.select(SOURCE_FILE, F.lit(True).alias("is_read")), SOURCE_FILE, "left")
+        unread_at = F.when(F.col("is_read").isNull(), F.col(LANDED_AT))
+        newest, first, last = judged.agg(F.max(LANDED_AT), F.min(unread_at), F.max(unread_at)).first()
+        self._newest_known = max(self._newest_known, newest or 0)
+        if first is None:
+            return
+        # Files without rows never show in a batch, so they are left out.
+        rows = self._landing.rows_of(judged.where("is_read IS NULL"), Cover(((first, last),)))
+        listed = Metered(rows.select(SOURCE_FILE, LANDED_AT).distinct().sortWithinPartitions(LANDED_AT))
+        self._number += 1
+        listed.rows.write.option("parquet.page.row.count.limit", FILES_PER_PAGE).parquet(self._list.path)
+        self._left = listed["count"]
