@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyshelf import joins
+from tallyshelf.bloom import BloomFilter
 from tallyshelf.functions.money import to_ticks
-from tallyshelf.joins import lookup_side
 from tallyshelf.periods import Period
 from tallyshelf.ranges import Cover
 from tallyshelf.session import side_by_side
@@ -18,6 +19,9 @@ from tallyshelf.sources.tables import PRODUCTS, STORE_TABLES
 
 PRODUCT = ("product_id", "product_name", "sku")
 
+# Ranges of ids are loose if they hold this many times the orders that they were made for.
+_LOOSE_RANGES = 1.5
+
 
 def as_catalog(products: DataFrame) -> DataFrame:
     """The products table under the column names that results use."""
@@ -75,15 +79,25 @@ class Store:
         return self.products.sparkSession
 
     def during(self, period: Period) -> Store:
-        """Keep the orders placed in a period.
+        """Keep the orders placed in a period."""
+        return self.where(period.contains(F.col("order_date")))
+
+    def where(self, condition: Column) -> Store:
+        """Keep the orders that meet a condition.
 
-        Items carry no date, so the join alone would shuffle all of history. A small job finds
-        a few ranges that hold the kept order ids instead. As ids are given on entry the ranges are
-        narrow, and the scan of the items skips every row group outside them.
+        Items know only their order's id, so the join alone would shuffle all of history. A small job finds
+        a few ranges that hold the kept ids instead, and the scan of the items skips every row group outside
+        them. As ids are given on entry, a period's ranges are mostly narrow. Where they are not, and the
+        orders are too many to broadcast, a Bloom filter keeps the other orders' items out of the shuffle.
         """
-        orders = self.orders.where(period.contains(F.col("order_date")))
+        orders = self.orders.where(condition)
         ids = Cover.of_ids(orders, "order_id")
-        return replace(self, orders=orders, items=self.items.where(ids.contains("order_id")), order_count=ids.rows)
+        in_range = ids.contains("order_id")
+        items = self.items.where(in_range)
+        if joins.BROADCAST_ROWS < ids.rows <= BloomFilter.capacity():
+            if self.orders.where(in_range).count() > _LOOSE_RANGES * ids.rows:
+                items = BloomFilter.of(orders, "order_id", ids.rows).thin_out(items, "order_id")
+        return replace(self, orders=orders, items=items, order_count=ids.rows)
 
     def with_items(self, items: DataFrame) -> Store:
         """The same store with filtered or enriched items, so that only those reach the joins."""
@@ -120,7 +134,7 @@ class Store:
 
     def with_orders(self, rows: DataFrame) -> DataFrame:
         """Add the order's columns and `sale_date`; rows of unknown orders drop out."""
-        return rows.join(lookup_side(with_sale_date(self.orders), self.order_count), "order_id")
+        return rows.join(joins.lookup_side(with_sale_date(self.orders), self.order_count), "order_id")
 
     def listed(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose product is in the catalog."""
