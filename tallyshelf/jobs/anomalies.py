@@ -13,8 +13,10 @@ from tallyshelf.operators import anomalies
 from tallyshelf.operators.replay import NightlyRuns, past_scans
 from tallyshelf.periods import Calendar, Period
 from tallyshelf.session import side_by_side
+from tallyshelf.sinks.commits import CommitLog, Draft
 from tallyshelf.sinks.dated import DatedCsv, DatedTable
 from tallyshelf.sinks.files import Folder
+from tallyshelf.sinks.metering import Metered
 from tallyshelf.store import Store
 
 FOLDER = "anomalies"
@@ -39,36 +41,34 @@ def run(
     z_threshold: float = Z_THRESHOLD,
     until: datetime | None = None,
 ) -> Output:
-    """Scan the lookback for outsized lines and revenue spikes, and the catalog for negative stock."""
+    """Scan the lookback for outsized lines and revenue spikes, and the catalog for negative stock.
+
+    The categories and the CSV appear in one commit, so a rerun that fails leaves the earlier scan as it was.
+    """
     run_date, folder = as_of.date(), Folder(spark, output_dir) / FOLDER
     store = Store.read(spark, data_dir, verify=True).during(Period.lookback(as_of, lookback_days, until))
-    findings = write_categories(anomalies.scan(store, as_of, z_threshold), run_date, folder)
-    combined_csv, counts = side_by_side(
-        spark,
-        lambda: write_csv(findings, run_date, folder),
-        lambda: anomalies.summarize(findings).collect(),
-    )
-    datasets = {DATASETS[category]: rows for category, rows in findings.items()}
-    return report(
-        f"anomaly scan of {run_date}", {**datasets, "combined_csv": combined_csv}, dict(sorted(counts))
-    )
-
-
-def write_categories(
-    findings: Mapping[str, DataFrame], run_date: date, folder: Folder
-) -> dict[str, DataFrame]:
-    """Replace the run date of each category's dataset, and return the findings as written."""
-    writes = [
-        partial(_table(folder, category).publish_date, rows, run_date)
-        for category, rows in findings.items()
-    ]
-    return dict(zip(findings, side_by_side(folder.spark, *writes)))
+    found = {category: Metered(rows) for category, rows in anomalies.scan(store, as_of, z_threshold).items()}
+    with CommitLog(folder).transaction() as draft:
+        findings = _draft_categories(draft, {category: found[category].rows for category in found}, run_date)
+        combined = _draft_csv(draft, findings, run_date)
+    datasets = {DATASETS[category]: rows for category, rows in _read_categories(findings, run_date, folder).items()}
+    datasets["combined_csv"] = _csv_table(folder).read(combined.schema, [run_date])
+    counts = {category: found[category]["count"] for category in found}
+    return report(f"anomaly scan of {run_date}", datasets, {**counts, anomalies.TOTAL: sum(counts.values())})
+
+
+def write_categories(findings: Mapping[str, DataFrame], run_date: date, folder: Folder) -> dict[str, DataFrame]:
+    """Replace the run date of each category's dataset in one commit, and return the findings as written."""
+    with CommitLog(folder).transaction() as draft:
+        _draft_categories(draft, findings, run_date)
+    return _read_categories(findings, run_date, folder)
 
 
 def write_csv(findings: Mapping[str, DataFrame], run_date: date, folder: Folder) -> DataFrame:
     """Replace the run date of the combined CSV, and return what its files hold."""
-    table = DatedCsv(folder / "combined_csv", "run_date")
-    return table.publish_date(anomalies.combine(findings), run_date)
+    with CommitLog(folder).transaction() as draft:
+        combined = _draft_csv(draft, findings, run_date)
+    return _csv_table(folder).read(combined.schema, [run_date])
 
 
 def backfill(
@@ -106,5 +106,27 @@ def backfill(
     return Output({"run_counts": run_counts.read(_RUN_COUNTS, dates.days)})
 
 
+def _draft_categories(draft: Draft, findings: Mapping[str, DataFrame], run_date: date) -> dict[str, DataFrame]:
+    writes = [
+        partial(draft.dates_of(_table(draft.root, category), [run_date]).publish_date, rows, run_date)
+        for category, rows in findings.items()
+    ]
+    return dict(zip(findings, side_by_side(draft.root.spark, *writes)))
+
+
+def _draft_csv(draft: Draft, findings: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    combined = anomalies.combine(findings)
+    draft.dates_of(_csv_table(draft.root), [run_date]).replace(combined, [run_date])
+    return combined
+
+
+def _read_categories(findings: Mapping[str, DataFrame], run_date: date, folder: Folder) -> dict[str, DataFrame]:
+    return {category: _table(folder, category).read(rows.schema, [run_date]) for category, rows in findings.items()}
+
+
+def _csv_table(folder: Folder) -> DatedCsv:
+    return DatedCsv(folder / "combined_csv", "run_date")
+
+
 def _table(folder: Folder, category: str) -> DatedTable:
     return DatedTable(folder / DATASETS[category], "run_date")

@@ -10,8 +10,10 @@ from tallyshelf.operators import forecast
 from tallyshelf.operators.demand import Demand
 from tallyshelf.operators.replay import NightlyRuns, past_forecasts
 from tallyshelf.periods import Calendar, Period
+from tallyshelf.sinks.commits import CommitLog
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
+from tallyshelf.sinks.metering import Metered
 from tallyshelf.store import Store
 
 FOLDER = "forecast"
@@ -34,17 +36,20 @@ def run(
     """Forecast the days after `as_of` for every product sold in the lookback.
 
     The pivot's columns are named after the forecast dates, so read it one run date at a time.
+    Detail and pivot appear in one commit, so they always belong to the same run.
     """
     run_date, folder = as_of.date(), Folder(spark, output_dir) / FOLDER
     forecast.check_horizon(horizon)
     store = Store.read(spark, data_dir, verify=True)
     demand = Demand.of(store.during(Period.lookback(as_of, lookback_days, until)))
-    detail = _table(folder, "detail").publish_date(
-        forecast.named_forecast(store, demand, run_date, horizon), run_date
-    )
-    pivot = _table(folder, "pivot").publish_date(forecast.pivot(detail, run_date, horizon), run_date)
-    figures = {"products_forecast": pivot.count()}
-    return report(f"forecast of {run_date}", {"detail": detail, "pivot": pivot}, figures)
+    with CommitLog(folder).transaction() as draft:
+        details, pivots = (draft.dates_of(_table(folder, dataset), [run_date]) for dataset in ("detail", "pivot"))
+        detail = details.publish_date(forecast.named_forecast(store, demand, run_date, horizon), run_date)
+        pivot = Metered(forecast.pivot(detail, run_date, horizon))
+        pivots.replace(pivot.rows, [run_date])
+    drafted = {"detail": detail, "pivot": pivot.rows}
+    datasets = {dataset: _table(folder, dataset).read(rows.schema, [run_date]) for dataset, rows in drafted.items()}
+    return report(f"forecast of {run_date}", datasets, {"products_forecast": pivot["count"]})
 
 
 def backfill(

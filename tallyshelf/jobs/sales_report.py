@@ -1,6 +1,8 @@
 """The daily sales report: a summary, the best products and the raw lines, by report date."""
 
+from collections.abc import Mapping
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tallyshelf.jobs.output import Output, backfill_in_steps, report
 from tallyshelf.operators import sales
 from tallyshelf.periods import DAY, Calendar
 from tallyshelf.session import side_by_side
+from tallyshelf.sinks.commits import CommitLog, Draft
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
 from tallyshelf.store import Store, with_revenue
@@ -17,10 +20,14 @@ from tallyshelf.store import Store, with_revenue
 FOLDER = "sales_report"
 RUN_TIME = time(23, 0)
 
-_SUMMARY = """report_date date, total_revenue double, total_orders bigint, avg_order_value double,
-    generated_at timestamp_ntz, line_count bigint"""
-_TOP_PRODUCTS = """report_date date, rank int, product_id bigint, product_name string, sku string,
-    units_sold bigint, revenue double"""
+SCHEMAS = {
+    "summary": """report_date date, total_revenue double, total_orders bigint, avg_order_value double,
+        generated_at timestamp_ntz, line_count bigint""",
+    "top_products": """report_date date, rank int, product_id bigint, product_name string, sku string,
+        units_sold bigint, revenue double""",
+    "raw_lines": """report_date date, order_id bigint, order_date timestamp_ntz, customer_name string,
+        product_id bigint, product_name string, sku string, quantity int, unit_price double, line_total double""",
+}
 
 
 def run(
@@ -35,15 +42,19 @@ def run(
     """Write one day's sales report, by default that of the day before `as_of`.
 
     With a recipient, the report's covering email is put into an outbox too. Nothing is sent.
+    All datasets appear in one commit, so a rerun that fails leaves the earlier report as it was.
     """
     day, folder = Calendar(report_date or as_of.date() - DAY, 1), Folder(spark, output_dir) / FOLDER
-    raw_lines = write_reports(Store.read(spark, data_dir, verify=True), day, as_of, folder)
-    datasets = {**_read_figures(folder, day), "raw_lines": raw_lines}
-    if recipient:
-        attachments = [_table(folder, dataset).partition(day.first).location() for dataset in datasets]
-        envelope = {"sender": F.lit(sender), "recipient": F.lit(recipient), "attachments": F.lit(attachments)}
-        email = sales.covering_emails(datasets["summary"]).withColumns(envelope)
-        datasets["email"] = _table(folder, "email").publish(email, day.days)
+    store, schemas = Store.read(spark, data_dir, verify=True), dict(SCHEMAS)
+    with CommitLog(folder).transaction() as draft:
+        summaries = write_reports(store, day, as_of, draft)
+        if recipient:
+            attachments = [_table(folder, dataset).partition(day.first).location() for dataset in SCHEMAS]
+            envelope = {"sender": F.lit(sender), "recipient": F.lit(recipient), "attachments": F.lit(attachments)}
+            email = sales.covering_emails(summaries.read(SCHEMAS["summary"])).withColumns(envelope)
+            draft.dates_of(_table(folder, "email"), day.days).replace(email, day.days)
+            schemas["email"] = email.schema.toDDL()
+    datasets = _read(folder, schemas, day)
     figures = datasets["summary"].select(*sales.SUMMARY_FIGURES).first().asDict()
     return report(f"sales report of {day.first}", datasets, figures)
 
@@ -60,34 +71,33 @@ def backfill(
     """Rebuild the sales report of every day in a range, days without sales included."""
     dates, folder = Calendar.spanning(first_date, last_date), Folder(spark, output_dir) / FOLDER
     store = Store.read(spark, data_dir, verify=True)
-    backfill_in_steps(folder, dates, days_per_step, lambda step: write_reports(store, step, as_of, folder))
-    return Output(_read_figures(folder, dates))
 
+    def rebuild(step: Calendar) -> None:
+        with CommitLog(folder).transaction() as draft:
+            write_reports(store, step, as_of, draft)
 
-def write_reports(store: Store, dates: Calendar, generated_at: datetime, folder: Folder) -> DataFrame:
-    """Replace the three datasets of some dates. Returns the lines as written, from which the figures come."""
-    lines = store.during(dates.period).lines()
-    raw_lines = _table(folder, "raw_lines").publish(
-        lines.select(F.col("sale_date").alias("report_date"), *sales.line_details()), dates.days
-    )
-    measured = with_revenue(raw_lines)
+    backfill_in_steps(folder, dates, days_per_step, rebuild)
+    return Output(_read(folder, {dataset: SCHEMAS[dataset] for dataset in ("summary", "top_products")}, dates))
+
+
+def write_reports(store: Store, dates: Calendar, generated_at: datetime, draft: Draft) -> DatedTable:
+    """Draft the three datasets of some dates, with figures from the lines as written. Returns the summaries."""
+    tables = {dataset: draft.dates_of(_table(draft.root, dataset), dates.days) for dataset in SCHEMAS}
+    lines = store.during(dates.period).lines().select(F.col("sale_date").alias("report_date"), *sales.line_details())
+    measured = with_revenue(tables["raw_lines"].publish(lines, dates.days))
     summaries = sales.daily_summaries(measured, dates, generated_at)
     best = sales.top_products(store, sales.product_totals(measured, ["report_date"]))
     side_by_side(
         store.spark,
-        lambda: _table(folder, "summary").replace(summaries, dates.days),
-        lambda: _table(folder, "top_products").replace(best, dates.days),
+        lambda: tables["summary"].replace(summaries, dates.days),
+        lambda: tables["top_products"].replace(best, dates.days),
     )
-    return raw_lines
+    return tables["summary"]
 
 
-def _read_figures(folder: Folder, dates: Calendar) -> dict[str, DataFrame]:
-    summary, top_products = side_by_side(
-        folder.spark,
-        lambda: _table(folder, "summary").read(_SUMMARY, dates.days),
-        lambda: _table(folder, "top_products").read(_TOP_PRODUCTS, dates.days),
-    )
-    return {"summary": summary, "top_products": top_products}
+def _read(folder: Folder, schemas: Mapping[str, str], dates: Calendar) -> dict[str, DataFrame]:
+    reads = [partial(_table(folder, dataset).read, schema, dates.days) for dataset, schema in schemas.items()]
+    return dict(zip(schemas, side_by_side(folder.spark, *reads)))
 
 
 def _table(folder: Folder, dataset: str) -> DatedTable:

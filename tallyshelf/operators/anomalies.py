@@ -23,6 +23,7 @@ from tallyshelf.store import PRODUCT, Store
 HIGH_QUANTITY_ORDERS = "High Quantity Orders"
 NEGATIVE_STOCK = "Negative Stock"
 SALES_SPIKES = "Sales Spikes"
+TOTAL = "TOTAL"
 
 # Column order of the combined report.
 COMBINED_COLUMNS = (
@@ -231,7 +232,7 @@ def _with_total(counts: Mapping[str, DataFrame]) -> DataFrame:
         reduce(DataFrame.union, labelled)
         .rollup("category")
         .agg(F.sum("found").alias("anomaly_count"))
-        .select(F.coalesce("category", F.lit("TOTAL")).alias("anomaly_category"), "anomaly_count")
+        .select(F.coalesce("category", F.lit(TOTAL)).alias("anomaly_category"), "anomaly_count")
     )
 
 
