@@ -111,7 +111,7 @@ def product_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def leaders(product_days: DataFrame, count: int) -> DataFrame:
+def leaders(product_days: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """Each `report_date`'s best products by unrounded revenue, with their `rank`.
 
     Spark applies the limit before the shuffle too, so a day's products never meet in one task.
@@ -123,7 +123,11 @@ def leaders(product_days: DataFrame, count: int) -> DataFrame:
 
 def top_products(store: Store, product_days: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The leaders as the report shows them, named and rounded."""
-    return store.named(leaders(product_days, count)).select(
+    return as_top_products(store.named(leaders(product_days, count)))
+
+
+def as_top_products(named_leaders: DataFrame) -> DataFrame:
+    return named_leaders.select(
         "report_date",
         "rank",
         *PRODUCT,

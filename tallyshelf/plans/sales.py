@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.money import to_amount
-from tallyshelf.jobs import daily_sales, sales_report
+from tallyshelf.jobs import daily_sales, editions, sales_report
 from tallyshelf.operators import anomalies, baskets, demand, sales, sketches
+from tallyshelf.periods import Calendar
 from tallyshelf.plans.context import AS_OF, FEED_START, output_folder, output_path, recent
-from tallyshelf.store import PRODUCT, Store
+from tallyshelf.sources.tables import ORDER_FEED
+from tallyshelf.store import PRODUCT, Store, read_catalog
 
 
 def sales_report_job(
@@ -43,6 +45,35 @@ def sales_report_backfill(
     )
 
 
+def report_editions_job(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = date(2025, 6, 27),
+    last_date: date = date(2025, 6, 30),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Issue the feed's reports on several nights, anew for late lines; return every edition's figures."""
+    issued = editions.Editions(output_folder(spark, output_dir) / editions.FOLDER)
+    deliveries, catalog = ORDER_FEED.read(spark, data_dir, verify=True), read_catalog(spark, data_dir, verify=True)
+    for day in Calendar.spanning(first_date, last_date).days:
+        issued.issue(deliveries, catalog, datetime.combine(day, sales_report.RUN_TIME))
+    best = issued.history("top_products").where("rank = 1").select("report_date", "edition", "product_id")
+    return (
+        issued.history("summary")
+        .join(best, ["report_date", "edition"])
+        .select(
+            "report_date",
+            "edition",
+            F.col("generated_at").alias("issued_at"),
+            "is_current",
+            "line_count",
+            "total_orders",
+            "total_revenue",
+            F.col("product_id").alias("top_product_id"),
+        )
+    )
+
+
 def sales_report_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covering email of every sale day's report, ready for a mailer to send."""
     return sales.covering_emails(sales.daily_totals(Store.read(spark, data_dir)))
