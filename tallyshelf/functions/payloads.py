@@ -27,17 +27,72 @@ _FRACTIONAL = r'"\s*:\s*(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?
 _STOCK_KEY_END = "uantity"
 _ESCAPED_LETTER = r"\\u00[67]"
 
+_ENVELOPE_KEY = "data"
+# A string or a number; and the same after marking, as "string|" or "|number".
+_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_MARKED_TOKEN = r'"\|([^"|\\]++)"|("(?:[^"|\\]++|\\.|\|(?!"))*+)\|(")'
 
-def records(payload: Column, for_typing: bool = False) -> Column:
+
+def records(payload: Column) -> Column:
     """A payload's array of objects, bare or under "data", as maps of text; else null.
 
-    Maps rather than structs keep a key that is absent apart from one that is null. Records that are
-    read `for_typing` tell how their id and stock were spelled, and are not fit to be shown whole.
+    Maps rather than structs keep a key that is absent apart from one that is null. It takes one parse, and
+    the records tell how their id and stock were spelled, but they are not fit to be shown whole.
     """
-    text = _keep_spelling(payload) if for_typing else payload
-    is_bare = F.btrim(F.substring_index(payload, "[", 1), F.lit(_WHITE_SPACE)) == ""
-    found = F.when(is_bare, _parse_whole(text, enveloped=False)).otherwise(_parse_whole(text, enveloped=True))
-    return _only_if(found, lambda objects: F.forall(objects, F.isnotnull))
+    return _objects(_keep_spelling(payload), _is_bare(payload))
+
+
+def whole_records(payload: Column) -> Column:
+    """The same objects, each as its entries: `key`, `text` as it was written, and whether that `is_string`.
+
+    Spark's parser turns a number into a double before it prints it. So the payload is parsed a second time
+    with its numbers quoted, and marked to tell them from strings. Of a key that stands twice the last counts.
+    """
+    is_bare = _is_bare(payload)
+
+    def entry(parsed: Column, marked: Column) -> Column:
+        is_string = marked.endswith("|").eqNullSafe(True)
+        unmarked = F.ltrim(F.regexp_replace(marked, _MARKED_TOKEN, "$1$2$3"), F.lit("|"))
+        text = F.when(is_string, parsed["value"]).otherwise(unmarked)
+        return F.struct(parsed["key"].alias("key"), text.alias("text"), is_string.alias("is_string"))
+
+    def entries(record: Column, marked: Column) -> Column:
+        every, size = F.zip_with(F.map_entries(record), F.map_values(marked), entry), F.size(record)
+        last = F.filter(every, lambda one, at: F.array_position(keys_last_first(record), one["key"]) == size - at)
+        return F.when(F.size(F.array_distinct(F.map_keys(record))) == size, every).otherwise(last)
+
+    marked_records = _objects(F.regexp_replace(payload, _TOKEN, '"$1|$2"'), is_bare, f"{_ENVELOPE_KEY}|")
+    return F.zip_with(_objects(payload, is_bare), marked_records, entries)
+
+
+def texts(entries: Column) -> Column:
+    """One of the `whole_records` as a map of text."""
+    return F.map_from_arrays(entries["key"], entries["text"])
+
+
+def typed_values(entries: Column) -> Column:
+    """One of the `whole_records` as a map of VARIANTs, which hold decimals of up to 38 digits exactly.
+
+    A VARIANT cannot hold an object with a repeated key, so such a value stays text.
+    """
+
+    def typed(entry: Column) -> Column:
+        parsed = F.when(~entry["is_string"], F.try_parse_json(F.coalesce(entry["text"], F.lit("null"))))
+        return F.coalesce(parsed, entry["text"].cast("variant"))
+
+    return F.map_from_arrays(entries["key"], F.transform(entries, typed))
+
+
+def json_type(value: Column) -> Column:
+    """Which of null, boolean, number, string, array and object a VARIANT is."""
+    name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    is_named_alike = name.isin("boolean", "string", "array", "object")
+    return F.when(name == "void", "null").when(is_named_alike, name).when(value.isNotNull(), "number")
+
+
+def exact_number(value: Column, data_type: str) -> Column:
+    """A VARIANT that is a number, as a decimal type; null for other values and for numbers that do not fit."""
+    return F.when(json_type(value) == "number", F.try_variant_get(value, "$", data_type))
 
 
 def keys_last_first(record: Column) -> Column:
@@ -64,6 +119,15 @@ def number(text: Column) -> Column:
     return F.when(is_decimal & (F.abs(value) < float("inf")), value)
 
 
+def _is_bare(payload: Column) -> Column:
+    return F.btrim(F.substring_index(payload, "[", 1), F.lit(_WHITE_SPACE)) == ""
+
+
+def _objects(text: Column, is_bare: Column, envelope_key: str = _ENVELOPE_KEY) -> Column:
+    found = F.when(is_bare, _parse_whole(text, None)).otherwise(_parse_whole(text, envelope_key))
+    return _only_if(found, lambda objects: F.forall(objects, F.isnotnull))
+
+
 def _keep_spelling(payload: Column) -> Column:
     """Protect what parsing every value as text would lose.
 
@@ -82,18 +146,18 @@ def _however_escaped(letters: str) -> str:
     return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in letters)
 
 
-def _parse_whole(text: Column, enveloped: bool) -> Column:
+def _parse_whole(text: Column, envelope_key: str | None) -> Column:
     """The records of exactly one JSON value, or null.
 
     `from_json` ignores whatever follows the first value and returns what it could read of a broken
     one. So the text is put into an array, and a sealed value must come out as the second and last element.
     """
     schema, seal = _RECORDS, f'[{{"{_SEAL}":""}}]'
-    if enveloped:
-        schema, seal = f"struct<data:{schema}>", f'{{"data":{seal}}}'
+    if envelope_key:
+        schema, seal = f"struct<`{envelope_key}`:{schema}>", f'{{"{envelope_key}":{seal}}}'
 
     def arrays(wrapper: Column) -> Column:
-        return wrapper[_SEAL]["data"] if enveloped else wrapper[_SEAL]
+        return wrapper[_SEAL][envelope_key] if envelope_key else wrapper[_SEAL]
 
     def is_sound(wrapper: Column) -> Column:
         sealed = F.map_contains_key(F.get(F.get(arrays(wrapper), 1), 0), _SEAL)

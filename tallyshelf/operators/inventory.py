@@ -22,6 +22,7 @@ INVALID_STOCK = "invalid_stock"
 
 # Chat services limit the blocks in a message; this many alerts leave room for the heading.
 DIGEST_PAGE_SIZE = 40
+EXACT_AMOUNT = "decimal(38,4)"
 
 # Wording of an alert and of the digest's parts.
 _ALERT = "LOW STOCK — '%s' (SKU: %s) | Stock: %s | Threshold: %s"
@@ -35,14 +36,38 @@ _DIGEST_FIELDS = (
 )
 
 
-def decode(responses: DataFrame, for_typing: bool = False) -> DataFrame:
-    """One row per product `record`, a map of its keys to their text, at its `position` from 1.
+def decode(responses: DataFrame) -> DataFrame:
+    """One row per product record, at its `position` from 1, with all its keys.
 
+    `record` maps them to their text as it was written, and `values` to their typed value, a VARIANT.
     A response without records keeps one row at position 0, so that it can be counted. `failure`
     says why, and is null if its array was just empty. `record_count` is that of the whole response.
     """
+    entries = F.col("record")
+    unfolded = _unfolded(responses, payloads.whole_records(F.col("payload")))
+    return unfolded.withColumns({"record": payloads.texts(entries), "values": payloads.typed_values(entries)})
+
+
+def field_types(decoded: DataFrame) -> DataFrame:
+    """How often, and from when to when, each key of the records held each type of value, and the numbers' range."""
+    value = F.col("value")
+    number = payloads.exact_number(value, EXACT_AMOUNT)
+    return (
+        decoded.select("polled_at", F.explode("values").alias("field", "value"))
+        .groupBy("field", payloads.json_type(value).alias("json_type"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("polled_at").alias("first_seen"),
+            F.max("polled_at").alias("last_seen"),
+            F.min(number).cast("double").alias("lowest"),
+            F.max(number).cast("double").alias("highest"),
+        )
+    )
+
+
+def _unfolded(responses: DataFrame, parsed_records: Column) -> DataFrame:
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    parsed = responses.withColumn("records", F.when(answered, payloads.records(F.col("payload"), for_typing)))
+    parsed = responses.withColumn("records", F.when(answered, parsed_records))
     failure = F.when(~answered, FAILED_REQUEST).when(F.col("records").isNull(), BAD_PAYLOAD)
     return (
         parsed.select("response_id", "polled_at", failure.alias("failure"), "records")
@@ -73,7 +98,8 @@ def normalize(responses: DataFrame) -> DataFrame:
         .when(F.col("stock_text").isNull(), MISSING_STOCK)
         .when(F.col("stock_quantity").isNull(), INVALID_STOCK)
     )
-    keyed = decode(responses, for_typing=True).withColumn("keys", payloads.keys_last_first(F.col("record")))
+    unfolded = _unfolded(responses, payloads.records(F.col("payload")))
+    keyed = unfolded.withColumn("keys", payloads.keys_last_first(F.col("record")))
     entries = with_computed(keyed.withColumns(fields), stock_quantity=payloads.number(F.col("stock_text")))
     return entries.withColumn("reason", reason).drop("record", "keys", "failure")
 
@@ -98,7 +124,7 @@ def is_low(threshold: int) -> Column:
 
 def noteworthy(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """All that alerts, rejects, digests and run counts need: low and rejected rows, and each response's first."""
-    return entries.where(is_low(threshold) | F.col("reason").isNotNull() | (F.col("position") == 1))
+    return entries.where(is_low(threshold) | F.col("reason").isNotNull() | (F.col("position") <= 1))
 
 
 def alerts(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
@@ -166,10 +192,27 @@ def poll_counts(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> Dat
     )
 
 
+def run_measures(threshold: int = LOW_STOCK_THRESHOLD) -> dict[str, Column]:
+    """Aggregates of the records fetched and the alerts raised, for which the noteworthy entries are enough."""
+    fetched = F.zeroifnull(F.sum(F.when(F.col("position") == 1, F.col("record_count"))))
+    return {"products_fetched": fetched, "alerts_raised": F.count_if(is_low(threshold))}
+
+
 def run_counts(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """One row: the records fetched and the alerts raised over all polls."""
-    fetched = F.zeroifnull(F.sum(F.when(F.col("position") == 1, F.col("record_count"))))
-    return entries.agg(fetched.alias("products_fetched"), F.count_if(is_low(threshold)).alias("alerts_raised"))
+    return entries.agg(*(measure.alias(name) for name, measure in run_measures(threshold).items()))
+
+
+def check_counts(entries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
+    """What a check makes of each poll's noteworthy entries: responses, records, rejects, alerts and messages."""
+    fetched, raised = run_measures(threshold).values()
+    return entries.groupBy("polled_at").agg(
+        F.count_if(F.col("position") <= 1).alias("responses"),
+        fetched.alias("products_fetched"),
+        F.count("reason").alias("rejects"),
+        raised.alias("alerts_raised"),
+        quotient(raised + DIGEST_PAGE_SIZE - 1, DIGEST_PAGE_SIZE).alias("digest_pages"),
+    )
 
 
 def _digest_payload(threshold: int) -> Column:

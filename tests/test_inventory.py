@@ -3,9 +3,11 @@
 import json
 import random
 from datetime import datetime
+from decimal import Decimal, localcontext
 
 import pytest
 
+from tallyshelf.functions import payloads
 from tallyshelf.operators import inventory
 from tallyshelf.plans.inventory import inventory_decode
 from tallyshelf.sources.tables import INVENTORY_POLLS
@@ -127,6 +129,31 @@ def test_decoding_keeps_every_key_and_value_of_a_record(spark, tmp_path):
     assert json.loads(row.record) == {"id": "7", "tags": '["a"]', "sku": None, "supplier": supplier}
 
 
+def test_numbers_keep_their_digits_and_values_their_types(spark):
+    cases = {
+        "12345678.50": ("number", Decimal("12345678.5")),
+        "0.00000001": ("number", Decimal("0.00000001")),
+        "123456789012345678901234567890.125": ("number", Decimal("123456789012345678901234567890.125")),
+        "-1.50E+2": ("number", -150.0),
+        "7": ("number", 7),
+        '"7"': ("string", "7"),
+        '""': ("string", ""),
+        '"[1.50]"': ("string", "[1.50]"),
+        "true": ("boolean", True),
+        '"|7"': ("string", "|7"),
+        r'[1.50,"|2","|\"|"]': ("array", [Decimal("1.5"), "|2", '|"|']),
+        '{"":12345678.50}': ("object", {"": Decimal("12345678.5")}),
+        '{"a":1,"a":2}': ("string", '{"a":1,"a":2}'),
+    }
+    body = ",".join(f'{{"price": 1, "none": null, "price" : {written}}}' for written in cases)
+    rows = inventory.decode(frame(spark, INVENTORY_POLLS, [response(1, f'{{"data": [{body}]}}')]))
+    found = rows.withColumn("kind", payloads.json_type(rows["values"]["price"])).orderBy("position").collect()
+    assert [row.record for row in found] == [{"none": None, "price": written.strip('"')} for written in cases]
+    with localcontext(prec=38):
+        assert [(row.kind, row["values"]["price"].toPython()) for row in found] == list(cases.values())
+    assert ("none", "null", len(cases)) in rows_of(inventory.field_types(rows), "field", "json_type", "records")
+
+
 @pytest.mark.parametrize("status", [None, 400, 503])
 def test_a_failed_request_is_rejected_whatever_its_payload(spark, status):
     entries = entries_of(spark, stock_of(p1=0), status=status)
