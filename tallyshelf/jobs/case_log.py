@@ -11,6 +11,7 @@ from tallyshelf.operators.cases import add_nights
 from tallyshelf.operators.replay import NightlyRuns, flag_past_runs
 from tallyshelf.periods import Calendar
 from tallyshelf.sinks.files import Folder
+from tallyshelf.sinks.journal import keep_settings
 from tallyshelf.sinks.snapshot import SnapshotTable
 from tallyshelf.sinks.staging import scratch_scope
 from tallyshelf.store import Store
@@ -35,9 +36,11 @@ def run(
 
     A new log begins at `first_date`. A stored one goes on with the first night that it lacks, so no
     night is left out or counted twice. Nights are scanned several at a time, in one pass over the lines.
+    A log keeps the lookback and threshold with which it began; others need another output folder.
     """
     dates = Calendar.spanning(first_date, last_date)
     cases = SnapshotTable(Folder(spark, output_dir) / FOLDER, _CASES)
+    keep_settings(cases.folder, lookback_days=lookback_days, z_threshold=z_threshold)
     if (logged := cases.version()) is not None:
         dates = Calendar(date.fromordinal(logged + 1), max(last_date.toordinal() - logged, 0))
     store = Store.read(spark, data_dir, verify=True)

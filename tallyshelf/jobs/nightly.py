@@ -41,13 +41,15 @@ def run(
     """Run the sales report, forecast, low-stock check and anomaly scan, or the named ones.
 
     The jobs are independent and run side by side. If a run was stopped or a job failed, running
-    again for the same `as_of` does only what is unfinished. `lookback_days` is that of the anomaly scan.
+    again for the same `as_of` does only what is unfinished, and refuses other settings.
+    `lookback_days` is that of the anomaly scan.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {list(JOBS)}")
     chosen = [job for job in JOBS if job in jobs]
     folder = _run_folder(spark, output_dir, as_of)
-    journal = Journal(folder / "_progress" / "+".join(chosen))
+    settings = {"threshold": threshold, "z_threshold": z_threshold, "lookback_days": lookback_days}
+    journal = Journal(folder / "_progress" / "+".join(chosen), **settings, sender=sender, recipient=recipient)
     runs = {
         "sales_report_job": partial(sales_report.run, as_of=as_of, sender=sender, recipient=recipient),
         "forecast_job": partial(forecast.run, as_of=as_of),

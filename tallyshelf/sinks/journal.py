@@ -1,8 +1,19 @@
 """Progress markers that tell a restart from a rerun."""
 
+import json
+
 from tallyshelf.sinks.files import Folder
 
 _CLOSED = "_CLOSED"
+_SETTINGS = "_settings.json"
+
+
+def keep_settings(folder: Folder, **settings: str | float | None) -> None:
+    """Store the settings under which some work begins, and refuse to go on with it under others."""
+    if not folder.is_marked(_SETTINGS):
+        folder.publish_text(_SETTINGS, json.dumps(settings))
+    elif (stored := json.loads(folder.read_text(_SETTINGS))) != settings:
+        raise ValueError(f"{folder.path} was begun with other settings: {stored}")
 
 
 class Journal:
@@ -10,13 +21,18 @@ class Journal:
 
     A run that was stopped leaves its attempt open, and the same command then goes on with the
     unfinished steps. After a closed attempt, the same command starts over and replaces its output.
+    An open attempt goes on only under the `settings` with which it began.
     """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, **settings: str | float | None) -> None:
         number = max(map(int, folder.values("attempt")), default=1)
         if (folder / f"attempt={number}").is_marked(_CLOSED):
             number += 1
         self._attempt = folder / f"attempt={number}"
+        if self._attempt.names() == [_SETTINGS]:
+            # Nothing was finished, so there is nothing that other settings could be mixed with.
+            self._attempt = folder / f"attempt={number + 1}"
+        keep_settings(self._attempt, **settings)
 
     def is_finished(self, step: str) -> bool:
         return self._attempt.is_marked(step)

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyshelf import Store
-from tallyshelf.jobs import anomalies, baselines, daily_sales, forecast, load, low_stock, nightly, sales_report
+from tallyshelf.jobs import (
+    anomalies,
+    baselines,
+    case_log,
+    daily_sales,
+    forecast,
+    load,
+    low_stock,
+    nightly,
+    sales_report,
+)
 from tallyshelf.periods import Calendar
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sources.tables import INVENTORY_POLLS, ORDER_FEED, ORDER_ITEMS, ORDERS, STORE_TABLES, SchemaMismatch
@@ -135,6 +145,8 @@ def test_a_failing_nightly_job_spares_the_others_and_is_the_only_one_redone(spar
         ("sales_report_job", "succeeded"),
     ]
     finished = files_in(f"{output_dir}/sales_report")
+    with pytest.raises(ValueError, match="other settings"):
+        nightly.run(spark, data_dir, output_dir, AS_OF, z_threshold=2)
     outcomes = nightly.run(spark, data_dir, output_dir, AS_OF)["outcomes"]
     assert rows_of(outcomes, "status") == [("succeeded",)] * 12
     assert files_in(f"{output_dir}/sales_report") == finished
@@ -156,6 +168,14 @@ def test_the_nightly_run_passes_on_its_settings_and_can_write_the_email(spark, d
     assert [spark.read.parquet(path).count() for path in email.attachments] == [1, 1, 1]
 
 
+def test_the_case_log_refuses_other_settings(spark, data_dir, output_dir):
+    night = AS_OF.date()
+    cases = rows_of(case_log.run(spark, data_dir, output_dir, night, night)["cases"])
+    with pytest.raises(ValueError, match="other settings"):
+        case_log.run(spark, data_dir, output_dir, night, night, z_threshold=2)
+    assert rows_of(case_log.run(spark, data_dir, output_dir, night, night, z_threshold=3)["cases"]) == cases
+
+
 def test_unknown_nightly_jobs_are_refused(spark, data_dir, output_dir):
     with pytest.raises(ValueError, match="payroll"):
         nightly.run(spark, data_dir, output_dir, AS_OF, jobs=["payroll"])
@@ -230,6 +250,15 @@ def test_a_merge_stopped_halfway_through_a_batch_goes_on_with_it(spark, tmp_path
     assert first_batch and first_batch < files_in(output_dir)
 
 
+def test_files_that_land_after_a_stopped_merge_are_the_next_delivery(spark, tmp_path, output_dir):
+    data_dir = write_store(tmp_path / "the data", products=[product(1)], feed=[delivery(1, Line(1, 1))])
+    with stop_at_call(daily_sales.sales, "product_totals", 1), pytest.raises(Stopped):
+        daily_sales.run(spark, data_dir, output_dir, START.date())
+    land(data_dir, ORDER_FEED, [delivery(2, Line(2, 1, 5))])
+    assert rows_of(daily_sales.run(spark, data_dir, output_dir, START.date())["product_days"], "units_sold") == [(6,)]
+    assert stored(spark, output_dir, "daily_sales/_manifest/files", "delivery") == [(1,), (2,)]
+
+
 def test_a_later_merge_rewrites_only_the_days_of_new_lines(spark, tmp_path, output_dir):
     feed = [delivery(number, Line(number, 1, at=day(number))) for number in (1, 2, 3)]
     data_dir = write_store(tmp_path / "data", daily_lines([4]), feed=feed)
