@@ -15,7 +15,8 @@ from tallyshelf.sinks.ledger import full_line_ledger
 from tallyshelf.sources.tables import ORDER_FEED
 from tallyshelf.store import read_catalog, with_revenue
 
-_REPORT = "sale_date date, is_closed boolean, files_before bigint, files_after bigint, superseded_files array<string>"
+_REPORT = """sale_date date, is_closed boolean, files_before bigint, files_after bigint, files_on_disk bigint,
+    superseded_files array<string>"""
 
 
 def run(
@@ -26,7 +27,7 @@ def run(
     A day is closed from its report's deadline on. Open days and compact ones are left alone, so a
     rerun takes only the days that got a late line or that a stopped run did not finish. The report
     `compaction` has each day's number of files before and after, and its `superseded_files`. Those
-    are no longer read; removing them is left to the table's owner.
+    are no longer read, but count among the `files_on_disk` until the table's owner removes them.
     """
     ledger = full_line_ledger(Folder(spark, table_dir))
     before = [ledger.stored.files(day) for day in ledger.stored.dates()]
@@ -34,8 +35,8 @@ def run(
     compacted = ledger.compact(list(closed.values()), target_bytes)
     after = [ledger.stored.files(files.day) if files.day in compacted else files for files in before]
     days = [
-        (old.day, old.day in closed, old.count, new.count, ledger.stored.superseded(new))
-        for old, new in zip(before, after)
+        (old.day, old.day in closed, old.count, new.count, new.count + len(superseded), superseded)
+        for old, new, superseded in zip(before, after, map(ledger.stored.superseded, after))
     ]
     written = (Folder(spark, output_dir) / "compaction").write(spark.createDataFrame(days, _REPORT).coalesce(1))
     return report("compaction", {"compaction": written}, {"days": len(days), "compacted_days": len(compacted)})

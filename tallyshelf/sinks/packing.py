@@ -3,6 +3,9 @@
 A date's rows are copied into a few large files under `_packed/<date>/<run>`. Once the copy is checked,
 a marker makes it stand for the files it was made of. Nothing is moved or removed, so a stop at any
 point leaves every row readable exactly once, and a stream may go on appending meanwhile.
+
+A plain Parquet read knows nothing of these markers, and would miss rows once the superseded files are gone. So a
+packed date gets a notice among its batches, on which such a read fails.
 """
 
 import json
@@ -25,6 +28,7 @@ BATCH = "batch_id"
 _RUN = "pack_run"
 _REPLACED = "_replaced.json"
 _CHECKED = "_CHECKED"
+_NOTICE = "PACKED-read-through-the-ledger.parquet"
 
 
 @dataclass(frozen=True)
@@ -99,6 +103,7 @@ class PackedTable:
             if expected.get(files.day) != found.get(files.day):
                 raise RuntimeError(f"the packed copy of {files.day} differs from its rows, and was not put to use")
             pack.write_text(_REPLACED, json.dumps([_within_day(path) for path in (*files.replaced, *files.loose)]))
+            self._bar_plain_reads(files.day)
             pack.mark(_CHECKED)
         return [files.day for files in due]
 
@@ -109,6 +114,10 @@ class PackedTable:
     def _pack(self, day: date, run: int) -> Folder:
         return self._packs.partition(day) / f"{_RUN}={run}"
 
+    def _bar_plain_reads(self, day: date) -> None:
+        partition = self.batches.partition(day)
+        partition.mark(_NOTICE, b"This date's rows have been packed. A plain read would not find them all.\n")
+
     def _begin_run(self) -> int:
         """A number that no earlier run has used, finished or not."""
         begun = self._packs.folder / "_begun"

@@ -97,6 +97,13 @@ def test_the_table_is_whole_without_its_superseded_files(spark, ingest, tmp_path
 
     copy = shutil.copytree(ingest.accepted.table.folder.path, tmp_path / "copy", ignore=left_out)
     assert rows_of(full_line_ledger(Folder(spark, str(copy))).read()) == lines
+    with pytest.raises(Exception, match="CONFLICTING_PARTITION_COLUMN_NAMES"):
+        spark.read.parquet(str(copy))
+
+
+def test_the_report_counts_the_files_that_stay_on_disk(ingest):
+    assert rows_of(compact(ingest), "files_after", "files_on_disk") == [(1, 4), (1, 4), (3, 3)]
+    assert len(files_in(ingest.accepted.table.folder.path)) == 11
 
 
 def test_the_sample_feed_keeps_its_figures(spark, data_root):
