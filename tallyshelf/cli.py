@@ -16,6 +16,7 @@ from tallyshelf.jobs import (
     case_log,
     compaction,
     daily_sales,
+    editions,
     forecast,
     load,
     low_stock,
@@ -54,8 +55,10 @@ JOBS: dict[str, Callable[..., Output]] = {
     "nightly": nightly.run,
     "catch-up": schedule.catch_up,
     "sales-report": sales_report.run,
+    "report-editions": editions.run,
     "forecast": forecast.run,
     "low-stock": low_stock.run,
+    "check-stock": low_stock.check,
     "anomalies": anomalies.run,
     "backfill-sales-report": sales_report.backfill,
     "backfill-forecast": forecast.backfill,
@@ -88,7 +91,7 @@ OPTIONS = {
     "data_dir": {"help": "folder with the input tables"},
     "output_dir": {"help": "folder to write to"},
     "table_dir": {"help": "folder of the stored feed lines: order_feed/accepted under the ingest's output"},
-    "target_bytes": {"type": int, "help": "size to which small files are merged (default %(default)s)"},
+    "target_bytes": {"type": int, "help": "size that a written file should have (default %(default)s)"},
     "connection_file": {"type": Path, "help": 'JSON file with the JDBC "url" and "properties"'},
     "as_of": {"type": datetime.fromisoformat, "help": "moment of the run in UTC; now if left out"},
     "start": {"type": datetime.fromisoformat, "help": "first moment to include, in UTC"},

@@ -61,9 +61,8 @@ def daily_demand(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 
 def demand_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each product's demand as the models see it: its units by day number, from 0."""
-    history = recent_demand(spark, data_dir, as_of)
-    return history.by_day(history.vectors()).select("product_id", "day_index", "units_sold")
+    """Each product's demand as the models see it: its name, sku and units by day number, from 0."""
+    return daily_demand(spark, data_dir, as_of).drop("sale_date")
 
 
 def rolling_moving_average(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -3,16 +3,18 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyshelf.defaults import TARGET_FILE_BYTES
 from tallyshelf.functions.money import to_amount
+from tallyshelf.functions.text import match_key
 from tallyshelf.jobs import compaction, load
 from tallyshelf.operators import feed, orders, quality
-from tallyshelf.operators.sales import line_details
+from tallyshelf.operators.sales import line_details, revenue_ticks, units_sold
 from tallyshelf.periods import Period, midnight
 from tallyshelf.plans.context import AS_OF, FEED_START, output_path, recent
 from tallyshelf.sources.tables import ORDER_FEED, STORE_TABLES
-from tallyshelf.store import PRODUCT, Store, read_catalog
+from tallyshelf.store import PRODUCT, Store, read_catalog, with_revenue
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,17 @@ def order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return load.flatten(spark, data_dir, output_path(spark, output_dir))["order_lines"]
 
 
+def loaded_order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the store into buckets by order; return each order's lines, units and revenue, found without a shuffle."""
+    loaded = load.load(spark, data_dir, output_path(spark, output_dir))
+    store = Store.of(*(loaded[table.name] for table in STORE_TABLES))
+    # Loaded items all have their product, so the catalog need not be asked.
+    by_order = with_revenue(store.items).groupBy("order_id")
+    return store.with_orders(by_order.agg(F.count("*").alias("lines"), units_sold(), revenue_ticks())).select(
+        "order_id", "order_date", "status", "lines", "units_sold", to_amount("revenue_ticks").alias("revenue")
+    )
+
+
 def lines_for_date(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The order lines of the day before `as_of`."""
     store = Store.read(spark, data_dir).during(Period.days_before(as_of.date(), 1))
@@ -46,6 +59,13 @@ def lines_lookback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return recent(spark, data_dir, as_of).lines().select("line_id", *line_details(), "sale_date")
 
 
+def revoked_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of cancelled and refunded orders, which every report counts. Their ids lie all over history."""
+    status = match_key("status")
+    revoked = Store.read(spark, data_dir).where(status.isin("cancelled", "refunded"))
+    return revoked.lines().select("line_id", *line_details(), status.alias("status"))
+
+
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line's total and sale day."""
     lines = Store.read(spark, data_dir).lines()
@@ -87,8 +107,6 @@ def stored_lines_compaction_job(
     table_dir = f"{output_dir}/stored_lines"
     compaction.store_landed_feed(spark, data_dir, table_dir)
     report = compaction.run(spark, table_dir, output_dir, as_of, target_bytes)["compaction"]
-    return (
-        compaction.stored_days(spark, table_dir)
-        .join(report, "sale_date")
-        .select("sale_date", "is_closed", "line_count", "delivery_days", "revenue", "files_before", "files_after")
-    )
+    days = compaction.stored_days(spark, table_dir).join(report, "sale_date")
+    file_counts = ("files_before", "files_after", "files_on_disk")
+    return days.select("sale_date", "is_closed", "line_count", "delivery_days", "revenue", *file_counts)
