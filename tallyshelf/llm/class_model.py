@@ -7,88 +7,80 @@ training texts is counted. All words that occur often enough, however many there
 several sweeps of the exchange algorithm, and have their class both as the previous and as the predicted
 word. Words with too few occurrences to tell share one class, where each keeps its own count and an unseen
 word counts as seen once.
+
+The vocabulary is a table that no task holds. In training and in scoring alike, a block of texts sends off its
+distinct words once, and gets back what is known of them.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import Words, list_sums, offsets_of, scrambled, split_words, text_slices
-from tallyshelf.llm.exchange import exchange_classes
-from tallyshelf.llm.expressions import constant, doc_id, whole_text
-from tallyshelf.llm.pair_counts import DEALT, deal_counts, halves, merge_parts, pack_counts, sum_counts, unpack_counts
-from tallyshelf.operators.ranking import rank_all
-from tallyshelf.sinks.staging import scratch_scope, stage
+from tallyshelf.llm.batches import list_sums, offsets_of, split_words, text_slices
+from tallyshelf.llm.exchange import Grid, exchange_classes
+from tallyshelf.llm.expressions import doc_id, whole_text
+from tallyshelf.llm.packs import numbers_schema, pack, unpack_numbers
+from tallyshelf.llm.tallies import PACKS, Tally, as_senders, buckets_for_text, read_answers
+from tallyshelf.sinks.staging import Succession, scratch_folder, scratch_scope, stage
 
 # Symbols that are classes of their own. The end of a text also stands before its first word.
 END, RARE = 0, 1
 _PINNED = 2
-# Longer words are never held in memory, so that the number of held words bounds their size.
-_MAX_HELD_BYTES = 64
-_TOKENS_PER_PART = 1_000_000
+_WORDS_PER_BUCKET = 250_000
+_BATCHES_PER_SENDER = 16
+
+_COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
+_ENTRIES = _COUNTS.append(pa.field("word_class", pa.int64()))
+_SYMBOLS = numbers_schema("symbol")
+_KNOWN = numbers_schema("count", "word_class")
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """`others` is the table of every `(word, count, word_class)` outside the core.
-
-    `held` has the same for the core and, after it, for the most frequent others. `core_classes` holds
-    the class of END, of RARE and of each core word. `transitions[a, b]` counts class b after class a.
-    """
+    """`vocabulary` has every `(word, count, word_class)`, and `transitions[a, b]` counts class b after class a."""
 
-    others: DataFrame
-    held: Broadcast
-    core_classes: np.ndarray
+    vocabulary: DataFrame
     transitions: np.ndarray
 
     @classmethod
     def fit(
-        cls,
-        documents: DataFrame,
-        classes: int = 48,
-        core_words: int = 8192,
-        sweeps: int = 6,
-        min_count: int = 10,
-        held_words: int = 131_072,
+        cls, documents: DataFrame, classes: int = 48, sweeps: int = 6, min_count: int = 10, step_share: float = 1e-4
     ) -> "ClassBigramModel":
         """Learn from all texts. A null text is an empty one, and repeated rows count each time.
 
-        A word is clustered if it occurs `min_count` times, or is in the core of the `core_words` most frequent.
-        The next `held_words` are sent to every executor along with the core, which only saves joining them.
+        A word is clustered if, and only if, it occurs `min_count` times. Words that together make up less than
+        `step_share` of all tokens move at once; with 0 every word moves alone.
         """
         if classes < 1:
             raise ValueError("there must be at least one class")
-        texts, share = documents.select(whole_text().alias("text")), documents.sparkSession.sparkContext.broadcast
-        vocabulary = stage(_summed(texts.mapInArrow(_count_words, "word binary, count long"), "word"))
-        tokens = vocabulary.agg(F.sum("count")).first()[0] or 0
-        core = _most_frequent(vocabulary, core_words)
-        core_end, outside = len(core) + _PINNED, vocabulary.where(_is_outside(core))
-        core = core.append_column("symbol", pa.array(np.arange(_PINNED, core_end)))
-        ranked = rank_all(outside.where(F.col("count") >= min_count), ["word"])
-        numbered = stage(ranked.select("word", "count", (F.col("rank") + core_end - 1).cast("long").alias("symbol")))
-        rare = outside.where(F.col("count") < min_count).withColumn("symbol", F.lit(RARE))
-        frequent = _most_frequent(numbered.union(rare), held_words)
-        held = pa.concat_tables([core.cast(frequent.schema), frequent]).combine_chunks()
-
+        texts = documents.select(F.lit(None).cast("long").alias("doc_id"), whole_text().alias("text"))
+        stored = scratch_folder(documents.sparkSession)
         with scratch_scope():
-            symbols = share(held)
-            bigrams = stage(_count_bigrams(texts, symbols, numbered, tokens // _TOKENS_PER_PART + 1))
-            symbols.unpersist()
-            assignment, transitions = exchange_classes(
-                bigrams, tokens, core_end + numbered.count(), core_end, classes + _PINNED, _PINNED, sweeps
-            )
-
-        others = stage(_with_classes(numbered, share(assignment))).union(rare)
-        held_classes = pa.array(assignment[held["symbol"].to_numpy()], pa.int64())
-        held = held.drop_columns("symbol").append_column("word_class", held_classes)
-        return cls(others, share(held), assignment[:core_end].astype(np.int64), transitions)
+            tally, corpus = Tally.over(buckets_for_text(texts), _COUNTS, ["word"]), Succession()
+            blocks = corpus.stage(as_senders(_word_blocks(texts, tally, lambda counts: [counts])))
+            words, answers = _number_words(blocks, tally, min_count)
+            last, tokens = words.agg(F.max("symbol"), F.sum("count")).first()
+            grid = Grid.of((last or RARE) + 1, tokens or 0)
+
+            def count_bigrams(block: pa.Table, answered: pa.Table) -> pa.Table:
+                places, offsets = _running_words(block)
+                symbols = np.insert(read_answers(answered, _SYMBOLS)["symbol"].to_numpy()[places], offsets[1:], END)
+                return pa.table({"sender": block["sender"], "packs": grid.deal_bigrams(np.roll(symbols, 1), symbols)})
+
+            bigrams = blocks.drop("packs").groupBy("sender").cogroup(answers)
+            parts = corpus.stage(grid.summed_contexts(bigrams.applyInArrow(count_bigrams, f"sender long, {PACKS}")))
+            clustered = words.where(F.col("symbol") != RARE)
+            seeds = [END, RARE, *(row.symbol for row in clustered.orderBy(F.desc("count"), "symbol").take(classes))]
+            found, transitions = exchange_classes(parts, grid, seeds, classes + _PINNED, _PINNED, sweeps, step_share)
+            rare = words.where(F.col("symbol") == RARE).withColumnRenamed("symbol", "word_class")
+            return cls(stored.write(rare.unionByName(clustered.join(found, "symbol").drop("symbol"))), transitions)
 
     @property
     def train_tokens(self) -> int:
@@ -102,60 +94,38 @@ class ClassBigramModel:
         row each. Further columns are ignored, and no rows give no rows. Scores are finite even for a
         model that has seen nothing.
         """
-        held, steps = self.held, self.log_steps()
-        ends = int(self.transitions[:, END].sum())
-
-        def score_held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in text_slices(batch["text"]):
-                    scores = _partial_scores(split_words(batch["text"][rows]), held.value, steps, ends)
-                    yield pa.record_batch({"doc_id": batch["doc_id"][rows], **scores})
-
-        columns = """doc_id long, n_tokens long, n_known long, score double, unigram double,
-            unheld array<struct<word: binary, before: long, after: long>>,
-            adjacent array<struct<previous: binary, word: binary>>"""
-        scored = documents.select(doc_id(), whole_text().alias("text")).mapInArrow(score_held_words, columns)
-        partial = stage(scored.withColumn("row", F.monotonically_increasing_id()))
-
-        # So far a word that is not held has scored as unseen. Those that were seen make up the difference.
-        def cell(table: np.ndarray, first: str, second: str) -> Column:
-            return constant(table.tolist(), "array<array<double>>")[F.col(first)][F.col(second)]
-
-        into, out_of = steps - steps[:, [RARE]], steps - steps[RARE]
-        both_steps = cell(into, "before", "word_class") + cell(out_of, "word_class", "after")
-        singly = (
-            partial.select("row", F.inline("unheld"))
-            .join(self.others, "word")
-            .select("row", "count", (F.log10("count") + both_steps).alias("gain"))
-        )
-        # Two of them side by side have each taken the other for rare, so the step between them is put right.
-        clustered = self.others.where(F.col("word_class") != RARE)
-        jointly = (
-            partial.select("row", F.inline("adjacent"))
-            .join(clustered.selectExpr("word AS previous", "word_class AS before"), "previous")
-            .join(clustered, "word")
-            .select("row", cell(into - into[RARE], "before", "word_class").alias("gain"))
-        )
-        rest = (
-            singly.unionByName(jointly, allowMissingColumns=True)
-            .groupBy("row")
-            .agg(
-                F.count("count").alias("more_known"),
-                F.sum("gain").alias("more_score"),
-                F.sum(F.log10(F.col("count") + 1)).alias("more_unigram"),
+        steps, ends, known_words = self.log_steps(), int(self.transitions[:, END].sum()), self.vocabulary.count()
+        per_token = math.log10(self.train_tokens + known_words + (ends > 0) + 1)
+
+        def score_block(block: pa.Table, answered: pa.Table) -> pa.Table:
+            if not len(block):
+                return pa.table({})
+            places, offsets = _running_words(block)
+            counts, classes = (column.to_numpy() for column in read_answers(answered, _KNOWN).columns)
+            predicted, n_tokens = np.insert(np.maximum(classes, RARE)[places], offsets[1:], END), np.diff(offsets) + 1
+            stepped = list_sums(steps[np.roll(predicted, 1), predicted], offsets_of(n_tokens))
+            unigram = list_sums(np.log10(counts + 1)[places], offsets) + math.log10(ends + 1) - per_token * n_tokens
+            return pa.table(
+                {
+                    "doc_id": block["doc_ids"][0].values,
+                    "n_tokens": n_tokens,
+                    "n_known": list_sums((counts > 0)[places], offsets).astype(np.int64) + (ends > 0),
+                    "score": stepped + list_sums(np.log10(np.maximum(counts, 1))[places], offsets),
+                    "unigram_score": unigram,
+                }
             )
-        )
-        distinct_tokens = len(self.core_classes) - _PINNED + self.others.count() + (ends > 0)
-        per_token = math.log10(self.train_tokens + distinct_tokens + 1)
-        score = F.col("score") + F.zeroifnull("more_score")
-        return partial.join(rest, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
-            score.alias("score"),
-            F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-            (F.col("unigram") + F.zeroifnull("more_unigram") - per_token * F.col("n_tokens")).alias("unigram_score"),
-        )
+
+        # The texts send zeros and the vocabulary its entries, so the totals of a word are its entry.
+        texts = documents.select(doc_id(), whole_text().alias("text"))
+        tally = Tally.over(buckets_for_text(texts) + known_words // _WORDS_PER_BUCKET, _ENTRIES, ["word"])
+        asking = _word_blocks(texts, tally, lambda counts: [np.zeros_like(counts)] * 2)
+        blocks = stage(as_senders(asking.unionByName(_entry_packs(self.vocabulary, tally), allowMissingColumns=True)))
+        _, answers = tally.settle(blocks, lambda _, totals: totals.select(_KNOWN.names), _KNOWN)
+        answered = blocks.where("doc_ids IS NOT NULL").drop("packs").groupBy("sender").cogroup(answers)
+        columns = "doc_id long, n_tokens long, n_known long, score double, unigram_score double"
+        perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+        scored = answered.applyInArrow(score_block, columns)
+        return scored.select("doc_id", "n_tokens", "n_known", "score", perplexity, "unigram_score")
 
     def log_steps(self) -> np.ndarray:
         """log10 of P(class b | class a) over the size of b: times a word's count, that is its probability.
@@ -171,118 +141,51 @@ class ClassBigramModel:
         return np.log10(smoothed / np.maximum(sizes, 1), where=sizes > 0, out=np.zeros_like(smoothed))
 
 
-def _summed(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+def _word_blocks(texts: DataFrame, tally: Tally, values: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """A row for each slice of texts. It sends its distinct words with some `values` of their counts there."""
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                words, ids = split_words(batch["text"][rows]), batch["doc_id"][rows]
+                sent = pa.table([words.vocabulary, *values(np.bincount(words.ids))], schema=tally.schema)
+                packs, places = tally.deal(sent)
+                yield pa.record_batch(
+                    {
+                        "doc_ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+                        "lengths": [pack({"words": words.counts})],
+                        "places": [pack({"place": places[words.ids]})],
+                        "packs": packs,
+                    }
+                )
 
-def _most_frequent(stored: DataFrame, limit: int) -> pa.Table:
-    """The first words by count. A histogram first rules out most others, which no task then needs to offer."""
-    words, magnitude = stored.where(F.length("word") <= _MAX_HELD_BYTES), F.floor(4 * F.log2("count"))
-    lowest, seen = 0, 0
-    for lowest, count in sorted(words.groupBy(magnitude).count().collect(), reverse=True):
-        if (seen := seen + count) >= limit:
-            break
-    return words.where(magnitude >= lowest).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    return texts.mapInArrow(split, f"doc_ids array<long>, lengths binary, places binary, {PACKS}")
 
 
-def _is_outside(most_frequent: pa.Table) -> Column:
-    """Whether a word is missing from a result of `_most_frequent`."""
-    if not len(most_frequent):
-        return F.lit(True)
-    word, count = (most_frequent[name][-1].as_py() for name in ("word", "count"))
-    is_later = (F.col("count") < count) | ((F.col("count") == count) & (F.col("word") > F.lit(word)))
-    return is_later | (F.length("word") > _MAX_HELD_BYTES)
+def _running_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of a block the place of its answer, and the offsets of the texts."""
+    [places], [lengths] = (unpack_numbers(block[name][0], 1) for name in ("places", "lengths"))
+    return places, offsets_of(lengths)
 
 
-def _count_bigrams(texts: DataFrame, held: Broadcast, numbered: DataFrame, parts: int) -> DataFrame:
-    """All bigrams as packs of pairs of symbols. A word that is neither `held` nor `numbered` is RARE.
+def _number_words(blocks: DataFrame, tally: Tally, min_count: int) -> tuple[DataFrame, GroupedData]:
+    """Every `(word, count, symbol)`, and the symbols as answers. Buckets number their words in turns."""
 
-    A slice of the texts lists its words that are not held, and gives them stand-in symbols until they are joined.
-    """
-    first_stand_in = int(held.value["symbol"].to_numpy().max(initial=RARE)) + 1
+    def symbols(bucket: int, totals: pa.Table) -> pa.Table:
+        frequent, numbers = np.flatnonzero(totals["count"].to_numpy() >= min_count), np.full(len(totals), RARE)
+        in_order = frequent[pc.sort_indices(totals["word"].take(frequent)).to_numpy()]
+        numbers[in_order] = _PINNED + np.arange(len(frequent)) * tally.buckets + bucket
+        return pa.table({"symbol": numbers})
 
-    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _word_slices(batches):
-            found = held.value["symbol"].take(pc.index_in(words.vocabulary, held.value["word"].combine_chunks()))
-            symbols = found.fill_null(-1).to_numpy().copy()
-            unheld = np.flatnonzero(symbols < 0)
-            symbols[unheld] = first_stand_in + np.arange(len(unheld))
-            running = np.insert(symbols[words.ids], words.offsets[1:], END)
-            pairs = pack_counts(*np.unique(np.roll(running, 1) << 32 | running, return_counts=True))
-            listed = pa.ListArray.from_arrays([0, len(unheld)], words.vocabulary.take(unheld))
-            yield pa.record_batch({"pairs": [pairs], "unheld": listed})
+    def numbered(bucket: int, totals: pa.Table) -> pa.Table:
+        return totals.append_column("symbol", symbols(bucket, totals)["symbol"])
 
-    def replace_stand_ins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pack, size, joined in zip(batch["pairs"], batch["size"].to_pylist(), batch["joined"]):
-                symbols = np.full(size, RARE)
-                if joined.is_valid:
-                    symbols[joined.values.field("place").to_numpy()] = joined.values.field("symbol").to_numpy()
-                keys, counts = unpack_counts(pack)
-                sides = np.stack(halves(keys))
-                stands_in = sides >= first_stand_in
-                sides[stands_in] = symbols[sides[stands_in] - first_stand_in]
-                keys, counts = sum_counts(sides[0] << 32 | sides[1], counts)
-                yield deal_counts(keys, counts, scrambled(keys.view(np.uint64)) % parts)
-
-    counted = texts.mapInArrow(count_slices, "pairs binary, unheld array<binary>")
-    slices = stage(counted.withColumn("slice", F.monotonically_increasing_id()))
-    joined = (
-        slices.select("slice", F.posexplode("unheld").alias("place", "word"))
-        .join(numbered, "word")
-        .groupBy("slice")
-        .agg(F.collect_list(F.struct("place", "symbol")).alias("joined"))
-    )
-    complete = slices.select("slice", "pairs", F.size("unheld").alias("size")).join(joined, "slice", "left")
-    return merge_parts(complete.mapInArrow(replace_stand_ins, DEALT))
-
-
-def _with_classes(numbered: DataFrame, assignment: Broadcast) -> DataFrame:
-    @F.arrow_udf("long")
-    def class_of(symbols: pa.Array) -> pa.Array:
-        return pa.array(assignment.value[symbols.to_numpy()], pa.int64())
-
-    return numbered.select("word", "count", class_of("symbol").alias("word_class"))
-
-
-def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    return (split_words(batch["text"][rows]) for batch in batches for rows in text_slices(batch["text"]))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _word_slices(batches):
-        yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids)})
-
-
-def _ranks(words: Words, known: pa.Array) -> np.ndarray:
-    """For every running word its position among the known ones, or their number if it is none of them."""
-    return pc.index_in(words.vocabulary, known).fill_null(len(known)).to_numpy().astype(np.int64)[words.ids]
-
-
-def _partial_scores(words: Words, held: pa.Table, steps: np.ndarray, ends: int) -> dict:
-    """Each text's scores as if the words that are not held were unseen.
-
-    `unheld` lists those words with the classes taken for their neighbours, and `adjacent` every two of them in a row.
-    """
-    ranks = _ranks(words, held["word"].combine_chunks())
-    counts, classes = np.append(held["count"].to_numpy(), 0), np.append(held["word_class"].to_numpy(), RARE)
-    predicted, bounds = np.insert(classes[ranks], words.offsets[1:], END), offsets_of(words.counts + 1)
-    histories = np.roll(predicted, 1)
-    stepped = list_sums(steps[histories, predicted], bounds)
-
-    def by_text(positions: np.ndarray, **fields: pa.Array | np.ndarray) -> pa.ListArray:
-        entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.ListArray.from_arrays(np.searchsorted(positions, bounds).astype(np.int32), entries)
-
-    is_unheld = ranks == len(held)
-    unheld = words.vocabulary.take(words.ids[is_unheld])
-    places = np.flatnonzero(np.insert(is_unheld, words.offsets[1:], False))
-    firsts = np.flatnonzero(np.diff(places) == 1)
-    return {
-        "n_tokens": words.counts + 1,
-        "n_known": words.counts - list_sums(is_unheld, words.offsets).astype(np.int64) + (ends > 0),
-        "score": stepped + list_sums(np.log10(np.maximum(counts, 1))[ranks], words.offsets),
-        "unigram": list_sums(np.log10(counts + 1)[ranks], words.offsets) + math.log10(ends + 1),
-        "unheld": by_text(places, word=unheld, before=histories[places], after=predicted[places + 1]),
-        "adjacent": by_text(places[firsts], previous=unheld.take(firsts), word=unheld.take(firsts + 1)),
-    }
+    return tally.settle(blocks, symbols, _SYMBOLS, numbered, "word binary, count long, symbol long")
+
+
+def _entry_packs(vocabulary: DataFrame, tally: Tally) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_PER_SENDER)):
+            yield pa.record_batch({"packs": tally.deal(pa.Table.from_batches(some).cast(_ENTRIES))[0]})
+
+    return vocabulary.select(_ENTRIES.names).mapInArrow(deal, PACKS)

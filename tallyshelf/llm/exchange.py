@@ -1,56 +1,97 @@
 """Exchange clustering: move each word to the class that most raises the class-bigram likelihood.
 
-The words are dealt into groups, and a group holds the bigram counts of its words. In each sweep every
-group moves half of its words on its own copy of the class-bigram counts; then the counts are taken
-afresh (Martin, Liermann and Ney, 1998; Uszkoreit and Brants, 2008). Only the class of each word, one
-byte for up to 256 classes, and the counts between classes leave the executors.
+The words are dealt into groups. In each sweep every group moves half of its words on its own copy of the
+class-bigram counts; then the counts are taken afresh (Martin, Liermann and Ney, 1998; Uszkoreit and Brants, 2008).
+
+Bigram counts are stored in a square grid of parts, by the stripe of a word and that of its neighbour. So a common
+word's neighbours are spread over a whole row of parts, and a part needs the classes of only one stripe. It sends
+on how often each word stands beside each class. The words' classes stay in a table; only the counts between
+classes leave the executors.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import run_heads
-from tallyshelf.llm.pair_counts import DEALT, deal_counts, each_part, halves, merge_parts, sum_counts
-from tallyshelf.sinks.staging import stage
+from tallyshelf.llm.batches import offsets_of, ranges, run_heads, sized_slices
+from tallyshelf.llm.packs import numbers_schema, pack, unpack_numbers
+from tallyshelf.llm.tallies import PACKS, Tally
+from tallyshelf.sinks.staging import Succession, stage
 
-# A group has about so many core words, or fewer where it would otherwise stand for more running words than this.
-WORDS_PER_GROUP = 256
-TOKENS_PER_GROUP = 500_000
-_WORDS_PER_STEP = 32
+TOKENS_PER_PART = 600_000
+_MAX_STRIPE_WORDS = 1 << 22
+_MAX_STEP_WORDS = 32
 
 # One bigram as seen from one of its words: `leads` tells whether that word is the first.
 CONTEXT = np.dtype([("word", "<i4"), ("neighbour", "<i4"), ("leads", "?"), ("count", "<f8")])
+# The same with one key, `word << 32 | neighbour << 1 | leads`.
+_KEYED = numbers_schema("key", "count")
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Of `words` numbered from 0, word w is in stripe `w % stripes` and in group `w % stripes**2`."""
+
+    words: int
+    stripes: int
+
+    @classmethod
+    def of(cls, words: int, tokens: int) -> "Grid":
+        if words >= 2**31:
+            raise ValueError("too many words to cluster; ask for more occurrences of each")
+        return cls(words, max(math.isqrt(tokens // TOKENS_PER_PART), words // _MAX_STRIPE_WORDS) + 1)
+
+    @property
+    def groups(self) -> int:
+        return self.stripes**2
+
+    def deal_bigrams(self, first: np.ndarray, second: np.ndarray) -> pa.Array:
+        """One block's bigrams as the `packs` of a sender for `summed_contexts`."""
+        sides = np.concatenate([first << 32 | second << 1 | 1, second << 32 | first << 1])
+        return self._by_part.deal(pa.table([*np.unique(sides, return_counts=True)], schema=_KEYED))[0]
+
+    def summed_contexts(self, senders: DataFrame) -> DataFrame:
+        return self._by_part.totals(senders, _as_stored, "number long, contexts binary")
+
+    @property
+    def by_group(self) -> Tally:
+        return Tally.over(self.groups, _KEYED, ["key"], lambda rows: (rows["key"].to_numpy() >> 32) % self.groups)
+
+    @property
+    def _by_part(self) -> Tally:
+        def part(rows: pa.Table) -> np.ndarray:
+            word, neighbour, _ = _fields(rows["key"].to_numpy())
+            return neighbour % self.stripes * self.stripes + word % self.stripes
+
+        return Tally.over(self.groups, _KEYED, ["key"], part)
 
 
 def exchange_classes(
-    bigrams: DataFrame, tokens: int, words: int, core: int, classes: int, pinned: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's class and the bigram counts between classes, from stored packs of the `pairs` in `tokens` words.
+    parts: DataFrame, grid: Grid, seeds: Sequence[int], classes: int, pinned: int, sweeps: int, step_share: float
+) -> tuple[DataFrame, np.ndarray]:
+    """Each word's class as `(symbol, word_class)`, and the bigram counts between classes.
 
-    Words are numbered from 0, the `core` of frequent ones first. The first `pinned` keep a class to themselves.
-    A group's core words weigh on the counts, so they move one after the other; its other words move at once.
-    Words that move at once can work against each other, so the best assignment seen is returned.
+    `parts` are stored `summed_contexts`. The `seeds` start in a class each and all other words in the last.
+    The first `pinned` words keep a class to themselves. Words that move at once can work against each other,
+    so the best assignment seen is returned.
     """
-    groups = max(core // WORDS_PER_GROUP, tokens // TOKENS_PER_GROUP) + 1
-    contexts, share = stage(_group_contexts(bigrams, groups)), bigrams.sparkSession.sparkContext.broadcast
-    first = np.full(words, classes - 1, np.min_scalar_type(classes - 1))
-    first[:classes] = np.arange(min(words, classes))
-    assignment = share(first)
-    counts = _class_bigrams(bigrams, assignment, classes)
-    best = first, counts
-    for sweep in range(sweeps):
-        updated = _sweep(contexts, groups, assignment, counts, sweep, core, pinned)
-        assignment.unpersist()
-        assignment = share(updated)
-        counts = _class_bigrams(bigrams, assignment, classes)
-        best = max(best, (updated, counts), key=lambda found: log_likelihood(found[1]))
-    assignment.unpersist()
-    return best
+    assignment, profiles, seen = stage(_first_assignment(parts.sparkSession, grid, seeds, classes)), Succession(), []
+    for sweep in range(sweeps + 1):
+        groups = profiles.stage(assignment.join(_profiles(parts, assignment, grid, classes), "number", "left"))
+        counts = _class_bigrams(groups, classes)
+        seen.append((assignment, counts))
+        if sweep < sweeps:
+            assignment = stage(_moved(groups, grid, counts, sweep, pinned, step_share))
+    assignment, counts = max(seen, key=lambda found: log_likelihood(found[1]))
+    listed = assignment.select("number", F.posexplode("classes").alias("place", "word_class"))
+    symbol = F.col("place").cast("long") * grid.groups + F.col("number")
+    return listed.select(symbol.alias("symbol"), F.col("word_class").cast("long")), counts
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -59,23 +100,39 @@ def log_likelihood(counts: np.ndarray) -> float:
 
 
 def move_words(
-    contexts: np.ndarray, assignment: np.ndarray, counts: np.ndarray, movable: np.ndarray, pinned: int
+    contexts: np.ndarray,
+    assignment: np.ndarray,
+    counts: np.ndarray,
+    movable: np.ndarray,
+    pinned: int,
+    step_share: float = 0.0,
 ) -> np.ndarray:
-    """The assignment after each movable word of one group has gone to its best class."""
-    assignment, counts, classes = assignment.copy(), counts.copy(), len(counts)
-    for start, end in pairwise([*np.flatnonzero(run_heads(contexts["word"])), len(contexts)]):
-        own, word = contexts[start:end], contexts["word"][start]
-        if not movable[word]:
-            continue
-        [before], [after], [doubled] = _neighbour_classes(own, assignment, classes)
-        _add(counts, assignment[word], -before, -after, -doubled)
-        assignment[word] = pinned + np.argmax(_gains(counts, before, after, doubled)[pinned:])
-        _add(counts, assignment[word], before, after, doubled)
+    """The assignment after each movable word of one group has gone to its best class, the most frequent first.
+
+    The counts are brought up to date whenever the words since the last time make up `step_share` of all tokens.
+    So frequent words move one after the other, and rare ones, which hardly weigh on the counts, several at once.
+    """
+    assignment, counts, contexts = assignment.copy(), counts.copy(), contexts[movable[contexts["word"]]]
+    if not len(contexts):
+        return assignment
+    starts = np.flatnonzero(run_heads(contexts["word"]))
+    lengths, tokens = np.diff(starts, append=len(contexts)), np.add.reduceat(contexts["count"], starts) // 2
+    order = np.argsort(-tokens, kind="stable")
+    contexts, offsets = contexts[ranges(starts[order], lengths[order])], offsets_of(lengths[order])
+    for step in sized_slices(tokens[order], max(int(step_share * counts.sum()), 1)):
+        own, earlier = contexts[offsets[step.start] : offsets[step.stop]], assignment.copy()
+        bounds = [*offsets[step][::_MAX_STEP_WORDS], offsets[step.stop]]
+        chosen = [best_classes(contexts[start:end], earlier, counts, pinned) for start, end in pairwise(bounds)]
+        assignment[own["word"][run_heads(own["word"])]] = np.concatenate(chosen)
+        # A bigram of two moved words is listed by both, and must be shifted once.
+        has_moved = assignment != earlier
+        shifted = own[has_moved[own["word"]] & (own["leads"] | ~has_moved[own["neighbour"]])]
+        counts += _between_classes(shifted, assignment, len(counts)) - _between_classes(shifted, earlier, len(counts))
     return assignment
 
 
 def best_classes(contexts: np.ndarray, assignment: np.ndarray, counts: np.ndarray, pinned: int) -> np.ndarray:
-    """For each word of the contexts, the class that `move_words` would give it if it alone moved."""
+    """For each word of the contexts, the class in which it would make the corpus likeliest if it alone moved."""
     before, after, doubled = _neighbour_classes(contexts, assignment, len(counts))
     sources = assignment[contexts["word"][run_heads(contexts["word"])]]
     is_source = sources[:, None] == np.arange(len(counts))
@@ -106,19 +163,10 @@ def _neighbour_classes(contexts: np.ndarray, assignment: np.ndarray, classes: in
     return by_side[:, 0, :-1], by_side[:, 1, :-1], by_side[:, 1, -1]
 
 
-def _add(counts: np.ndarray, target: int, before: np.ndarray, after: np.ndarray, doubled: float) -> None:
-    counts[:, target] += before
-    counts[target] += after
-    counts[target, target] += doubled
-
-
-def _gains(counts: np.ndarray, before: np.ndarray, after: np.ndarray, doubled: float) -> np.ndarray:
-    """What the log-likelihood gains if a word that is in no class joins each class."""
-    present, inner, sizes = _x_log_x(counts), counts.diagonal(), counts.sum(axis=0) + after
-    as_first, as_second = _x_log_x(counts + after) - present, _x_log_x(counts + before[:, None]) - present
-    across = as_first.sum(axis=1) - as_first.diagonal() + as_second.sum(axis=0) - as_second.diagonal()
-    within = _x_log_x(inner + before + after + doubled) - present.diagonal()
-    return across + within - 2 * (_x_log_x(sizes + before.sum() + doubled) - _x_log_x(sizes))
+def _between_classes(contexts: np.ndarray, assignment: np.ndarray, classes: int) -> np.ndarray:
+    own, other = assignment[contexts["word"]], assignment[contexts["neighbour"]]
+    cells = np.where(contexts["leads"], own * classes + other, other * classes + own)
+    return np.bincount(cells, contexts["count"], classes**2).reshape(classes, classes)
 
 
 def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
@@ -129,53 +177,94 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _group_contexts(bigrams: DataFrame, groups: int) -> DataFrame:
-    """A pack per group, which pairs each of its words with `leads << 31 | neighbour`."""
+def _fields(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return keys >> 32, keys >> 1 & 0x7FFFFFFF, keys & 1
+
+
+def _as_stored(number: int, totals: pa.Table) -> pa.Table:
+    keys, counts = totals["key"].to_numpy(), totals["count"].to_numpy()
+    order = np.argsort(keys, kind="stable")
+    packed = pack({"gap": np.diff(keys[order], prepend=0), "count": counts[order]})
+    return pa.table({"number": [number], "contexts": [packed]})
+
+
+def _from_stored(packed: pa.BinaryScalar) -> tuple[np.ndarray, ...]:
+    gaps, counts = unpack_numbers(packed, 2) if packed.is_valid else np.zeros((2, 0), np.int64)
+    return *_fields(np.cumsum(gaps)), counts
 
-    def deal_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in each_part(batches):
-            first, second = halves(keys)
-            sides, times = sum_counts(np.concatenate([keys | 1 << 31, second << 32 | first]), np.tile(counts, 2))
-            yield deal_counts(sides, times, (sides >> 32) % groups)
 
-    return merge_parts(bigrams.mapInArrow(deal_sides, DEALT))
+def _first_assignment(spark: SparkSession, grid: Grid, seeds: Sequence[int], classes: int) -> DataFrame:
+    """A row for each group, with the `classes` of its words in order."""
+    places, seeded = F.sequence(F.lit(0), F.lit(grid.words // grid.groups)), F.lit(list(seeds)).cast("array<long>")
 
+    def first_class(place: Column) -> Column:
+        seed = F.array_position(seeded, place.cast("long") * grid.groups + F.col("number"))
+        return F.pmod(seed - 1, F.lit(classes)).cast("int")
 
-def _as_contexts(sides: np.ndarray, times: np.ndarray) -> np.ndarray:
-    contexts = np.empty(len(sides), CONTEXT)
-    contexts["word"], contexts["neighbour"] = sides >> 32, sides & 0x7FFFFFFF
-    contexts["leads"], contexts["count"] = sides & 1 << 31, times
-    return contexts
+    return spark.range(grid.groups).toDF("number").withColumn("classes", F.transform(places, first_class))
 
 
-def _class_bigrams(bigrams: DataFrame, assignment: Broadcast, classes: int) -> np.ndarray:
+def _profiles(parts: DataFrame, assignment: DataFrame, grid: Grid, classes: int) -> DataFrame:
+    """Each group's contexts in its own numbering: a stand-in for each class, and after these its words.
+
+    Neighbours in other groups cannot move while the group does, so the stand-in of their class takes their place.
+    """
+
+    def reduce_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, packed, stripe in zip(*batch.columns):
+                known = stripe.values.field("classes").flatten().to_numpy().reshape(grid.stripes, -1).T.ravel()
+                word, neighbour, leads, times = _from_stored(packed)
+                beside = known[neighbour // grid.stripes].astype(np.int64)
+                if number.as_py() % (grid.stripes + 1) == 0:
+                    is_inner = (word - neighbour) % grid.groups == 0
+                    beside[is_inner] = classes + neighbour[is_inner] // grid.groups
+                order = np.argsort(keys := word << 32 | beside << 1 | leads)
+                starts = np.flatnonzero(run_heads(keys := keys[order]))
+                reduced = pa.table([keys[starts], np.add.reduceat(times[order], starts)], schema=_KEYED)
+                yield pa.record_batch({"sender": [number.as_py()], "packs": grid.by_group.deal(reduced)[0]})
+
+    def renumbered(group: int, totals: pa.Table) -> pa.Table:
+        keys = totals["key"].to_numpy()
+        own = classes + (keys >> 32) // grid.groups << 32 | keys & 0xFFFFFFFF
+        return _as_stored(group, totals.set_column(0, "key", pa.array(own)))
+
+    stripes = assignment.groupBy((F.col("number") % grid.stripes).alias("stripe")).agg(
+        F.sort_array(F.collect_list(F.struct("number", "classes"))).alias("groups")
+    )
+    joined = parts.join(stripes, F.floor(F.col("number") / grid.stripes) == F.col("stripe"))
+    senders = joined.select("number", "contexts", "groups").mapInArrow(reduce_parts, f"sender long, {PACKS}")
+    return grid.by_group.totals(senders, renumbered, "number long, contexts binary")
+
+
+def _each_group(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The number, contexts and assignment of each group."""
+    for batch in batches:
+        for number, own, packed in zip(batch["number"].to_pylist(), batch["classes"], batch["contexts"]):
+            contexts = np.asarray(np.rec.fromarrays(_from_stored(packed), CONTEXT))
+            yield number, contexts, np.append(np.arange(classes), own.values.to_numpy())
+
+
+def _class_bigrams(groups: DataFrame, classes: int) -> np.ndarray:
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(classes**2)
-        for keys, times in each_part(batches):
-            first, second = (assignment.value[words] for words in halves(keys))
-            counts += np.bincount(first.astype(np.int64) * classes + second, times, classes**2)
+        for _, contexts, assignment in _each_group(batches, classes):
+            counts += _between_classes(contexts[contexts["leads"]], assignment, classes).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    found = bigrams.mapInArrow(count_cells, "cell long, count double").toArrow()
-    counts = np.bincount(found["cell"].to_numpy(), found["count"].to_numpy(), classes**2)
-    return counts.reshape(classes, classes).astype(np.float64)
+    found = groups.mapInArrow(count_cells, "cell long, count double").groupBy("cell").sum("count").toArrow()
+    cells, counts = (column.to_numpy() for column in found.columns)
+    return np.bincount(cells, counts, classes**2).reshape(classes, classes).astype(np.float64)
 
 
-def _sweep(
-    contexts: DataFrame, groups: int, assignment: Broadcast, counts: np.ndarray, sweep: int, core: int, pinned: int
-) -> np.ndarray:
-    def find_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sides, times in each_part(batches):
-            group, is_due = (sides[0] >> 32) % groups, ((sides >> 32) // groups + sweep) & 1 == 0
-            due = _as_contexts(sides[is_due], times[is_due])
-            of_core, rest = np.split(due, [np.count_nonzero(due["word"] < core)])
-            proposed = move_words(of_core, assignment.value, counts, np.arange(core) >= pinned, pinned)
-            for start, end in pairwise([*np.flatnonzero(run_heads(rest["word"]))[::_WORDS_PER_STEP], len(rest)]):
-                own = rest[start:end]
-                proposed[own["word"][run_heads(own["word"])]] = best_classes(own, assignment.value, counts, pinned)
-            yield pa.record_batch({"group": [group], "classes": [proposed[group::groups].tobytes()]})
-
-    updated = assignment.value.copy()
-    for group, classes in contexts.mapInArrow(find_moves, "group long, classes binary").collect():
-        updated[group::groups] = np.frombuffer(classes, updated.dtype)
-    return updated
+def _moved(groups: DataFrame, grid: Grid, counts: np.ndarray, sweep: int, pinned: int, step_share: float) -> DataFrame:
+    classes = len(counts)
+
+    def move_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, contexts, assignment in _each_group(batches, classes):
+            place = np.arange(len(assignment)) - classes
+            is_due = ((place + sweep) % 2 == 0) & (place * grid.groups + number >= pinned)
+            moved = move_words(contexts, assignment, counts, is_due, pinned, step_share)[classes:]
+            yield pa.record_batch({"number": [number], "classes": [moved.astype(np.int32)]})
+
+    return groups.mapInArrow(move_groups, "number long, classes array<int>")

@@ -22,6 +22,9 @@ from tallyshelf.llm.packs import pack_runs, packed_rows, unpack
 from tallyshelf.sinks.staging import stage
 
 FAN_OUT = 1024
+# A bucket counts the words or phrases of about this much text.
+TEXT_BYTES_PER_BUCKET = 8 << 20
+MIN_BUCKETS = 8
 PACKS = "packs array<binary>"
 
 _ANSWERS = "sender long, receiver long, pack binary"
@@ -134,6 +137,10 @@ class Tally:
         return self._summed(inbox.sort_by("sender"))
 
 
+def buckets_for_text(texts: DataFrame) -> int:
+    return max((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1, MIN_BUCKETS)
+
+
 def as_senders(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("sender", F.monotonically_increasing_id())
 

@@ -6,8 +6,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyshelf.llm import exchange
+from tallyshelf.llm import exchange, tallies
 from tallyshelf.llm.class_model import END, RARE, ClassBigramModel
+from tallyshelf.llm.packs import packed_rows
 from tallyshelf.llm.queries import class_model_scores
 from tests.building import rows_of
 from tests.llm.corpus import ascii_lower, documents_of, in_order, prose, sample_rows, with_odd_rows, words_of
@@ -26,18 +27,19 @@ def unigram_score(tokens, counts):
 
 def class_lookup(model):
     """A token's class, which it has both as the previous word and as the predicted one."""
-    words = [word.decode() for word in model.held.value["word"].to_pylist()]
-    core = {END_TOKEN: END, **dict(zip(words, model.core_classes[2:]))}
-    known = core | {row.word.decode(): row.word_class for row in model.others.collect()}
+    known = {END_TOKEN: END} | {row.word.decode(): row.word_class for row in model.vocabulary.collect()}
     return lambda token: known.get(token, RARE)
 
 
-def test_scores_equal_brute_force_whether_a_word_is_held_or_joined(spark):
+@pytest.mark.parametrize(("tokens_per_part", "fan_out"), [(10**6, 1024), (300, 3)])
+def test_scores_equal_brute_force_in_one_part_and_in_a_grid_behind_relays(spark, monkeypatch, tokens_per_part, fan_out):
+    monkeypatch.setattr(exchange, "TOKENS_PER_PART", tokens_per_part)
+    monkeypatch.setattr(tallies, "FAN_OUT", fan_out)
     training = with_odd_rows([prose(seed, 40) for seed in range(60)] + ["y" * 100] * 50)
-    model = ClassBigramModel.fit(documents_of(spark, training), 4, core_words=20, sweeps=2, min_count=3, held_words=30)
+    model = ClassBigramModel.fit(documents_of(spark, training), 4, sweeps=2, min_count=3)
     counts = Counter(token for _, text in training for token in tokens_of(text))
     class_of = class_lookup(model)
-    assert model.others.where(f"word_class != {RARE}").count() > 30
+    assert all((class_of(token) != RARE) == (count >= 3) for token, count in counts.items())
 
     transitions = np.zeros_like(model.transitions)
     for tokens in (tokens_of(text) for _, text in training):
@@ -62,27 +64,32 @@ def test_scores_equal_brute_force_whether_a_word_is_held_or_joined(spark):
     assert found == [pytest.approx(row) for row in in_order(expected(*row) for row in scored)]
 
 
-@pytest.mark.parametrize("core_words", [18, 14])
-def test_exchange_clustering_separates_the_parts_of_speech(spark, monkeypatch, core_words):
-    monkeypatch.setattr(exchange, "WORDS_PER_GROUP", 8)
+@pytest.mark.parametrize("tokens_per_part", [10**6, 2000])
+def test_exchange_clustering_separates_the_parts_of_speech(spark, monkeypatch, tokens_per_part):
+    monkeypatch.setattr(exchange, "TOKENS_PER_PART", tokens_per_part)
     chance = Random(1)
     kinds = [[f"{kind}{number}" for number in range(6)] for kind in ("article", "noun", "verb")]
     texts = [" ".join(chance.choice(words) for words in kinds * 3) for _ in range(300)]
-    class_of = class_lookup(ClassBigramModel.fit(documents_of(spark, enumerate(texts)), 6, core_words))
+    class_of = class_lookup(ClassBigramModel.fit(documents_of(spark, enumerate(texts)), 6))
     used = [{class_of(word) for word in words} for words in kinds]
     assert sum(map(len, used)) == len(set.union(*used))
 
 
-@pytest.mark.parametrize("held_words", [0, 100])
-def test_words_outside_the_core_are_told_apart_by_what_follows_them(spark, held_words):
+def test_words_that_just_reach_the_minimum_are_told_apart_by_what_follows_them(spark):
     texts = [f"{kind}{number} {verb}" for kind, verb in (("one", "is"), ("many", "are")) for number in range(6)] * 10
-    model = ClassBigramModel.fit(documents_of(spark, enumerate(texts)), 4, core_words=2, held_words=held_words)
+    model = ClassBigramModel.fit(documents_of(spark, enumerate(texts)), 4)
     assert model.transitions[RARE].sum() == 0
     scored = model.score(documents_of(spark, enumerate(["one3 is", "one3 are", "many3 are", "many3 is"])))
     scores = dict(rows_of(scored, "doc_id", "score"))
     assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
 
 
+def test_no_part_holds_all_neighbours_of_a_hot_word():
+    grid, neighbours = exchange.Grid.of(words=90_000, tokens=10**8), np.arange(90_000)
+    [packs] = grid.deal_bigrams(np.full_like(neighbours, RARE), neighbours)
+    assert max(packed_rows(packed) for packed in packs.values if packed.is_valid) < len(neighbours) / 6
+
+
 def test_a_word_moves_to_the_class_that_a_recount_finds_best():
     chance = np.random.default_rng(2)
     text = chance.integers(0, 12, 600) * chance.integers(1, 3, 600) % 12
