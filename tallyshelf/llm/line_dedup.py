@@ -129,8 +129,8 @@ class LineIndex:
                 claims = claims.unionByName(earlier.drop("step").withColumn("wanted", F.lit(0)))
             else:
                 draft.notes.update(self._new_layout(max(self.expected_lines, lines.count())))
-            change = (F.max("wanted") - F.sum("change")).cast("int").alias("change")
-            changes = self._append(draft, "references", claims.groupBy("doc_id", *_KEY).agg(change).where("change != 0"))
+            net = claims.groupBy("doc_id", *_KEY).agg((F.max("wanted") - F.sum("change")).cast("int").alias("change"))
+            changes = self._append(draft, "references", net.where("change != 0"))
             counts = self._append(draft, "counts", self._recount(changes))
             self._append(draft, "filters", self._updated_filters(counts, draft.notes))
 

@@ -22,12 +22,9 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.batches import binary_array, offsets_of, raw_bytes, text_slices
 from tallyshelf.llm.packs import numbers_schema, pack, unpack_numbers
-from tallyshelf.llm.tallies import PACKS, Tally, as_senders, read_answers, sum_by
+from tallyshelf.llm.tallies import PACKS, Tally, as_senders, buckets_for_text, read_answers, sum_by
 from tallyshelf.sinks.staging import Succession, stage
 
-# A bucket counts the phrases of about this much text.
-TEXT_BYTES_PER_BUCKET = 8 << 20
-
 # What ends a piece, and what else ends a word.
 _PIECE_ENDS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 _NORMAL = bytes.maketrans(_PIECE_ENDS + _SPACES, b"." * len(_PIECE_ENDS) + b" " * len(_SPACES)).lower()
@@ -76,8 +73,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> tuple[
 
     Words are `(id, lang, word, count)` and longer phrases `(id, head, tail, count)`. Ids are unique within a length.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // TEXT_BYTES_PER_BUCKET + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    buckets = buckets_for_text(texts)
     words, phrases = Tally.over(buckets, _WORDS, ["lang", "word"]), Tally.over(buckets, _PHRASES, ["head", "tail"])
 
     def ids(bucket: int, totals: pa.Table) -> pa.Table:
@@ -94,7 +90,8 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> tuple[
 
     relations, columns = Succession(), "id long, head long, tail long, count long"
     blocks = relations.stage(as_senders(_word_blocks(texts, words)))
-    counted, answers = words.settle(blocks, ids, _IDS, frequent_and_rest, "id long, lang binary, word binary, count long")
+    word_columns = "id long, lang binary, word binary, count long"
+    counted, answers = words.settle(blocks, ids, _IDS, frequent_and_rest, word_columns)
     counted = counted.withColumns({name: F.col(name).cast("string") for name in words.keys})
     tables = [counted.where("id IS NOT NULL")]
     for _ in range(2, max_words):

@@ -30,14 +30,18 @@ def test_every_sender_learns_the_exact_totals_of_its_keys(spark, radix, hops):
     tally, answer = Tally(WORDS, ["word"], radix, hops), numbers_schema("count")
     blocks = [Counter(prose(seed, 30 * seed).encode().split()) for seed in range(12)]
     dealt = [tally.deal(as_table(block.items())) for block in blocks]
-    senders = table_of(spark, f"sender long, {PACKS}", [(number, sent[0][0].as_py()) for number, sent in enumerate(dealt)])
+    senders = table_of(spark, f"sender long, {PACKS}", enumerate(packs[0].as_py() for packs, _ in dealt))
     expected, columns = sum(blocks, Counter()), "word binary, count long"
 
     def read(answers):
-        return pa.table({"sender": answers["sender"][:1], "totals": [read_answers(answers, answer)["count"].to_pylist()]})
+        totals = read_answers(answers, answer)["count"].to_pylist()
+        return pa.table({"sender": answers["sender"][:1], "totals": [totals]})
 
-    assert rows_of(tally.totals(senders, lambda _, totals: totals, columns)) == sorted(expected.items())
-    totals, answers = tally.settle(senders, lambda _, rows: rows.select(["count"]), answer, lambda _, rows: rows, columns)
+    def report(_, totals):
+        return totals
+
+    assert rows_of(tally.totals(senders, report, columns)) == sorted(expected.items())
+    totals, answers = tally.settle(senders, lambda _, rows: rows.select(["count"]), answer, report, columns)
     assert rows_of(totals) == sorted(expected.items())
     answered = dict(rows_of(answers.applyInArrow(read, "sender long, totals array<long>")))
     for number, (block, (_, places)) in enumerate(zip(blocks, dealt)):
