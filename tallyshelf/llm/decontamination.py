@@ -143,10 +143,11 @@ def _search_shard(shard: Words, items: Words, item_ids: pa.Array, window: int) -
 
     matched = np.zeros(size, np.int64)
     occurrences = [np.zeros(0, np.int64)]
-    for length, starts, low, high in index.search(pattern):
+    for length, starts, low, high in index.search(pattern, window):
         # Ranges of one length are equal or disjoint, so each is expanded once.
         _, distinct = np.unique(low, return_index=True)
-        matched[index.suffixes[ranges(low[distinct], (high - low)[distinct])]] = length
+        reached = index.suffixes[ranges(low[distinct], (high - low)[distinct])]
+        matched[reached] = length if length < window else index.match_lengths(reached, pattern, starts, window)
         windows = np.flatnonzero(widths[item_at[starts]] == length)
         windows = windows[np.unique(item_at[starts[windows]] * size + low[windows], return_index=True)[1]]
         counts = (high - low)[windows]

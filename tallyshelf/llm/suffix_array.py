@@ -19,15 +19,15 @@ class SuffixArray:
         self.text_starts = words.offsets[:-1] + np.arange(len(marks))
         self.suffixes = _sort_suffixes(self.sequence)
 
-    def search(self, pattern: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Binary-search every suffix of a pattern, one word deeper at a time, for as long as any matches.
+    def search(self, pattern: np.ndarray, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Binary-search every suffix of a pattern, one word deeper at a time, up to so many `words`.
 
         Yields a length, the starts of the pattern's suffixes that match that many words, and for each
         the range `low:high` of `suffixes` where it does. -1 matches nothing and must end the pattern.
         """
         starts = np.arange(len(pattern))
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.suffixes))
-        for depth in range(len(pattern)):
+        for depth in range(min(len(pattern), words)):
             wanted = pattern[starts + depth]
             low = self._first_at_least(wanted, depth, low, high)
             high = self._first_at_least(wanted + 1, depth, low, high)
@@ -37,6 +37,24 @@ class SuffixArray:
             starts, low, high = starts[found], low[found], high[found]
             yield depth + 1, starts, low, high
 
+    def match_lengths(self, places: np.ndarray, pattern: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+        """How far the match goes at each of the `places` where `search` matched `words` words from the `starts`.
+
+        Going on word by word would take quadratic time for a long item. Instead the matched runs of both sides
+        are ranked by prefixes of doubling length, and each place is held against its two nearest starts.
+        """
+        own, theirs = _runs_from(places, words, len(self.sequence)), _runs_from(starts, words, len(pattern))
+        joint = np.append(self.sequence[own], pattern[theirs])
+        # What is no word of the shard matches nothing, not even itself.
+        ranks = _prefix_ranks(np.where(joint < 0, -1 - np.arange(len(joint)), joint))
+        asked, offered = np.searchsorted(own, places), len(own) + np.searchsorted(theirs, starts)
+        offered = offered[np.argsort(ranks[-1][offered])]
+        nearest = np.searchsorted(ranks[-1][offered], ranks[-1][asked]) + np.array([[-1], [0]])
+        partners, lengths = offered[nearest.clip(0, len(offered) - 1)], np.zeros_like(nearest)
+        for doublings, rank in reversed(list(enumerate(ranks))):
+            lengths += (rank[asked + lengths] == rank[partners + lengths]) * (1 << doublings)
+        return lengths.max(axis=0)
+
     def _first_at_least(self, words: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         low, high = low.copy(), high.copy()
         searching = np.flatnonzero(low < high)
@@ -49,6 +67,23 @@ class SuffixArray:
         return low
 
 
+def _runs_from(starts: np.ndarray, words: int, size: int) -> np.ndarray:
+    """The positions of so many words from each start, and of the word after them, at which a match must end."""
+    opened = np.bincount(starts, minlength=size + 1) - np.bincount(starts + words + 1, minlength=size + 1)
+    return np.flatnonzero(np.cumsum(opened))
+
+
+def _prefix_ranks(sequence: np.ndarray) -> list[np.ndarray]:
+    """Each suffix's rank by its first 1, 2, 4, ... words, until no two are equal."""
+    ranks, keys = [], sequence
+    while not ranks or ranks[-1].max() + 1 < len(sequence):
+        rank, span = np.unique(keys, return_inverse=True)[1], 1 << len(ranks)
+        ranks.append(rank.astype(np.int32))
+        keys = rank * (len(sequence) + 1)
+        keys[:-span] += rank[span:] + 1
+    return ranks
+
+
 def _sort_suffixes(sequence: np.ndarray) -> np.ndarray:
     """Prefix doubling that sorts only the suffixes which are still tied (Larsson and Sadakane, 2007)."""
     count, bits = len(sequence), max(int(sequence.max()).bit_length(), 1)

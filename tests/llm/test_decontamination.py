@@ -84,6 +84,26 @@ def test_matches_are_located_and_never_run_across_texts(spark):
     ]
 
 
+TWO_WORDS = st.lists(st.text("ab", max_size=25), min_size=1, max_size=3)
+
+
+@given(TWO_WORDS, st.lists(st.text("aabbc", max_size=25), min_size=1, max_size=3), st.integers(1, 5))
+def test_longest_matches_equal_brute_force(texts, items, window):
+    def longest(text):
+        runs = [(end - start, start) for end in range(len(text) + 1) for start in range(end + 1)]
+        return max((size, start) for size, start in runs if any(text[start : start + size] in item for item in items))
+
+    shard, searched = (split_words(pa.array([" ".join(letters) for letters in side])) for side in (texts, items))
+    found = decontamination._search_shard(shard, searched, pa.array(items), window).field("longest").to_pylist()
+    assert [tuple(match.values()) for match in found] == [longest(text) for text in texts]
+
+
+def test_a_very_long_item_is_matched_whole(spark):
+    item = prose("item", 200_000)
+    found = benchmark_overlap(documents_of(spark, [(1, f"x y {item} z")]), benchmark_of(spark, [(1, item)]))
+    assert rows_of(found, "n_hit", "longest_match", "longest_start") == [(200_000, 200_000, 2)]
+
+
 def test_only_documents_with_a_hit_go(spark):
     documents = documents_of(spark, [(1, "The answer is forty-two."), (2, "the answer is not"), (3, None), (3, None)])
     kept = drop_contaminated(documents, benchmark_of(spark, [(1, "answer is FORTY two")]))
