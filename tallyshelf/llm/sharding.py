@@ -19,21 +19,24 @@ from tallyshelf.sinks.staging import stage
 WEIGHTS = {"bytes": 16.0, "tokens": 1.0, "rows": 1.0}
 # A group is heavy above this fraction of a shard in any dimension, so at most 192 per shard are.
 HEAVY_SHARE = 1 / 64
-# A group that outgrows a shard is cut into pieces of about this fraction of one.
-PIECE_SHARE = 1 / 8
 
 _GROUP = ["digest", "piece"]
 _PLACES = "digest binary, piece long, shard int"
 
 
 def assign_shards(
-    documents: DataFrame, shards: int = 16, tokens: Column | None = None, lane_groups: int = 50_000
+    documents: DataFrame,
+    shards: int = 16,
+    tokens: Column | None = None,
+    lane_groups: int = 50_000,
+    split_oversized: bool = True,
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `size`, `n_tokens`, `text_crc32`, `shard` and `slot`.
+    """One row per input row: `doc_id`, `size`, `n_tokens`, `text_crc32`, `shard`, `slot` and `is_split`.
 
     `size` is the text's UTF-8 bytes plus one for a separator. `tokens` counts a row's tokens, by
-    default its words. Slots number each shard's rows from 0 in order of id. Equal texts share a shard,
-    unless together they have more bytes than a shard holds; then they are spread to keep sizes even.
+    default its words. Slots number each shard's rows from 0 in order of id. Equal texts share a shard.
+    Where together they have more bytes than a shard holds, that conflicts with even sizes: with
+    `split_oversized` they are dealt over the fewest shards that hold them, and marked `is_split`.
 
     A null text is an empty one, and a long text is never cut. Repeated rows and null ids get slots of
     their own. Ties go to the lowest shard and digest, so partitioning does not matter. Further
@@ -52,7 +55,7 @@ def assign_shards(
             F.unhex(F.sha2(encoded, 256)).alias("digest"),
         )
     )
-    rows = _cut_oversized(measured, shards)
+    rows = _cut_oversized(measured, shards) if split_oversized else measured.withColumns(_whole())
     groups = stage(
         rows.groupBy(*_GROUP).agg(
             F.sum("size").alias("bytes"), F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")
@@ -64,7 +67,8 @@ def assign_shards(
     others = looked_up.where("shard IS NULL").drop("shard").join(stage(light), _GROUP)
     placed = looked_up.where("shard IS NOT NULL").unionByName(others).drop(*_GROUP)
     ranked = rank_within(placed, ["shard"], ["doc_id", "text_crc32", "size", "n_tokens"])
-    return ranked.select("doc_id", "size", "n_tokens", "text_crc32", "shard", (F.col("rank") - 1).alias("slot"))
+    slot = (F.col("rank") - 1).alias("slot")
+    return ranked.select("doc_id", "size", "n_tokens", "text_crc32", "shard", slot, "is_split")
 
 
 def write_shards(documents: DataFrame, path: str, shards: int = 16) -> None:
@@ -72,6 +76,8 @@ def write_shards(documents: DataFrame, path: str, shards: int = 16) -> None:
 
     A shard is as many files as it takes to write in parallel; read by name, they are in order of id.
     If the documents have a column `shard`, the subfolders' key gets an underscore appended.
+    Nulls are written as they are, and null ids come first. A repeated row is written each time, and always
+    to one shard. No rows give a folder without subfolders.
     """
     shard, key = unused_name(documents, "shard"), unused_name(documents, "row_key")
     places = assign_shards(documents, shards).select(
@@ -106,17 +112,22 @@ def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return bins
 
 
+def _whole() -> dict[str, Column]:
+    return {"piece": F.lit(0).cast("long"), "is_split": F.lit(False)}
+
+
 def _cut_oversized(measured: DataFrame, shards: int) -> DataFrame:
     """Add `piece`, which is 0 except in the groups that no shard can hold. Those are fewer than the shards."""
     capacity = (measured.agg(F.sum("size")).first()[0] or 1) / shards
-    oversized = (
-        measured.groupBy("digest")
-        .agg((F.sum("size") / capacity).alias("share"))
-        .where("share > 1")
-        .select("digest", F.ceil(F.col("share") / PIECE_SHARE).alias("pieces"))
+    pieces = F.ceil(F.count("*") / F.greatest(F.floor(capacity / F.max("size")), F.lit(1)))
+    oversized = stage(measured.groupBy("digest").agg(pieces.alias("pieces")).where("pieces > 1"))
+    if oversized.isEmpty():
+        return measured.withColumns(_whole())
+    members = stage(measured.join(F.broadcast(oversized), "digest").withColumn("row", F.monotonically_increasing_id()))
+    dealt = rank_within(members, ["digest"], ["doc_id", "n_tokens", "row"]).select(
+        *measured.columns, (F.col("rank") % F.col("pieces")).alias("piece"), F.lit(True).alias("is_split")
     )
-    piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1)))
-    return measured.join(F.broadcast(stage(oversized)), "digest", "left").withColumn("piece", piece).drop("pieces")
+    return measured.join(F.broadcast(oversized), "digest", "left_anti").withColumns(_whole()).unionByName(dealt)
 
 
 def _place(groups: DataFrame, shards: int, lane_groups: int) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,11 @@
+import hashlib
 import zlib
 from collections import defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyshelf.llm import sharding
@@ -56,6 +59,41 @@ def test_only_a_group_that_no_shard_can_hold_is_spread(spark):
     assert sum(any(2000 <= row.doc_id < 2400 for row in rows) for rows in shards.values()) == 1
 
 
+@pytest.mark.parametrize(("split", "parts"), [(True, [35, 35]), (False, [70])])
+def test_a_group_just_over_a_shard_takes_two_and_is_marked_or_stays_whole(spark, split, parts):
+    texts = ["copy 0000"] * 70 + [f"text {number:04}" for number in range(930)]
+    placed = assign_shards(documents_of(spark, enumerate(texts)), split_oversized=split)
+    assert rows_of(placed.where("doc_id < 70").groupBy("shard").count(), "count") == [(rows,) for rows in parts]
+    assert rows_of(placed.where("is_split"), "doc_id") == [(number,) for number in range(70 * split)]
+
+
+def test_one_lane_places_as_a_plain_greedy_pass_and_many_lanes_are_about_as_even(spark):
+    chance, weights = Random(2), list(sharding.WEIGHTS.values())
+    texts = [f"{seed} {prose(seed, chance.randrange(1, 60))}" for seed in range(2000)]
+    demands = [(len(text) + 1, len(text.split()), 1) for text in texts]
+    left = [sum(dimension) for dimension in zip(*demands)]
+    room, expected = [[total / 4 for total in left] for _ in range(4)], {}
+
+    def largest_first(number):
+        size = sum(need * weight / total for need, weight, total in zip(demands[number], weights, left))
+        return -size, hashlib.sha256(texts[number].encode()).digest()
+
+    for number in sorted(range(len(texts)), key=largest_first):
+        scaled = [need * weight / total**2 for need, weight, total in zip(demands[number], weights, left)]
+        products = [sum(free * need for free, need in zip(shard, scaled)) for shard in room]
+        best = expected[number] = products.index(max(products))
+        room[best], left = ([have - need for have, need in zip(sizes, demands[number])] for sizes in (room[best], left))
+
+    documents = documents_of(spark, enumerate(texts))
+    assert dict(rows_of(assign_shards(documents, shards=4), "doc_id", "shard")) == expected
+    assert spread(by_shard(assign_shards(documents, shards=4, lane_groups=200)), lambda row: row.size) < 0.002
+
+
+def test_no_rows_are_written_as_no_shards(spark, output_dir):
+    write_shards(documents_of(spark, []), output_dir)
+    assert [path for path in Path(output_dir).iterdir() if path.is_dir()] == []
+
+
 def test_the_rows_of_a_heavy_group_do_not_meet_in_one_task(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     task_rows, rank_within = [], sharding.rank_within
