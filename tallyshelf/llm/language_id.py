@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.batches import Words, list_sums, split_words, text_slices
 from tallyshelf.llm.expressions import doc_id, whole_text
-from tallyshelf.llm.lattice import Lattice, Trie, build_trie, read_pieces
+from tallyshelf.llm.lattice import Trie, build_trie, lattices, read_pieces
 from tallyshelf.sinks.staging import stage
 
 UNDETERMINED = "und"
@@ -31,8 +31,6 @@ _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalpha())
 _PSEUDO_COUNT = 0.01
 # A lattice has at most about this many nodes times languages.
 _LATTICE_CELLS = 1 << 19
-# A run of letters goes on as a new word after this many bytes, so that no lattice outgrows a task.
-_MAX_WORD_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -101,8 +99,8 @@ def log_likelihoods(texts: pa.Array, trie: Trie, log_probabilities: np.ndarray)
     """Each text's log probability in each language. A word that comes again is looked up."""
     words, languages = _split(texts), log_probabilities.shape[1]
     per_word = np.zeros((languages, len(words.vocabulary)))
-    for rows in text_slices(words.vocabulary, _LATTICE_CELLS // languages):
-        per_word[:, rows] = Lattice(words.vocabulary[rows], trie).log_likelihoods(log_probabilities).T
+    for rows, lattice in lattices(words.vocabulary, trie, _LATTICE_CELLS // languages):
+        per_word[:, rows] = lattice.log_likelihoods(log_probabilities).T
     return np.column_stack([list_sums(language[words.ids], words.offsets) for language in per_word])
 
 
@@ -111,7 +109,7 @@ def _valid_text() -> Column:
 
 
 def _split(texts: pa.Array) -> Words:
-    words = split_words(pc.utf8_lower(texts), _SEPARATORS, _MAX_WORD_BYTES)
+    words = split_words(pc.utf8_lower(texts), _SEPARATORS)
     return Words(pc.binary_join_element_wise(b"", words.vocabulary, b" "), words.ids, words.offsets)
 
 
@@ -129,9 +127,9 @@ def _expected_counts(words: DataFrame, trie: Broadcast, log_probabilities: np.nd
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros_like(log_probabilities)
         for batch in batches:
-            for rows in text_slices(batch["word"], _LATTICE_CELLS):
-                languages, times = batch["language"][rows].to_numpy(), batch["count"][rows].to_numpy()
-                counts += Lattice(batch["word"][rows], trie.value).expected_counts(log_probabilities, languages, times)
+            languages, times = batch["language"].to_numpy(), batch["count"].to_numpy()
+            for rows, lattice in lattices(batch["word"], trie.value, _LATTICE_CELLS):
+                counts += lattice.expected_counts(log_probabilities, languages[rows], times[rows])
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts != 0]})
 
     summed = words.mapInArrow(expect, "cell long, count double").groupBy("cell").agg(F.sum("count")).toArrow()

@@ -1,16 +1,22 @@
 """All ways to cut words into the pieces of a vocabulary, summed by the forward algorithm."""
 
 import base64
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyshelf.llm.batches import offsets_of, owners_of, raw_bytes
+from tallyshelf.llm.batches import offsets_of, owners_of, raw_bytes, sized_slices
 
-# Each state's key, `256 * parent + last byte`, and the piece that ends there or -1. State 0 is the root.
-Trie = tuple[pd.Index, np.ndarray]
+# Each state's key, `256 * parent + last byte`; the piece that ends there or -1; and the longest piece's length.
+# State 0 is the root.
+Trie = tuple[pd.Index, np.ndarray, int]
+
+# A longer word is worked through in stretches of this many bytes.
+STRETCH_BYTES = 1 << 14
 
 
 def read_pieces(path: str | Path) -> list[bytes]:
@@ -28,7 +34,7 @@ def build_trie(pieces: list[bytes]) -> Trie:
                 keys.append(256 * states[piece[: length - 1]] + piece[length - 1])
     piece_at = np.full(len(keys), -1)
     piece_at[[states[piece] for piece in pieces]] = np.arange(len(pieces))
-    return pd.Index(keys), piece_at
+    return pd.Index(keys), piece_at, max(map(len, pieces))
 
 
 class Lattice:
@@ -48,7 +54,7 @@ class Lattice:
         self.word = longest_first[place]
         self.last_nodes = self.layers[lengths] + np.argsort(longest_first)
 
-        keys, piece_at = trie
+        keys, piece_at, _ = trie
         left = lengths[self.word] - offset
         at = starts[self.word] + offset
         nodes = np.flatnonzero(left)
@@ -65,33 +71,95 @@ class Lattice:
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's log probability in each language, from a table of pieces by languages."""
-        return self._forward(log_probabilities[self.piece])[self.last_nodes]
+        return self.forward(log_probabilities[self.piece])[self.last_nodes]
 
     def expected_counts(self, log_probabilities: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in each language, given each word's language and count."""
         word = self.word[self.source]
         cells = self.piece * log_probabilities.shape[1] + languages[word]
         weights = log_probabilities.ravel()[cells]
-        forward, backward = self._forward(weights), self._backward(weights)
+        forward, backward = self.forward(weights), self.backward(weights)
         shares = np.exp(forward[self.source] + weights + backward[self.target] - forward[self.last_nodes][word])
         return np.bincount(cells, shares * counts[word], log_probabilities.size).reshape(log_probabilities.shape)
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        layers = zip(self.layers[1:-1], self.layers[2:])
-        return self._sum_paths(self.source, self.target, weights, list(layers))
-
-    def _backward(self, weights: np.ndarray) -> np.ndarray:
-        unfinished = zip(self.layers[:-2], self.layers[:-2] + np.diff(self.layers)[1:])
-        return self._sum_paths(self.target, self.source, weights, list(unfinished)[::-1])
-
-    def _sum_paths(self, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, steps: list) -> np.ndarray:
-        """The log of the summed weight of all paths to each node, filling one range of nodes at a time."""
+    def forward(self, weights: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """The log weight of all paths to each node. For a single word, that of its first nodes may be `known`."""
+        sums, given = np.zeros((self.layers[-1], *weights.shape[1:])), 1
+        if known is not None:
+            sums[: (given := len(known))] = known
+        layers = zip(self.layers[given:-1], self.layers[given + 1 :])
+        return self._sum_paths(self.source, self.target, weights, list(layers), sums)
+
+    def backward(self, weights: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """The log weight of all paths from each node. For a single word, that of its last nodes may be `known`."""
+        sums, given = np.zeros((self.layers[-1], *weights.shape[1:])), 1
+        if known is not None:
+            sums[-(given := len(known)) :] = known
+        unfinished = list(zip(self.layers[:-2], self.layers[:-2] + np.diff(self.layers)[1:]))
+        return self._sum_paths(self.target, self.source, weights, unfinished[::-1][given - 1 :], sums)
+
+    @staticmethod
+    def _sum_paths(tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, steps: list, sums: np.ndarray):
+        """Fill in `sums` one range of nodes at a time."""
         order = np.argsort(heads, kind="stable")
         tails, weights = tails[order], weights.take(order, axis=0)
-        first_edge = offsets_of(np.bincount(heads, minlength=self.layers[-1]))
-        sums = np.zeros((self.layers[-1], *weights.shape[1:]))
+        first_edge = offsets_of(np.bincount(heads, minlength=len(sums)))
         for start, end in steps:
             edges = slice(first_edge[start], first_edge[end])
             arriving = sums.take(tails[edges], axis=0) + weights[edges]
             sums[start:end] = np.logaddexp.reduceat(arriving, first_edge[start:end] - edges.start)
         return sums
+
+
+class LongWordLattice:
+    """What `Lattice` computes for one word, with only a stretch of it in memory at a time.
+
+    Each stretch reaches into its neighbours by the longest piece, and takes over their sums for those nodes.
+    So the segmentations that run across its ends count like any other.
+    """
+
+    def __init__(self, word: bytes, trie: Trie):
+        self._word, self._trie, self._overlap = word, trie, trie[2]
+        self._starts = range(0, len(word), STRETCH_BYTES)
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        return self._carried_forward(log_probabilities)[-1][-1:]
+
+    def expected_counts(self, log_probabilities: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        own, expected = log_probabilities[:, languages[0]], np.zeros_like(log_probabilities)
+        *entering, leaving = self._carried_forward(own)
+        behind = np.zeros(1)
+        for start, ahead in zip(reversed(self._starts), reversed(entering)):
+            lattice, first, last = self._stretch(start)
+            weights = own[lattice.piece]
+            forward, backward = lattice.forward(weights, ahead), lattice.backward(weights, behind)
+            ends_here = (first < lattice.target) & (lattice.target <= last)
+            through = (forward[lattice.source] + weights + backward[lattice.target])[ends_here]
+            expected[:, languages[0]] += np.bincount(lattice.piece[ends_here], np.exp(through - leaving[-1]), len(own))
+            behind = backward[first : first + self._overlap + 1]
+        return expected * counts[0]
+
+    def _stretch(self, start: int) -> tuple[Lattice, int, int]:
+        """The lattice around a stretch, and the nodes at which the stretch itself begins and ends."""
+        before = min(start, self._overlap)
+        covered = self._word[start - before : start + STRETCH_BYTES + self._overlap]
+        return Lattice(pa.array([covered]), self._trie), before, min(before + STRETCH_BYTES, len(covered))
+
+    def _carried_forward(self, log_probabilities: np.ndarray) -> list[np.ndarray]:
+        """The forward sums of the nodes up to the start of each stretch, and at last up to the word's end."""
+        carried = [np.zeros((1, *log_probabilities.shape[1:]))]
+        for start in self._starts:
+            lattice, _, last = self._stretch(start)
+            sums = lattice.forward(log_probabilities[lattice.piece], carried[-1])
+            carried.append(sums[max(last - self._overlap, 0) : last + 1].copy())
+        return carried
+
+
+def lattices(words: pa.Array, trie: Trie, max_nodes: int) -> Iterator[tuple[np.ndarray, Lattice | LongWordLattice]]:
+    """Lattices of bounded size for some non-empty words, each with the numbers of the words that it holds."""
+    lengths = pc.binary_length(words).to_numpy()
+    short = np.flatnonzero(lengths <= STRETCH_BYTES)
+    for rows in sized_slices(lengths[short], max_nodes):
+        yield short[rows], Lattice(words.take(short[rows]), trie)
+    for row in np.argwhere(lengths > STRETCH_BYTES):
+        yield row, LongWordLattice(words[row[0]].as_py(), trie)

@@ -1,4 +1,7 @@
 import math
+import re
+from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyshelf.llm.language_id import LanguageModel
-from tallyshelf.llm.lattice import Lattice, build_trie
+from tallyshelf.llm.language_id import LanguageModel, log_likelihoods
+from tallyshelf.llm.lattice import Lattice, LongWordLattice, build_trie
 from tallyshelf.llm.queries import predicted_languages
 from tests.building import rows_of, table_of
 from tests.llm.corpus import documents_of, sample_rows, with_clashes
@@ -40,6 +43,36 @@ def test_the_lattice_sums_over_all_segmentations(words):
     assert lattice.expected_counts(np.log(CHANCES), languages, counts) == pytest.approx(expected)
 
 
+@given(st.text("ab", min_size=1, max_size=30).map(str.encode), st.integers(1, 9))
+def test_a_word_in_stretches_equals_the_word_in_one_lattice(word, stretch_bytes):
+    whole, weights = Lattice(pa.array([word]), build_trie(PIECES)), (np.log(CHANCES), np.array([1]), np.array([3]))
+    with mock.patch("tallyshelf.llm.lattice.STRETCH_BYTES", stretch_bytes):
+        stretched = LongWordLattice(word, build_trie(PIECES))
+        assert stretched.log_likelihoods(weights[0]) == pytest.approx(whole.log_likelihoods(weights[0]))
+        assert stretched.expected_counts(*weights) == pytest.approx(whole.expected_counts(*weights))
+
+
+def test_predictions_and_a_very_long_run_equal_an_uncut_forward_pass(spark):
+    pieces, priors = [*PIECES, b" ", b" a"], np.log([0.3, 0.7])
+    weights = np.log(np.random.default_rng(1).dirichlet(np.ones(len(pieces)), 2).T)
+
+    def forward(text):
+        data, sums = "".join(f" {word}" for word in re.findall("[ab]+", text.lower())).encode(), [np.zeros(2)]
+        for end in range(1, len(data) + 1):
+            fitting = [(piece, weight) for piece, weight in zip(pieces, weights) if data.endswith(piece, 0, end)]
+            sums.append(np.logaddexp.reduce([sums[end - len(piece)] + weight for piece, weight in fitting]))
+        return sums[-1]
+
+    run = "".join(Random(1).choices("ab", k=100_000))
+    assert log_likelihoods(pa.array([run]), build_trie(pieces), weights)[0] == pytest.approx(forward(run), abs=1e-6)
+
+    texts = ["a" + "".join(Random(seed).choices("abAB ,1", k=seed)) for seed in range(30)]
+    model = LanguageModel(["x", "y"], priors, weights, spark.sparkContext.broadcast(build_trie(pieces)))
+    joint = np.exp([forward(text) + priors for text in texts])
+    expected = [(at, "xy"[both.argmax()], pytest.approx(both.max() / both.sum())) for at, both in enumerate(joint)]
+    assert rows_of(model.predict(documents_of(spark, enumerate(texts)))) == expected
+
+
 def test_held_out_documents_of_the_sample_get_their_language(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(sample_dir)}
     rows = predicted_languages(spark, sample_dir).collect()
