@@ -4,15 +4,18 @@ A line's leading `>` marks give its quote level. The paragraphs and sentences of
 to their letters and digits and hashed, so rewrapped and trimmed quotes still match. Each quoted passage
 is joined to the latest earlier message that wrote it, and votes for that message with its length. Every
 quoted letter counts once: with its paragraph if that matches as a whole, and otherwise with its sentence.
+
+Many messages write "Thanks." or "Any update?", so a writer is also known by its sentences paired with those that it
+quotes. Where a quote has further levels inside it, these pairs lead past the later writers of the same words.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.expressions import whole_text
-from tallyshelf.llm.quote_levels import parse_quotes
+from tallyshelf.llm.quote_levels import NESTED, parse_quotes
 from tallyshelf.operators.ranking import rank_all, rank_within
-from tallyshelf.sinks.staging import stage
+from tallyshelf.sinks.staging import Succession, stage
 
 # Quotes are first matched within spans of this many consecutive messages.
 SPAN_MESSAGES = 4096
@@ -25,7 +28,8 @@ def link_replies(messages: DataFrame, min_share: float = 0.4, span_messages: int
 
     - `parent_id` and `quote_level`: the message that wrote most, and at least `min_share`, of the
       shallowest level for which there is one. So a reply to a lost message hangs on its grandparent.
-      A tie goes to the later message. Both are null where a conversation starts.
+      A tie goes to the later message, and an earlier one wins if the deeper levels fit it better.
+      Both are null where a conversation starts.
     - `conversation_id`: the place in time of the conversation's first message.
     - `depth` below that message, and `turn` from 0, by depth and then time.
 
@@ -144,18 +148,21 @@ def _choose_parents(quotes: DataFrame, min_share: float) -> DataFrame:
     whole_level = Window.partitionBy("node").orderBy("level").rangeBetween(0, 0)
     return (
         quotes.groupBy("node", "level", "parent")
-        .agg(F.sum("letters").alias("votes"))
+        .agg(F.sum("letters").alias("votes"), F.max(F.col("paragraph") == NESTED).alias("fits_deeper"))
+        # The true parent has every pair, so no pair leads to a message before it. The rarest leads furthest back.
+        .withColumn("best_fit", F.min(F.when(F.col("fits_deeper"), F.col("parent"))).over(whole_level))
         .withColumn("share", F.col("votes") / F.sum("votes").over(whole_level))
         .where(F.col("parent").isNotNull() & (F.col("share") >= min_share))
         .withColumn("place", F.row_number().over(best_first))
         .where("place = 1")
-        .select("node", "parent", F.col("level").alias("quote_level"))
+        .select("node", F.least("parent", "best_fit").alias("parent"), F.col("level").alias("quote_level"))
     )
 
 
 def _climb(links: DataFrame) -> DataFrame:
     """Each node's `conversation_id` and `depth`. Every step doubles how far up a node has looked."""
-    reached = stage(
+    steps = Succession()
+    reached = steps.stage(
         links.selectExpr(
             "node", "coalesce(parent, node) AS top", "if(parent IS NULL, 0L, 1L) AS depth", "parent IS NULL AS done"
         )
@@ -163,5 +170,6 @@ def _climb(links: DataFrame) -> DataFrame:
     while not reached.where("NOT done").isEmpty():
         above = reached.selectExpr("node AS top", "top AS next_top", "depth AS more", "done")
         climbed = reached.where("NOT done").drop("done").join(above, "top")
-        reached = stage(reached.where("done").union(climbed.selectExpr("node", "next_top", "depth + more", "done")))
+        climbed = climbed.selectExpr("node", "next_top", "depth + more", "done")
+        reached = steps.stage(reached.where("done").union(climbed))
     return reached.select("node", F.col("top").alias("conversation_id"), "depth")

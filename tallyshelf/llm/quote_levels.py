@@ -1,9 +1,10 @@
 """One message taken apart: its own text, and a hash for every paragraph and sentence of each quote level."""
 
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from tallyshelf.llm.batches import text_slices
 _PASSAGE = "struct<level: int, passage: long, letters: int, paragraph: int, whole: boolean>"
 _PARSED = f"struct<text: string, passages: array<{_PASSAGE}>>"
 
+# The `paragraph` of a passage that stands for a sentence together with one that it quotes.
+NESTED = -1
+
 # Consecutive lines that begin with the same quote marks.
 _RUN = re.compile(r"((?:[ \t]*+>)*+)(.*+\n(?:\1(?![ \t]*+>).*+\n)*+)")
 # The verbs of lines like "On Monday, Ada wrote:".
@@ -32,7 +36,7 @@ def parse_quotes(text: Column) -> Column:
 
     `passage` hashes the lower-cased letters and digits, and `letters` counts their bytes, repeats included. A
     paragraph of several sentences is listed `whole` and by sentence, under one number from 1; other sentences have 0.
-    Level 0 is included. The text must not be null.
+    NESTED passages have no letters of their own. Level 0 is included. The text must not be null.
     """
 
     @F.arrow_udf(_PARSED)
@@ -72,6 +76,28 @@ def _normalised_passages(lines: str) -> Iterator[tuple[bytes, int, bool]]:
             yield sentences[0], 0, False
 
 
+def _hash(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - 2**63
+
+
+def _nested_passages(sentences: dict[int, list[int]]) -> Iterator[tuple[int, int]]:
+    """Keys for each level together with what it quotes, which survive if either of the two is trimmed.
+
+    Each sentence is paired with the next level's first, and the chain of the levels' first sentences with each
+    sentence below it. Only the chains of a message's own text and of its direct quote go on beyond one level,
+    which keeps the number of keys in proportion to the text.
+    """
+    for level, (chain, *others) in sentences.items():
+        yield from ((level, _paired(own, quoted)) for quoted in sentences.get(level + 1, ())[:1] for own in others)
+        for deeper in takewhile(sentences.get, count(level + 1) if level <= 1 else [level + 1]):
+            yield from ((level, _paired(chain, quoted)) for quoted in sentences[deeper])
+            chain = _paired(chain, sentences[deeper][0])
+
+
+def _paired(first: int, second: int) -> int:
+    return _hash(struct.pack("<qq", first, second))
+
+
 def _parse_all(texts: list[bytes]) -> pa.StructArray:
     own_texts, passages, offsets = [], [], [0]
     for text in texts:
@@ -79,13 +105,15 @@ def _parse_all(texts: list[bytes]) -> pa.StructArray:
         for level, lines in quote_blocks(text.decode(errors="replace")):
             by_level.setdefault(level, []).append(lines)
         own_texts.append("".join(by_level.get(0, ())).strip(" \t\n"))
+        sentences = {}
         for level, blocks in by_level.items():
-            passages += [
-                (level, xxhash.xxh3_64_intdigest(letters), times * len(letters), paragraph, whole)
-                for (letters, paragraph, whole), times in Counter(_normalised_passages("\n".join(blocks))).items()
-            ]
+            for (letters, paragraph, whole), times in Counter(_normalised_passages("\n".join(blocks))).items():
+                passages.append((level, digest := _hash(letters), times * len(letters), paragraph, whole))
+                if not whole:
+                    sentences.setdefault(level, []).append(digest)
+        passages += [(level, digest, 0, NESTED, False) for level, digest in _nested_passages(sentences)]
         offsets.append(len(passages))
-    levels, hashes, letters, paragraphs, whole = np.array(passages, np.uint64).reshape(-1, 5).view(np.int64).T
+    levels, hashes, letters, paragraphs, whole = np.array(passages, np.int64).reshape(-1, 5).T
     found = pa.StructArray.from_arrays(
         [levels.astype(np.int32), hashes, letters.astype(np.int32), paragraphs.astype(np.int32), whole.astype(bool)],
         ["level", "passage", "letters", "paragraph", "whole"],
