@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.sinks.staging import stage
+from tallyshelf.sinks.staging import Succession
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
+    steps = Succession()
     while True:
-        edges = stage(_small_star(_large_star(edges)))
+        edges = steps.stage(_small_star(_large_star(edges)))
         if edges.where("moved").isEmpty():
             return edges.select("node", "root")
 

@@ -15,9 +15,14 @@ Pairs never become rows:
   without comparing anything.
 - The rest is cut into tiles of bounded size, which return link counts and a spanning forest. Only the
   followers outside the clique are held against all the others.
+- Where only the groups are wanted, sets that are known to be in one need no comparing. So a crowd is first
+  connected through a few tiles per part, and only the sets that this leaves out are held against all.
 """
 
+import math
+from collections.abc import Callable
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,12 +41,16 @@ PART_SHINGLES = 1 << 18
 PART_SETS = 512
 
 
-def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8, orders: int = 3) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `component_id`, `n_links` and `text_hash`.
+def similarity_groups(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, orders: int = 3, count_links: bool = True
+) -> DataFrame:
+    """One row per input row: `doc_id`, `n_shingles`, `component_id`, `is_linked`, `n_links` and `text_hash`.
 
     A text's set holds its distinct shingles of `width` words, with A-Z lower-cased and compared by
     64-bit hash. A shorter text is one shingle. Rows link if their Jaccard similarity is at least
     `threshold`, decided in whole numbers. `component_id` is the smallest id that links lead to.
+    Without `count_links` the groups are the same and `n_links` is null, which is far cheaper for a
+    crowd of loose variants, such as pages from one template.
 
     Null, empty and blank texts have no shingles and link with nothing. Long texts are used whole.
     Repeated rows link like any copies. A null id is never the smallest, unless its group has no
@@ -64,11 +73,14 @@ def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0
     )
     followers = stage(_followers(joinable, classes))
     cliques = stage(_cliques(joinable, followers, least))
-    forest = stage(
-        _tiles(joinable, followers, cliques)
-        .groupBy("leader", "low", "high")
-        .applyInArrow(lambda tile: link_tile(tile, least, orders), "node long, root long, links long")
-    ).unionByName(cliques)
+
+    def link(tiles: DataFrame) -> DataFrame:
+        grouped, columns = tiles.groupBy("leader", "low", "high"), "node long, root long, links long"
+        return stage(grouped.applyInArrow(lambda tile: link_tile(tile, least, orders), columns))
+
+    if not count_links:
+        cliques = _connect_crowds(joinable, followers, cliques, link)
+    forest = link(_tiles(joinable, followers, cliques)).unionByName(cliques)
     return (
         joinable.join(_linked_classes(classes, forest, least), "class_key", "left")
         .unionByName(sets.where(F.col("class_key").isNull()), allowMissingColumns=True)
@@ -76,7 +88,8 @@ def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0
             "doc_id",
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.isnotnull("n_links").alias("is_linked"),
+            F.when(F.lit(count_links), F.zeroifnull("n_links")).alias("n_links"),
             "text_hash",
         )
     )
@@ -90,22 +103,22 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     """
     key, wins, place = (unused_name(documents, name) for name in ("row_key", "wins", "place"))
     linked = stage(
-        similarity_groups(documents, width, threshold)
-        .where("n_links > 0")
+        similarity_groups(documents, width, threshold, count_links=False)
+        .where("is_linked")
         .select(
             F.concat_ws(":", "doc_id", "text_hash").alias(key),
             F.col("doc_id").eqNullSafe(F.col("component_id")).alias(wins),
         )
     )
-    count = linked.count()
+    rows = linked.count()
     keyed = documents.withColumn(key, row_key())
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
     winners = (
-        keyed.join(lookup_side(linked.where(wins), count), key, "left_semi")
+        keyed.join(lookup_side(linked.where(wins), rows), key, "left_semi")
         .withColumn(place, F.row_number().over(repeats))
         .where(F.col(place) == 1)
     )
-    return keyed.join(lookup_side(linked, count), key, "left_anti").drop(key).union(winners.drop(key, place))
+    return keyed.join(lookup_side(linked, rows), key, "left_anti").drop(key).union(winners.drop(key, place))
 
 
 def _followers(sets: DataFrame, classes: DataFrame) -> DataFrame:
@@ -144,15 +157,35 @@ def _cliques(sets: DataFrame, followers: DataFrame, threshold: Fraction) -> Data
     return members.join(totals, "leader").select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
 
 
-def _tiles(sets: DataFrame, followers: DataFrame, cliques: DataFrame) -> DataFrame:
-    """Each class's set, once for every tile `(leader, low, high)` in which it may find a new partner.
+def _connect_crowds(
+    sets: DataFrame, followers: DataFrame, cliques: DataFrame, link: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Grow the cliques into sets that are known to be connected, in rounds that each send a set a few times.
 
-    The members of a leader's largest clique fill parts of their own, which never meet each other.
+    This only saves comparisons: whatever is left unconnected is compared in full afterwards. So the rounds end
+    when the rest of every crowd fits into one part, or when a round has not halved it.
     """
-    seats = followers.join(cliques.select("node", "root"), "node", "left").withColumn("leader", F.explode("leaders"))
+    first, open_before = followers.withColumn("leaders", F.array(F.array_min("leaders"))), math.inf
+    for attempt in count():
+        crowds = stage(_parts(_seats(first, cliques)).where("open_parts > 1"))
+        open_parts = crowds.agg(F.sum("open_parts")).first()[0]
+        if not open_parts or 2 * open_parts > open_before:
+            return cliques
+        members = first.join(crowds, F.col("leaders")[0] == F.col("leader"), "left_semi")
+        stars = connected_components(link(_tiles(sets, members, cliques, attempt)).unionByName(cliques).drop("links"))
+        roots = stars.select("root").distinct().withColumn("node", F.col("root"))
+        cliques, open_before = stage(stars.unionByName(roots).withColumn("links", F.lit(1))), open_parts
+
+
+def _seats(followers: DataFrame, cliques: DataFrame) -> DataFrame:
+    return followers.join(cliques.select("node", "root"), "node", "left").withColumn("leader", F.explode("leaders"))
+
+
+def _parts(seats: DataFrame) -> DataFrame:
+    """Each leader's `largest` clique, the `settled_parts` that it fills, and the `open_parts` of all others."""
     largest = F.max(F.when(F.col("root").isNotNull(), F.struct("load", "root")))
     settled_load = F.zeroifnull(largest["load"])
-    parts = (
+    return (
         seats.groupBy("leader", "root")
         .agg(_load().alias("load"))
         .groupBy("leader")
@@ -162,14 +195,29 @@ def _tiles(sets: DataFrame, followers: DataFrame, cliques: DataFrame) -> DataFra
             F.ceil(F.sum("load") - settled_load).alias("open_parts"),
         )
     )
-    settled, draw = F.col("root") == F.col("largest"), F.xxhash64("node")
-    part = F.when(settled, F.col("open_parts") + F.pmod(draw, "settled_parts")).otherwise(F.pmod(draw, "open_parts"))
-    parts_to_meet = F.col("open_parts") + F.when(settled, 0).otherwise(F.col("settled_parts"))
+
+
+def _tiles(sets: DataFrame, followers: DataFrame, cliques: DataFrame, attempt: int | None = None) -> DataFrame:
+    """Each class's set, once for every tile `(leader, low, high)` in which it may find a new partner.
+
+    The members of a leader's largest clique fill parts of their own, which never meet each other. In a numbered
+    `attempt` there are only a few tiles: the open parts form a ring, and the settled ones are dealt out to them.
+    """
+    seats, own = _seats(followers, cliques), F.col("part")
+    open_parts, all_parts = F.col("open_parts"), F.col("open_parts") + F.col("settled_parts")
+    settled, draw = F.col("root") == F.col("largest"), F.xxhash64("node", F.lit(attempt))
+    part = F.when(settled, open_parts + F.pmod(draw, "settled_parts")).otherwise(F.pmod(draw, open_parts))
+    if attempt is None:
+        to_meet = positions(F.when(settled, open_parts).otherwise(all_parts))
+    else:
+        ring = F.array(F.pmod(own - 1, open_parts), (own + 1) % open_parts)
+        from_open = F.array_union(ring, F.sequence(own, all_parts - 1, open_parts))
+        to_meet = F.when(settled, F.array(own % open_parts)).otherwise(from_open)
     return (
-        seats.join(parts.where("open_parts > 0"), "leader")
+        seats.join(_parts(seats).where("open_parts > 0"), "leader")
         .join(sets.select("node", "n_shingles", "shared"), "node")
         .withColumn("part", part)
-        .withColumn("other", F.explode(positions(parts_to_meet)))
+        .withColumn("other", F.explode(to_meet))
         .select(
             "leader",
             F.least("part", "other").alias("low"),
