@@ -75,7 +75,7 @@ class ClassBigramModel:
                 return pa.table({"sender": block["sender"], "packs": grid.deal_bigrams(np.roll(symbols, 1), symbols)})
 
             bigrams = blocks.drop("packs").groupBy("sender").cogroup(answers)
-            parts = corpus.stage(grid.summed_contexts(bigrams.applyInArrow(count_bigrams, f"sender long, {PACKS}")))
+            parts = corpus.stage(grid.summed_bigrams(bigrams.applyInArrow(count_bigrams, f"sender long, {PACKS}")))
             clustered = words.where(F.col("symbol") != RARE)
             seeds = [END, RARE, *(row.symbol for row in clustered.orderBy(F.desc("count"), "symbol").take(classes))]
             found, transitions = exchange_classes(parts, grid, seeds, classes + _PINNED, _PINNED, sweeps, step_share)

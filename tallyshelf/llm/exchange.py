@@ -3,8 +3,8 @@
 The words are dealt into groups. In each sweep every group moves half of its words on its own copy of the
 class-bigram counts; then the counts are taken afresh (Martin, Liermann and Ney, 1998; Uszkoreit and Brants, 2008).
 
-Bigram counts are stored in a square grid of parts, by the stripe of a word and that of its neighbour. So a common
-word's neighbours are spread over a whole row of parts, and a part needs the classes of only one stripe. It sends
+Bigram counts are stored in a square grid of parts, by the stripes of the first and the second word. So a common
+word's neighbours are spread over a whole row and column, and a part needs the classes of only two stripes. It sends
 on how often each word stands beside each class. The words' classes stay in a table; only the counts between
 classes leave the executors.
 """
@@ -24,13 +24,15 @@ from tallyshelf.llm.packs import numbers_schema, pack, unpack_numbers
 from tallyshelf.llm.tallies import PACKS, Tally
 from tallyshelf.sinks.staging import Succession, stage
 
-TOKENS_PER_PART = 600_000
+TOKENS_PER_PART = 2_000_000
+# The classes of up to this many words are broadcast. With more, the parts are joined to them by a shuffle.
+BROADCAST_WORDS = 1 << 23
 _MAX_STRIPE_WORDS = 1 << 22
 _MAX_STEP_WORDS = 32
 
 # One bigram as seen from one of its words: `leads` tells whether that word is the first.
 CONTEXT = np.dtype([("word", "<i4"), ("neighbour", "<i4"), ("leads", "?"), ("count", "<f8")])
-# The same with one key, `word << 32 | neighbour << 1 | leads`.
+# The same with one key, `word << 32 | neighbour << 1 | leads`. Parts hold each bigram as its first word sees it.
 _KEYED = numbers_schema("key", "count")
 
 
@@ -51,23 +53,32 @@ class Grid:
     def groups(self) -> int:
         return self.stripes**2
 
+    @property
+    def group_words(self) -> int:
+        return self.words // self.groups + 1
+
     def deal_bigrams(self, first: np.ndarray, second: np.ndarray) -> pa.Array:
-        """One block's bigrams as the `packs` of a sender for `summed_contexts`."""
-        sides = np.concatenate([first << 32 | second << 1 | 1, second << 32 | first << 1])
-        return self._by_part.deal(pa.table([*np.unique(sides, return_counts=True)], schema=_KEYED))[0]
+        """One block's bigrams as the `packs` of a sender for `summed_bigrams`."""
+        keys, counts = np.unique(first << 32 | second << 1 | 1, return_counts=True)
+        return self._by_part.deal(pa.table([keys, counts], schema=_KEYED))[0]
 
-    def summed_contexts(self, senders: DataFrame) -> DataFrame:
+    def summed_bigrams(self, senders: DataFrame) -> DataFrame:
         return self._by_part.totals(senders, _as_stored, "number long, contexts binary")
 
+    def lookup_side(self, classes: DataFrame) -> DataFrame:
+        return classes.hint("broadcast" if self.words <= BROADCAST_WORDS else "shuffle_merge")
+
     @property
     def by_group(self) -> Tally:
-        return Tally.over(self.groups, _KEYED, ["key"], lambda rows: (rows["key"].to_numpy() >> 32) % self.groups)
+        """For contexts whose words are numbered group by group."""
+        size = self.group_words
+        return Tally.over(self.groups, _KEYED, ["key"], lambda rows: (rows["key"].to_numpy() >> 32) // size)
 
     @property
     def _by_part(self) -> Tally:
         def part(rows: pa.Table) -> np.ndarray:
-            word, neighbour, _ = _fields(rows["key"].to_numpy())
-            return neighbour % self.stripes * self.stripes + word % self.stripes
+            first, second, _ = _fields(rows["key"].to_numpy())
+            return first % self.stripes * self.stripes + second % self.stripes
 
         return Tally.over(self.groups, _KEYED, ["key"], part)
 
@@ -77,13 +88,13 @@ def exchange_classes(
 ) -> tuple[DataFrame, np.ndarray]:
     """Each word's class as `(symbol, word_class)`, and the bigram counts between classes.
 
-    `parts` are stored `summed_contexts`. The `seeds` start in a class each and all other words in the last.
+    `parts` are stored `summed_bigrams`. The `seeds` start in a class each and all other words in the last.
     The first `pinned` words keep a class to themselves. Words that move at once can work against each other,
     so the best assignment seen is returned.
     """
     assignment, profiles, seen = stage(_first_assignment(parts.sparkSession, grid, seeds, classes)), Succession(), []
     for sweep in range(sweeps + 1):
-        groups = profiles.stage(assignment.join(_profiles(parts, assignment, grid, classes), "number", "left"))
+        groups = profiles.stage(_profiles(parts, assignment, grid, classes))
         counts = _class_bigrams(groups, classes)
         seen.append((assignment, counts))
         if sweep < sweeps:
@@ -195,7 +206,7 @@ def _from_stored(packed: pa.BinaryScalar) -> tuple[np.ndarray, ...]:
 
 def _first_assignment(spark: SparkSession, grid: Grid, seeds: Sequence[int], classes: int) -> DataFrame:
     """A row for each group, with the `classes` of its words in order."""
-    places, seeded = F.sequence(F.lit(0), F.lit(grid.words // grid.groups)), F.lit(list(seeds)).cast("array<long>")
+    places, seeded = F.sequence(F.lit(0), F.lit(grid.group_words - 1)), F.lit(list(seeds)).cast("array<long>")
 
     def first_class(place: Column) -> Column:
         seed = F.array_position(seeded, place.cast("long") * grid.groups + F.col("number"))
@@ -205,36 +216,43 @@ def _first_assignment(spark: SparkSession, grid: Grid, seeds: Sequence[int], cla
 
 
 def _profiles(parts: DataFrame, assignment: DataFrame, grid: Grid, classes: int) -> DataFrame:
-    """Each group's contexts in its own numbering: a stand-in for each class, and after these its words.
+    """Each group with its contexts, in its own numbering: a stand-in for each class, and after these its words.
 
     Neighbours in other groups cannot move while the group does, so the stand-in of their class takes their place.
     """
 
+    def seen_from(words: np.ndarray, neighbours: np.ndarray, stripe: pa.StructArray, leads: int) -> np.ndarray:
+        known, rows = np.zeros((grid.stripes, grid.group_words), np.int32), stripe.field("number").to_numpy()
+        known[rows // grid.stripes] = stripe.field("classes").flatten().to_numpy().reshape(len(rows), -1)
+        (place, group), (their_place, their_group) = (np.divmod(side, grid.groups) for side in (words, neighbours))
+        beside = np.where(group == their_group, classes + their_place, known[their_group // grid.stripes, their_place])
+        return group * grid.group_words + place << 32 | beside << 1 | leads
+
     def reduce_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, packed, stripe in zip(*batch.columns):
-                known = stripe.values.field("classes").flatten().to_numpy().reshape(grid.stripes, -1).T.ravel()
-                word, neighbour, leads, times = _from_stored(packed)
-                beside = known[neighbour // grid.stripes].astype(np.int64)
-                if number.as_py() % (grid.stripes + 1) == 0:
-                    is_inner = (word - neighbour) % grid.groups == 0
-                    beside[is_inner] = classes + neighbour[is_inner] // grid.groups
-                order = np.argsort(keys := word << 32 | beside << 1 | leads)
+            for number, packed, of_first, of_second in zip(*batch.columns):
+                first, second, _, times = _from_stored(packed)
+                sides = seen_from(first, second, of_second.values, 1), seen_from(second, first, of_first.values, 0)
+                order = np.argsort(keys := np.concatenate(sides))
                 starts = np.flatnonzero(run_heads(keys := keys[order]))
-                reduced = pa.table([keys[starts], np.add.reduceat(times[order], starts)], schema=_KEYED)
+                reduced = pa.table([keys[starts], np.add.reduceat(np.tile(times, 2)[order], starts)], schema=_KEYED)
                 yield pa.record_batch({"sender": [number.as_py()], "packs": grid.by_group.deal(reduced)[0]})
 
     def renumbered(group: int, totals: pa.Table) -> pa.Table:
-        keys = totals["key"].to_numpy()
-        own = classes + (keys >> 32) // grid.groups << 32 | keys & 0xFFFFFFFF
+        own = totals["key"].to_numpy() + (classes - group * grid.group_words << 32)
         return _as_stored(group, totals.set_column(0, "key", pa.array(own)))
 
-    stripes = assignment.groupBy((F.col("number") % grid.stripes).alias("stripe")).agg(
-        F.sort_array(F.collect_list(F.struct("number", "classes"))).alias("groups")
+    number = F.col("number")
+    stripes = assignment.groupBy(number % grid.stripes).agg(F.collect_list(F.struct("number", "classes")))
+    senders = (
+        parts.withColumns({"row": F.floor(number / grid.stripes), "column": number % grid.stripes})
+        .join(grid.lookup_side(stripes.toDF("row", "of_first")), "row")
+        .join(grid.lookup_side(stripes.toDF("column", "of_second")), "column")
+        .select("number", "contexts", "of_first", "of_second")
+        .mapInArrow(reduce_parts, f"sender long, {PACKS}")
     )
-    joined = parts.join(stripes, F.floor(F.col("number") / grid.stripes) == F.col("stripe"))
-    senders = joined.select("number", "contexts", "groups").mapInArrow(reduce_parts, f"sender long, {PACKS}")
-    return grid.by_group.totals(senders, renumbered, "number long, contexts binary")
+    summed = grid.by_group.totals(senders, renumbered, "number long, contexts binary")
+    return summed.join(grid.lookup_side(assignment), "number")
 
 
 def _each_group(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -21,12 +21,12 @@ def pack_runs(table: pa.Table, offsets: np.ndarray) -> list[bytes]:
     columns = []
     for column in table.columns:
         data, bounds = raw_bytes(column.combine_chunks()) if column.type == pa.binary() else (None, None)
-        columns.append((_byte_planes(column.to_numpy() if data is None else np.diff(bounds)), data, bounds))
+        columns.append((*_byte_planes(column.to_numpy() if data is None else np.diff(bounds), offsets), data, bounds))
     packs = []
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         parts = []
-        for planes, data, bounds in columns:
-            parts += [bytes([len(planes)]), planes[:, start:end].tobytes()]
+        for planes, as_changes, data, bounds in columns:
+            parts += [bytes([len(planes), as_changes]), planes[:, start:end].tobytes()]
             if data is not None:
                 parts.append(data[bounds[start] : bounds[end]].tobytes())
         body = b"".join(parts)
@@ -49,9 +49,10 @@ def unpack(packs: Iterable[pa.BinaryScalar], schema: pa.Schema) -> pa.Table:
         body = pa.decompress(data[_HEADER_BYTES:], int.from_bytes(data[8:_HEADER_BYTES]), "zstd", asbytes=True)
         read = 0
         for column, text in zip(numbers, texts):
-            width, size = body[read], body[read] * (end - start)
-            column[start:end, :width] = np.frombuffer(body, np.uint8, size, read + 1).reshape(width, end - start).T
-            read += 1 + size
+            (width, as_changes), read = body[read : read + 2], read + 2
+            for place in range(width):
+                plane, read = np.frombuffer(body, np.uint8, end - start, read), read + end - start
+                column[start:end, place] = plane.cumsum(dtype=np.uint8) if as_changes >> place & 1 else plane
             if text is not None:
                 text.append(body[read : read + int(column[start:end].view("<i8").sum())])
                 read += len(text[-1])
@@ -71,7 +72,18 @@ def unpack_numbers(packed: pa.BinaryScalar, columns: int) -> list[np.ndarray]:
     return [column.to_numpy() for column in unpack([packed], numbers_schema(*map(str, range(columns)))).columns]
 
 
-def _byte_planes(numbers: np.ndarray) -> np.ndarray:
-    """All lowest bytes, then all second ones, as far as any is set. Like bytes compress well side by side."""
+def _byte_planes(numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, int]:
+    """All lowest bytes, then all second ones, as far as any is set. Like bytes compress well side by side.
+
+    A plane that mostly repeats itself, as the upper ones of sorted keys do, holds the changes within each run
+    instead. Those planes have their bit set in the number that is returned with them.
+    """
     width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
-    return np.ascontiguousarray(np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    planes = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
+    starts, as_changes = offsets[offsets < len(numbers)], 0
+    for place, plane in enumerate(planes):
+        changes = np.diff(plane, prepend=plane[:1])
+        if 2 * np.count_nonzero(changes) < np.count_nonzero(plane):
+            changes[starts] = plane[starts]
+            plane[:], as_changes = changes, as_changes | 1 << place
+    return planes, as_changes

@@ -174,8 +174,8 @@ def row_hashes(rows: pa.Table) -> np.ndarray:
     for column in rows.columns:
         if column.type == pa.binary():
             coded = column.combine_chunks().dictionary_encode()
-            distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-            values = distinct[coded.indices.to_numpy()]
+            distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
+            values = np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
         else:
             values = column.to_numpy().astype(np.uint64)
         hashes = scrambled(hashes + values + np.uint64(1))

@@ -34,6 +34,7 @@ def class_lookup(model):
 @pytest.mark.parametrize(("tokens_per_part", "fan_out"), [(10**6, 1024), (300, 3)])
 def test_scores_equal_brute_force_in_one_part_and_in_a_grid_behind_relays(spark, monkeypatch, tokens_per_part, fan_out):
     monkeypatch.setattr(exchange, "TOKENS_PER_PART", tokens_per_part)
+    monkeypatch.setattr(exchange, "BROADCAST_WORDS", fan_out)
     monkeypatch.setattr(tallies, "FAN_OUT", fan_out)
     training = with_odd_rows([prose(seed, 40) for seed in range(60)] + ["y" * 100] * 50)
     model = ClassBigramModel.fit(documents_of(spark, training), 4, sweeps=2, min_count=3)
