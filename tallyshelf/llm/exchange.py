@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.batches import offsets_of, ranges, run_heads, sized_slices
 from tallyshelf.llm.packs import numbers_schema, pack, unpack_numbers
-from tallyshelf.llm.tallies import PACKS, Tally
+from tallyshelf.llm.tallies import PACKS, Tally, sort_into_runs
 from tallyshelf.sinks.staging import Succession, stage
 
 TOKENS_PER_PART = 2_000_000
@@ -32,8 +32,9 @@ _MAX_STEP_WORDS = 32
 
 # One bigram as seen from one of its words: `leads` tells whether that word is the first.
 CONTEXT = np.dtype([("word", "<i4"), ("neighbour", "<i4"), ("leads", "?"), ("count", "<f8")])
-# The same with one key, `word << 32 | neighbour << 1 | leads`. Parts hold each bigram as its first word sees it.
-_KEYED = numbers_schema("key", "count")
+# The same, where `beside` is twice the neighbour plus `leads`.
+_SIDES = numbers_schema("word", "beside", "count")
+_BIGRAMS = numbers_schema("first", "second", "count")
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,8 @@ class Grid:
 
     def deal_bigrams(self, first: np.ndarray, second: np.ndarray) -> pa.Array:
         """One block's bigrams as the `packs` of a sender for `summed_bigrams`."""
-        keys, counts = np.unique(first << 32 | second << 1 | 1, return_counts=True)
-        return self._by_part.deal(pa.table([keys, counts], schema=_KEYED))[0]
+        keys, counts = np.unique(first << 32 | second, return_counts=True)
+        return self._by_part.deal(pa.table([keys >> 32, keys & 0xFFFFFFFF, counts], schema=_BIGRAMS))[0]
 
     def summed_bigrams(self, senders: DataFrame) -> DataFrame:
         return self._by_part.totals(senders, _as_stored, "number long, contexts binary")
@@ -72,15 +73,14 @@ class Grid:
     def by_group(self) -> Tally:
         """For contexts whose words are numbered group by group."""
         size = self.group_words
-        return Tally.over(self.groups, _KEYED, ["key"], lambda rows: (rows["key"].to_numpy() >> 32) // size)
+        return Tally.over(self.groups, _SIDES, ["word", "beside"], lambda rows: rows["word"].to_numpy() // size)
 
     @property
     def _by_part(self) -> Tally:
         def part(rows: pa.Table) -> np.ndarray:
-            first, second, _ = _fields(rows["key"].to_numpy())
-            return first % self.stripes * self.stripes + second % self.stripes
+            return rows["first"].to_numpy() % self.stripes * self.stripes + rows["second"].to_numpy() % self.stripes
 
-        return Tally.over(self.groups, _KEYED, ["key"], part)
+        return Tally.over(self.groups, _BIGRAMS, ["first", "second"], part)
 
 
 def exchange_classes(
@@ -188,20 +188,8 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _fields(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys >> 32, keys >> 1 & 0x7FFFFFFF, keys & 1
-
-
 def _as_stored(number: int, totals: pa.Table) -> pa.Table:
-    keys, counts = totals["key"].to_numpy(), totals["count"].to_numpy()
-    order = np.argsort(keys, kind="stable")
-    packed = pack({"gap": np.diff(keys[order], prepend=0), "count": counts[order]})
-    return pa.table({"number": [number], "contexts": [packed]})
-
-
-def _from_stored(packed: pa.BinaryScalar) -> tuple[np.ndarray, ...]:
-    gaps, counts = unpack_numbers(packed, 2) if packed.is_valid else np.zeros((2, 0), np.int64)
-    return *_fields(np.cumsum(gaps)), counts
+    return pa.table({"number": [number], "contexts": [pack(totals)]})
 
 
 def _first_assignment(spark: SparkSession, grid: Grid, seeds: Sequence[int], classes: int) -> DataFrame:
@@ -220,27 +208,31 @@ def _profiles(parts: DataFrame, assignment: DataFrame, grid: Grid, classes: int)
 
     Neighbours in other groups cannot move while the group does, so the stand-in of their class takes their place.
     """
-
-    def seen_from(words: np.ndarray, neighbours: np.ndarray, stripe: pa.StructArray, leads: int) -> np.ndarray:
-        known, rows = np.zeros((grid.stripes, grid.group_words), np.int32), stripe.field("number").to_numpy()
-        known[rows // grid.stripes] = stripe.field("classes").flatten().to_numpy().reshape(len(rows), -1)
-        (place, group), (their_place, their_group) = (np.divmod(side, grid.groups) for side in (words, neighbours))
-        beside = np.where(group == their_group, classes + their_place, known[their_group // grid.stripes, their_place])
-        return group * grid.group_words + place << 32 | beside << 1 | leads
+    size, width = grid.group_words, classes + grid.group_words
+
+    def reduced(words: np.ndarray, neighbours: np.ndarray, times: np.ndarray, stripe: pa.Array, leads: int) -> pa.Table:
+        known, rows = np.zeros((grid.stripes, size), np.int32), stripe.field("number").to_numpy() // grid.stripes
+        known[rows] = stripe.field("classes").flatten().to_numpy().reshape(len(rows), -1)
+        beside, inner = known.T.ravel()[neighbours // grid.stripes], (words - neighbours) % grid.groups == 0
+        beside[inner] = classes + neighbours[inner] // grid.groups
+        order, starts = sort_into_runs(words // grid.stripes * np.int64(width) + beside)
+        kept = order[starts]
+        place, group = np.divmod(words[kept], grid.groups)
+        counts = np.add.reduceat(times[order], starts)
+        return pa.table({"word": group * np.int64(size) + place, "beside": 2 * beside[kept] + leads, "count": counts})
 
     def reduce_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, packed, of_first, of_second in zip(*batch.columns):
-                first, second, _, times = _from_stored(packed)
-                sides = seen_from(first, second, of_second.values, 1), seen_from(second, first, of_first.values, 0)
-                order = np.argsort(keys := np.concatenate(sides))
-                starts = np.flatnonzero(run_heads(keys := keys[order]))
-                reduced = pa.table([keys[starts], np.add.reduceat(np.tile(times, 2)[order], starts)], schema=_KEYED)
-                yield pa.record_batch({"sender": [number.as_py()], "packs": grid.by_group.deal(reduced)[0]})
+                *words, times = unpack_numbers(packed, 3)
+                first, second = (side.astype(np.int32) for side in words)
+                for leads, (own, other, stripe) in enumerate([(second, first, of_first), (first, second, of_second)]):
+                    packs, _ = grid.by_group.deal(reduced(own, other, times, stripe.values, leads))
+                    yield pa.record_batch({"sender": [2 * number.as_py() + leads], "packs": packs})
 
     def renumbered(group: int, totals: pa.Table) -> pa.Table:
-        own = totals["key"].to_numpy() + (classes - group * grid.group_words << 32)
-        return _as_stored(group, totals.set_column(0, "key", pa.array(own)))
+        own = totals["word"].to_numpy() + (classes - group * size)
+        return _as_stored(group, totals.set_column(0, "word", pa.array(own)))
 
     number = F.col("number")
     stripes = assignment.groupBy(number % grid.stripes).agg(F.collect_list(F.struct("number", "classes")))
@@ -259,7 +251,8 @@ def _each_group(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[tup
     """The number, contexts and assignment of each group."""
     for batch in batches:
         for number, own, packed in zip(batch["number"].to_pylist(), batch["classes"], batch["contexts"]):
-            contexts = np.asarray(np.rec.fromarrays(_from_stored(packed), CONTEXT))
+            word, beside, times = unpack_numbers(packed, 3)
+            contexts = np.asarray(np.rec.fromarrays([word, beside >> 1, beside & 1, times], CONTEXT))
             yield number, contexts, np.append(np.arange(classes), own.values.to_numpy())
 
 

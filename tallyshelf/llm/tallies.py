@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.batches import offsets_of, scrambled
+from tallyshelf.llm.batches import offsets_of, run_heads, scrambled
 from tallyshelf.llm.packs import pack_runs, packed_rows, unpack
 from tallyshelf.sinks.staging import stage
 
@@ -151,23 +151,35 @@ def read_answers(answers: pa.Table, schema: pa.Schema) -> pa.Table:
 
 
 def sum_by(rows: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
-    """A row for each distinct key with the sums of the other columns, and for every given row which of these it is."""
-    groups, size = np.zeros(len(rows), np.int64), 0
-    for name in keys:
-        coded = rows[name].combine_chunks().dictionary_encode()
-        if size > 1:
-            coded = pa.array(groups * len(coded.dictionary) + coded.indices.to_numpy()).dictionary_encode()
-        groups, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-    members = np.empty(size, np.int64)
-    members[groups] = np.arange(len(rows))
-    totals = rows.select(keys).take(members)
+    """A row for each distinct key with the sums of the other columns, and for every given row which of these it is.
+
+    Keys that are numbers come out sorted, if together they fit into 63 bits.
+    """
+    order, starts = sort_into_runs(_as_one_number(rows.select(keys)))
+    groups = np.empty(len(rows), np.int32)
+    groups[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(rows)))
+    totals = rows.select(keys).take(order[starts])
     for name in rows.drop_columns(list(keys)).column_names:
-        sums = np.zeros(size, np.int64)
-        np.add.at(sums, groups, rows[name].to_numpy())
-        totals = totals.append_column(name, pa.array(sums))
+        totals = totals.append_column(name, pa.array(np.add.reduceat(rows[name].to_numpy()[order], starts)))
     return totals, groups
 
 
+def sort_into_runs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts some numbers from 0, and where in it each distinct one starts. They are overwritten."""
+    bits = len(numbers).bit_length()
+    if int(numbers.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(numbers, kind="stable")
+        return order, np.flatnonzero(run_heads(numbers[order]))
+    # Sorting values in place is several times faster than sorting indices, so each value carries its index.
+    numbers <<= bits
+    numbers |= np.arange(len(numbers), dtype=np.int32)
+    numbers.sort()
+    order = numbers.astype(np.int32)
+    order &= (1 << bits) - 1
+    numbers >>= bits
+    return order, np.flatnonzero(run_heads(numbers))
+
+
 def row_hashes(rows: pa.Table) -> np.ndarray:
     """A hash from 0 of each row, the same in every task."""
     hashes = np.zeros(len(rows), np.uint64)
@@ -182,6 +194,22 @@ def row_hashes(rows: pa.Table) -> np.ndarray:
     return (hashes >> 1).astype(np.int64)
 
 
+def _as_one_number(keys: pa.Table) -> np.ndarray:
+    """Numbers that are equal just where the rows are."""
+
+    def dense(values: pa.Array) -> np.ndarray:
+        return values.dictionary_encode().indices.to_numpy()
+
+    combined = np.zeros(len(keys), np.int64)
+    for column in (column.combine_chunks() for column in keys.columns):
+        values = dense(column) if column.type == pa.binary() else column.to_numpy()
+        if int(combined.max(initial=0)).bit_length() + int(values.max(initial=0)).bit_length() > 63:
+            combined, values = dense(pa.array(combined)).astype(np.int64), dense(column)
+        combined <<= int(values.max(initial=0)).bit_length()
+        combined |= values
+    return combined
+
+
 def _handed_back(inbox: pa.Table, answers: pa.Table) -> pa.Table:
     """Answers to all rows of an inbox, cut up by their senders."""
     offsets = offsets_of(np.array([packed_rows(packed) for packed in inbox["pack"]]))

@@ -8,11 +8,12 @@ from hypothesis import strategies as st
 
 from tallyshelf.llm import tallies
 from tallyshelf.llm.packs import numbers_schema, pack, unpack
-from tallyshelf.llm.tallies import PACKS, Tally, read_answers
+from tallyshelf.llm.tallies import PACKS, Tally, read_answers, sum_by
 from tests.building import rows_of, table_of
 from tests.llm.corpus import prose
 
 WORDS = pa.schema({"word": pa.binary(), "count": pa.int64()})
+KEY = st.sampled_from([0, 1, 2, 2**31, 2**40 + 1, 2**63 - 1])
 
 
 def as_table(counts):
@@ -25,6 +26,17 @@ def test_packs_read_back_unchanged(tables):
     assert unpack(packs, WORDS) == as_table(sum(tables, []))
 
 
+@given(st.lists(st.tuples(KEY, st.sampled_from([b"", b"a", b"b"]), KEY, st.integers(0, 2**50)), max_size=30))
+def test_sums_are_exact_however_wide_the_keys(rows):
+    schema = pa.schema({"head": pa.int64(), "word": pa.binary(), "tail": pa.int64(), "count": pa.int64()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    totals, groups = sum_by(table, schema.names[:3])
+    found = [tuple(total.values()) for total in totals.to_pylist()]
+    assert len(found) == len({row[:3] for row in rows})
+    for row, group in zip(rows, groups):
+        assert found[group] == (*row[:3], sum(other[3] for other in rows if other[:3] == row[:3]))
+
+
 @pytest.mark.parametrize("radix, hops", [(5, 1), (2, 3)])
 def test_every_sender_learns_the_exact_totals_of_its_keys(spark, radix, hops):
     tally, answer = Tally(WORDS, ["word"], radix, hops), numbers_schema("count")
