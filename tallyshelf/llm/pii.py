@@ -2,8 +2,8 @@
 
 Generous patterns propose spans, which may overlap. Some are certain, such as a well-formed email
 address or a card number with a valid check digit. Boosted trees judge the others by format and
-context, and a calibrated threshold for each kind decides. A text is handled by one expression of
-built-in functions: there is no shuffle, and no Python on the executors.
+by the words on both sides, of which the model learns which are cues. A calibrated threshold for each kind
+decides. A text is handled by one expression of built-in functions: there is no shuffle, and no Python on the executors.
 """
 
 from dataclasses import dataclass
@@ -13,30 +13,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.boosting import BoostedTrees
-from tallyshelf.llm.expressions import doc_id, fields_once, let, running, unused_name, whole_text
+from tallyshelf.llm.expressions import constant, doc_id, fields_once, let, running, unused_name, whole_text
 from tallyshelf.llm.logistic import fit_logistic, sigmoid
-from tallyshelf.llm.pii_candidates import KINDS, candidates, features
-from tallyshelf.llm.pii_examples import made_up_annotations
+from tallyshelf.llm.pii_candidates import KINDS, WORD_BUCKETS, candidates, features, hashed_words
+from tallyshelf.llm.pii_examples import EXAMPLES, made_up_annotations, planted_annotations
 
 # One annotated text in this many is kept from the trees, to calibrate them.
 _CALIBRATION_FOLDS = 3
+# A word is a cue if the candidates beside it are right more, or less, often than their like by so many deviations.
+_CUE_DEVIATIONS = 3.5
+# A cue ranges from 0, if candidates beside it are never right, to twice this, if they always are.
+_NO_CUE = 8
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Trees, the line that turns their log odds into calibrated ones, and the least probability for each kind."""
+    """The cue of each bucket of words, the trees, and the line that turns their log odds into calibrated ones.
 
+    Each kind has its least probability among the `thresholds`, and its precision and recall there in `held_out`.
+    """
+
+    cues: list[int]
     trees: BoostedTrees
     slope: float
     intercept: float
     thresholds: list[float]
+    held_out: dict[str, tuple[float, float]]
 
     @classmethod
     def fit(cls, annotated: DataFrame, precision: float = 0.98, max_candidates: int = 50_000) -> "SpanModel":
         """Learn from `(text, spans)` rows, where a span is `(start, end, kind)`.
 
-        A candidate is right if it equals a span. At most `max_candidates` are used, chosen by hash.
-        Each kind's threshold is the lowest, from even odds up, that reaches `precision` on held-out texts.
+        A candidate is right if it equals a span. At most `max_candidates` are used, chosen by hash. A third
+        of the texts is held out, or of the values of `document` where the rows have that column. There, each
+        kind gets the threshold with the best F1 among those that reach `precision`.
+
+        Null texts and null spans are empty, and repeated rows count each time. With no rows, or too few
+        candidates to both fit and calibrate, a ValueError is raised.
         """
         candidate = F.col("candidate")
 
@@ -44,11 +57,12 @@ class SpanModel:
             same_place = (span["start"] == candidate["start"]) & (span["end"] == candidate["end"])
             return same_place & (span["kind"] == _kind_name(candidate))
 
+        draw = F.xxhash64("document" if "document" in annotated.columns else "text")
         sample = (
-            annotated.select("text", "spans", F.xxhash64("text").alias("draw"))
-            .withColumn("candidate", F.explode(candidates(whole_text())))
-            .select("draw", F.exists("spans", is_candidate).alias("right"), features(candidate).alias("features"))
-            .orderBy("draw", "right", "features")
+            annotated.select("spans", draw.alias("draw"), F.explode(candidates(whole_text())).alias("candidate"))
+            .select("draw", F.exists("spans", is_candidate), features(candidate), hashed_words(candidate))
+            .toDF("draw", "right", "features", "words")
+            .orderBy("draw", "right", "features", "words")
             .take(max_candidates)
         )
         table, right = np.array([row.features for row in sample]), np.array([bool(row.right) for row in sample])
@@ -56,27 +70,43 @@ class SpanModel:
         if held_out.all() or not held_out.any():
             raise ValueError("too few annotated texts have candidate spans to fit and calibrate a model")
 
+        seen = [sum(row.words, []) for row, is_held_out in zip(sample, held_out) if not is_held_out]
+        cues = _learn_cues(seen, table[~held_out], right[~held_out])
+        found = ([[_NO_CUE, *(cues[word] for word in side)] for side in row.words] for row in sample)
+        table = np.column_stack([table, [[pick(side) for side in own for pick in (max, min)] for own in found]])
         trees = BoostedTrees.fit(table[~held_out], right[~held_out])
+
         table, right = table[held_out], right[held_out]
         margins = np.column_stack([trees.margins(table), np.ones(len(table))])
         line = fit_logistic(margins, right, penalty=1.0)
         chances, kinds = sigmoid(margins @ line), table[:, 0]
-        thresholds = [_threshold(chances[kinds == kind], right[kinds == kind], precision) for kind in range(len(KINDS))]
-        return cls(trees, *line.tolist(), thresholds)
+        chosen = [_threshold(chances[kinds == kind], right[kinds == kind], precision) for kind in range(len(KINDS))]
+        figures = {kind: choice[1:] for kind, choice in zip(KINDS, chosen)}
+        return cls(cues, trees, *line.tolist(), [choice[0] for choice in chosen], figures)
 
     @classmethod
     def from_made_up_examples(cls, spark: SparkSession) -> "SpanModel":
         """A model for common formats. It is calibrated on invented sentences, not on any real corpus."""
         return cls.fit(made_up_annotations(spark))
 
+    @classmethod
+    def from_planted_examples(cls, documents: DataFrame, examples: int = EXAMPLES) -> "SpanModel":
+        """A model from so many invented values and look-alikes, planted into excerpts of the corpus itself."""
+        return cls.fit(planted_annotations(documents, examples))
+
     def spans(self, text: Column) -> Column:
         """The selected `(start, end, kind, certain, probability)` of a text, by start and then kind.
 
         Certain spans all stay. Another one that passes its threshold stays unless a selected one covers it.
         """
 
+        def cues_among(words: Column) -> Column:
+            found = F.array_append(F.transform(words, lambda word: constant(self.cues, "array<int>")[word]), _NO_CUE)
+            return let(found, lambda cues: F.array(F.array_max(cues), F.array_min(cues)))
+
         def scored(candidate: Column) -> Column:
-            calibrated = 1 / (1 + F.exp(-self.slope * self.trees.margin(features(candidate)) - self.intercept))
+            described = F.concat(features(candidate), F.flatten(F.transform(hashed_words(candidate), cues_among)))
+            calibrated = 1 / (1 + F.exp(-self.slope * self.trees.margin(described) - self.intercept))
             probability = F.when(candidate["certain"], 1.0).otherwise(calibrated).alias("probability")
             return F.struct(*(candidate[name].alias(name) for name in ("start", "kind", "end", "certain")), probability)
 
@@ -131,11 +161,29 @@ def _kind_name(span: Column) -> Column:
     return F.lit(list(KINDS))[span["kind"]]
 
 
-def _threshold(chances: np.ndarray, right: np.ndarray, precision: float) -> float:
-    for threshold in np.arange(50, 100) / 100:
-        if (chances >= threshold).any() and right[chances >= threshold].mean() >= precision:
-            return float(threshold)
-    return 1.0
+def _learn_cues(words: list[list[int]], formats: np.ndarray, right: np.ndarray) -> list[int]:
+    """How much of the doubt that a candidate's format leaves is settled by each bucket of words, and which way."""
+    usual = sigmoid(BoostedTrees.fit(formats, right, trees=20).margins(formats))
+    buckets = np.array([bucket for own in words for bucket in own], np.int64)
+    owners = np.repeat(np.arange(len(words)), [len(own) for own in words])
+    excess = np.bincount(buckets, (right - usual)[owners], WORD_BUCKETS)
+    margin = _CUE_DEVIATIONS * np.sqrt(1 + np.bincount(buckets, (usual * (1 - usual))[owners], WORD_BUCKETS))
+    most, least = (np.bincount(buckets, room[owners], WORD_BUCKETS) + 1 for room in (1 - usual, usual))
+    strength = np.select([excess > margin, excess < -margin], [excess / most, excess / least], 0)
+    return np.rint(_NO_CUE * (1 + strength)).astype(int).tolist()
+
+
+def _threshold(chances: np.ndarray, right: np.ndarray, precision: float) -> tuple[float, float, float]:
+    """A threshold with its precision and recall. Of equally good ones it is the middle one."""
+    thresholds = np.arange(1, 100) / 100
+    selected = chances >= thresholds[:, None]
+    hits, taken = (selected & right).sum(axis=1), np.maximum(selected.sum(axis=1), 1)
+    merit = np.where(hits >= precision * taken, hits / (taken + right.sum()), 0)
+    if not merit.any():
+        return 1.0, 0.0, 0.0
+    tied = np.flatnonzero(merit == merit.max())
+    best = tied[len(tied) // 2]
+    return float(thresholds[best]), float(hits[best] / taken[best]), float(hits[best] / right.sum())
 
 
 def _outermost_first(spans: Column) -> Column:

@@ -14,18 +14,8 @@ from tallyshelf.llm.expressions import let, running
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban")
 FEATURE_VALUES = 48
-CONTEXT_CHARS = 32
-
-# Words that announce each kind, in the order of KINDS, and words that announce some other number.
-_CUES = (
-    "e-?mail|mail|contact|write|courriel|correo",
-    "ip|ipv6|host|client|address|login",
-    "card|visa|mastercard|amex|karte|carte|tarjeta",
-    "phone|tel|call|mobile|cell|fax|telefon|téléphone|teléfono",
-    "ssn|social security|taxpayer",
-    "iban|account|konto|compte|cuenta",
-)
-_OTHER_CUES = "order|invoice|isbn|version|build|serial|part|sku|ticket|tracking|total|pages?"
+CONTEXT_CHARS = 48
+WORD_BUCKETS = 1 << 15
 
 
 def _digits(value: Column) -> Column:
@@ -111,12 +101,8 @@ def candidates(text: Column) -> Column:
 
 
 def features(candidate: Column) -> Column:
-    """A candidate's format and context, as whole numbers below FEATURE_VALUES."""
+    """A candidate's format and what touches it, as whole numbers below FEATURE_VALUES."""
     value, before, after, kind = (candidate[name] for name in ("value", "before", "after", "kind"))
-
-    def announced(cues: str) -> Column:
-        return F.lower(before).rlike(rf"(?<!\p{{L}})(?:{cues})(?!\p{{L}})")
-
     measures = [
         kind,
         candidate["generator"],
@@ -133,12 +119,21 @@ def features(candidate: Column) -> Column:
         value.rlike(r"^(?:19|20)[0-9]{2}[ ./-]|[./][0-9]{2}[./](?:19|20)[0-9]{2}$"),
         before.rlike(r"[\p{L}0-9]\z|[0-9)][ ./:-]\z"),
         after.rlike(r"^[\p{L}0-9]|^[ ./:-][0-9]"),
-        F.array(*(announced(cues) for cues in _CUES))[kind],
-        announced(_OTHER_CUES),
     ]
     return F.array(*(F.least(measure.cast("int"), F.lit(FEATURE_VALUES - 1)) for measure in measures))
 
 
+def hashed_words(candidate: Column) -> Column:
+    """The buckets of the words around a candidate, and of those within it. They differ by side and by kind."""
+
+    def buckets(text: Column, side: Column) -> Column:
+        words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}+"), 0))
+        return F.transform(words, lambda word: F.pmod(F.hash(candidate["kind"], side, word), F.lit(WORD_BUCKETS)))
+
+    sides = F.transform(F.array(candidate["before"], candidate["after"], candidate["value"]), buckets)
+    return let(sides, lambda found: F.array(F.concat(found[0], found[1]), found[2]))
+
+
 def _matches(text: Column, number: int) -> Column:
     """One generator's matches and the gaps around them; null if there are none."""
     kind, hint, pattern, proof = GENERATORS[number]
@@ -157,10 +152,15 @@ def _matches(text: Column, number: int) -> Column:
 
 
 def _located(found: Column) -> Column:
-    values, gaps = found["values"], found["gaps"]
-
-    def candidate(value: Column, at: Column, passed: Column) -> Column:
-        start = passed[at] + F.length(gaps[at])
+    """The matches as candidates. Contexts are pieced together, as cutting one out reads the text up to it."""
+    values, gaps, width = found["values"], found["gaps"], F.lit(CONTEXT_CHARS)
+    # No match is shorter than two characters.
+    reach = CONTEXT_CHARS // 2
+
+    def candidate(value: Column, at: Column, around: Column) -> Column:
+        start = around["passed"][at] + F.length(gaps[at])
+        earlier = F.slice(around["ends"], F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)))
+        later = F.slice(around["beginnings"], at + 2, reach)
         return F.struct(
             start.alias("start"),
             (start + F.length(value)).alias("end"),
@@ -168,12 +168,14 @@ def _located(found: Column) -> Column:
             found["generator"].alias("generator"),
             found["proven"][at].alias("certain"),
             value.alias("value"),
-            F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+            F.right(F.concat_ws("", earlier, F.right(gaps[at], width)), width).alias("before"),
+            F.left(F.concat_ws("", F.left(gaps[at + 1], width), later), width).alias("after"),
         )
 
     strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-    return let(
-        running(strides, lambda total, stride: total + stride),
-        lambda passed: F.transform(values, lambda value, at: candidate(value, at, passed)),
+    around = F.struct(
+        running(strides, lambda total, stride: total + stride).alias("passed"),
+        F.transform(values, lambda value, at: F.right(F.concat(gaps[at], value), width)).alias("ends"),
+        F.transform(values, lambda value, at: F.left(F.concat(value, gaps[at + 1]), width)).alias("beginnings"),
     )
+    return let(around, lambda known: F.transform(values, lambda value, at: candidate(value, at, known)))

@@ -5,12 +5,16 @@ Every value is drawn at random to fit a format, and belongs to nobody.
 
 import re
 import string
+from collections.abc import Sequence
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.expressions import constant
+from tallyshelf.llm.expressions import constant, whole_text
+
+EXAMPLES = 10_000
+_EXCERPT_CHARS = 160
 
 # In a format, # is a digit, ~ a hexadecimal digit and * a word. Cards and IBANs get valid check digits.
 _TELLING_FORMATS = {
@@ -24,17 +28,22 @@ _TELLING_FORMATS = {
 # Formats that are personal data only after a lead-in that says so.
 _VAGUE_FORMATS = {
     "email": ["* at *.com", "*.* at *.org"],
-    "phone": ["##########", "0### #######", "### ### ###", "###-####", "0###/######"],
+    "phone": ["##########", "0### #######", "### ### ###", "###-####", "0###/######", "0#### ######"],
     "national_id": ["#########", "### ## ####"],
 }
 _LEAD_INS = {
     "email": ["Email:", "contact", "write to", "Mail me:", "courriel", "correo"],
     "ip": ["IP", "from host", "client address", "login from"],
     "card": ["card", "Visa", "card number:", "Karte", "carte", "tarjeta"],
-    "phone": ["Phone:", "call", "Tel.", "call us on", "mobile", "Telefon", "téléphone"],
+    "phone": ["Phone:", "call", "Tel.", "call us on", "mobile", "Telefon", "téléphone", "Text me on", "fax"],
     "national_id": ["SSN", "social security number", "SSN:", "taxpayer id"],
     "iban": ["IBAN", "to account", "Konto:", "compte", "cuenta"],
 }
+_FOLLOW_UPS = {
+    "email": ["is my email", "(mail)"],
+    "phone": ["is my phone", "(mobile)", "is the number to call"],
+    "national_id": ["is my SSN", "(social security)"],
+}
 # Look-alikes: dates and times, versions, amounts, and codes.
 _HARMLESS_FORMATS = [
     *("20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "19##-20##", "1#:##:##", "20##-0#-1# 1#:##"),
@@ -43,47 +52,87 @@ _HARMLESS_FORMATS = [
     *("978-#-###-#####-#", "## ## ##", "###-###", "~~~~~~~~-~~~~-~~~~-~~~~", "~~~~~~~~~~~~~~~~~~~~~~~~", "a~::b~"),
 ]
 _HARMLESS_LEAD_INS = ["order", "Invoice no.", "ISBN", "version", "serial number", "part", "ticket", "tracking code"]
-
-
-def made_up_annotations(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
-    """`(text, spans)` rows, of which about half hold one piece of personal data and the rest a look-alike."""
-    random = Random(seed)
-    examples = [_personal(random) if random.random() < 0.5 else _harmless(random) for _ in range(count)]
-    rows = constant(examples, "array<struct<text: string, spans: array<struct<start: int, end: int, kind: string>>>>")
-    return spark.range(1, numPartitions=1).select(F.inline(rows))
-
-
-def _personal(random: Random) -> dict:
-    kind = random.choice(list(_TELLING_FORMATS))
-    announced = random.random() < 0.5
-    value = _valid(kind, _TELLING_FORMATS[kind] + _VAGUE_FORMATS.get(kind, []) * announced, random)
-    before, after = _surroundings(random.choice(_LEAD_INS[kind]) if announced else "", random)
-    span = {"start": len(before), "end": len(before) + len(value), "kind": kind}
-    return {"text": before + value + after, "spans": [span]}
-
-
-def _harmless(random: Random) -> dict:
+_WEB_SITES = ["us at *.com", "me at *.org", "look at *.com"]
+
+
+def made_up_annotations(
+    spark: SparkSession, count: int = EXAMPLES, seed: int = 0, excerpts: Sequence[str] = ()
+) -> DataFrame:
+    """`(document, text, spans)` rows, of which about half hold personal data and the rest look-alikes.
+
+    They stand within the `excerpts`, which `document` numbers, or without any among random letters.
+    """
+    random, examples = Random(seed), []
+    for number in range(count):
+        document = number % len(excerpts) if excerpts else number
+        before, after = _surroundings(excerpts[document] if excerpts else _fill("* *, * *. * *", random), random)
+        kind, (lead_in, *values, follow_up) = _personal(random) if random.random() < 0.5 else _harmless(random)
+        text, spans = before + lead_in, []
+        for joint, value in zip(["", random.choice([", ", " or ", " and ", " "])], values):
+            text += joint + value
+            spans += [{"start": len(text) - len(value), "end": len(text), "kind": kind}] * bool(kind)
+        examples.append({"document": document, "text": text + follow_up + after, "spans": spans})
+    row = "struct<document: int, text: string, spans: array<struct<start: int, end: int, kind: string>>>"
+    return spark.range(count).select(F.inline(F.array(constant(examples, f"array<{row}>")[F.col("id")])))
+
+
+def planted_annotations(documents: DataFrame, count: int = EXAMPLES) -> DataFrame:
+    """`made_up_annotations` within an excerpt each of at most `count` documents, chosen by hash.
+
+    Words with a digit or an @ are left out of the excerpts, lest the corpus's own personal data count as harmless.
+    """
+    text, draw = whole_text(), F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 << 40))
+    start = draw % F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1)) + 1
+    excerpt = F.substring(text, start.cast("int"), _EXCERPT_CHARS)
+    chosen = (
+        documents.where(draw < (1 << 40) * min(2 * count / max(documents.count(), 1), 1))
+        .select(draw.alias("draw"), F.regexp_replace(F.make_valid_utf8(excerpt), r"\S*[0-9@]\S*", "").alias("excerpt"))
+        .orderBy("draw", "excerpt")
+        .take(count)
+    )
+    excerpts = [row.excerpt for row in chosen]
+    # A handful of excerpts could not be split into training and calibration, and their words would pass for cues.
+    return made_up_annotations(documents.sparkSession, count, excerpts=excerpts if len(set(excerpts)) >= 30 else ())
+
+
+def _personal(random: Random) -> tuple[str, list[str]]:
+    """A kind, and the parts of its example: a lead-in, one or two values, and a follow-up."""
+    kind = random.choice([*_TELLING_FORMATS, *_VAGUE_FORMATS, "phone"])
+    announced = random.random() < 0.6
+    formats = _TELLING_FORMATS[kind] + _VAGUE_FORMATS.get(kind, []) * announced
+    values = [_valid(kind, formats, random) for _ in range(random.choice([1, 1, 2]))]
+    if announced and kind in _FOLLOW_UPS and random.random() < 0.25:
+        return kind, ["", values[0], f" {random.choice(_FOLLOW_UPS[kind])}"]
+    return kind, [f"{random.choice(_LEAD_INS[kind])} " * announced, *values, ""]
+
+
+def _harmless(random: Random) -> tuple[None, list[str]]:
+    if random.random() < 0.02:
+        return None, [f"{random.choice(_LEAD_INS['email'])} ", _fill(random.choice(_WEB_SITES), random), ""]
     formats = _HARMLESS_FORMATS + [shape for shapes in _VAGUE_FORMATS.values() for shape in shapes]
     lead_in = ""
     if random.random() < 0.3:
-        lead_in = random.choice(_HARMLESS_LEAD_INS)
+        lead_in = f"{random.choice(_HARMLESS_LEAD_INS)} "
         formats += ["###-###-####", "###-##-####"] * 3
-    value = _fill(random.choice(formats), random)
+    values = [_fill(random.choice(formats), random) for _ in range(random.choice([1, 1, 2]))]
     if random.random() < 0.25:
         kind = random.choice(["card", "iban"])
         valid = _valid(kind, _TELLING_FORMATS[kind], random)
-        value = valid[:-1] + random.choice(string.digits.replace(valid[-1], ""))
-    before, after = _surroundings(lead_in, random)
-    return {"text": before + value + after, "spans": []}
+        values[0] = valid[:-1] + random.choice(string.digits.replace(valid[-1], ""))
+    return None, [lead_in, *values, ""]
 
 
 def _valid(kind: str, formats: list[str], random: Random) -> str:
     return {"card": _with_luhn_digit, "iban": _with_iban_digits}.get(kind, str)(_fill(random.choice(formats), random))
 
 
-def _surroundings(lead_in: str, random: Random) -> tuple[str, str]:
-    before = f"* {lead_in} " if lead_in else random.choice(["", "* * ", "*. * ", "*, ", "*\n", '* "'])
-    return _fill(before, random), _fill(random.choice(["", " * *", ". *", ", *", "\n*", '" *', "! *"]), random)
+def _surroundings(excerpt: str, random: Random) -> tuple[str, str]:
+    words = excerpt.split(" ")
+    cut = random.randint(0, len(words))
+    before, after = " ".join(words[:cut]), " ".join(words[cut:])
+    opening = random.choice([" ", " ", ". ", ", ", "\n", ' "'])
+    closing = random.choice([" ", ". ", ", ", "\n", '" ', "! "])
+    return before and before + opening, after and closing + after
 
 
 def _fill(shape: str, random: Random) -> str:

@@ -8,10 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyshelf.llm import pii_examples
 from tallyshelf.llm.boosting import BoostedTrees
 from tallyshelf.llm.pii import SpanModel, find_personal_data, redact
+from tallyshelf.llm.pii_candidates import CONTEXT_CHARS, candidates
 from tallyshelf.llm.pii_examples import made_up_annotations
 from tallyshelf.llm.queries import personal_data_spans
+from tallyshelf.llm.tables import read_table
 from tests.building import rows_of, table_of
 from tests.llm.corpus import documents_of, in_order, plan_of, sample_rows, with_odd_rows
 
@@ -44,8 +47,8 @@ def certain_spans(text):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return SpanModel.from_made_up_examples(spark)
+def model(spark, sample_dir):
+    return SpanModel.from_planted_examples(read_table(spark, sample_dir, "documents"))
 
 
 def redacted(spark, model, texts):
@@ -79,6 +82,11 @@ def test_the_query_digests_the_certain_spans_and_leaves_clean_documents_alone(sp
 def test_format_and_context_decide_what_no_rule_proves(spark, model):
     cases = {
         "Please call 5550100123 today": "Please call [PHONE] today",
+        "Please call 5550100123 or 5550100124": "Please call [PHONE] or [PHONE]",
+        "SSN: 000123456, 000123457": "SSN: [NATIONAL_ID], [NATIONAL_ID]",
+        "5550100123 is my phone": "[PHONE] is my phone",
+        "Text me on 07700 900123": "Text me on [PHONE]",
+        "Contact us at example.com": None,
         "Your order 5550100123 has left": None,
         "reach me on (555) 010-0123.": "reach me on [PHONE].",
         "ann.other [at] example [dot] org wrote": "[EMAIL] wrote",
@@ -105,6 +113,38 @@ def test_the_model_is_accurate_on_examples_it_has_not_seen(spark, model):
     assert np.mean([any(not span.certain for span in row.found) for row in harmless]) < 0.02
 
 
+def test_formats_and_cues_that_no_example_has_are_mostly_found(spark, model):
+    unseen = {
+        "email": (["*_* [at] * [dot] co [dot] uk", "* (at) * (dot) net", "*## @ *.io"], ["reach", "inbox:"]),
+        "ip": (["2a~~:~~~~::~~~~:~~:~~~~", "fd~~:~~~~:~~~~:~::~", "##[.]1#[.]1##[.]#"], ["server", "gateway"]),
+        "card": (["6###.####.####.####", "30##.######.####", "5############"], ["charged to", "paid with"]),
+        "phone": (["(###)###-####", "(###) ###.####", "0#.##.##.##.##", "(0###) ######"], ["ring", "dial"]),
+        "iban": (["ES00 #### #### #### #### ####", "NL00BANK##########", "AT00 #### #### #### ####"], ["wire"]),
+    }
+    chance, cases = Random(7), []
+    for kind, (formats, lead_ins) in list(unseen.items()) * 100:
+        value = pii_examples._valid(kind, formats, chance)
+        cases.append((f"so {chance.choice(lead_ins)} ", value))
+    found = redacted(spark, model, [f"{before}{value} today" for before, value in cases])
+    recall = np.mean([bool(re.fullmatch(rf"{before}\[\w+\] today", text)) for (before, _), text in zip(cases, found)])
+    assert recall >= 0.9
+
+
+def test_every_kind_is_calibrated_on_held_out_documents(spark, model):
+    assert all(precision >= 0.98 and recall >= 0.9 for precision, recall in model.held_out.values()), model.held_out
+    with pytest.raises(ValueError, match="too few"):
+        SpanModel.fit(made_up_annotations(spark, count=0))
+
+
+def test_contexts_are_cut_from_the_text_whatever_other_matches_they_hold(spark):
+    chance = Random(6)
+    texts = ["".join(chance.choices(["12", "5550100123", ",", "é", " or ", "🍮" * 30], k=60)) for _ in range(40)]
+    rows = documents_of(spark, enumerate([*texts, "12," * 60])).select("text", F.inline(candidates(F.col("text"))))
+    for row in rows.collect():
+        before, after = row.text[: row.start][-CONTEXT_CHARS:], row.text[row.end :][:CONTEXT_CHARS]
+        assert (row.before, row.value, row.after) == (before, row.text[row.start : row.end], after)
+
+
 def test_redaction_merges_overlaps_and_keeps_everything_else(spark, model):
     texts = ["🍮 a@b.cd﻿ 10.0.0.1@host.example é 1.2.3.4", "x@y.zz", "nothing", "", None]
     documents = documents_of(spark, [*enumerate(texts), (1, texts[1])]).withColumn("n_chars", F.lit(99))
