@@ -19,8 +19,9 @@ QUALITY_PASS_SCORE = 0.3
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.85 on 4-word shingles."""
-    groups = similarity_join.similarity_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    documents = read_table(spark, data_dir, "documents")
+    groups = similarity_join.similarity_groups(documents, width=4, threshold=0.85, count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id", "is_linked")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
         "n_tokens",
+        "is_split",
     )
 
 
@@ -47,7 +49,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii.SpanModel.from_made_up_examples(spark))
+    documents = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(documents, pii.SpanModel.from_planted_examples(documents))
     certain = F.filter("spans", lambda span: span["certain"])
     return found.select(
         "doc_id",

@@ -35,6 +35,10 @@ def brute_force(rows, width, percent):
     return in_order(zip((number for number, _ in rows), map(len, sets), smallest, links))
 
 
+def without_counts(rows):
+    return in_order((*row, links > 0) for *row, links in rows)
+
+
 def edited(text, chance, edits):
     words = text.split()
     for _ in range(edits):
@@ -55,12 +59,17 @@ def test_groups_and_link_counts_equal_brute_force(spark, monkeypatch, width, per
     texts += [prose("long", 60_000), edited(prose("long", 60_000), chance, 20), "One", None, "", "one two"]
     rows = with_odd_rows(texts)
     found = similarity_groups(documents_of(spark, rows), width, percent / 100)
-    assert rows_of(found, *COLUMNS) == brute_force(rows, width, percent)
+    expected = brute_force(rows, width, percent)
+    assert rows_of(found, *COLUMNS) == expected
+    uncounted = similarity_groups(documents_of(spark, rows), width, percent / 100, count_links=False)
+    assert rows_of(uncounted, *COLUMNS[:3], "is_linked") == without_counts(expected)
 
 
 def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
-    assert rows_of(similar_documents(spark, sample_dir)) == brute_force(rows, 4, 85)
+    expected = brute_force(rows, 4, 85)
+    assert rows_of(similar_documents(spark, sample_dir)) == without_counts(expected)
+    assert rows_of(similarity_groups(documents_of(spark, rows), 4, 0.85), *COLUMNS) == expected
 
 
 def test_a_similarity_of_exactly_the_threshold_links_and_links_chain(spark):
@@ -93,6 +102,25 @@ def test_a_crowd_of_different_near_copies_is_counted_without_comparing_them(spar
     assert sum(seated) < 600, "only the few that share an edit with the outsider meet it"
 
 
+def test_doubling_a_crowd_of_loose_variants_about_doubles_the_sets_that_are_sent(spark, monkeypatch):
+    chance, page, sent, tiles = Random(9), [f"w{number}" for number in range(300)], [], similarity_join._tiles
+
+    def variant(number):
+        changed = chance.sample(range(len(page)), 4)
+        return number, " ".join(f"v{number}" if place in changed else word for place, word in enumerate(page))
+
+    def weighing(*tables):
+        sent[-1] += tiles(*tables).selectExpr("sum(length(shared))").first()[0] or 0
+        return tiles(*tables)
+
+    monkeypatch.setattr(similarity_join, "_tiles", weighing)
+    for size in (4000, 8000):
+        sent.append(0)
+        groups = similarity_groups(documents_of(spark, map(variant, range(size))), 4, 0.85, count_links=False)
+        assert groups.where("component_id = 0").count() > 0.99 * size
+    assert sent[1] < 2.3 * sent[0]
+
+
 def test_further_orders_spare_verifications_and_change_nothing(monkeypatch):
     chance = np.random.default_rng(1)
     sets = [np.append(7, 100 + chance.choice(10_000, 99, replace=False)) for _ in range(80)]
