@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm import bpe, decontamination, pii, quality_rules, similarity_join
 from tallyshelf.llm.tables import read_table, texts_with_trust
-from tallyshelf.sinks.staging import stage
+from tallyshelf.sinks.staging import Succession, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks. Every row stays, and `n_chars` follows a text that changed."""
     length_column = "n_chars" if "n_chars" in docs.columns else None
-    return pii.redact(docs, pii.SpanModel.from_made_up_examples(spark), length_column)
+    return pii.redact(docs, pii.SpanModel.from_planted_examples(docs), length_column)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result to the cluster's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's `documents`, writing each result to the cluster's shared folder.
+
+    Once a stage's result is written, its own intermediate tables and the result before it are removed.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Succession()
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = results.stage(apply(spark, docs, sf_dir))
     return docs
