@@ -20,6 +20,24 @@ def test_pairwise_outcomes_recover_the_weights_behind_them():
     assert fit_logistic(winner_minus_loser, np.ones(20_000), penalty=0.01) == pytest.approx(weights, abs=0.07)
 
 
+def test_the_fit_minimises_the_plain_loss_and_the_cut_is_a_plain_quantile(spark):
+    texts = [prose(seed, 5 + seed) if seed % 3 else "spam " * (seed + 5) for seed in range(30)]
+    pairs = [(winner, loser) for winner in range(30) for loser in range(0, 30, 3) if winner % 3] + [(3, 1)]
+    documents = documents_of(spark, enumerate(texts))
+    model = PreferenceModel.fit(documents, table_of(spark, "winner_id long, loser_id long", pairs), penalty=0.5)
+
+    features, weights = text_features(pa.array(texts)), np.zeros_like(model.weights)
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    for _ in range(20_000):
+        weights += 0.002 * (1 / (1 + np.exp(differences @ weights)) @ differences - 0.5 * weights)
+    assert model.weights == pytest.approx(weights, abs=1e-4)
+
+    strengths = features @ model.weights
+    margins = strengths - np.sort(strengths)[14:16].mean()
+    found = rows_of(model.rank(documents).cut(0.5), "doc_id", "margin", "kept")
+    assert found == [(number, pytest.approx(margin), margin >= 0) for number, margin in enumerate(margins)]
+
+
 def test_features_do_not_depend_on_the_neighbouring_texts():
     texts = pa.array([*ODD_TEXTS, "a a", "a b a b", "b"])
     alone = np.concatenate([text_features(texts[row : row + 1]) for row in range(len(texts))])
