@@ -49,7 +49,7 @@ def run(
     store = Store.read(spark, data_dir, verify=True).during(Period.lookback(as_of, lookback_days, until))
     found = {category: Metered(rows) for category, rows in anomalies.scan(store, as_of, z_threshold).items()}
     with CommitLog(folder).transaction() as draft:
-        findings = _draft_categories(draft, {category: found[category].rows for category in found}, run_date)
+        findings = _draft_categories(draft, {category: found[category].rows for category in found}, [run_date])
         combined = _draft_csv(draft, findings, run_date)
     datasets = {DATASETS[category]: rows for category, rows in _read_categories(findings, run_date, folder).items()}
     datasets["combined_csv"] = _csv_table(folder).read(combined.schema, [run_date])
@@ -60,7 +60,7 @@ def run(
 def write_categories(findings: Mapping[str, DataFrame], run_date: date, folder: Folder) -> dict[str, DataFrame]:
     """Replace the run date of each category's dataset in one commit, and return the findings as written."""
     with CommitLog(folder).transaction() as draft:
-        _draft_categories(draft, findings, run_date)
+        _draft_categories(draft, findings, [run_date])
     return _read_categories(findings, run_date, folder)
 
 
@@ -92,23 +92,20 @@ def backfill(
     def rebuild(step: Calendar) -> None:
         runs = NightlyRuns(step, RUN_TIME, lookback_days)
         findings, scanned = past_scans(store, runs, z_threshold)
-
-        def write_and_count(category: str) -> DataFrame:
-            written = _table(folder, category).publish(findings[category], step.days)
-            return written.groupBy("run_date").agg(F.count("*").alias(DATASETS[category]))
-
         counts = step.to_frame(spark, "run_date").join(scanned, "run_date", "left")
-        for found in side_by_side(spark, *(partial(write_and_count, name) for name in findings)):
-            counts = counts.join(found, "run_date", "left")
-        run_counts.replace(counts.fillna(0), step.days)
+        with CommitLog(folder).transaction() as draft:
+            for category, written in _draft_categories(draft, findings, step.days).items():
+                found = written.groupBy("run_date").agg(F.count("*").alias(DATASETS[category]))
+                counts = counts.join(found, "run_date", "left")
+            draft.dates_of(run_counts, step.days).replace(counts.fillna(0), step.days)
 
     backfill_in_steps(folder, dates, days_per_step, rebuild, settings=(lookback_days, z_threshold))
     return Output({"run_counts": run_counts.read(_RUN_COUNTS, dates.days)})
 
 
-def _draft_categories(draft: Draft, findings: Mapping[str, DataFrame], run_date: date) -> dict[str, DataFrame]:
+def _draft_categories(draft: Draft, findings: Mapping[str, DataFrame], days: list[date]) -> dict[str, DataFrame]:
     writes = [
-        partial(draft.dates_of(_table(draft.root, category), [run_date]).publish_date, rows, run_date)
+        partial(draft.dates_of(_table(draft.root, category), days).publish, rows, days)
         for category, rows in findings.items()
     ]
     return dict(zip(findings, side_by_side(draft.root.spark, *writes)))

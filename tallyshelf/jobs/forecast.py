@@ -71,7 +71,8 @@ def backfill(
 
     def rebuild(step: Calendar) -> None:
         runs = NightlyRuns(step, RUN_TIME, lookback_days)
-        detail.replace(past_forecasts(store, runs, horizon), step.days)
+        with CommitLog(folder).transaction() as draft:
+            draft.dates_of(detail, step.days).replace(past_forecasts(store, runs, horizon), step.days)
 
     backfill_in_steps(folder, dates, days_per_step, rebuild, settings=(lookback_days, horizon))
     return Output({"detail": detail.read(_DETAIL, dates.days)})

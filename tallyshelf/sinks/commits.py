@@ -84,16 +84,20 @@ class CommitLog:
         """
         last = self.recover()
         draft = Draft(last + 1, self.notes(last), self.root)
-        with (self.root / draft.name).removed_on_failure():
+        with ExitStack() as drafting:
+            (self.root / draft.name).make(drafting)
             yield draft
             if not draft.paths and draft.notes == self.notes(last):
                 return
             if self._records.is_marked(f"{draft.number}.json"):
                 raise CommitConflict(f"{self.root.path} got commit {draft.number} from another run")
-        is_filled = {path: (self.root / draft.name / path).exists() for path in draft.paths}
-        record = {"draft": draft.name, "paths": is_filled, "notes": draft.notes}
-        self._records.publish_text(f"{draft.number}.json", json.dumps(record))
+            is_filled = {path: (self.root / draft.name / path).exists() for path in draft.paths}
+            record = json.dumps({"draft": draft.name, "paths": is_filled, "notes": draft.notes})
+            # From here on the draft must outlive a failure, for the next run to finish the commit.
+            emptied_draft = drafting.pop_all()
+        self._records.publish_text(f"{draft.number}.json", record)
         self._put_in_place(draft.number)
+        emptied_draft.close()
 
     @property
     def _records(self) -> Folder:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,17 +86,13 @@ class Folder:
         if not system.rename(path, destination):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    @contextmanager
-    def removed_on_failure(self) -> Iterator[None]:
-        """For a block that makes this folder: if it fails, nothing of the folder is left."""
+    def make(self, scope: ExitStack) -> None:
+        """Make the folder, which must not exist yet. It is removed when the scope ends."""
         system, path = self._resolve()
         if system.exists(path):
             raise FileExistsError(self.path)
-        try:
-            yield
-        except Exception:
-            system.delete(path, True)
-            raise
+        system.mkdirs(path)
+        scope.callback(system.delete, path, True)
 
     def read_text(self, name: str) -> str:
         system, path = (self / name)._resolve()
