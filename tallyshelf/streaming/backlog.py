@@ -21,12 +21,12 @@ class Backlog:
 
     Two tables under `_manifest` are only ever appended to: `waiting` lists each backlog's files once, and `read`
     the files of each batch. A batch looks up just its own files in the list, and counts them off. The landing
-    folder is listed once per backlog, and what earlier batches have read is needed only at a start, or for a
-    file that claims to have landed before them.
+    folder is listed at a start, and for each later backlog only if batches `are_limited` to some of the files.
+    What earlier batches have read is needed only at a start, or for a file that claims to have landed before them.
     """
 
-    def __init__(self, table: Table, data_dir: str, folder: Folder) -> None:
-        self._landing = Landing(folder.spark, table, data_dir)
+    def __init__(self, table: Table, data_dir: str, folder: Folder, are_limited: bool = True) -> None:
+        self._landing, self._are_limited = Landing(folder.spark, table, data_dir), are_limited
         self._lists, self._read = folder / "_manifest" / "waiting", folder / "_manifest" / "read"
         self._number = max(map(int, self._lists.values("backlog")), default=0)
         self._left, self._newest_known = 0, -1
@@ -36,7 +36,7 @@ class Backlog:
         """Note the files of a batch, which must not be filtered, and tell whether they were the last."""
         files = Metered(batch.select(SOURCE_FILE, LANDED_AT).distinct(), first=F.min(LANDED_AT), last=F.max(LANDED_AT))
         read = (self._read / f"{BATCH}={batch_id}").write(files.rows)
-        if not files["count"]:
+        if not files["count"] or not (self._left or self._are_limited):
             return not self._left
         if not self._left:
             # A stream takes the oldest files first, so none that is older than this batch still waits.

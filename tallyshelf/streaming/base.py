@@ -12,6 +12,7 @@ from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.staging import scratch_scope
 from tallyshelf.sources.tables import Table
 from tallyshelf.store import read_catalog
+from tallyshelf.streaming.backlog import Backlog
 
 _COMPLETE = "_COMPLETE"
 
@@ -57,6 +58,9 @@ class Stream(ABC):
     def source(self, table: Table, with_file: bool = False) -> DataFrame:
         return table.stream(self.spark, self.data_dir, self.files_per_batch, with_file)
 
+    def backlog(self, table: Table) -> Backlog:
+        return Backlog(table, self.data_dir, self.folder, are_limited=self.files_per_batch is not None)
+
     def catalog(self) -> DataFrame:
         return read_catalog(self.spark, self.data_dir, verify=True)
 

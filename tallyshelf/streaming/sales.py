@@ -80,7 +80,7 @@ class ClosedDaySales(Stream):
 
     def writer(self) -> DataStreamWriter:
         deliveries = self.source(ORDER_FEED, with_file=True)
-        return each_batch(deliveries, partial(self.apply, backlog=Backlog(ORDER_FEED, self.data_dir, self.folder)))
+        return each_batch(deliveries, partial(self.apply, backlog=self.backlog(ORDER_FEED)))
 
     def apply(self, deliveries: DataFrame, batch_id: int, backlog: Backlog) -> None:
         # A batch whose lines may already be published is not judged again under a newer catalog.

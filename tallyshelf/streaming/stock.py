@@ -96,7 +96,7 @@ class StockTransitions(_PollStream):
 
     def writer(self) -> DataStreamWriter:
         responses = self.source(INVENTORY_POLLS, with_file=True)
-        return each_batch(responses, partial(self.apply, backlog=Backlog(INVENTORY_POLLS, self.data_dir, self.folder)))
+        return each_batch(responses, partial(self.apply, backlog=self.backlog(INVENTORY_POLLS)))
 
     def apply(self, responses: DataFrame, batch_id: int, backlog: Backlog) -> None:
         if self._state.includes(batch_id):

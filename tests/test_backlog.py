@@ -25,8 +25,8 @@ class Feed:
             land(self.data_dir, ORDER_FEED, [delivery(1, Line(1, 1))] * count)
         self.files = sorted(Path(ORDER_FEED.path(self.data_dir)).glob("part-*"))
 
-    def start(self):
-        return Backlog(ORDER_FEED, self.data_dir, self.folder)
+    def start(self, are_limited=True):
+        return Backlog(ORDER_FEED, self.data_dir, self.folder, are_limited)
 
     def batch(self, *numbers):
         paths = [str(self.files[number]) for number in numbers]
@@ -63,6 +63,15 @@ def test_a_file_that_never_shows_holds_up_only_its_own_backlog(feed):
     assert [backlog.ends_with(feed.batch(file), number) for number, file in enumerate([0, 2])] == [False, True]
 
 
+def test_batches_that_take_all_files_need_no_listing_but_a_repeated_one_waits(feed):
+    feed.land(1, 1)
+    backlog = feed.start(are_limited=False)
+    feed.land(1, 1)
+    with mock.patch.object(Landing, "files", side_effect=AssertionError):
+        ends = [backlog.ends_with(feed.batch(*files), number) for number, files in enumerate([(0,), (1, 2), (3,)])]
+    assert ends == [False, True, True]
+
+
 def test_the_work_of_a_batch_does_not_grow_with_the_landed_files(spark, tmp_path):
     def work_with(files):
         feed, scanned, waiting = Feed(spark, tmp_path / str(files)), [], Backlog.waiting
