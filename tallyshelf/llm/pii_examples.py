@@ -99,7 +99,8 @@ def _personal(random: Random) -> tuple[str, list[str]]:
     """A kind, and the parts of its example: a lead-in, one or two values, and a follow-up."""
     kind = random.choice([*_TELLING_FORMATS, *_VAGUE_FORMATS, "phone"])
     announced = random.random() < 0.6
-    formats = _TELLING_FORMATS[kind] + _VAGUE_FORMATS.get(kind, []) * announced
+    # Cues are learned from the vague formats, so announced values have these more often.
+    formats = _TELLING_FORMATS[kind] + _VAGUE_FORMATS.get(kind, []) * 3 * announced
     values = [_valid(kind, formats, random) for _ in range(random.choice([1, 1, 2]))]
     if announced and kind in _FOLLOW_UPS and random.random() < 0.25:
         return kind, ["", values[0], f" {random.choice(_FOLLOW_UPS[kind])}"]
@@ -108,7 +109,8 @@ def _personal(random: Random) -> tuple[str, list[str]]:
 
 def _harmless(random: Random) -> tuple[None, list[str]]:
     if random.random() < 0.02:
-        return None, [f"{random.choice(_LEAD_INS['email'])} ", _fill(random.choice(_WEB_SITES), random), ""]
+        lead_in = random.choice(["", "", f"{random.choice(_LEAD_INS['email'])} "])
+        return None, [lead_in, _fill(random.choice(_WEB_SITES), random), ""]
     formats = _HARMLESS_FORMATS + [shape for shapes in _VAGUE_FORMATS.values() for shape in shapes]
     lead_in = ""
     if random.random() < 0.3:
