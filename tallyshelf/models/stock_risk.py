@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyshelf.defaults import LOW_STOCK_THRESHOLD
 from tallyshelf.operators.inventory import is_low
 from tallyshelf.periods import Period
+from tallyshelf.sinks.staging import scratch_folder, scratch_scope
 from tallyshelf.store import Store
 
 FOLDER = "low_stock_risk_model"
@@ -65,7 +66,11 @@ class StockRiskModel:
             _features(nothing, nothing, nothing), "id"
         )
         known = labelled.select("features", F.col("went_low").cast("long").alias("label"))
-        return cls(LogisticRegression(regParam=1e-3, tol=1e-4).fit(known.union(prior)))
+        # A fitted model holds its session, which cannot be sent to tasks once any job has observed a figure in it.
+        with scratch_scope():
+            path = (scratch_folder(labelled.sparkSession) / "model").path
+            LogisticRegression(regParam=1e-3, tol=1e-4).fit(known.union(prior)).save(path)
+            return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> StockRiskModel:

@@ -12,6 +12,7 @@ from tallyshelf.operators.demand import daily_units
 from tallyshelf.periods import midnight
 from tallyshelf.plans import context, expected_sql, models
 from tallyshelf.plans.registry import QUERIES
+from tallyshelf.sinks.metering import Metered
 from tallyshelf.sinks.staging import stage
 from tallyshelf.sources.tables import ORDERS
 from tests.building import START, Line, day, make_store, rows_of, table_of, write_store
@@ -20,6 +21,12 @@ from tests.comparing import assert_same_table, connect
 CUTOFF = date(2025, 6, 23)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def observed_session(spark):
+    """Models must work in a session in which a job has observed its figures, as that cannot be serialised."""
+    stage(Metered(spark.range(1)).rows)
+
+
 @pytest.fixture
 def sample_dir(data_root):
     return f"{data_root}/sf0.01"
