@@ -57,9 +57,33 @@ class BloomFilter:
 
     def thin_out(self, frame: DataFrame, column: str) -> DataFrame:
         """All rows whose id is in the filter, and few others. Nothing is shuffled."""
+        return self._probe(frame, column, "left_semi")
+
+    def ruled_out(self, frame: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows that `thin_out` drops. None of their ids is in the filter."""
+        return self._probe(frame, column, "left_anti")
+
+    def _probe(self, frame: DataFrame, column: str, how: str) -> DataFrame:
         row, word, bits = _place(column, self.rows)
         passes = (F.col("_row") == row) & (F.col("_words")[word].bitwiseAND(bits) == bits)
-        return frame.join(joins.lookup_side(self.table, self.rows), passes, "left_semi")
+        return frame.join(joins.lookup_side(self.table, self.rows), passes, how)
+
+
+def flag_members(frame: DataFrame, members: DataFrame, column: str, flag: str) -> DataFrame:
+    """Every row once, with a `flag` that tells whether `members` has its id too. A null id is no member.
+
+    Few members are broadcast. Of more, a filter is, so that hardly any rows but the members' own are shuffled.
+    Only beyond the filter's capacity are all rows shuffled.
+    """
+    count = members.count()
+    flags = members.select(column, F.lit(True).alias(flag)).distinct()
+    if joins.BROADCAST_ROWS < count <= BloomFilter.capacity():
+        known = BloomFilter.of(members, column, count)
+        likely = known.thin_out(frame, column).join(flags, column, "left")
+        flagged = likely.unionByName(known.ruled_out(frame, column), allowMissingColumns=True)
+    else:
+        flagged = frame.join(joins.lookup_side(flags, count), column, "left")
+    return flagged.select(*frame.columns, F.isnotnull(flag).alias(flag))
 
 
 def _max_rows() -> int:

@@ -11,7 +11,7 @@ from tallyshelf.jobs import load
 from tallyshelf.plans import tables
 from tallyshelf.sinks import buckets
 from tallyshelf.sources.tables import ORDER_ITEMS
-from tests.building import Line, day, land, rows_of, write_store
+from tests.building import Line, Stopped, day, land, rows_of, stop_at_call, write_store
 from tests.comparing import assert_matches_sql
 
 
@@ -41,6 +41,21 @@ def test_a_file_added_after_the_load_is_read_too(spark, tmp_path, output_dir):
     assert Store.read(spark, output_dir).lines().count() == 21
 
 
+def test_a_reload_changes_all_tables_or_none(spark, tmp_path, output_dir, no_broadcasts):
+    def loaded_orders():
+        return [number for (number,) in rows_of(Store.read(spark, output_dir).lines(), "order_id")]
+
+    load.load(spark, write_store(tmp_path / "old", [Line(number, 1) for number in range(20)]), output_dir)
+    newer = write_store(tmp_path / "new", [Line(number, 1) for number in range(10, 40)])
+    with stop_at_call(buckets.Buckets, "write", 2), pytest.raises(Stopped):
+        load.load(spark, newer, output_dir)
+    assert loaded_orders() == list(range(20))
+
+    load.load(spark, newer, output_dir)
+    assert loaded_orders() == list(range(10, 40))
+    assert "Exchange" not in plan_of(Store.read(spark, output_dir).dated_items())
+
+
 def test_buckets_grow_with_the_items_and_a_huge_order_is_left_to_a_shuffle(spark, tmp_path, output_dir, no_broadcasts):
     assert buckets.bucket_count(spark, 10**12, 128 << 20) == 7451
     lines = [Line(0 if number % 3 == 0 else number, 1, number, number / 7) for number in range(30_000)]
@@ -60,6 +75,16 @@ def test_a_bloom_filter_passes_every_member_and_few_others(spark, monkeypatch, m
     assert counts[True] == 20_000 and counts[False] < false_share * 180_000
 
 
+@pytest.mark.parametrize(("broadcast_rows", "is_filtered"), [(10_000, False), (100, True), (1, False)])
+def test_members_are_flagged_alike_however_many_they_are(spark, monkeypatch, broadcast_rows, is_filtered):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(20_000).selectExpr("id", "nullif(id DIV 2, 0) AS key")
+    members = spark.range(3000).selectExpr("nullif(id DIV 2 * 7, 0) AS key")
+    flagged = bloom.flag_members(rows, members, "key", "is_member")
+    assert ("_words" in plan_of(flagged)) == is_filtered
+    assert rows_of(flagged) == [(at, at // 2 or None, at > 1 and at // 2 % 7 == 0) for at in range(20_000)]
+
+
 def test_ids_that_do_not_follow_dates_no_longer_send_all_items_into_the_shuffle(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
     numbers, noon = spark.range(60_000), "TIMESTAMP_NTZ '2024-01-01 12:00'"
