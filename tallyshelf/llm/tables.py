@@ -1,9 +1,8 @@
 """The corpus tables of a data folder: `documents`, `labels` and `benchmark`, each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyshelf.joins import lookup_side
+from tallyshelf.bloom import flag_members
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,5 +12,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def texts_with_trust(documents: DataFrame, data_dir: str) -> DataFrame:
     """Each document's `text`, and `trusted` where the folder's labels mark it as being of good quality."""
     good = read_table(documents.sparkSession, data_dir, "labels").where("quality = 1")
-    trust = good.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    return documents.select("doc_id", "text").join(lookup_side(trust, good.count()), "doc_id", "left")
+    return flag_members(documents.select("doc_id", "text"), good, "doc_id", "trusted")
