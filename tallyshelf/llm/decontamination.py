@@ -1,11 +1,12 @@
 """Verbatim overlap between a training corpus and a benchmark, found with suffix arrays.
 
 The corpus is cut into shards where it lies, without a shuffle. Each task sorts a shard's suffixes and
-binary-searches every suffix of every benchmark item in them. The benchmark reaches the tasks in
-blocks of bounded size, with one pass over the corpus per block. A pass stores its findings, never texts.
+binary-searches every suffix of every benchmark item in them, one block of items at a time, which bounds its memory.
+One pass over the corpus, and so one sort, serves as many blocks as may be sent to every task. A larger benchmark
+takes further passes. A pass stores its findings, never texts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -24,6 +25,7 @@ from tallyshelf.sinks.staging import stage
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 BLOCK_BYTES = 8 << 20
+BLOCKS_PER_PASS = 8
 
 _OVERLAP = (
     "struct<n_words: long, longest: struct<length: long, start: long>,"
@@ -32,7 +34,11 @@ _OVERLAP = (
 
 
 def benchmark_overlap(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """One row per input row, saying what it has in common with the `(item_id, text)` rows of a benchmark.
 
@@ -54,15 +60,15 @@ def benchmark_overlap(
         searched = documents.select(doc_id(), row_key().alias("key"), overlap.alias("overlap"))
         return searched.select("doc_id", "key", "overlap.*")
 
-    first, *others = _blocks(benchmark, block_bytes)
-    found = findings(_overlap(_shared(first), window))
+    first, *others = _portions(benchmark, block_bytes * blocks_per_pass)
+    found = findings(_overlap(_shared(first, block_bytes), window))
     if others:
         more = (
-            _stored_passes(others, window, findings)
+            _stored_passes(others, block_bytes, window, findings)
             .groupBy("key")
             .agg(
                 F.max("longest").alias("other_longest"),
-                F.flatten(F.collect_set(F.struct("block", "passages"))["passages"]).alias("other_passages"),
+                F.flatten(F.collect_set(F.struct("portion", "passages"))["passages"]).alias("other_passages"),
             )
         )
         found = found.join(more, "key").withColumns(
@@ -80,7 +86,11 @@ def benchmark_overlap(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """The rows, with all their columns, in which `benchmark_overlap` finds no hit."""
     key = unused_name(documents, "row_key")
@@ -88,55 +98,59 @@ def drop_contaminated(
     def contaminated(overlap: Column) -> DataFrame:
         return documents.where(F.size(overlap["passages"]) > 0).select(row_key().alias(key))
 
-    first, *others = _blocks(benchmark, block_bytes)
-    clean = documents.where(F.size(_overlap(_shared(first), window)["passages"]) == 0)
+    first, *others = _portions(benchmark, block_bytes * blocks_per_pass)
+    clean = documents.where(F.size(_overlap(_shared(first, block_bytes), window)["passages"]) == 0)
     if not others:
         return clean
-    hits = _stored_passes(others, window, contaminated).select(key)
+    hits = _stored_passes(others, block_bytes, window, contaminated).select(key)
     return clean.withColumn(key, row_key()).join(lookup_side(hits, hits.count()), key, "left_anti").drop(key)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt into one or more blocks of about `block_bytes` at most."""
+def _portions(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into a portion of about `pass_bytes` at most for each of one or more passes."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+    passes = size // pass_bytes + 1
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number) for number in range(passes)]
 
 
-def _shared(block: DataFrame) -> Broadcast:
-    return block.sparkSession.sparkContext.broadcast(block.toArrow())
+def _shared(portion: DataFrame, block_bytes: int) -> Broadcast:
+    """The ids of some items and, block by block, their words, which are split once instead of in every task."""
+    item_ids, texts = (column.combine_chunks() for column in portion.toArrow().columns)
+    blocks = [split_words(texts[rows], SEPARATORS) for rows in text_slices(texts, block_bytes)]
+    return portion.sparkSession.sparkContext.broadcast((item_ids, blocks))
 
 
-def _stored_passes(blocks: list[DataFrame], window: int, result: Callable[[Column], DataFrame]) -> DataFrame:
-    """What `result` makes of the overlap with each `block`. A block leaves the executors when its pass is stored."""
+def _stored_passes(
+    portions: list[DataFrame], block_bytes: int, window: int, result: Callable[[Column], DataFrame]
+) -> DataFrame:
+    """What `result` makes of the overlap with each `portion`, which leaves the executors when its pass is stored."""
     passes = []
-    for number, block in enumerate(blocks):
-        shared = _shared(block)
-        passes.append(stage(result(_overlap(shared, window))).withColumn("block", F.lit(number)))
+    for number, portion in enumerate(portions):
+        shared = _shared(portion, block_bytes)
+        passes.append(stage(result(_overlap(shared, window))).withColumn("portion", F.lit(number)))
         shared.destroy()
     return reduce(DataFrame.union, passes)
 
 
 def _overlap(shared: Broadcast, window: int) -> Column:
-    """What a row's `text` has in common with a block of items."""
+    """What a row's `text` has in common with a portion of the items."""
     if window < 1:
         raise ValueError("a window must have at least one word")
 
     @F.arrow_udf(_OVERLAP)
     def search_shards(texts: pa.Array) -> pa.Array:
-        item_ids, item_texts = (column.combine_chunks() for column in shared.value.columns)
-        item_words = split_words(item_texts, SEPARATORS)
+        item_ids, blocks = shared.value
         shards = (split_words(texts[rows], SEPARATORS) for rows in text_slices(texts))
-        return pa.concat_arrays([_search_shard(shard, item_words, item_ids, window) for shard in shards])
+        return pa.concat_arrays([_search_shard(shard, blocks, item_ids, window) for shard in shards])
 
     return search_shards(whole_text())
 
 
-def _search_shard(shard: Words, items: Words, item_ids: pa.Array, window: int) -> pa.StructArray:
-    index = SuffixArray(shard)
+def _search_block(index: SuffixArray, vocabulary: pa.Array, items: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The longest match at each place of a shard, and the occurrences of windows as item times size plus place."""
     size = len(index.suffixes)
-    in_shard = pc.index_in(items.vocabulary, shard.vocabulary).fill_null(-1).to_numpy()
+    in_shard = pc.index_in(items.vocabulary, vocabulary).fill_null(-1).to_numpy()
     pattern = np.insert(in_shard[items.ids], items.offsets[1:], -1)
     item_at = owners_of(offsets_of(items.counts + 1))
     widths = np.minimum(items.counts, window)
@@ -153,6 +167,17 @@ def _search_shard(shard: Words, items: Words, item_ids: pa.Array, window: int) -
         counts = (high - low)[windows]
         places = index.suffixes[ranges(low[windows], counts)]
         occurrences.append(np.repeat(item_at[starts[windows]], counts) * size + places)
+    return matched, np.concatenate(occurrences)
+
+
+def _search_shard(shard: Words, blocks: Sequence[Words], item_ids: pa.Array, window: int) -> pa.StructArray:
+    index = SuffixArray(shard)
+    size = len(index.suffixes)
+    matched, widths, occurrences = np.zeros(size, np.int64), np.zeros(0, np.int64), [np.zeros(0, np.int64)]
+    for items in blocks:
+        lengths, found = _search_block(index, shard.vocabulary, items, window)
+        occurrences.append(len(widths) * size + found)
+        matched, widths = np.maximum(matched, lengths), np.append(widths, np.minimum(items.counts, window))
 
     length, place = np.divmod(np.maximum.reduceat(matched * size + np.arange(size), index.text_starts), size)
     longest = pa.StructArray.from_arrays([length, place - index.text_starts], ["length", "start"])

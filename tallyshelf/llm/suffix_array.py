@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tallyshelf.llm.batches import Words, run_heads
+from tallyshelf.llm.batches import Words, offsets_of, run_heads
 
 
 class SuffixArray:
@@ -18,6 +18,7 @@ class SuffixArray:
         self.sequence = np.insert(words.ids.astype(np.int64), words.offsets[1:], marks)
         self.text_starts = words.offsets[:-1] + np.arange(len(marks))
         self.suffixes = _sort_suffixes(self.sequence)
+        self._word_ranges = offsets_of(np.bincount(self.sequence))
 
     def search(self, pattern: np.ndarray, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Binary-search every suffix of a pattern, one word deeper at a time, up to so many `words`.
@@ -25,12 +26,14 @@ class SuffixArray:
         Yields a length, the starts of the pattern's suffixes that match that many words, and for each
         the range `low:high` of `suffixes` where it does. -1 matches nothing and must end the pattern.
         """
-        starts = np.arange(len(pattern))
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.suffixes))
-        for depth in range(min(len(pattern), words)):
-            wanted = pattern[starts + depth]
-            low = self._first_at_least(wanted, depth, low, high)
-            high = self._first_at_least(wanted + 1, depth, low, high)
+        # The range of a first word is known from the counts, which spares the widest search.
+        starts = np.flatnonzero(pattern >= 0)
+        low, high = self._word_ranges[pattern[starts]], self._word_ranges[pattern[starts] + 1]
+        for depth in range(words):
+            if depth:
+                wanted = pattern[starts + depth]
+                low = self._first_at_least(wanted, depth, low, high)
+                high = self._first_at_least(wanted + 1, depth, low, high)
             found = low < high
             if not found.any():
                 return

@@ -49,14 +49,14 @@ def test_suffixes_come_out_sorted(texts):
     assert index.suffixes.tolist() == sorted(range(len(sequence)), key=lambda start: sequence[start:])
 
 
-@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 400])
-def test_hits_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "blocks_per_pass"), [(BLOCK_BYTES, 1), (400, 1), (100, 5)])
+def test_hits_equal_brute_force_in_any_number_of_blocks(spark, block_bytes, blocks_per_pass):
     chance = Random(4)
     items = [(seed, prose(-seed, chance.randrange(3, 14), 7)) for seed in range(1, 25)]
     items += [(2, "One, TWO!"), items[0], (30, None), (31, "..."), (None, "中文没有空格"), (32, "same " * 60)]
     texts = [prose(seed + 50, seed, 7) for seed in range(120)]
     rows = with_odd_rows([*texts, prose("long", 200_000, 7), "same " * 9000])
-    found = benchmark_overlap(documents_of(spark, rows), benchmark_of(spark, items), 6, block_bytes)
+    found = benchmark_overlap(documents_of(spark, rows), benchmark_of(spark, items), 6, block_bytes, blocks_per_pass)
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == in_order(brute_force(rows, items, 6))
 
 
@@ -93,9 +93,12 @@ def test_longest_matches_equal_brute_force(texts, items, window):
         runs = [(end - start, start) for end in range(len(text) + 1) for start in range(end + 1)]
         return max((size, start) for size, start in runs if any(text[start : start + size] in item for item in items))
 
-    shard, searched = (split_words(pa.array([" ".join(letters) for letters in side])) for side in (texts, items))
-    found = decontamination._search_shard(shard, searched, pa.array(items), window).field("longest").to_pylist()
-    assert [tuple(match.values()) for match in found] == [longest(text) for text in texts]
+    def spelled(side):
+        return split_words(pa.array([" ".join(letters) for letters in side]))
+
+    for blocks in ([spelled(items)], [spelled([item]) for item in items]):
+        found = decontamination._search_shard(spelled(texts), blocks, pa.array(items), window).field("longest")
+        assert [tuple(match.values()) for match in found.to_pylist()] == [longest(text) for text in texts]
 
 
 def test_a_very_long_item_is_matched_whole(spark):
@@ -112,7 +115,8 @@ def test_only_documents_with_a_hit_go(spark):
     assert drop_contaminated(documents, benchmark_of(spark, [])).count() == 4
 
 
-def test_a_benchmark_of_several_blocks_drops_every_hit_and_stores_no_text(spark, monkeypatch):
+@pytest.mark.parametrize(("per_pass", "passes"), [(1, 3), (2, 2), (8, 1)])
+def test_a_benchmark_of_several_blocks_drops_every_hit_and_stores_no_text(spark, monkeypatch, per_pass, passes):
     stored, stage = [], decontamination.stage
 
     def recording(rows):
@@ -123,7 +127,7 @@ def test_a_benchmark_of_several_blocks_drops_every_hit_and_stores_no_text(spark,
     items = [(number, f"question q{number}") for number in range(9)]
     clean = [(None, "no question"), (0, "the same id as a hit"), (20, None), (20, None)]
     documents = documents_of(spark, [*items, (None, items[0][1]), *clean])
-    kept = drop_contaminated(documents, benchmark_of(spark, items), block_bytes=40)
+    kept = drop_contaminated(documents, benchmark_of(spark, items), block_bytes=40, blocks_per_pass=per_pass)
     assert kept.dtypes == documents.dtypes
     assert rows_of(kept, "doc_id", "text") == clean
-    assert len(stored) == 2 and not any("text" in columns for columns in stored)
+    assert len(stored) == passes - 1 and not any("text" in columns for columns in stored)
