@@ -10,6 +10,8 @@ Every change appends to three tables, in one commit:
 - `counts`: the exact number of holders, and the owner, of each key that the change touched.
 - `filters`: per shard of the keys, a cuckoo filter of those that are `held` at all and one of those that are `shared`.
   Most keys are new when they come and never shared, and the filters spare these the join with `counts`.
+
+Compaction folds the changes into one step and cuts the shards anew, so that cost follows the corpus, not its history.
 """
 
 import hashlib
@@ -44,7 +46,7 @@ _TABLES = {
 class LineIndex:
     """The lines of a changing corpus, kept in a folder. `expected_lines` sizes the shards of a new index.
 
-    Without it they are sized for the first batch. Filters that fill up grow, and only let more keys through.
+    Without it they are sized for the first batch. Filters that fill up let more keys through until `compact`.
     Rows with one id are one document. Rows without an id hold no keys and lose no lines. A null or empty text
     is one empty line, texts are used whole, and further columns are ignored.
     """
@@ -91,6 +93,31 @@ class LineIndex:
         """Every key that some document holds, as `high` and `low` half, with its number of `holders` and `owner`."""
         return _latest(self._read("counts")).where("holders > 0")
 
+    def compact(self) -> None:
+        """Keep only the references and counts that still stand, in shards sized for them. No result changes.
+
+        Nothing is removed: the folders of `superseded_steps` are never read again, and are left to the owner.
+        """
+        with self._log.transaction() as draft:
+            if not self._layout():
+                return
+            standing = self._read("references").groupBy("doc_id", *_KEY).agg(F.sum("change").alias("held"))
+            self._append(draft, "references", standing.where("held > 0").selectExpr("doc_id", *_KEY, "1 AS change"))
+            from_nothing = self.reference_counts().selectExpr(*_KEY, "0L AS before", "holders", "owner")
+            counts = self._append(draft, "counts", from_nothing)
+            draft.notes.update(self._new_layout(max(self.expected_lines, counts.count())), first_step=draft.number)
+            self._append(draft, "filters", self._updated_filters(self._filters().limit(0), counts, draft.notes))
+
+    def superseded_steps(self) -> list[str]:
+        """The paths of the folders that the index no longer reads."""
+        first_read = dict.fromkeys(_TABLES, self._first_step()) | {"filters": self._log.version()}
+        return [
+            (self.folder / table / f"step={step}").path
+            for table, first in first_read.items()
+            for step in (self.folder / table).values("step")
+            if int(step) < first
+        ]
+
     @property
     def _log(self) -> CommitLog:
         return CommitLog(self.folder)
@@ -102,8 +129,12 @@ class LineIndex:
             raise ValueError(f"{self.folder.path} was built with other settings: {notes}")
         return notes
 
+    def _first_step(self) -> int:
+        return self._log.notes().get("first_step", 1)
+
     def _read(self, table: str) -> DataFrame:
-        return (self.folder / table).read(f"{_TABLES[table]}, step int").where(F.col("step") <= self._log.version())
+        is_current = F.col("step").between(self._first_step(), self._log.version())
+        return (self.folder / table).read(f"{_TABLES[table]}, step int").where(is_current)
 
     def _append(self, draft: Draft, table: str, rows: DataFrame) -> DataFrame:
         return draft.instead_of(self.folder / table / f"step={draft.number}").write(rows)
@@ -132,7 +163,7 @@ class LineIndex:
             net = claims.groupBy("doc_id", *_KEY).agg((F.max("wanted") - F.sum("change")).cast("int").alias("change"))
             changes = self._append(draft, "references", net.where("change != 0"))
             counts = self._append(draft, "counts", self._recount(changes))
-            self._append(draft, "filters", self._updated_filters(counts, draft.notes))
+            self._append(draft, "filters", self._updated_filters(self._filters(), counts, draft.notes))
 
     def _new_layout(self, lines: int) -> dict[str, int]:
         shards = max(lines // KEYS_PER_SHARD + 1, 2 * int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")))
@@ -167,7 +198,7 @@ class LineIndex:
         owner = F.when(has_left, F.col("heir")).otherwise(F.least("owner", "first_in"))
         return counts.join(heirs, _KEY, "left").select(*_KEY, "before", "holders", owner.alias("owner"))
 
-    def _updated_filters(self, counts: DataFrame, layout: dict[str, int]) -> DataFrame:
+    def _updated_filters(self, filters: DataFrame, counts: DataFrame, layout: dict[str, int]) -> DataFrame:
         """A key enters a filter when its count reaches the filter's level, and is deleted when it falls below."""
         levels, buckets = {"held": 1, "shared": self.min_documents}, layout["buckets"]
 
@@ -182,7 +213,7 @@ class LineIndex:
             return pa.table(updated)
 
         keys = counts.select(_shard(layout), "low", "before", "holders")
-        return keys.groupBy("shard").cogroup(self._filters().groupBy("shard")).applyInArrow(update, _TABLES["filters"])
+        return keys.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(update, _TABLES["filters"])
 
     def _filters(self) -> DataFrame:
         return (self.folder / "filters" / f"step={self._log.version()}").read(_TABLES["filters"])

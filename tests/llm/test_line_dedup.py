@@ -1,3 +1,4 @@
+import shutil
 from collections import defaultdict
 from random import Random
 
@@ -79,11 +80,36 @@ def test_after_any_changes_the_index_equals_a_fresh_one(spark, output_dir):
         assert members == [len(counts), sum(holders > 1 for holders, _ in counts)]
 
 
+def test_a_compacted_index_needs_none_of_its_history_and_stays_reversible(spark, output_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 2)
+    index, rows = LineIndex(Folder(spark, output_dir)), [(number, page(number)) for number in range(60)]
+    index.insert(documents_of(spark, rows[:2]))
+    index.insert(documents_of(spark, rows))
+    index.delete(documents_of(spark, rows[:20]))
+    first_shards = index._layout()["shards"]
+    index.compact()
+    holders = holders_of(rows[20:])
+    assert index._read("references").count() == sum(map(len, holders.values()))
+    assert index._read("counts").count() == len(holders)
+    assert first_shards < index._layout()["shards"] == len(holders) // 2 + 1
+
+    def superseded(parent, names):
+        return [name for name in names if f"{parent}/{name}" in history]
+
+    history = index.superseded_steps()
+    assert len(history) == 9
+    copy = LineIndex(Folder(spark, str(shutil.copytree(output_dir, tmp_path / "copy", ignore=superseded))))
+    copy.delete(documents_of(spark, rows[20:40]))
+    assert rows_of(copy.deduplicate(documents_of(spark, rows[40:]))) == brute_force(rows[40:])
+
+
 def test_a_stopped_change_leaves_the_index_as_it_was(spark, output_dir):
     index, rows = LineIndex(Folder(spark, output_dir)), [(1, "a line of both"), (2, "a line of both")]
     index.insert(documents_of(spark, rows))
     with stop_at_call(LineIndex, "_updated_filters", 1), pytest.raises(Stopped):
         index.delete(documents_of(spark, rows[:1]))
+    with stop_at_call(LineIndex, "_updated_filters", 1), pytest.raises(Stopped):
+        index.compact()
     assert rows_of(index.deduplicate(documents_of(spark, rows)), "n_dropped") == [(0,), (1,)]
     with pytest.raises(ValueError, match="other settings"):
         LineIndex(index.folder, min_chars=3).insert(documents_of(spark, rows))
@@ -92,6 +118,7 @@ def test_a_stopped_change_leaves_the_index_as_it_was(spark, output_dir):
 def test_an_empty_index_drops_nothing(spark, output_dir):
     index, documents = LineIndex(Folder(spark, output_dir)), documents_of(spark, [(1, page(1)), (2, page(1))])
     index.delete(documents)
+    index.compact()
     assert rows_of(index.deduplicate(documents), "n_dropped") == [(0,), (0,)]
 
 
