@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date, datetime, time
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tallyshelf.sinks.commits import CommitLog, Draft
 from tallyshelf.sinks.dated import DatedCsv, DatedTable
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.metering import Metered
+from tallyshelf.sinks.versions import Version
 from tallyshelf.store import Store
 
 FOLDER = "anomalies"
@@ -30,6 +31,8 @@ DATASETS = {
 }
 
 _RUN_COUNTS = "run_date date, lines_scanned bigint, high_quantity_orders bigint, sales_spikes bigint"
+# What tells findings apart. A category reads null in the columns that it lacks.
+_FINDING = "run_date date, product_id bigint, order_id bigint, quantity int, sale_date date, stock_quantity int"
 
 
 def run(
@@ -57,6 +60,21 @@ def run(
     return report(f"anomaly scan of {run_date}", datasets, {**counts, anomalies.TOTAL: sum(counts.values())})
 
 
+def changes(spark: SparkSession, output_dir: str, since: int) -> DataFrame:
+    """The findings that the commits after number `since` added or withdrew, with their signed number as `change`.
+
+    A finding whose score has merely shifted is no change. Only the run dates of those commits are read.
+    """
+    folder = Folder(spark, output_dir) / FOLDER
+    earlier, latest = Version.of(folder, since), Version.of(folder)
+
+    def of_category(category: str) -> DataFrame:
+        changed = latest.changes_since(earlier, _table(folder, category), _FINDING)
+        return changed.select("run_date", F.lit(category).alias("anomaly_category"), *changed.columns[1:])
+
+    return reduce(DataFrame.union, map(of_category, DATASETS))
+
+
 def write_categories(findings: Mapping[str, DataFrame], run_date: date, folder: Folder) -> dict[str, DataFrame]:
     """Replace the run date of each category's dataset in one commit, and return the findings as written."""
     with CommitLog(folder).transaction() as draft:

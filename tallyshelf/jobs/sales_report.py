@@ -1,6 +1,6 @@
 """The daily sales report: a summary, the best products and the raw lines, by report date."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from functools import partial
 
@@ -15,6 +15,7 @@ from tallyshelf.session import side_by_side
 from tallyshelf.sinks.commits import CommitLog, Draft
 from tallyshelf.sinks.dated import DatedTable
 from tallyshelf.sinks.files import Folder
+from tallyshelf.sinks.versions import Version
 from tallyshelf.store import Store, with_revenue
 
 FOLDER = "sales_report"
@@ -80,6 +81,15 @@ def backfill(
     return Output(_read(folder, {dataset: SCHEMAS[dataset] for dataset in ("summary", "top_products")}, dates))
 
 
+def read(
+    spark: SparkSession, output_dir: str, days: Sequence[date] | None = None, version: int | None = None
+) -> Output:
+    """The stored reports of all dates or of some, with all three datasets from one commit, by default the last."""
+    folder = Folder(spark, output_dir) / FOLDER
+    stored = Version.of(folder, version)
+    return Output({dataset: stored.read(_table(folder, dataset), schema, days) for dataset, schema in SCHEMAS.items()})
+
+
 def write_reports(store: Store, dates: Calendar, generated_at: datetime, draft: Draft) -> DatedTable:
     """Draft the three datasets of some dates, with figures from the lines as written. Returns the summaries."""
     tables = {dataset: draft.dates_of(_table(draft.root, dataset), dates.days) for dataset in SCHEMAS}

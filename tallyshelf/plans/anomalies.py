@@ -10,6 +10,7 @@ from tallyshelf.jobs import baselines, case_log
 from tallyshelf.operators import anomalies, attribution, outliers
 from tallyshelf.periods import Calendar
 from tallyshelf.plans.context import AS_OF, output_folder, output_path, recent
+from tallyshelf.sinks.commits import CommitLog
 from tallyshelf.store import Store, read_catalog
 
 
@@ -47,6 +48,17 @@ def anomaly_csv_export(
     return anomaly_runs.write_csv(findings, as_of.date(), folder)
 
 
+def anomaly_rerun_changes(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, z_threshold: float = 2.5, output_dir: str | None = None
+) -> DataFrame:
+    """Write the nightly scan, then rerun it under another threshold; return the findings that came or went."""
+    output = output_folder(spark, output_dir)
+    anomaly_runs.run(spark, data_dir, output.path, as_of)
+    first = CommitLog(output / anomaly_runs.FOLDER).version()
+    anomaly_runs.run(spark, data_dir, output.path, as_of, z_threshold=z_threshold)
+    return anomaly_runs.changes(spark, output.path, since=first)
+
+
 def anomaly_backfill(
     spark: SparkSession,
     data_dir: str,

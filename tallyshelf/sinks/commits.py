@@ -5,6 +5,7 @@ count, and its folders are renamed into their places. So a run that fails before
 and one that is stopped after it is completed by the next. The tables stay plain folders of files.
 
 What a commit replaces is kept under `_replaced/commit=<number>`, for as long as the folder's owner wants it.
+`Version` reads the tables as any one commit left them.
 """
 
 import json
@@ -35,22 +36,17 @@ class Draft:
 
     def instead_of(self, folder: Folder) -> Folder:
         """Where to write what a folder below the root is to hold. If nothing is written there, it will be empty."""
-        self.paths.append(self._relative(folder))
+        self.paths.append(folder.relative_to(self.root))
         return self.mirror(folder)
 
     def dates_of(self, table: DatedTable, days: Sequence[date]) -> DatedTable:
         """An empty table whose content is to replace some dates of a table below the root."""
-        self.paths.extend(self._relative(table.partition(day)) for day in days)
+        self.paths.extend(table.partition(day).relative_to(self.root) for day in days)
         return replace(table, folder=self.mirror(table.folder))
 
     def mirror(self, folder: Folder) -> Folder:
         """A folder's counterpart in the draft, for one write that fills several drafted folders below it."""
-        return self.root / self.name / self._relative(folder)
-
-    def _relative(self, folder: Folder) -> str:
-        if not folder.path.startswith(f"{self.root.path}/"):
-            raise ValueError(f"{folder.path} does not lie below {self.root.path}")
-        return folder.path.removeprefix(f"{self.root.path}/")
+        return self.root / self.name / folder.relative_to(self.root)
 
 
 @dataclass(frozen=True)
@@ -61,18 +57,18 @@ class CommitLog:
 
     def version(self) -> int:
         """The number of the last commit that is wholly in place, or 0."""
-        last = self._last_recorded()
-        return last if not last or self._records.is_marked(f"{last}.done") else last - 1
+        last = self.last_recorded()
+        return last if not last or self.is_done(last) else last - 1
 
     def notes(self, number: int | None = None) -> dict[str, Any]:
         """What was stored with a commit, by default with the last that is in place."""
         number = self.version() if number is None else number
-        return self._record(number)["notes"] if number else {}
+        return self.record(number)["notes"] if number else {}
 
     def recover(self) -> int:
         """Complete a commit that was stopped after its record was written. Returns the version."""
-        last = self._last_recorded()
-        if last and not self._records.is_marked(f"{last}.done"):
+        last = self.last_recorded()
+        if last and not self.is_done(last):
             self._put_in_place(last)
         return last
 
@@ -92,21 +88,26 @@ class CommitLog:
             if self._records.is_marked(f"{draft.number}.json"):
                 raise CommitConflict(f"{self.root.path} got commit {draft.number} from another run")
             is_filled = {path: (self.root / draft.name / path).exists() for path in draft.paths}
-            record = json.dumps({"draft": draft.name, "paths": is_filled, "notes": draft.notes})
+            replaces = [path for path in draft.paths if (self.root / path).exists()]
+            record = json.dumps({"draft": draft.name, "paths": is_filled, "replaces": replaces, "notes": draft.notes})
             # From here on the draft must outlive a failure, for the next run to finish the commit.
             emptied_draft = drafting.pop_all()
         self._records.publish_text(f"{draft.number}.json", record)
         self._put_in_place(draft.number)
         emptied_draft.close()
 
-    @property
-    def _records(self) -> Folder:
-        return self.root / "_commits"
-
-    def _record(self, number: int) -> dict[str, Any]:
+    def record(self, number: int) -> dict[str, Any]:
+        """A commit's `draft` and `notes`, whether it fills each of its `paths`, and those whose content it `replaces`."""
         return json.loads(self._records.read_text(f"{number}.json"))
 
-    def _last_recorded(self) -> int:
+    def is_done(self, number: int) -> bool:
+        return self._records.is_marked(f"{number}.done")
+
+    def replaced_by(self, number: int) -> Folder:
+        """Where the folders that a commit replaced are kept, under their old paths."""
+        return self.root / "_replaced" / f"commit={number}"
+
+    def last_recorded(self) -> int:
         """Numbers have no gaps, so the last is found by doubling and halving instead of listing them all."""
         last, step = 0, 1
         while self._records.is_marked(f"{last + step}.json"):
@@ -116,15 +117,19 @@ class CommitLog:
                 last += step
         return last
 
+    @property
+    def _records(self) -> Folder:
+        return self.root / "_commits"
+
     def _put_in_place(self, number: int) -> None:
         """Safe to repeat: a folder that has left the draft is in its place already."""
-        record = self._record(number)
+        record = self.record(number)
         for path, is_filled in record["paths"].items():
             drafted, live = self.root / record["draft"] / path, self.root / path
             if is_filled and not drafted.exists():
                 continue
             if live.exists():
-                live.move_to(self.root / "_replaced" / f"commit={number}" / path)
+                live.move_to(self.replaced_by(number) / path)
             if is_filled:
                 drafted.move_to(live)
         self._records.mark(f"{number}.done")

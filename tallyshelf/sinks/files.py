@@ -23,6 +23,12 @@ class Folder:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def relative_to(self, root: Folder) -> str:
+        """The path from a folder above this one."""
+        if not self.path.startswith(f"{root.path}/"):
+            raise ValueError(f"{self.path} does not lie below {root.path}")
+        return self.path.removeprefix(f"{root.path}/")
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
