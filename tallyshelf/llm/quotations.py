@@ -12,6 +12,7 @@ quotes. Where a quote has further levels inside it, these pairs lead past the la
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.bloom import BloomFilter
 from tallyshelf.llm.expressions import whole_text
 from tallyshelf.llm.quote_levels import NESTED, parse_quotes
 from tallyshelf.operators.ranking import rank_all, rank_within
@@ -117,15 +118,18 @@ def _match_within_spans(messages: DataFrame, span_messages: int) -> DataFrame:
 def _match_across_spans(matched: DataFrame) -> DataFrame:
     """All quotes with their `node` and `parent`. The unmatched ones take the last writer of an earlier span.
 
-    A passage that everybody writes and quotes has two rows per span here, so it fills no task.
+    A passage that everybody writes and quotes has two rows per span here, so it fills no task. Few passages are
+    sought outside their span, and a Bloom filter of these keeps the writers of nearly all others out of the shuffle.
     """
     quotes = matched.where("level > 0")
     unmatched = quotes.where("writer IS NULL").drop("writer")
+    sought, written = stage(unmatched.select("passage", "span").distinct()), matched.where("level = 0")
+    if (count := sought.count()) <= BloomFilter.capacity():
+        written = BloomFilter.of(sought, "passage", count).thin_out(written, "passage")
     earlier_spans = Window.partitionBy("passage").orderBy("span").rangeBetween(Window.unboundedPreceding, -1)
     carried = (
-        matched.where("level = 0")
-        .select("passage", "span", F.col("writer").alias("last"))
-        .unionByName(unmatched.select("passage", "span").distinct(), allowMissingColumns=True)
+        written.select("passage", "span", F.col("writer").alias("last"))
+        .unionByName(sought, allowMissingColumns=True)
         .withColumn("writer", F.max("last").over(earlier_spans))
         .where("last IS NULL")
         .drop("last")
