@@ -3,6 +3,7 @@ import json
 import os
 from pathlib import Path
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -94,3 +95,11 @@ def test_the_digests_of_the_sample_are_those_of_the_library(spark, library, samp
 def test_a_tokenizer_that_alters_text_is_refused(spark, vocabulary_path):
     with pytest.raises(ValueError, match="byte-level"):
         BytePairTokenizer(spark, str(vocabulary_path.with_name("word_bpe_49k.json")))
+
+
+def test_the_tokenizer_is_built_once_and_only_where_texts_are_encoded(vocabulary_path):
+    with mock.patch("tallyshelf.llm.byte_codec.Tokenizer") as tokenizer:
+        vocabulary = load_vocabulary(json.loads(vocabulary_path.read_bytes()))
+        assert tokenizer.from_str.call_count == 0
+        assert ByteCodec(*vocabulary).tokenizer is ByteCodec(*vocabulary).tokenizer
+        assert tokenizer.from_str.call_count == 1

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -175,3 +176,15 @@ def test_trees_learn_an_interaction_and_their_expression_agrees(spark):
     rows = table_of(spark, "features array<int>", [(row,) for row in features.tolist()])
     margins = [margin for (margin,) in rows.select(trees.margin(F.col("features"))).collect()]
     assert margins == pytest.approx(trees.margins(features))
+
+
+def test_fitting_holds_the_candidates_in_little_memory(spark):
+    annotated = made_up_annotations(spark, count=2500, excerpts=["some plain words stand around each value " * 4] * 99)
+    count = annotated.select(F.explode(candidates(F.col("text")))).count()
+    tracemalloc.start()
+    try:
+        SpanModel.fit(annotated)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / count < 1400
