@@ -58,7 +58,7 @@ class RollingBaselines:
         return previous.unionByName(undone).unionByName(self._enter(store, Calendar(day, 1)))
 
     def _enter(self, store: Store, dates: Calendar) -> DataFrame:
-        by_day = store.during(dates.period).per_product(["sale_date"], *moments(F.col("quantity")))
+        by_day = store.during(dates.period).per_product_and_day(*moments(F.col("quantity")))
         return self._days.publish(by_day, dates.days).drop("sale_date")
 
     def _is_finished(self, day: date) -> bool:

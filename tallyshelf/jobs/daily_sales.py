@@ -33,8 +33,8 @@ class DailySales:
 
     def start(self, store: Store) -> None:
         """Write the days before the feed began."""
-        history = store.during(Period(end=midnight(self.feed_start))).per_product(
-            ["sale_date"], F.count("*").alias("line_count"), sales.units_sold(), sales.revenue_ticks()
+        history = store.during(Period(end=midnight(self.feed_start))).per_product_and_day(
+            F.count("*").alias("line_count"), sales.units_sold(), sales.revenue_ticks()
         )
         self._table.replace_where(_stored_form(history), lambda day: day < self.feed_start)
 

@@ -56,7 +56,7 @@ def quantity_counts(store: Store) -> DataFrame:
 
 def daily_revenue(store: Store) -> DataFrame:
     """Revenue per product and day with lines."""
-    return store.per_product(["sale_date"], revenue_ticks())
+    return store.per_product_and_day(revenue_ticks())
 
 
 def sales_profile(store: Store, keys: Sequence[Column | str] = ("sale_date",)) -> DataFrame:

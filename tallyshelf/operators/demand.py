@@ -96,7 +96,7 @@ def date_spine(rows: DataFrame) -> DataFrame:
 
 def daily_units(store: Store) -> DataFrame:
     """Summed quantity per product and day with lines."""
-    return store.per_product(["sale_date"], units_sold())
+    return store.per_product_and_day(units_sold())
 
 
 def sold_products(store: Store) -> DataFrame:
