@@ -12,9 +12,11 @@ the size of a basket.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf import joins
 from tallyshelf.operators.ranking import rank_all
 from tallyshelf.sinks.staging import stage
 from tallyshelf.store import Store
+from tallyshelf.workload import Workload, tasks_for
 
 # A basket with more products than this is matched in parts, by several tasks.
 BULK_ORDER_PRODUCTS = 2048
@@ -22,6 +24,8 @@ FIRST_TIER_PRODUCTS = 64
 TIER_GROWTH = 16
 
 _PAIR = ("product_id", "companion_id")
+# The pairs of this share of the seekers tell how many tasks the pairs of all will need.
+_SIZING_SHARE = 0.01
 
 
 def companions(
@@ -32,7 +36,9 @@ def companions(
     bought = purchases.with_items(purchases.listed_items())
     members = stage(bought.per_order_and_product(F.count("*")).select("order_id", "product_id"))
     products = stage(_by_popularity(members, least_shared))
-    baskets = stage(_distinct_baskets(members.join(products, "product_id"), bulk_size))
+    # Either way the members stream past a hash table of products, so a best seller's are never sorted in one task.
+    lookup, workload = "broadcast" if products.count() <= joins.BROADCAST_ROWS else "shuffle_hash", store.workload
+    baskets = stage(_distinct_baskets(members.join(products.hint(lookup), "product_id"), bulk_size, workload))
 
     # A product's bar is the last entry of its list, or while that is not full the least that may enter.
     no_bar = _standing(F.lit(least_shared - 1), F.lit(-(2**63)))
@@ -41,16 +47,17 @@ def companions(
     tiers = products.groupBy("tier").agg(F.max("orders"), F.min("product_id"))
     for tier, most_orders, lowest_id in sorted(tiers.collect()):
         bar = _standing(F.col("shared_orders"), F.col("companion_id")).alias("bar")
+        bars = best.where(F.col("rank") == count).select("product_id", bar)
         seekers = (
-            baskets.join(best.where(F.col("rank") == count).select("product_id", bar), "product_id", "left")
+            baskets.join(bars.hint(lookup), "product_id", "left")
             .withColumn("bar", F.coalesce("bar", no_bar))
             .where(_could_enter(F.lit(most_orders), F.lit(lowest_id)))
         )
-        shared = candidate_pairs(seekers, baskets.where(F.col("tier") == tier))
-        counted = shared.groupBy(*_PAIR).agg(F.sum("weight").alias("shared_orders"))
+        counted = _shared_orders(seekers, baskets.where(F.col("tier") == tier), workload)
         best = stage(_best(best.drop("rank").union(counted.where(F.col("shared_orders") >= least_shared)), count))
 
-    all_orders, orders = members.select("order_id").distinct().count(), products.select("product_id", "orders")
+    all_orders = workload.by_key(members.select("order_id")).distinct().count()
+    orders = products.select("product_id", "orders")
     confidence = F.col("shared_orders") / F.col("orders")
     return (
         best.join(orders, "product_id")
@@ -66,21 +73,31 @@ def companions(
     )
 
 
-def candidate_pairs(seekers: DataFrame, offered: DataFrame) -> DataFrame:
+def candidate_pairs(seekers: DataFrame, offered: DataFrame, workload: Workload = Workload()) -> DataFrame:
     """A row for each basket in which a product meets an offered one that could still enter its list."""
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     offers = offered.select(
         "order_id", every_part, F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders")
     )
+    keys = ["order_id", "part"]
     return (
-        seekers.withColumn("part", F.pmod(F.xxhash64("product_id"), "parts"))
-        .join(offers, ["order_id", "part"])
+        workload.deal(seekers.withColumn("part", F.pmod(F.xxhash64("product_id"), "parts")), *keys)
+        .join(workload.deal(offers, *keys), keys)
         .where(F.col("product_id") != F.col("companion_id"))
         .where(_could_enter(F.col("companion_orders"), F.col("companion_id")))
         .select(*_PAIR, "weight")
     )
 
 
+def _shared_orders(seekers: DataFrame, offered: DataFrame, workload: Workload) -> DataFrame:
+    """The `shared_orders` of every candidate pair. Pairs can far outnumber the lines, and then get more tasks."""
+    pairs = candidate_pairs(seekers, offered, workload)
+    if workload.tasks:
+        expected = candidate_pairs(seekers.sample(_SIZING_SHARE, seed=0), offered, workload).count() / _SIZING_SHARE
+        pairs = pairs.repartition(max(tasks_for(expected), workload.tasks), *_PAIR)
+    return pairs.groupBy(*_PAIR).agg(F.sum("weight").alias("shared_orders"))
+
+
 def _by_popularity(members: DataFrame, least_orders: int) -> DataFrame:
     """The `orders` and `tier` of each product that has enough orders. Each tier is many times the one before."""
     counted = members.groupBy("product_id").agg(F.count("*").alias("orders")).where(F.col("orders") >= least_orders)
@@ -88,21 +105,25 @@ def _by_popularity(members: DataFrame, least_orders: int) -> DataFrame:
     return rank_all(counted, [F.desc("orders"), "product_id"]).select("product_id", "orders", tier.alias("tier"))
 
 
-def _distinct_baskets(members: DataFrame, bulk_size: int) -> DataFrame:
+def _distinct_baskets(members: DataFrame, bulk_size: int, workload: Workload) -> DataFrame:
     """The members of one order for each set of two or more products, with the `weight` of all such orders.
 
     Sets are told apart by two sums of hashes, so that even a huge one is never gathered.
     """
     hashes = [F.xxhash64(F.lit(seed), "product_id").cast("decimal(28,0)") for seed in (1, 2)]
-    first_orders = (
+    members = workload.by_key(members)
+    sets = (
         members.groupBy("order_id")
         .agg(F.count("*").alias("size"), F.struct(*map(F.sum, hashes)).alias("contents"))
         .where(F.col("size") > 1)
+    )
+    first_orders = (
+        workload.deal(sets, "size", "contents")
         .groupBy("size", "contents")
         .agg(F.min("order_id").alias("order_id"), F.count("*").alias("weight"))
         .select("order_id", "weight", F.ceil(F.col("size") / bulk_size).alias("parts"))
     )
-    return members.join(first_orders, "order_id")
+    return members.join(workload.by_key(first_orders), "order_id")
 
 
 def _standing(shared_orders: Column, companion_id: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf import Store, joins, workload
 from tallyshelf.jobs import load
+from tallyshelf.operators import baskets
 from tallyshelf.plans.registry import QUERIES
 from tests.building import Line, day, product, write_store
 from tests.comparing import assert_matches_sql
@@ -60,3 +61,15 @@ def test_a_huge_order_is_left_to_the_skew_join(spark, tmp_path):
 def test_a_large_store_in_buckets_still_joins_without_an_exchange(spark, data_dir, output_dir):
     load.load(spark, data_dir, output_dir)
     assert "Exchange" not in plan_of(Store.read(spark, output_dir).dated_items())
+
+
+def test_pairs_of_products_are_counted_in_enough_tasks(spark, data_dir, monkeypatch):
+    fullest, best = [], baskets._best
+
+    def measuring(shared, count):
+        fullest.append(fullest_task(shared))
+        return best(shared, count)
+
+    monkeypatch.setattr(baskets, "_best", measuring)
+    assert_matches_sql(QUERIES["products_bought_together"](spark, data_dir), "products_bought_together", data_dir)
+    assert max(fullest) < 2 * ROWS_PER_TASK
