@@ -1,5 +1,6 @@
 """Large stores get more tasks, not fuller ones. Here a task's share is made small instead of the store large."""
 
+import re
 from random import Random
 
 import pytest
@@ -73,3 +74,11 @@ def test_pairs_of_products_are_counted_in_enough_tasks(spark, data_dir, monkeypa
     monkeypatch.setattr(baskets, "_best", measuring)
     assert_matches_sql(QUERIES["products_bought_together"](spark, data_dir), "products_bought_together", data_dir)
     assert max(fullest) < 2 * ROWS_PER_TASK
+
+
+def test_the_rollup_sends_only_sums_per_period_through_the_sessions_partitions(spark, data_dir, monkeypatch):
+    # Room to broadcast the five unknown products, but neither the catalog nor the orders.
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    result = QUERIES["sales_period_rollup"](spark, data_dir)
+    assert not re.search(r"Exchange hashpartitioning\(.*(product|order)_id.*ENSURE_REQUIREMENTS", plan_of(result))
+    assert_matches_sql(result, "sales_period_rollup", data_dir)
